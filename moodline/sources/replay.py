@@ -1,0 +1,38 @@
+"""Replay of an archived table as a stream, for jobs that depend on the order of arrival."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodline.sources import folders
+
+ROWS_PER_INSTALMENT = 1_000_000_000
+
+
+def replay(archive: DataFrame, arrival: str, min_instalments: int = 2) -> Iterator[DataFrame]:
+    """Deliver the archive to a stream in instalments, by equal spans of its ``arrival`` time.
+
+    A file stream follows the files' dates, which say nothing about an archive's rows. Here the same stream is yielded
+    after each delivery, and the caller runs its job until it has caught up. An instalment is one micro-batch.
+    """
+    spark = archive.sparkSession
+    micros = F.unix_micros(arrival)
+    rows, first, last = archive.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    inbox = folders.scratch_folder(spark, "replay")
+    waiting = f"{inbox}/_waiting"
+    folders.make_folder(spark, inbox)
+    if rows:
+        span = (last - first) // max(min_instalments, math.ceil(rows / ROWS_PER_INSTALMENT)) + 1
+        archive.withColumn("instalment", F.floor((micros - first) / span)).write.partitionBy("instalment").parquet(waiting)
+
+    stream = spark.readStream.schema(archive.schema).option("recursiveFileLookup", True).parquet(inbox)
+    numbers = [int(name.partition("=")[2]) for name in folders.names_in(spark, waiting) if "=" in name]
+    for number in sorted(numbers):
+        folders.reveal(spark, f"{waiting}/instalment={number}", f"{inbox}/{number}")
+        yield stream
+    if not numbers:
+        yield stream
