@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moodline.functions.keywords import Keyword
 from moodline.functions.times import Period
 from moodline.operators import messages, trends
-from moodline.operators.points import current_points, current_posts, select_writes
+from moodline.operators.points import current_points, current_posts, ordered_by_seq, select_writes
 from moodline.operators.rows import spread
+from moodline.sources.catalog import point_table
+from moodline.sources.folders import scratch_folder
+from moodline.sources.store import KeyedTable
 from moodline.sources.tables import read_table
 
 # The place whose trends are followed, by its Where On Earth id.
@@ -49,10 +52,17 @@ def writes(
 def points(
     spark: SparkSession, data_dir: str, period: Period | None = None, tags: Sequence[str] | None = None
 ) -> DataFrame:
-    """The stored points: one per tag and time."""
+    """The current points: one per tag and time."""
     return current_points(writes(spark, data_dir, period, tags))
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written posts, also those that another of the same instant overwrote."""
     return current_posts(writes(spark, data_dir))
+
+
+def stored_points(spark: SparkSession, data_dir: str) -> KeyedTable:
+    """A new point table that holds the writes of all measurements, compacted."""
+    table = point_table(spark, scratch_folder(spark, "points"))
+    table.replace(ordered_by_seq(read_table(spark, data_dir, "point_writes")))
+    return table

@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from moodline.functions.times import utc_date
 from moodline.jobs import backfill, summaries
 from moodline.operators.panels import series_panel
-from moodline.operators.points import POINT_COLUMNS, long_form, ordered_by_seq
+from moodline.operators.points import POINT_COLUMNS, long_form
 from moodline.plans import inputs
 from moodline.sources.catalog import minute_table, point_table, quarantine_table
 from moodline.sources.folders import scratch_folder
 from moodline.sources.lexicons import load_scorer
-from moodline.sources.store import KeyedTable
 from moodline.sources.tables import read_table, stream_table
 from moodline.streaming.loader import Loader
 
 
 def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the log of writes into the point table and read that back."""
-    return _stored_points(spark, data_dir).read().select(*POINT_COLUMNS, "seq", utc_date("time").alias("date"))
+    stored = inputs.stored_points(spark, data_dir).read()
+    return stored.select(*POINT_COLUMNS, "seq", utc_date("time").alias("date"))
 
 
 def merge_into_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the scored topic into the stored points, and say of each point what the merge did to it."""
     quarantine = quarantine_table(spark, scratch_folder(spark, "quarantine"))
     backlog = inputs.texts(spark, data_dir, "scored_messages")
-    return backfill.merge_backlog(backlog, _stored_points(spark, data_dir), quarantine)
+    return backfill.merge_backlog(backlog, inputs.stored_points(spark, data_dir), quarantine)
 
 
 def stream_load_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,9 +65,3 @@ def refresh_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries.summarize_minutes(writes.where(summarized), minutes)
     summaries.refresh_minutes(writes, writes.where(~summarized), minutes, revision=1)
     return summaries.changes_of(1, minutes)
-
-
-def _stored_points(spark: SparkSession, data_dir: str) -> KeyedTable:
-    points = point_table(spark, scratch_folder(spark, "points"))
-    points.replace(ordered_by_seq(read_table(spark, data_dir, "point_writes")))
-    return points

@@ -15,6 +15,8 @@ from moodline.plans import (
     scoring_sql,
     series,
     series_sql,
+    steps,
+    steps_sql,
     topics,
     topics_sql,
     trends,
@@ -85,4 +87,30 @@ STATEMENTS = {
     audits.late_arrival_profile: audits_sql.ARRIVAL_DELAYS,
     networks.conversation_groups: networks_sql.CONVERSATION_GROUPS,
     networks.hashtag_trend_distance: networks_sql.HASHTAG_DISTANCES,
+    steps.source_status_feed: steps_sql.FEED_POSTS,
+    steps.filter_language: steps_sql.ENGLISH_STATUSES,
+    steps.resolve_full_text: steps_sql.FULL_TEXTS,
+    steps.flag_retweet: steps_sql.RETWEET_FLAGS,
+    steps.flatten_status: steps_sql.TAGGED_STATUSES,
+    steps.sink_raw_topic: steps_sql.RAW_WIRE_FORM,
+    steps.source_topic_stream: steps_sql.MESSAGE_SIZES,
+    steps.decode_payload: steps_sql.MESSAGE_TEXTS,
+    steps.parse_post_json: steps_sql.WRITTEN_FIELDS,
+    steps.expand_struct: steps_sql.READABLE_POSTS,
+    steps.normalize_timestamp: steps_sql.POSTING_TIMES,
+    steps.strip_entities: steps_sql.STRIPPED_BODIES,
+    steps.normalize_whitespace: steps_sql.TIDIED_BODIES,
+    steps.source_scored_topic: steps_sql.READABLE_SCORES,
+    steps.serialize_post_json: steps_sql.SCORED_WIRE_FORM,
+    steps.sink_scored_topic: steps_sql.READABLE_SCORES,
+    steps.filter_tagged: steps_sql.TAGGED_MESSAGES,
+    steps.to_points: steps_sql.MESSAGE_POINTS,
+    steps.cast_point_fields: steps_sql.NUMBER_FIELDS,
+    steps.sink_point_table: series_sql.TOPIC_POINTS,
+    steps.stream_resume: series_sql.TOPIC_POINTS,
+    steps.source_point_table: steps_sql.STORED_PERIOD,
+    steps.filter_time_range: steps_sql.PERIOD_POINTS,
+    steps.filter_tags: steps_sql.FOLLOWED_POINTS,
+    steps.select_field: steps_sql.SCORE_SERIES,
+    steps.shape_result: steps_sql.NAMED_TOTALS,
 }
