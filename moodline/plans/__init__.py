@@ -3,3 +3,18 @@
 Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, for the tests to compare with.
 Queries that write tables or run streams do so in a new folder under ``spark.checkpoint.dir``.
 """
+
+GROUPS = (
+    "collection",
+    "topics",
+    "scoring",
+    "series",
+    "dashboard",
+    "live",
+    "trends",
+    "audits",
+    "estimates",
+    "networks",
+    "models",
+    "steps",
+)

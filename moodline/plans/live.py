@@ -11,6 +11,7 @@ from moodline.sources.lexicons import load_scorer
 from moodline.sources.replay import replay
 from moodline.sources.tables import read_table, stream_table
 from moodline.streaming.application import Application
+from moodline.streaming.batches import await_all
 from moodline.streaming.closed_windows import ClosedMinutes
 from moodline.streaming.loader import Loader
 from moodline.streaming.origins import OriginLinker
@@ -57,8 +58,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trend's minutes as published once and for good, without the writes that came too late or too early."""
     closed = ClosedMinutes(spark, scratch_folder(spark, "closed-minutes"))
     for writes in replay(read_table(spark, data_dir, "point_writes"), "written_at"):
-        for query in closed.start(writes):
-            query.awaitTermination()
+        await_all(closed.start(writes))
     return closed.read()
 
 

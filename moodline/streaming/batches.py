@@ -5,7 +5,7 @@ Every job takes an ``interval``: the seconds between batches, or None to handle
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_INTERVAL = 5.0
 
+_POLL_SECONDS = 1
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -45,3 +47,14 @@ def start_batches(
         handle(Batch(rows, number, f"{job}-{number:010d}"))
 
     return triggered(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(on_batch).start()
+
+
+def await_all(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
+    """Wait until all queries have ended or ``until`` says so. If one fails, stop the others and raise its error."""
+    running = list(queries)
+    try:
+        while running and not until():
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+    finally:
+        for query in running:
+            query.stop()

@@ -15,12 +15,10 @@ from moodline.operators.rows import cached, spread
 from moodline.operators.statuses import ENGLISH, collect, in_languages
 from moodline.sources.store import AppendLog
 from moodline.sources.topics import Topic
-from moodline.streaming.batches import Batch, start_batches
+from moodline.streaming.batches import Batch, await_all, start_batches
 
 CURRENT_TAG = "seq bigint, list_as_of timestamp, tag string, rank int"
 
-_POLL_SECONDS = 0.5
-
 
 def start_collector(
     statuses: DataFrame,
@@ -65,10 +63,7 @@ def collect_up_to(
 
     if published.read().count() >= limit:
         return
-    query = start_batches(statuses, publish, checkpoint, interval)
-    while not query.awaitTermination(_POLL_SECONDS):
-        if full.is_set():
-            query.stop()
+    await_all([start_batches(statuses, publish, checkpoint, interval)], until=full.is_set)
 
 
 def start_current_tagger(

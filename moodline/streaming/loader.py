@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodline.learning.tags import fill_missing_tags
 from moodline.operators.messages import parse_scored, unloadable
 from moodline.operators.points import message_writes, ordered_by_seq, select_writes
 from moodline.operators.rows import cached, spread
@@ -24,12 +25,14 @@ COMPACT_EVERY = 720
 class Loader:
     """Upserts points and then refreshes ``views`` in their order. No write is too late, and a replay changes nothing.
 
-    Views are revised by batch number, so their tables and the checkpoint must be kept or given up together.
+    Views are revised by batch number, so their tables and the checkpoint must be kept or given up together. With
+    a ``tag_model``, untagged posts are loaded under their predicted tag.
     """
 
     points: KeyedTable
     checkpoint: str
     views: Sequence[View] = ()
+    tag_model: DataFrame | None = None
     compact_every: int = COMPACT_EVERY
 
     def start_on_messages(
@@ -38,8 +41,10 @@ class Loader:
         """Load a scored topic. Untagged posts are dropped; unreadable and incomplete messages are quarantined."""
 
         def load(batch: Batch) -> None:
-            parsed = parse_scored(spread(batch.rows)).drop("tweet_body", "user_name")
-            with cached(parsed.withColumn("value", F.when(unloadable(), F.col("value")))) as posts:
+            parsed = parse_scored(spread(batch.rows)).withColumn("value", F.when(unloadable(), F.col("value")))
+            if self.tag_model is not None:
+                parsed = fill_missing_tags(parsed, self.tag_model)
+            with cached(parsed.drop("tweet_body", "user_name")) as posts:
                 quarantine.upsert(posts.where(unloadable()).hint("rebalance"))
                 self._apply(message_writes(posts), batch.number)
 

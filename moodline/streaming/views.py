@@ -110,6 +110,12 @@ class AlertView:
         return self._alerts.read().where(~F.col("withdrawn")).drop("withdrawn", "revision")
 
 
+def all_views(spark: SparkSession, folder: str) -> list[View]:
+    """Minutes, totals, histograms and alerts, in an order in which they can be refreshed."""
+    minutes = MinuteView(spark, folder)
+    return [minutes, TotalView(spark, folder, minutes), HistogramView(spark, folder), AlertView(spark, folder, minutes)]
+
+
 def _revised_table(spark: SparkSession, path: str, schema: str, *key: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{schema}, revision bigint", key, ("revision",))
 
