@@ -1,8 +1,14 @@
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from moodline import schemas
 from moodline.session import build_session
+from moodline.sources.lexicons import load_scorer
+from tests.odd_tables import OddTables, write_table
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +38,41 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return OddTables(seed=1).all()
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, odd_rows, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_rows.items():
+        write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in schemas.TABLES:
+        write_table(folder, name, [])
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def scorer(spark, odd_data):
+    return load_scorer(spark, odd_data)
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Make a DataFrame of tuples. It goes through Arrow, which needs no Python workers."""
+
+    def make(schema: str, rows):
+        declared = StructType.fromDDL(schema)
+        named = [dict(zip(declared.names, row)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(declared)), declared)
+
+    return make
