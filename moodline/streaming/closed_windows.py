@@ -15,6 +15,8 @@ from moodline.operators.points import select_writes
 from moodline.streaming.batches import triggered
 
 _CLOSED_MINUTE = "tag string, time timestamp, points bigint, mean_score double"
+# A watermark starts at 1970 and would silently drop older writes, so the event clock counts from the year 1.
+_SECONDS_BEFORE_1970 = 62_135_596_800
 
 
 @dataclass(frozen=True)
@@ -34,13 +36,15 @@ class ClosedMinutes:
         on_time = F.col("written_at").between(shift("time", -self.tolerance), shift("time", self.tolerance))
         points = (
             writes.where(on_time)
-            .withWatermark("time", f"{2 * self.tolerance} seconds")
-            .groupBy(F.window("time", "1 minute"), "tag", F.unix_micros("time"))
+            .withColumn("clock", shift("time", _SECONDS_BEFORE_1970))
+            .withWatermark("clock", f"{2 * self.tolerance} seconds")
+            .groupBy(F.window("clock", "1 minute"), "tag", "time")
             .agg(F.max_by("score", "seq").alias("score"))
         )
         minutes = points.groupBy("window", "tag").agg(F.count("*").alias("points"), mean_score().alias("mean_score"))
+        end = shift("window.end", -_SECONDS_BEFORE_1970)
         outputs = {
-            "minutes": minutes.select("tag", F.col("window.end").alias("time"), "points", "mean_score"),
+            "minutes": minutes.select("tag", end.alias("time"), "points", "mean_score"),
             "set_aside": writes.where(~on_time),
         }
         return [

@@ -43,7 +43,7 @@ RULE_WORDS = [
 ]
 EMOJI_NAMES = {"😀": "good grin", "❤": "love mark", "👎": "bad sign!"}
 
-TAGS = ["#Cup", "#Cup", "#Cup", "#cup", "Big Fair", "St. Öl", "St. Öl", "#Cup ", "(Live", "", "😀", "￮"]
+TAGS = ["#Cup", "#Cup", "#Cup", "#cup", "Big Fair", "St. Öl", "St. Öl", "#Cup ", "(Live", "", "😀", "\uffee"]
 NAMES = ["ann", "ANN", "ann", "bob", "cup_fan", "big fair", "d_1", "e", "f", "g"]
 WORDS = [
     *LEXICON,
@@ -54,7 +54,7 @@ WORDS = [
     *"#a #b #c #d #e #f #É https://t.example/1 http://t.example @ann @Bob, @d_1 @e @zed \" \\".split(),
 ]
 HASHTAG_CHAINS = ["#a #c1", "#c1 #c2 #c3", "#C3 #c4", "#apart #aside", "#alone"]
-SPACES = [" "] * 12 + ["", "  ", "\n", "\t", "\r\n", "\xa0", " ", "\x1f", "\x85", "​"]
+SPACES = [" "] * 12 + ["", "  ", "\n", "\t", "\r\n", "\xa0", "\u2028", "\x1f", "\x85", "\u200b"]
 BROKEN_PAYLOADS = [None, b"", b" \n", b"{}", b"[]", b"null", b"7", b'{"tweet_id": "1', b"{} x", b'{"tags":"\xff"}', b"hi"]
 
 
