@@ -131,7 +131,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a backlog of scored messages into the point table."""
     quarantine = quarantine_table(spark, f"{args.state}/quarantine")
-    merged = backfilling.merge_backlog(open_topic(spark, args.source).read(), point_table(spark, args.table), quarantine)
+    backlog = open_topic(spark, args.source).read()
+    merged = backfilling.merge_backlog(backlog, point_table(spark, args.table), quarantine)
     merged.groupBy("action").count().show()
 
 
@@ -154,7 +155,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Print one field of the point table as a series over a trailing period. Without tags, all are shown."""
-    view = spark.createDataFrame([(0, args.field, args.tags, args.stop, args.past, args.every, args.fn)], schemas.SAVED_VIEW)
+    request = (0, args.field, args.tags, args.stop, args.past, args.every, args.fn)
+    view = spark.createDataFrame([request], schemas.SAVED_VIEW)
     explorer.explore(_numbers(spark, args), view).drop("view_id").orderBy("tag", "time").show(args.rows, truncate=False)
 
 

@@ -15,8 +15,11 @@ _ENTRIES_PER_BUCKET = 3
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row instead of at each use inside a lambda."""
-    return F.transform(F.array(value), body)[0]
+    """``body(value)``, with ``value`` computed once per row. Inside a lambda, Spark would compute it at each use.
+
+    It is a fold over no elements that starts from ``value`` and finishes with ``body``.
+    """
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
 def dictionary(entries: Mapping[str, object], value_type: str) -> Lookup:

@@ -12,8 +12,6 @@ from moodline.functions.lookup import let
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-# The word true or false in quotes, or an escape that could spell one of its letters.
-_QUOTED_FLAG = r'"(true|false)"|\\u00[67]'
 
 
 def decode_utf8(payload: Column) -> Column:
@@ -50,10 +48,12 @@ def json_object(text: Column, keys: Iterable[str]) -> Column:
 def json_boolean(text: Column, key: str, value: Column) -> Column:
     """The ``value`` that ``json_object`` gave for ``key`` as a boolean, or null if it was no JSON boolean.
 
-    As text, true and "true" look the same. The few objects that could hold the second are read again with a type.
+    As text, true and "true" look the same. The few objects that have the word before a quote, or an escape that could
+    spell it, are read again with a type.
     """
+    may_be_quoted = text.contains(F.concat(value, F.lit('"'))) | text.contains("\\u00")
     typed = F.from_json(text, f"`{key}` boolean", STRICT_JSON)[key]
-    return F.when(value.isin("true", "false"), F.when(text.rlike(_QUOTED_FLAG), typed).otherwise(value == "true"))
+    return F.when(value.isin("true", "false"), F.when(may_be_quoted, typed).otherwise(value == "true"))
 
 
 def parse_decimal(text: Column) -> Column:

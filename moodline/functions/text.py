@@ -13,8 +13,8 @@ WHITE_SPACE = (
 SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 
-# What starts a retweet marker, a mention, a link or a hashtag.
-_ENTITY = rf"(?:RT @|@|https|#)[^{SPACE_CLASS}]+"
+# A retweet marker, a mention, a link or a hashtag. The lookahead only speeds up the search.
+_ENTITY = rf"(?=[R@h#])(?:RT @|@|https|#)[^{SPACE_CLASS}]+"
 _RETWEET_MARKER = r"\ART @(\w+): "
 _MENTION = r"(?<!\w)@(\w+)"
 
@@ -31,7 +31,7 @@ def strip_entities(text: Column | str) -> Column:
 
 def normalize_whitespace(text: Column | str) -> Column:
     """Turn each run of spaces and line feeds into one space and drop trailing white space of any kind."""
-    return F.rtrim(F.regexp_replace(text, r"[ \n]{2,}|\n", " "), F.lit(WHITE_SPACE))
+    return F.rtrim(F.regexp_replace(text, r"[ \n]+", " "), F.lit(WHITE_SPACE))
 
 
 def clean(text: Column | str) -> Column:

@@ -17,6 +17,7 @@ def land_feed(lines: DataFrame, statuses_path: str, quarantine_path: str) -> Dat
     """
     rejected = F.col("kind").isin("malformed", "invalid")
     parsed = materialize(parse_feed_lines(lines).withColumn("line", F.when(rejected, F.col("line"))), "feed")
-    append_missing(parsed.where(F.col("kind") == "status").select("seq", "received_at", "status.*"), statuses_path, "seq")
+    statuses = parsed.where(F.col("kind") == "status").select("seq", "received_at", "status.*")
+    append_missing(statuses, statuses_path, "seq")
     append_missing(parsed.where(rejected).select("seq", "received_at", "kind", "line"), quarantine_path, "seq")
     return parsed.drop("line")

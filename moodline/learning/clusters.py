@@ -18,8 +18,9 @@ _MAX_STARTS = 10
 
 def polarity_profiles(posts: DataFrame, min_posts: int = 20) -> DataFrame:
     """The ``SHARES`` of each tag that has at least ``min_posts``."""
-    counts = posts.groupBy("tag").agg(F.count("*").alias("posts"), *polarity_counts()).where(F.col("posts") >= min_posts)
-    return counts.select("tag", *((F.col(name) / F.col("posts")).alias(share) for name, share in zip(POLARITIES, SHARES)))
+    counts = posts.groupBy("tag").agg(F.count("*").alias("posts"), *polarity_counts())
+    shares = ((F.col(name) / F.col("posts")).alias(share) for name, share in zip(POLARITIES, SHARES))
+    return counts.where(F.col("posts") >= min_posts).select("tag", *shares)
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:

@@ -34,9 +34,10 @@ class PolarityModel:
 
     @classmethod
     def fit(cls, rated_posts: DataFrame, penalty: float = 0.5, max_iterations: int = 30) -> PolarityModel:
-        """Learn from all rows with a ``rating`` and a ``tweet_body``. The ``penalty`` weighs less the more there are."""
+        """Learn from the rows with a ``rating`` and a ``tweet_body``. More rows weaken the ``penalty``."""
         label = F.array_position(F.lit(list(POLARITIES)), polarity(F.col("rating"))) - 1
-        rated = rated_posts.dropna(subset=["rating", "tweet_body"]).select(label.alias("label"), _terms().alias("terms"))
+        usable = rated_posts.dropna(subset=["rating", "tweet_body"])
+        rated = usable.select(label.alias("label"), _terms().alias("terms"))
         # One wordless example per class smooths the class shares, so that no class is ever impossible.
         prior = rated_posts.sparkSession.range(len(POLARITIES), numPartitions=1).select("id", F.lit([_ALWAYS]))
         with cached(rated.union(prior)) as examples:
@@ -54,7 +55,7 @@ class PolarityModel:
         self.pipeline.save(path)
 
     def predict(self, posts: DataFrame) -> DataFrame:
-        """Add the class ``predicted`` from ``tweet_body`` and its probability as ``confidence``; works on streams too."""
+        """Add the class ``predicted`` from ``tweet_body``, and its probability as ``confidence``."""
         return self.pipeline.transform(posts.withColumn("terms", _terms())).select(
             *posts.columns,
             F.get(F.lit(list(POLARITIES)), F.col("prediction").cast("int")).alias("predicted"),
@@ -63,15 +64,17 @@ class PolarityModel:
 
 
 def _terms() -> Column:
+    """The cleaned text's lower-cased tokens, with each emoji as one of them and the negated ones marked."""
     text = F.regexp_replace(F.lower(clean(F.coalesce("tweet_body", F.lit("")))), r"\p{So}", " $0 ")
+    return F.array_append(let(tokenize(text), _mark_negated), _ALWAYS)
 
-    def marked(words: Column) -> Column:
-        def mark(negations: Column) -> Column:
-            def is_negated(at: Column) -> Column:
-                return F.greatest(*(F.get(negations, at - back) for back in range(1, _NEGATION_REACH + 1)))
 
-            return F.transform(words, lambda word, at: F.when(is_negated(at), F.concat(F.lit("not "), word)).otherwise(word))
+def _mark_negated(words: Column) -> Column:
+    def mark(word: Column, at: Column, negations: Column) -> Column:
+        negated = F.greatest(*(F.get(negations, at - back) for back in range(1, _NEGATION_REACH + 1)))
+        return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
 
-        return let(F.transform(words, lambda word: word.rlike(_NEGATION)), mark)
-
-    return F.array_append(let(tokenize(text), marked), _ALWAYS)
+    return let(
+        F.transform(words, lambda word: word.rlike(_NEGATION)),
+        lambda negations: F.transform(words, lambda word, at: mark(word, at, negations)),
+    )

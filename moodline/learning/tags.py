@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.text import letter_words
+from moodline.operators.rows import splittable
 
 TAG_MODEL = "word string, tag string, evidence bigint"
 
@@ -45,7 +46,7 @@ def predict_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("_text")
         .agg(F.min(F.struct("doubt", "tag"))["tag"].alias("predicted"))
     )
-    return posts.join(best, "_text", "left").drop("_text")
+    return posts.join(splittable(best), "_text", "left").drop("_text")
 
 
 def fill_missing_tags(posts: DataFrame, model: DataFrame) -> DataFrame:

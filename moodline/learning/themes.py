@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodline.functions.scores import mean_score
 from moodline.functions.text import letter_words
-from moodline.operators.rows import top_per_group
+from moodline.operators.rows import broadcast_if_small, top_per_group
 from moodline.sources.folders import materialize
 
 # Every post has the empty word, so its count is the number of posts.
@@ -37,7 +37,7 @@ def discover_themes(
     anchors = materialize(_strongest(candidates, ["tag"], themes).withColumnRenamed("words", "anchors"), "anchors")
     anchor = F.get(F.array_intersect("anchors", "words"), 0)
     theme = F.coalesce(F.array_position("anchors", anchor), F.lit(0)).cast("int")
-    assigned = posts.join(anchors, "tag", "left").withColumns({"theme": theme, "anchor": anchor})
+    assigned = posts.join(broadcast_if_small(anchors), "tag", "left").withColumns({"theme": theme, "anchor": anchor})
 
     key = ["tag", "theme"]
     typical = _strongest(_distinctive(_word_counts(assigned, key), key, overall), key, words)

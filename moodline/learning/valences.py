@@ -24,8 +24,10 @@ def learn_valences(
     rarer word gets the mean of what that fit leaves unexplained in its posts, shrunk by the same ``penalty``.
     """
     words = F.array_distinct(letter_words(clean("tweet_body")))
-    posts = materialize(rated_posts.dropna(subset=["rating", "tweet_body"]).select("rating", words.alias("words")), "rated")
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=min_posts, vocabSize=max_joint_words).fit(posts)
+    rated = rated_posts.dropna(subset=["rating", "tweet_body"])
+    posts = materialize(rated.select("rating", words.alias("words")), "rated")
+    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=min_posts, vocabSize=max_joint_words)
+    vectorizer = counter.fit(posts)
 
     coefficients, explained = [], posts.withColumn("prediction", F.lit(0.0))
     if vocabulary := vectorizer.vocabulary:

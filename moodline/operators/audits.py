@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from moodline.functions.keywords import Keyword, is_tracked, name_at
 from moodline.functions.lookup import let
 from moodline.functions.scores import mean_of_units, score_units
-from moodline.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, cut_to_millis, window_start
+from moodline.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, cut_to_millis, floor_to, window_start
 from moodline.operators.ordered import exact_percentiles
 from moodline.operators.rows import with_costly_column
 from moodline.operators.statuses import ENGLISH, best_tag, body, first_deliveries, found_ranks
+from moodline.sources.folders import materialize
 
 FUNNEL_STAGES = ("received", "english", "tracked", "tagged", "loadable", "stored")
 
 
 def funnel(statuses: DataFrame, keywords: Sequence[Keyword], languages: Sequence[str] = ENGLISH) -> DataFrame:
-    """Per hour of arrival, how many statuses reach each of the ``FUNNEL_STAGES``. Each is a subset of the one before."""
+    """Per hour of arrival, how many statuses reach each of the ``FUNNEL_STAGES``, one after the other."""
     marked = statuses.withColumn("english", F.col("lang").isin(*languages))
     marked = with_costly_column(marked, "tracked", F.col("english") & is_tracked(body(), keywords))
     marked = with_costly_column(marked, "tag", F.when(F.col("tracked"), best_tag(keywords)))
@@ -112,23 +113,21 @@ def overwrite_loss(writes: DataFrame) -> DataFrame:
 def arrival_delays(writes: DataFrame, late_after: int = 5 * MINUTE) -> DataFrame:
     """Per hour of writing: exact percentiles of the seconds since posting, and how many writes came early or late."""
     delay = F.unix_micros("written_at") - F.unix_micros("time")
-    counts = (
-        writes.select("seq", window_start("written_at", HOUR).alias("hour_start"), delay.alias("value"))
-        .distinct()
-        .groupBy("hour_start", "value")
-        .count()
-    )
-
-    def writes_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    totals = counts.groupBy("hour_start").agg(
-        F.sum("count").alias("writes"),
+    delays = writes.select("seq", window_start("written_at", HOUR).alias("hour_start"), delay.alias("value")).distinct()
+    by_second = delays.groupBy("hour_start", floor_to(F.col("value"), MICROS_PER_SECOND).alias("bucket")).agg(
+        F.count("*").alias("size"),
         F.max("value").alias("max_delay"),
-        writes_with(F.col("value") < 0).alias("early"),
-        writes_with(F.col("value") > late_after * MICROS_PER_SECOND).alias("late"),
+        F.count_if(F.col("value") < 0).alias("early"),
+        F.count_if(F.col("value") > late_after * MICROS_PER_SECOND).alias("late"),
+    )
+    by_second = materialize(by_second, "delays")
+    totals = by_second.groupBy("hour_start").agg(
+        F.sum("size").alias("writes"),
+        F.max("max_delay").alias("max_delay"),
+        F.sum("early").alias("early"),
+        F.sum("late").alias("late"),
     )
     percents = {"p50": 50, "p95": 95, "p99": 99}
-    percentiles = exact_percentiles(counts, "hour_start", percents, bucket_width=MICROS_PER_SECOND)
+    percentiles = exact_percentiles(delays, by_second, "hour_start", percents, bucket_width=MICROS_PER_SECOND)
     in_seconds = ((F.col(name) / MICROS_PER_SECOND).alias(name) for name in (*percents, "max_delay"))
     return totals.join(percentiles, "hour_start").select("hour_start", "writes", *in_seconds, "early", "late")

@@ -19,7 +19,9 @@ def top_authors(posts: DataFrame, count: int = 10) -> DataFrame:
     """Each tag's most active accounts, their share of its posts, and its mean score without each of them."""
     authors = posts.groupBy("tag", "user_id").agg(*count_and_units("posts"))
     totals = authors.groupBy("tag").agg(F.sum("posts").alias("all_posts"), F.sum("units").alias("all_units"))
-    top = top_per_group(authors.where(F.col("user_id").isNotNull()), ["tag"], [F.desc("posts"), "user_id"], count)
+    # Posts without an author are ranked last instead of filtered out first, so that ranks and totals share a shuffle.
+    anonymous = F.col("user_id").isNull()
+    top = top_per_group(authors, ["tag"], [anonymous, F.desc("posts"), "user_id"], count).where(~anonymous)
     return top.join(totals, "tag").select(
         "tag",
         "rank",

@@ -20,7 +20,8 @@ def extreme_posts(posts: DataFrame, count: int = 5) -> DataFrame:
 def related_hashtags(posts: DataFrame, count: int = 10) -> DataFrame:
     """The hashtags found in most of each tag's posts, other than the tag itself, with their share of its posts."""
     others = F.array_remove(hashtags(F.col("tweet_body")), F.lower("tag"))
-    uses = posts.select("tag", F.explode(others).alias("hashtag")).groupBy("tag", "hashtag").agg(F.count("*").alias("posts"))
+    found = posts.select("tag", F.explode(others).alias("hashtag"))
+    uses = found.groupBy("tag", "hashtag").agg(F.count("*").alias("posts"))
     totals = posts.groupBy("tag").agg(F.count("tweet_body").alias("all_posts"))
     top = top_per_group(uses, ["tag"], [F.desc("posts"), "hashtag"], count)
     share = F.col("posts") / F.col("all_posts")

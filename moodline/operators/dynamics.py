@@ -15,7 +15,8 @@ from moodline.functions.scores import POLARITIES, count_and_units, mean_of_units
 from moodline.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, shift, window_start, windows_between
 from moodline.operators.ordered import exact_percentiles, running_at
 from moodline.operators.panels import as_panel, window_totals
-from moodline.operators.rows import top_per_group
+from moodline.operators.rows import splittable, top_per_group
+from moodline.sources.folders import materialize
 
 # Means and strengths are compared at this many decimals, so that rounding noise cannot decide a tie.
 _DECIMALS = 9
@@ -128,29 +129,35 @@ def turning_points(posts: DataFrame, min_side: int = 20) -> DataFrame:
 
 def lifecycles(posts: DataFrame) -> DataFrame:
     """One row per tag: its size and mood, its first, peak and last moments, and when 50% and 90% had been posted."""
-    overall = (
-        posts.groupBy("tag", "user_id")
+    # One pass gives each tag's minutes and, as its row without a minute, what its authors add up to.
+    summary = materialize(
+        posts.withColumn("minute", window_start("time", MINUTE))
+        .groupingSets([("tag", "minute"), ("tag", "user_id")], "tag", "minute", "user_id")
         .agg(*count_and_units("posts"), F.min("time").alias("first_at"), F.max("time").alias("last_at"))
-        .groupBy("tag")
+        .groupBy("tag", "minute")
         .agg(
             F.sum("posts").alias("posts"),
             F.count("user_id").alias("authors"),
             mean_of_units(F.sum("units"), F.sum("posts")).alias("mean_score"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
-        )
+        ),
+        "lifecycles",
     )
-    minutes = posts.groupBy("tag", window_start("time", MINUTE).alias("peak_minute")).agg(F.count("*").alias("peak_posts"))
-    peaks = top_per_group(minutes, ["tag"], [F.desc("peak_posts"), "peak_minute"], 1).drop("rank")
+    overall = summary.where(F.col("minute").isNull()).drop("minute")
+    minutes = summary.where(F.col("minute").isNotNull()).select("tag", "minute", "posts")
+    peaks = top_per_group(minutes, ["tag"], [F.desc("posts"), "minute"], 1).drop("rank")
+
     shares = {"half_at": 50, "ninety_at": 90}
-    instants = posts.groupBy("tag", F.unix_micros("time").alias("value")).count()
-    reached = exact_percentiles(instants, "tag", shares, bucket_width=MINUTE * MICROS_PER_SECOND)
+    times = posts.select("tag", F.unix_micros("time").alias("value"))
+    sizes = minutes.select("tag", F.unix_micros("minute").alias("bucket"), F.col("posts").alias("size"))
+    reached = exact_percentiles(times, sizes, "tag", shares, bucket_width=MINUTE * MICROS_PER_SECOND)
     milestones = reached.withColumns({name: F.timestamp_micros(name) for name in shares})
-    return overall.join(peaks, "tag").join(milestones, "tag")
+    return overall.join(peaks.toDF("tag", "peak_minute", "peak_posts"), "tag").join(milestones, "tag")
 
 
 def posts_during(spells: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add the number and mean score of the keyword's posts from ``entered_at`` up to ``left_at``, or on if that is null.
+    """Add the number and mean score of the keyword's posts from ``entered_at`` up to ``left_at``, if it has left.
 
     Both are differences of running totals, so a post is handled once however many spells it falls in.
     """
@@ -160,8 +167,16 @@ def posts_during(spells: DataFrame, posts: DataFrame) -> DataFrame:
         return F.struct(F.timestamp_micros(F.unix_micros(time) - 1).alias("time"), F.lit(sign).alias("sign"))
 
     ends = F.array(edge(F.col("entered_at"), -1), edge(F.coalesce(F.col("left_at"), end_of_time), 1))
-    edges = spells.select("*", F.inline(ends))
-    events = posts.select(F.col("tag").alias("keyword"), "time", F.lit(1).alias("posts"), score_units().alias("units"))
+    edges = materialize(spells.select("*", F.inline(ends)), "spells")
+    # Only in a minute with an edge does a post's exact time matter. All other minutes add up before the shuffle.
+    minute = window_start("time", MINUTE).alias("minute")
+    divided = edges.select("keyword", minute, F.lit(True).alias("divided")).distinct()
+    events = (
+        posts.select(F.col("tag").alias("keyword"), minute, "time", score_units().alias("units"))
+        .withColumn("posts", F.lit(1))
+        .join(splittable(divided), ["keyword", "minute"], "left")
+        .withColumn("time", F.when(F.col("divided"), F.col("time")).otherwise(F.col("minute")))
+    )
     totals = running_at(events, edges, ["keyword"], {"posts": F.sum, "units": F.sum}, bucket_seconds=HOUR)
     count, units = (F.coalesce(F.sum(F.col("sign") * F.col(name)), F.lit(0)) for name in ("posts", "units"))
     return (

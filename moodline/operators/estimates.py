@@ -22,7 +22,7 @@ _TRACKED_HASHTAGS = 3_000
 
 
 def audience_sketches(writes: DataFrame) -> DataFrame:
-    """A theta sketch of the accounts per tag and UTC day. It depends on the set of accounts alone, not on their order."""
+    """A theta sketch of the accounts per tag and UTC day. Neither their order nor repeats change it."""
     return (
         writes.where(F.col("user_id").isNotNull())
         .groupBy("tag", utc_date("time").alias("day"))
@@ -48,7 +48,8 @@ def score_quantiles(posts: DataFrame) -> DataFrame:
 
 def frequent_hashtags(statuses: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Per hour of arrival, the hashtags with about ``min_share`` or more of all uses, from a frequent-items sketch."""
-    uses = statuses.select(window_start("received_at", HOUR).alias("hour_start"), F.explode(hashtags(body())).alias("hashtag"))
+    hour = window_start("received_at", HOUR).alias("hour_start")
+    uses = statuses.select(hour, F.explode(hashtags(body())).alias("hashtag"))
     # Twice as many as can have that share, since the sketch may overcount some that do not.
     reported = min(int(2 / min_share), _TRACKED_HASHTAGS)
     top = F.call_function("approx_top_k", F.col("hashtag"), F.lit(reported), F.lit(_TRACKED_HASHTAGS))

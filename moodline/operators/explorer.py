@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.scores import mean_score
+from moodline.functions.scores import mean_of_units, score_units
 from moodline.functions.times import HOUR, Period, shift, window_end, window_start, windows_between
 from moodline.operators.points import NUMBER_FIELDS
+from moodline.operators.rows import broadcast_if_small
 
 FUNCTIONS = ("mean", "count", "min", "max", "last", "median")
 
@@ -22,20 +23,28 @@ def explore(points: DataFrame, views: DataFrame) -> DataFrame:
     A null or empty list of ``tags`` means all. A window's ``time`` is its end, or ``asked_at`` if that comes first. A
     view with an unknown field or function, or with a period or width below 1, gives no rows.
     """
-    values = _values_by_view(points, _answerable(views))
-    windows = ["view_id", "tag", "time"]
     fn = F.col("fn")
-    plain = (
-        F.when(fn == "mean", mean_score("value"))
-        .when(fn == "count", F.count("value"))
-        .when(fn == "min", F.min("value"))
-        .when(fn == "max", F.max("value"))
-        .otherwise(F.max_by("value", "point_time"))
+    window = ["view_id", "fn", "tag", "time"]
+    # Only a median needs a count of each distinct value; every other window becomes one row here.
+    reduced = (
+        _values_by_view(points, _answerable(views))
+        .groupBy(*window, F.when(fn == "median", F.col("value")).alias("value"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(score_units("value")).alias("units"),
+            F.when(fn == "min", F.min("value"))
+            .when(fn == "max", F.max("value"))
+            .otherwise(F.max_by("value", "point_time"))
+            .alias("picked"),
+        )
+    )
+    value = (
+        F.when(fn == "mean", mean_of_units(F.sum("units"), F.sum("count")))
+        .when(fn == "count", F.sum("count"))
+        .when(fn == "median", F.percentile("value", 0.5, F.col("count")))
+        .otherwise(F.max("picked"))
     )
-    # A median keeps a count per distinct value. On its own, it leaves the other views their fixed-size aggregates.
-    medians = values.where(fn == "median").groupBy(*windows).agg(F.median("value").alias("value"))
-    others = values.where(fn != "median").groupBy(*windows, "fn").agg(plain.alias("value")).drop("fn")
-    return others.union(medians)
+    return reduced.groupBy(*window).agg(value.alias("value")).drop("fn")
 
 
 def _answerable(views: DataFrame) -> DataFrame:
@@ -45,21 +54,28 @@ def _answerable(views: DataFrame) -> DataFrame:
 
 
 def _values_by_view(points: DataFrame, views: DataFrame) -> DataFrame:
-    """Join points to views on buckets of time, so that a point meets only the views that look at about its time."""
+    """Join points to views on tag and bucket of time, so that a point meets hardly any view that does not show it."""
     first, last, longest = views.agg(
         F.min(F.unix_micros("since")), F.max(F.unix_micros("asked_at")), F.max("past_seconds")
     ).first()
     bucket_seconds = max(HOUR, math.ceil((longest or 0) / _MAX_BUCKETS_PER_VIEW))
-    views = views.withColumn("bucket", F.explode(windows_between("since", "asked_at", bucket_seconds)))
-    points = points.where(Period.of_micros(first or 0, last or 0).holds("time"))
+    # A view of all tags is listed under a null tag, and every point looks there too.
+    tags = F.when(F.size("tags") > 0, F.array_distinct(F.array_compact("tags"))).otherwise(F.array(F.lit(None)))
+    listed = views.withColumn("listed_tag", F.explode(tags))
+    listed = listed.withColumn("bucket", F.explode(windows_between("since", "asked_at", bucket_seconds)))
 
-    in_period = (F.col("time") >= F.col("since")) & (F.col("time") < F.col("asked_at"))
-    chosen = F.col("tags").isNull() | (F.size("tags") == 0) | F.array_contains("tags", F.col("tag"))
+    shows = (
+        F.col("sought_tag").eqNullSafe(F.col("listed_tag"))
+        & (window_start("time", bucket_seconds) == F.col("bucket"))
+        & (F.col("time") >= F.col("since"))
+        & (F.col("time") < F.col("asked_at"))
+    )
     value = F.when(F.col("field") == "score", F.col("score")).otherwise(F.col("retweet").cast("double"))
     return (
-        points.withColumn("bucket", window_start("time", bucket_seconds))
-        .join(views, "bucket")
-        .where(in_period & chosen & value.isNotNull())
+        points.where(Period.of_micros(first or 0, last or 0).holds("time"))
+        .withColumn("sought_tag", F.explode(F.array("tag", F.lit(None))))
+        .join(broadcast_if_small(listed.drop("tags")), shows)
+        .where(value.isNotNull())
         .select(
             "view_id",
             "fn",

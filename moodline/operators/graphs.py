@@ -17,23 +17,28 @@ from moodline.sources.folders import materialize
 _STEPS_PER_PASS = 5
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 0.004, links_per_shard: int = 100_000
+) -> DataFrame:
     """Each ``node``'s ``rank``, to a proven relative ``tolerance``, and its ``incoming`` weight.
 
     ``links`` has one row per ``source`` and ``target``, with a ``weight``. The ranks are proportional to the solution
     of y = 1 + damping * P'y, in which nodes without outgoing links need no term of their own. Only nodes with
-    incoming links can differ from 1, so the steps run over the links among those alone.
+    incoming links can differ from 1, so the steps run over the links among those alone. A node with very many
+    outgoing links has them cut into shards, each of which gets a copy of its value.
     """
     links = materialize(links, "links")
     ends = links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming"))
     ends = ends.union(links.select("target", F.lit(0), "weight"))
     nodes = materialize(ends.groupBy("node").agg(*(F.sum(way).alias(way) for way in ("outgoing", "incoming"))), "nodes")
-    flows = links.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share"), "incoming"
+    nodes = nodes.withColumn("shards", F.floor(F.col("outgoing") / links_per_shard) + 1)
+    flows = links.withColumnRenamed("source", "node").join(nodes, "node").withColumns(
+        {"share": damping * F.col("weight") / F.col("outgoing"), "shard": F.pmod(F.xxhash64("target"), "shards") + 1}
     )
-    constant = F.sum(F.when(F.col("incoming") == 0, F.col("share")).otherwise(0.0)) + 1
-    base = materialize(flows.groupBy(F.col("target").alias("node")).agg(constant.alias("value")), "base")
-    inner = materialize(flows.where(F.col("incoming") > 0).select(F.col("source").alias("node"), "target", "share"), "flows")
+    is_inner = F.col("incoming") > 0
+    start = nodes.where(is_inner).select("node", F.lit(1.0).alias("value"), "shards")
+    base = materialize(_add_to(start, flows.where(~is_inner), F.col("share")), "base")
+    inner = materialize(flows.where(is_inner).select("node", "shard", "target", "share"), "flows")
 
     values = nodes.join(_solve(base, inner, tolerance), "node", "left").fillna(1.0, ["value"])
     total = values.agg(F.sum("value")).scalar()
@@ -50,14 +55,20 @@ def _solve(base: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
     for passes in count(1):
         stepped = values
         for _ in range(_STEPS_PER_PASS):
-            sent = flows.join(stepped, "node").select("target", F.col("share") * F.col("value"))
-            stepped = base.union(sent).groupBy("node").agg(F.sum("value").alias("value"))
+            copies = stepped.withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
+            stepped = _add_to(base, flows.join(copies, ["node", "shard"]), F.col("share") * F.col("value"))
         compared = stepped.join(values.select("node", F.col("value").alias("before")), "node")
         values, growth = _materialize_with(compared, "ranks", F.max(F.col("value") / F.col("before") - 1))
         if passes * (growth or 0.0) <= tolerance:
             return values.drop("before")
 
 
+def _add_to(values: DataFrame, flows: DataFrame, amount: Column) -> DataFrame:
+    """Each node's value plus the amounts of the flows that have it as their target."""
+    both = values.select("node", "value", "shards").union(flows.select("target", amount, F.lit(1)))
+    return both.groupBy("node").agg(F.sum("value").alias("value"), F.max("shards").alias("shards"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``component`` that it shares with all it can reach over links of ``a`` and ``b``.
 
@@ -87,8 +98,8 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("a", "b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))
 
 

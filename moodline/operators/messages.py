@@ -85,7 +85,7 @@ def unloadable() -> Column:
 
 
 def distinct_tagged_posts(raw_messages: DataFrame, *extra: str) -> DataFrame:
-    """``tweet_id``, ``tag``, ``tweet_body`` and the ``extra`` fields of each post's first message that has all three."""
+    """``tweet_id``, ``tag``, ``tweet_body`` and any ``extra`` fields of each post's first message with those three."""
     complete = parse_posts(raw_messages).dropna(subset=["tweet_id", "tags", "tweet_body"])
     narrow = complete.select("tweet_id", F.col("tags").alias("tag"), "tweet_body", *extra, *DELIVERY_ORDER)
     return earliest(narrow, ("tweet_id",), DELIVERY_ORDER).drop(*DELIVERY_ORDER)
@@ -94,7 +94,8 @@ def distinct_tagged_posts(raw_messages: DataFrame, *extra: str) -> DataFrame:
 def distinct_scored_posts(scored_messages: DataFrame) -> DataFrame:
     """``tweet_id``, ``tag``, ``created_at``, ``tweet_body`` and ``score`` of each post's last loadable message."""
     loadable = parse_scored(scored_messages).dropna(subset=["tweet_id", "tags", "created_at", "score"])
-    narrow = loadable.select("tweet_id", F.col("tags").alias("tag"), "created_at", "tweet_body", "score", *DELIVERY_ORDER)
+    tag = F.col("tags").alias("tag")
+    narrow = loadable.select("tweet_id", tag, "created_at", "tweet_body", "score", *DELIVERY_ORDER)
     return latest(narrow, ("tweet_id",), DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 

@@ -18,7 +18,8 @@ from moodline.sources.folders import materialize
 def retweet_influence(statuses: DataFrame) -> DataFrame:
     """Each account's PageRank over retweets, which adds up to 1, and how often others have retweeted it."""
     retweets = first_deliveries(statuses, source=F.lower("user.screen_name"), target=retweeted_account(body()))
-    links = retweets.where(F.col("source") != F.col("target")).groupBy("source", "target").agg(F.count("*").alias("weight"))
+    of_others = retweets.where(F.col("source") != F.col("target"))
+    links = of_others.groupBy("source", "target").agg(F.count("*").alias("weight"))
     return graphs.page_rank(links).toDF("account", "retweeted", "influence")
 
 

@@ -1,4 +1,4 @@
-"""Order-dependent results for keys that are too large for one task: running totals, percentiles and time joins.
+"""Order-dependent results for keys that are too large for one task: running totals and percentiles.
 
 Each splits a key's order into buckets. Only the bucket totals are ever ordered as a whole.
 """
@@ -10,7 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.functions.times import floor_to, window_start, windows_between
+from moodline.functions.times import floor_to, window_start
+from moodline.sources.folders import materialize
 
 Combine = Callable[[str], Column]
 
@@ -30,16 +31,17 @@ def running_at(
     instants = (
         events.select(*keys, "time", *measures, F.lit(False).alias("asked"))
         .unionByName(probes.select(*keys, "time", F.lit(True).alias("asked")), allowMissingColumns=True)
+        .where(F.col("time").isNotNull())
         .groupBy(*keys, "time")
-        .agg(*combined(), asked)
+        .agg(asked, *combined())
         .withColumn("bucket", window_start("time", bucket_seconds))
     )
     earlier_buckets = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     # All that came before a bucket enters it as one event at its start.
     carried = (
         instants.groupBy(*keys, "bucket")
-        .agg(*combined(), asked)
-        .select(*keys, "bucket", "asked", *combined(earlier_buckets))
+        .agg(asked, *combined())
+        .select(*keys, "bucket", *combined(earlier_buckets), "asked")
         .where("asked")
         .withColumns({"time": F.col("bucket"), "asked": F.lit(False)})
     )
@@ -47,49 +49,36 @@ def running_at(
     return instants.unionByName(carried).select(*keys, "time", "asked", *combined(so_far)).where("asked").drop("asked")
 
 
-def exact_percentiles(counts: DataFrame, key: str, percents: Mapping[str, int], bucket_width: int) -> DataFrame:
-    """Per key, the values at positions ceil(n * percent / 100) in ascending order, one column for each percent.
+def exact_percentiles(
+    rows: DataFrame, sizes: DataFrame, key: str, percents: Mapping[str, int], bucket_width: int
+) -> DataFrame:
+    """Per key, the rows' whole-numbered ``value`` at position ceil(n * percent / 100), one column for each percent.
 
-    ``counts`` has one row per key and whole-numbered ``value``, with its ``count``. Bucket totals show which bucket
-    holds a position, and only that bucket is sorted.
+    ``sizes`` has the ``size`` of each key's buckets, each known by the lowest value that it could hold, ``bucket``.
+    They show in which bucket a position lies, and only the rows of that bucket are sorted.
     """
-    counts = counts.withColumn("bucket", floor_to(F.col("value"), bucket_width))
     whole_key = Window.partitionBy(key)
-    targets = (
-        counts.groupBy(key, "bucket")
-        .agg(F.sum("count").alias("size"))
-        .withColumn("before", F.sum("size").over(whole_key.orderBy("bucket")) - F.col("size"))
+    targets = materialize(
+        sizes.withColumn("before", F.sum("size").over(whole_key.orderBy("bucket")) - F.col("size"))
         .withColumn("total", F.sum("size").over(whole_key))
         .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("place", F.expr("(total * percent + 99) div 100") - F.col("before"))
         .where(F.col("place").between(1, F.col("size")))
-        .select(key, "bucket", "percent", "place")
+        .select(key, "bucket", "percent", "place"),
+        "percentiles",
     )
+    bucket = floor_to(F.col("value"), bucket_width)
+    # Spark moves a semi join with a small side below aggregations, so the other buckets never reach a shuffle.
+    wanted = targets.select(F.col(key).alias("wanted_key"), "bucket")
     reached = F.sum("count").over(Window.partitionBy(key, "percent").orderBy("value")) >= F.col("place")
     return (
-        counts.join(targets, [key, "bucket"])
+        rows.groupBy(key, "value")
+        .count()
+        .join(wanted, (F.col(key) == F.col("wanted_key")) & (bucket == F.col("bucket")), "left_semi")
+        .withColumn("bucket", bucket)
+        .join(targets, [key, "bucket"])
         .withColumn("reached", reached)
         .where("reached")
         .groupBy(key)
         .agg(*(F.min(F.when(F.col("percent") == at, F.col("value"))).alias(name) for name, at in percents.items()))
     )
-
-
-def by_bucket(intervals: DataFrame, start: str, stop: str, last_change: Column, bucket_seconds: int) -> DataFrame:
-    """Repeat each interval for every time ``bucket`` that it touches, so that a time finds it by an equi-join.
-
-    No interval starts or stops after ``last_change``. One with a null ``stop`` is open and gets the buckets up to
-    there; ``bucket_of`` sends all later times to the last of these.
-    """
-    buckets = windows_between(start, F.coalesce(F.col(stop), last_change), bucket_seconds)
-    return intervals.withColumn("bucket", F.explode(buckets))
-
-
-def bucket_of(time: str, last_change: Column, bucket_seconds: int) -> Column:
-    """The bucket in which ``by_bucket`` lists the intervals that may hold ``time``."""
-    return window_start(F.least(F.col(time), last_change), bucket_seconds)
-
-
-def holds(start: Column, stop: Column, time: Column) -> Column:
-    """Whether ``time`` lies from ``start`` up to, but not at, ``stop``. A null stop never comes."""
-    return (start <= time) & (stop.isNull() | (time < stop))

@@ -54,11 +54,12 @@ def histograms(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     low, high = F.min("units").over(by_tag), F.max("units").over(by_tag)
     ranged = counts.withColumns({"low": low, "span": F.when(high > low, high - low).otherwise(UNITS_PER_SCORE)})
     position = F.least(F.floor((F.col("units") - F.col("low")) * bins / F.col("span")), F.lit(bins - 1)).cast("int")
+    filled = F.map_from_entries(F.collect_list(F.struct("bin", "count")))
     per_tag = (
         ranged.groupBy("tag", "low", "span", position.alias("bin"))
         .agg(F.sum("count").alias("count"))
         .groupBy("tag", "low", "span")
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("filled"), F.sum("count").alias("total"))
+        .agg(filled.alias("filled"), F.sum("count").alias("total"))
     )
 
     def edge(index: Column) -> Column:
@@ -104,8 +105,12 @@ def coarsen(summary: DataFrame, every: int) -> DataFrame:
     )
 
 
-def in_touched_windows(points: DataFrame, writes: DataFrame, every: int) -> DataFrame:
-    """The points that share a tag and a window with one of the writes."""
-    touched = writes.select("tag", window_start("time", every).alias("_window")).distinct()
-    windowed = points.withColumn("_window", window_start("time", every))
-    return windowed.join(touched, ["tag", "_window"], "left_semi").drop("_window")
+def touched_windows(writes: DataFrame, every: int) -> DataFrame:
+    """The distinct tags and windows of the writes, each window with its start as ``time``."""
+    return writes.select("tag", window_start("time", every).alias("time")).distinct()
+
+
+def in_windows(points: DataFrame, windows: DataFrame, every: int) -> DataFrame:
+    """The points that lie in one of the ``touched_windows``."""
+    inside = (F.col("tag") == F.col("_tag")) & (window_start("time", every) == F.col("_start"))
+    return points.join(windows.toDF("_tag", "_start"), inside, "left_semi")

@@ -2,34 +2,29 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.scores import mean_score
 from moodline.functions.text import clean
-from moodline.functions.times import MINUTE
+from moodline.functions.times import window_start, windows_between
 from moodline.operators import trends
-from moodline.operators.ordered import bucket_of, by_bucket, holds
 from moodline.operators.rows import with_costly_column
 from moodline.operators.sentiment import Scorer
 from moodline.operators.statuses import body
 
-# About the time between two fetches, so that a bucket holds few lists of a place.
-_BUCKET_SECONDS = 15 * MINUTE
-
 
 def tag_with_current_list(statuses: DataFrame, trend_lists: DataFrame, place: int) -> DataFrame:
     """For each status, the place's list in force at its arrival and the best-ranked entry that its body contains."""
     trend_lists = trend_lists.where(F.col("woeid") == place)
-    last_fetch = _last_fetch(trend_lists)
-    lists = by_bucket(trends.lists_in_force(trend_lists), "as_of", "until", last_fetch, _BUCKET_SECONDS)
-    in_force = (bucket_of("received_at", last_fetch, _BUCKET_SECONDS) == F.col("bucket")) & holds(
-        F.col("as_of"), F.col("until"), F.col("received_at")
-    )
+    buckets = _Buckets(trend_lists)
+    lists = buckets.repeat(trends.lists_in_force(trend_lists), "as_of", "until")
     named = F.filter("entries", lambda entry: F.col("lowered").contains(F.lower(entry["keyword"])))
     return (
         statuses.select("seq", "received_at", F.lower(body()).alias("lowered"))
-        .join(lists, in_force, "left")
+        .join(lists, buckets.hold_arrival() & _arrived_during("as_of", "until"), "left")
         .select("seq", F.col("as_of").alias("list_as_of"), F.get(named, 0).alias("best"))
         .select("seq", "list_as_of", F.col("best.keyword").alias("tag"), "best.rank")
     )
@@ -40,9 +35,9 @@ def sentiment_by_place(posts: DataFrame, trend_lists: DataFrame, scorer: Scorer)
 
     Places share most of their trends, so a post is searched once per keyword and only then paired with the places.
     """
-    last_fetch = _last_fetch(trend_lists)
+    buckets = _Buckets(trend_lists)
     listed = (
-        by_bucket(trends.spells(trend_lists), "entered_at", "left_at", last_fetch, _BUCKET_SECONDS)
+        buckets.repeat(trends.spells(trend_lists), "entered_at", "left_at")
         .groupBy("bucket", "keyword")
         .agg(F.collect_list(F.struct("woeid", "entered_at", "left_at")).alias("stays"))
         .withColumn("sought", F.lower("keyword"))
@@ -50,15 +45,37 @@ def sentiment_by_place(posts: DataFrame, trend_lists: DataFrame, scorer: Scorer)
     scored = scorer.score(posts.where(F.col("tweet_body").isNotNull()), clean("tweet_body"))
     return (
         with_costly_column(scored, "lowered", F.lower("tweet_body"))
-        .withColumn("bucket", bucket_of("received_at", last_fetch, _BUCKET_SECONDS))
-        .join(listed, "bucket")
-        .where(F.col("lowered").contains(F.col("sought")))
+        .join(listed, buckets.hold_arrival() & F.col("lowered").contains(F.col("sought")))
         .select("keyword", "score", "received_at", F.inline("stays"))
-        .where(holds(F.col("entered_at"), F.col("left_at"), F.col("received_at")))
+        .where(_arrived_during("entered_at", "left_at"))
         .groupBy("woeid", "keyword")
         .agg(F.count("*").alias("posts"), mean_score().alias("mean_score"))
     )
 
 
-def _last_fetch(trend_lists: DataFrame) -> Column:
-    return F.timestamp_micros(F.lit(trend_lists.agg(F.max(F.unix_micros("as_of"))).first()[0]).cast("bigint"))
+class _Buckets:
+    """Buckets of time, by which an arrival finds the intervals that hold it in an equi-join.
+
+    A bucket is as wide as the mean time between a place's fetches, so there are no more buckets than lists. The last
+    one also stands for all later times, which gives the open-ended intervals an end.
+    """
+
+    def __init__(self, trend_lists: DataFrame):
+        fetched = F.unix_seconds("as_of")
+        fetches_per_place = F.try_divide(F.count("*"), F.count_distinct("woeid"))
+        first, last, fetches = trend_lists.agg(F.min(fetched), F.max(fetched), fetches_per_place).first()
+        self._seconds = math.ceil((last - first + 1) / fetches) if fetches else 1
+        self._last_fetch = F.timestamp_seconds(F.lit(last or 0))
+
+    def repeat(self, intervals: DataFrame, start: str, stop: str) -> DataFrame:
+        """Each interval once for every ``bucket`` that it touches."""
+        touched = windows_between(start, F.coalesce(F.col(stop), self._last_fetch), self._seconds)
+        return intervals.withColumn("bucket", F.explode(touched))
+
+    def hold_arrival(self) -> Column:
+        return F.col("bucket") == window_start(F.least(F.col("received_at"), self._last_fetch), self._seconds)
+
+
+def _arrived_during(start: str, stop: str) -> Column:
+    arrival = F.col("received_at")
+    return (F.col(start) <= arrival) & (F.col(stop).isNull() | (arrival < F.col(stop)))

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from moodline.functions.text import retweet_quote, retweeted_account
 from moodline.functions.times import HOUR, MICROS_PER_SECOND, shift
 from moodline.operators.ordered import running_at
+from moodline.operators.rows import splittable
 from moodline.operators.statuses import body
 
 MAX_AGE = 6 * HOUR
 
 ORIGINAL = "seq bigint, id_str string, account string, text string, time timestamp"
-RETWEET = "seq bigint, account string, quote_length int, quote binary, time timestamp"
+RETWEET = "seq bigint, account string, head_length int, head bigint, quote_length int, quote binary, time timestamp"
 LINK = "seq bigint, origin_seq bigint, origin_id string, delay_seconds bigint, origin_time timestamp, precedence bigint"
 # Of two links of a retweet, the greater in these is the better: the later post, then the one delivered first.
 LINK_ORDER = ("origin_time", "precedence")
@@ -32,37 +33,48 @@ def originals(statuses: DataFrame) -> DataFrame:
 
 
 def retweets(statuses: DataFrame) -> DataFrame:
-    """The retweets, each with a digest of whom and what it quotes. A final ellipsis marks a cut and is left out."""
-    marked = statuses.withColumn("account", retweeted_account(body())).where(F.col("account").isNotNull())
-    quoted = marked.withColumn("quoted", F.regexp_replace(retweet_quote(body()), r"…\z", ""))
-    return quoted.select(
-        "seq",
-        "account",
-        F.length("quoted").alias("quote_length"),
-        _digest(F.col("quoted")).alias("quote"),
-        F.col("created_at").alias("time"),
+    """The retweets, each with a digest of whom and what it quotes. A final ellipsis marks a cut and is left out.
+
+    The quote's ``head`` is a hash of its longest start whose length is a power of two.
+    """
+    length = F.length("quoted")
+    power_of_two = F.pow(F.lit(2), F.floor(F.log2(length))).cast("int")
+    return (
+        statuses.withColumn("account", retweeted_account(body()))
+        .where(F.col("account").isNotNull())
+        .withColumn("quoted", F.regexp_replace(retweet_quote(body()), r"…\z", ""))
+        .withColumn("head_length", F.when(length > 0, power_of_two).otherwise(0))
+        .select(
+            "seq",
+            "account",
+            "head_length",
+            _head(F.left("quoted", "head_length")).alias("head"),
+            length.alias("quote_length"),
+            _digest(F.col("quoted")).alias("quote"),
+            F.col("created_at").alias("time"),
+        )
     )
 
 
 def link(retweets: DataFrame, originals: DataFrame, max_age: int = MAX_AGE) -> DataFrame:
     """Each retweet's origin: the named account's latest post, at most ``max_age`` old, that starts with the quote.
 
-    Retweets and posts are never paired, which a much retweeted account would make quadratic. A post offers its start
-    at each length at which its author is quoted, and a running maximum finds the latest offer of each quote.
+    Retweets and posts are never paired, which a much retweeted account would make quadratic. A post tries the few head
+    lengths at which its author is quoted. Where a head fits, it offers its start at the lengths of that head's quotes,
+    and a running maximum finds each quote's latest offer.
     """
-    lengths = retweets.groupBy("account").agg(F.collect_set("quote_length").alias("lengths"))
-    offers = (
-        originals.withColumn("text_length", F.length("text"))
-        .join(lengths, "account")
-        .withColumn("length", F.explode(F.filter("lengths", lambda length: length <= F.col("text_length"))))
-        .select(
-            _digest(F.left("text", F.col("length"))).alias("quote"),
-            "time",
-            F.struct("time", F.bitwise_not("seq").alias("precedence"), "seq", "id_str").alias("origin"),
-        )
-        .join(retweets.select("quote").distinct(), "quote", "left_semi")
+
+    def at_lengths(posts: DataFrame, key: str, length: str) -> DataFrame:
+        wanted = retweets.groupBy(key).agg(F.collect_set(length).alias(length))
+        return posts.join(splittable(wanted), key).withColumn(length, F.explode(length))
+
+    heads = at_lengths(originals, "account", "head_length").withColumn("head", _head(F.left("text", "head_length")))
+    offers = at_lengths(heads, "head", "quote_length").select(
+        _digest(F.left("text", "quote_length")).alias("quote"),
+        "time",
+        F.struct("time", F.bitwise_not("seq").alias("precedence"), "seq", "id_str").alias("origin"),
     )
-    latest = running_at(offers, retweets.dropna(subset=["time"]), ["quote"], {"origin": F.max}, bucket_seconds=HOUR)
+    latest = running_at(offers, retweets, ["quote"], {"origin": F.max}, bucket_seconds=HOUR)
     recent = latest.where(F.col("origin.time") >= shift("time", -max_age))
     delay = F.floor((F.unix_micros("time") - F.unix_micros("origin.time")) / MICROS_PER_SECOND)
     return retweets.join(recent, ["quote", "time"], "left").select(
@@ -75,5 +87,9 @@ def link(retweets: DataFrame, originals: DataFrame, max_age: int = MAX_AGE) -> D
     )
 
 
+def _head(start: Column) -> Column:
+    return F.xxhash64("account", start)
+
+
 def _digest(quote: Column) -> Column:
     return F.unhex(F.sha2(F.concat("account", F.lit(" "), quote), 256))

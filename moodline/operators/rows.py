@@ -79,6 +79,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def splittable(lookup: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregation for a join, on its own keys, with rows among which a key may be hot.
+
+    Spark splits a hot partition only if both sides of the join come straight from a shuffle, and it would not shuffle
+    this side again.
+    """
+    return lookup.hint("rebalance")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """About how large the rows are, measured by running them."""
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
@@ -86,7 +95,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a join side for broadcast if its measured size allows; a larger one is shuffled, its hot keys split."""
-    return F.broadcast(rows) if size_in_bytes(rows) <= max_bytes else rows
+    return F.broadcast(rows) if size_in_bytes(rows) <= max_bytes else splittable(rows).hint("merge")
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from moodline.functions import valence
 from moodline.functions.lookup import Lookup, dictionary, let
 from moodline.functions.text import clean
-from moodline.operators.rows import with_costly_column
+from moodline.operators.rows import splittable, with_costly_column
 
 MAX_INLINE_ENTRIES = 50_000
 
+# A word, its valence, and its kind or description.
+_Entry = tuple[str, float | None, str | None]
+
 
 class Scorer:
     """Scores texts from -1 to 1.
@@ -36,12 +40,11 @@ class Scorer:
         self._kinds = rule_words.select(F.col("term").alias("word"), "kind")
         self._special_cases = special_cases
 
-        rules = _word_list(rule_words.select("term", "kind", "valence"), "rule words")
-        self._emoji = dict(_word_list(emoji_names.where(F.length("emoji") == 1).select("emoji", "description"), "emoji"))
+        tokens, rules, emoji = _fetch(lexicon, rule_words, emoji_names, max_inline_entries)
+        self._emoji = {symbol: description for symbol, _, description in emoji}
         self._idioms = {
-            term: value for term, kind, value in rules if special_cases and kind == "idiom" and value is not None
+            term: value for term, value, kind in rules if special_cases and kind == "idiom" and value is not None
         }
-        tokens = self._lexicon.limit(max_inline_entries + 1).collect()
         self._inline = self._inline_lookup(tokens, rules) if len(tokens) <= max_inline_entries else None
 
     def score(self, rows: DataFrame, text: Column, into: str = "score") -> DataFrame:
@@ -60,9 +63,10 @@ class Scorer:
         """The lexicon's tokens and the rule words, as ``word``."""
         return self._lexicon.select("word").union(self._kinds.select("word"))
 
-    def _inline_lookup(self, tokens: list, rules: list) -> Lookup:
-        entries = {word: {"valence": value} for word, value in (*tokens, *self._idioms.items())}
-        for term, kind, _ in rules:
+    def _inline_lookup(self, tokens: list[_Entry], rules: list[_Entry]) -> Lookup:
+        valences = {token: value for token, value, _ in tokens} | self._idioms
+        entries = {word: {"valence": value} for word, value in valences.items()}
+        for term, _, kind in rules:
             entries.setdefault(term, {})["kind"] = kind
         return dictionary(entries, valence.ENTRY)
 
@@ -77,7 +81,7 @@ class Scorer:
         if self._inline:
             return with_costly_column(rows, into, part(let(spelled, lambda text: self._read(text, self._inline))))
         rows = rows.withColumn("_text", spelled).withColumn("_digest", F.sha2("_text", 256))
-        joined = rows.join(self._entries_by_digest(rows), "_digest", "left")
+        joined = rows.join(splittable(self._entries_by_digest(rows)), "_digest", "left")
         reading = self._read(F.col("_text"), lambda word: F.try_element_at("_entries", word))
         return with_costly_column(joined, into, part(reading)).drop("_text", "_digest", "_entries")
 
@@ -96,8 +100,18 @@ class Scorer:
         )
 
 
-def _word_list(rows: DataFrame, what: str) -> list:
-    found = rows.limit(MAX_INLINE_ENTRIES + 1).collect()
-    if len(found) > MAX_INLINE_ENTRIES:
-        raise ValueError(f"A scorer takes at most {MAX_INLINE_ENTRIES:,} {what}.")
-    return found
+def _fetch(lexicon: DataFrame, rule_words: DataFrame, emoji_names: DataFrame, max_tokens: int) -> list[list[_Entry]]:
+    """The three word lists, in one job. Each is read to one entry past its limit, which shows whether it fits."""
+    no_note, no_valence = F.lit(None).cast("string"), F.lit(None).cast("double")
+    lists = (
+        (lexicon.select("token", "valence", no_note), max_tokens),
+        (rule_words.select("term", "valence", "kind"), MAX_INLINE_ENTRIES),
+        (emoji_names.where(F.length("emoji") == 1).select("emoji", no_valence, "description"), MAX_INLINE_ENTRIES),
+    )
+    bounded = (rows.coalesce(1).limit(most + 1).select(F.lit(at), "*") for at, (rows, most) in enumerate(lists))
+    fetched = [[] for _ in lists]
+    for at, word, value, note in reduce(DataFrame.union, bounded).collect():
+        fetched[at].append((word, value, note))
+    if any(len(entries) > MAX_INLINE_ENTRIES for entries in fetched[1:]):
+        raise ValueError(f"A scorer takes at most {MAX_INLINE_ENTRIES:,} rule words and as many emoji.")
+    return fetched

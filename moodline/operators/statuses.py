@@ -45,7 +45,8 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
         .otherwise("status")
     )
     judged = with_costly_column(timed, "kind", kind)
-    return judged.select(*lines.columns, "kind", F.when(F.col("kind").isin("status", "invalid"), status).alias("status"))
+    holds_status = F.col("kind").isin("status", "invalid")
+    return judged.select(*lines.columns, "kind", F.when(holds_status, status).alias("status"))
 
 
 def body() -> Column:

@@ -37,7 +37,7 @@ def top_entries(trend_lists: DataFrame, followed_place: int, top: int = TOP) ->
 
 
 def followed_keywords(trend_lists: DataFrame, place: int, top: int = TOP, literal: bool = False) -> list[Keyword]:
-    """The keywords of a collector's run: the top names of the place's earliest list, checked before any post is read."""
+    """The keywords of a collector's run: the top names of the place's earliest list, already checked."""
     lists = trend_lists.where(F.col("woeid") == place)
     first = lists.orderBy("as_of").select(F.slice("trends.name", 1, top).alias("names")).first()
     return checked_keywords(trend_lists.sparkSession, (first and first.names) or [], literal)
@@ -52,7 +52,7 @@ def checked_keywords(spark: SparkSession, names: Iterable[str | None], literal:
     ]
     for keyword in keywords:
         if not keyword.valid:
-            log.warning("Keyword %d, %r, is no valid regular expression and will tag nothing.", keyword.rank, keyword.name)
+            log.warning("Keyword %d, %r, is no valid regular expression and tags nothing.", keyword.rank, keyword.name)
     if not keywords:
         log.warning("There are no keywords to follow.")
     return keywords

@@ -20,16 +20,19 @@ def word_contributions(posts: DataFrame, scorer: Scorer) -> DataFrame:
     marked = F.transform(
         "uses", lambda use, at: use.withField("first", ~use["word"].eqNullSafe(F.get("uses", at - 1)["word"]))
     )
+    # Decimals add up to the same total in any order.
+    total = F.sum(F.col("value").cast("decimal(18, 12)")).cast("double")
     return (
         uses.select("tag", F.inline(marked))
         .groupBy("tag", "word")
-        .agg(F.count("*").alias("uses"), F.count_if("first").alias("posts"), F.sum("value").alias("total_valence"))
+        .agg(F.count("*").alias("uses"), F.count_if("first").alias("posts"), total.alias("total_valence"))
     )
 
 
 def unknown_words(posts: DataFrame, scorer: Scorer, count: int = 500) -> DataFrame:
     """The words of three or more letters in most posts that the scorer does not know, with those posts' mean score."""
-    words = scorer.explain(posts, clean("tweet_body")).select("score", F.explode(F.array_distinct("words")).alias("word"))
+    explained = scorer.explain(posts, clean("tweet_body"))
+    words = explained.select("score", F.explode(F.array_distinct("words")).alias("word"))
     top = (
         words.where(F.col("word").rlike(r"\A\p{L}{3,}\z"))
         .groupBy("word")

@@ -10,7 +10,8 @@ usable AS (
     SELECT seq, row_number() OVER (PARTITION BY tag, {millis("created_at")} ORDER BY seq DESC) AS from_last FROM feed
     WHERE lang = 'en' AND tracked AND tag IS NOT NULL AND created_at IS NOT NULL AND body IS NOT NULL
 )
-SELECT {window_start("received_at", 3600)} AS hour_start, count(*) AS received, count(*) FILTER (lang = 'en') AS english,
+SELECT {window_start("received_at", 3600)} AS hour_start, count(*) AS received,
+    count(*) FILTER (lang = 'en') AS english,
     count(*) FILTER (lang = 'en' AND tracked) AS tracked, count(tag) FILTER (lang = 'en' AND tracked) AS tagged,
     count(from_last) AS loadable, count(*) FILTER (from_last = 1) AS stored
 FROM feed LEFT JOIN usable USING (seq) GROUP BY 1

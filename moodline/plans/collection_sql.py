@@ -17,7 +17,8 @@ fields AS (
         try_strptime(status ->> 'created_at', '%a %b %d %H:%M:%S %z %Y') AS created_at,
         status ->> 'text' AS text,
         CASE WHEN json_type(status, '$.truncated') = 'BOOLEAN' THEN (status ->> 'truncated') = 'true' END AS truncated,
-        status ->> 'lang' AS lang, status ->> '$.user.id_str' AS user_id, status ->> '$.user.screen_name' AS screen_name,
+        status ->> 'lang' AS lang, status ->> '$.user.id_str' AS user_id,
+        status ->> '$.user.screen_name' AS screen_name,
         status ->> '$.extended_tweet.full_text' AS full_text
     FROM sorted
 )

@@ -46,7 +46,8 @@ SELECT tag, {window_end("time", 30)} AS time, count(*) AS posts, {mean()} AS mea
 SMOOTHED_SERIES = f"""
 WITH {SHOWN_POINTS},
 filled AS (
-    SELECT tag, floor(epoch(time) / 60)::BIGINT AS number, count(*) AS n, sum({units()}) AS units, {mean()} AS mean_score
+    SELECT tag, floor(epoch(time) / 60)::BIGINT AS number, count(*) AS n,
+        sum({units()}) AS units, {mean()} AS mean_score
     FROM shown GROUP BY ALL
 ),
 grid AS (SELECT tag, unnest(range(min(number), max(number) + 1)) AS number FROM filled GROUP BY tag)

@@ -64,5 +64,5 @@ def posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_points(spark: SparkSession, data_dir: str) -> KeyedTable:
     """A new point table that holds the writes of all measurements, compacted."""
     table = point_table(spark, scratch_folder(spark, "points"))
-    table.replace(ordered_by_seq(read_table(spark, data_dir, "point_writes")))
+    table.replace(table.settle(ordered_by_seq(read_table(spark, data_dir, "point_writes"))))
     return table

@@ -1,4 +1,4 @@
-"""DuckDB fragments that several statements share. Lower-case names in them are the common table expressions defined."""
+"""The DuckDB expressions and common table expressions that several statements share."""
 
 from __future__ import annotations
 
@@ -37,12 +37,20 @@ def mean(score: str = "score") -> str:
 
 
 def polarity(score: str) -> str:
-    return f"(CASE WHEN {score} >= 0.05 THEN 'positive' WHEN {score} <= -0.05 THEN 'negative' WHEN {score} < 1 THEN 'neutral' END)"
+    sides = f"WHEN {score} >= 0.05 THEN 'positive' WHEN {score} <= -0.05 THEN 'negative'"
+    return f"(CASE {sides} WHEN {score} IS NOT NULL THEN 'neutral' END)"
+
+
+def stripped(text: str) -> str:
+    return f"regexp_replace({text}, '(RT @|@|https|#)[^{SPACE}]+', '', 'g')"
+
+
+def tidied(text: str) -> str:
+    return rf"regexp_replace(regexp_replace({text}, '[ \n]+', ' ', 'g'), '[{SPACE}]+$', '')"
 
 
 def clean(text: str) -> str:
-    stripped = f"regexp_replace({text}, '(RT @|@|https|#)[^{SPACE}]+', '', 'g')"
-    return rf"regexp_replace(regexp_replace({stripped}, '[ \n]+', ' ', 'g'), '[{SPACE}]+$', '')"
+    return tidied(stripped(text))
 
 
 def has_terms(keyword: str, body: str) -> str:
@@ -68,7 +76,8 @@ posts AS (
 TOP_ENTRIES = f"""
 top_entries AS (
     SELECT DISTINCT woeid, as_of, rank::INT AS rank, trends[rank].name AS keyword,
-        coalesce(woeid = {PLACE} AND as_of = (SELECT min(as_of) FROM trend_lists WHERE woeid = {PLACE}), false) AS followed
+        coalesce(woeid = {PLACE} AND as_of = (SELECT min(as_of) FROM trend_lists WHERE woeid = {PLACE}), false)
+            AS followed
     FROM (SELECT *, unnest(range(1, 6)) AS rank FROM trend_lists)
     WHERE regexp_matches(trends[rank].name, '[^{SPACE}]')
 ),
@@ -159,7 +168,8 @@ def _look_back(places: int, weight: float) -> str:
 step{places} AS (
     SELECT * REPLACE (
         CASE WHEN {known} IS NOT NULL THEN value ELSE
-            (value + sign(value) * 0.293 * {weight} * CASE {kind} WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END)
+            (value + sign(value) * 0.293 * {weight}
+                * CASE {kind} WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END)
             * CASE WHEN {kind} = 'negator' OR contains({word}, 'n''t') THEN -0.74 ELSE 1 END
         END AS value)
     FROM step{places - 1} WINDOW in_text AS (PARTITION BY id ORDER BY place)
@@ -167,7 +177,7 @@ step{places} AS (
 
 
 def scored(source: str, text: str) -> str:
-    """Defines ``scored``: the source's rows with ``cleaned``, ``tokens`` and ``score``, and ``valued``: their tokens."""
+    """Defines ``scored``, the source with ``cleaned``, ``tokens`` and ``score``, and ``valued``, its tokens."""
     return rf"""
 numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id, {text} AS cleaned FROM {source}),
 pieces AS (
@@ -199,7 +209,8 @@ step0 AS (
     FROM stripped LEFT JOIN lexicon ON word = token LEFT JOIN rule_words ON word = term
 ),{_look_back(1, 1)},{_look_back(2, 0.95)},{_look_back(3, 0.9)},
 valued AS (
-    SELECT id, word, value * CASE WHEN place < but_at THEN 0.5 WHEN place > but_at THEN 1.5 ELSE 1 END AS value FROM step3
+    SELECT id, word, value * CASE WHEN place < but_at THEN 0.5 WHEN place > but_at THEN 1.5 ELSE 1 END AS value
+    FROM step3
 ),
 sums AS (
     SELECT id, tokens, total + sign(total) * (
@@ -221,11 +232,13 @@ def histogram(source: str) -> str:
 whole AS (SELECT tag, round(score * 10000)::BIGINT AS u FROM {source}),
 bins AS (
     SELECT *, unnest(range(17))::INT AS bin FROM (
-        SELECT tag, count(*) AS total, min(u) AS lo, CASE WHEN max(u) = min(u) THEN 10000 ELSE max(u) - min(u) END AS span
+        SELECT tag, count(*) AS total, min(u) AS lo,
+            CASE WHEN max(u) = min(u) THEN 10000 ELSE max(u) - min(u) END AS span
         FROM whole GROUP BY tag)
 ),
 histogram AS (
-    SELECT bins.tag, bin, (lo * 17 + bin * span) / 170000 AS bin_start, (lo * 17 + (bin + 1) * span) / 170000 AS bin_end,
+    SELECT bins.tag, bin, (lo * 17 + bin * span) / 170000 AS bin_start,
+        (lo * 17 + (bin + 1) * span) / 170000 AS bin_end,
         count(u) AS count, total
     FROM bins LEFT JOIN whole ON bins.tag = whole.tag AND (u - lo) * 17 >= bin * span
         AND (u - lo) * 17 < (bin + 1) * span + (bin = 16)::INT

@@ -1,4 +1,4 @@
-"""Live panels: each query runs a stream over its input until it has caught up, and returns the panel as it then stands."""
+"""Live panels. Each query runs a stream until it has caught up, and returns the panel as it then stands."""
 
 from __future__ import annotations
 

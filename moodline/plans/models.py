@@ -20,7 +20,6 @@ from moodline.operators.rows import earliest
 from moodline.plans import inputs
 from moodline.sources.folders import materialize, scratch_folder
 from moodline.sources.store import SnapshotTable
-from moodline.sources.tables import read_table
 
 FORECAST_CUTOFF = datetime(2024, 3, 10, tzinfo=UTC)
 # One tagged post in this many is kept from the tag model, to test it with.
@@ -29,7 +28,7 @@ HOLD_OUT_EVERY = 5
 
 def learn_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a polarity classifier, and apply it to the held-out posts."""
-    posts = read_table(spark, data_dir, "rated_posts").where(F.col("tweet_body").isNotNull())
+    posts = inputs.texts(spark, data_dir, "rated_posts").where(F.col("tweet_body").isNotNull())
     model = PolarityModel.fit(posts.where(~F.col("held_out")))
     model.save(scratch_folder(spark, "polarity-model"))
     actual = polarity(F.col("rating")).alias("actual")
@@ -38,7 +37,7 @@ def learn_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a valence for every word in five or more training posts, and save them as a lexicon."""
-    training = read_table(spark, data_dir, "rated_posts").where(~F.col("held_out"))
+    training = inputs.texts(spark, data_dir, "rated_posts").where(~F.col("held_out"))
     valences = materialize(learn_valences(training), "valences")
     lexicon = SnapshotTable(spark, scratch_folder(spark, "learned-lexicon"), schemas.LEXICON)
     lexicon.replace(valences.withColumnRenamed("word", "token"))

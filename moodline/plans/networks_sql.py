@@ -6,7 +6,9 @@ CONVERSATION_GROUPS = rf"""
 WITH RECURSIVE firsts AS (
     SELECT lower("user".screen_name) AS a, {BODY} AS body FROM statuses QUALIFY {FIRST_DELIVERY}
 ),
-mentioned AS (SELECT a, lower(unnest(regexp_extract_all(body, '\B@(\w+)', 1))) AS b FROM firsts WHERE body NOT LIKE 'RT @%'),
+mentioned AS (
+    SELECT a, lower(unnest(regexp_extract_all(body, '\B@(\w+)', 1))) AS b FROM firsts WHERE body NOT LIKE 'RT @%'
+),
 links AS (SELECT a, b FROM mentioned WHERE a <> b UNION SELECT b, a FROM mentioned WHERE a <> b),
 reached(origin, account) AS (
     SELECT a, a FROM links GROUP BY a HAVING a < min(b)

@@ -65,7 +65,7 @@ def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the backlog behind the committed positions. The job stops after each instalment and resumes for the next."""
+    """Score the backlog behind the committed positions, with a stop and a restart between its instalments."""
     folder = scratch_folder(spark, "backlog")
     topic = FolderTopic(spark, f"{folder}/sentiment")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")

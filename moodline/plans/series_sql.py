@@ -61,7 +61,8 @@ old_points AS (
     QUALIFY row_number() OVER (PARTITION BY tag, time ORDER BY seq DESC) = 1
 ),
 recounted AS (
-    SELECT tag, {window_end("time", 60)} AS minute_end, count(*) AS points, {mean()} AS mean_score FROM points GROUP BY ALL
+    SELECT tag, {window_end("time", 60)} AS minute_end, count(*) AS points, {mean()} AS mean_score
+    FROM points GROUP BY ALL
 ),
 saved AS (
     SELECT tag, {window_end("time", 60)} AS minute_end, count(*) AS old_points, {mean()} AS old_mean_score

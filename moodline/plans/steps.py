@@ -63,7 +63,8 @@ def source_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "mirror")
     mirror = FolderTopic(spark, f"{folder}/posts")
     stream = stream_table(spark, data_dir, "post_messages")
-    start_batches(stream, lambda batch: mirror.publish(batch.rows, batch.name), f"{folder}/checkpoint", None).awaitTermination()
+    query = start_batches(stream, lambda batch: mirror.publish(batch.rows, batch.name), f"{folder}/checkpoint")
+    query.awaitTermination()
     return mirror.read().select(*_PLACE, F.length("value").cast("bigint").alias("bytes"))
 
 
@@ -137,7 +138,7 @@ def cast_point_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_point_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored topic's points in one batch and read them back."""
     table = point_table(spark, scratch_folder(spark, "points"))
-    table.replace(points.message_writes(_readable_scored(spark, data_dir)))
+    table.replace(table.settle(points.message_writes(_readable_scored(spark, data_dir))))
     return table.read(columns=points.POINT_COLUMNS)
 
 
@@ -162,7 +163,8 @@ def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points whose tag is exactly one of the followed trends."""
-    return inputs.points(spark, data_dir, tags=[keyword.name for keyword in inputs.keywords(spark, data_dir)]).drop("seq")
+    followed = [keyword.name for keyword in inputs.keywords(spark, data_dir)]
+    return inputs.points(spark, data_dir, tags=followed).drop("seq")
 
 
 def select_field(spark: SparkSession, data_dir: str) -> DataFrame:

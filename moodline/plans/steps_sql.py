@@ -10,11 +10,12 @@ from moodline.plans.inputs_sql import (
     RAW_POSTS,
     SCORED_POSTS,
     SHOWN_POINTS,
-    SPACE,
     START,
     STOP,
     TOP_ENTRIES,
     millis,
+    stripped,
+    tidied,
 )
 from moodline.plans.series_sql import STORED_POINTS
 
@@ -35,7 +36,8 @@ FULL_TEXTS = f"SELECT seq, truncated, {BODY} AS tweet_body FROM statuses"
 RETWEET_FLAGS = f"SELECT seq, retweet, strict_retweet FROM ({FLAT_STATUSES})"
 
 TAGGED_STATUSES = f"""
-WITH {MATCHED_FEED} SELECT flat.* EXCLUDE (strict_retweet), tag AS tags FROM ({FLAT_STATUSES}) flat JOIN feed USING (seq)
+WITH {MATCHED_FEED}
+SELECT flat.* EXCLUDE (strict_retweet), tag AS tags FROM ({FLAT_STATUSES}) flat JOIN feed USING (seq)
 """
 
 RAW_WIRE_FORM = f"""
@@ -56,11 +58,9 @@ READABLE_POSTS = f"WITH {RAW_POSTS} SELECT {_PLACE}, {POST} FROM raw_posts WHERE
 
 POSTING_TIMES = f"""WITH {RAW_POSTS} SELECT {_PLACE}, created_at, {millis("created_at")} AS time FROM raw_posts"""
 
-STRIPPED_BODIES = f"SELECT seq, regexp_replace({BODY}, '(RT @|@|https|#)[^{SPACE}]+', '', 'g') AS tweet_body FROM statuses"
+STRIPPED_BODIES = f"SELECT seq, {stripped(BODY)} AS tweet_body FROM statuses"
 
-TIDIED_BODIES = rf"""
-SELECT seq, regexp_replace(regexp_replace({BODY}, '[ \n]+', ' ', 'g'), '[{SPACE}]+$', '') AS tweet_body FROM statuses
-"""
+TIDIED_BODIES = f"SELECT seq, {tidied(BODY)} AS tweet_body FROM statuses"
 
 READABLE_SCORES = f"WITH {SCORED_POSTS} SELECT {_PLACE}, {POST}, score FROM scored_posts WHERE unreadable IS NULL"
 
@@ -86,7 +86,9 @@ STORED_PERIOD = f"SELECT measurement, {_POINT} FROM ({STORED_POINTS}) WHERE time
 
 PERIOD_POINTS = f"WITH {SHOWN_POINTS} SELECT {_POINT} FROM shown"
 
-FOLLOWED_POINTS = f"WITH {POINTS}, {TOP_ENTRIES} SELECT {_POINT} FROM points WHERE tag IN (SELECT keyword FROM keywords)"
+FOLLOWED_POINTS = f"""
+WITH {POINTS}, {TOP_ENTRIES} SELECT {_POINT} FROM points WHERE tag IN (SELECT keyword FROM keywords)
+"""
 
 SCORE_SERIES = f"WITH {POINTS} SELECT tag, time, score AS value FROM points"
 

@@ -9,8 +9,9 @@ positions AS (
 )"""
 
 _MESSAGES = """
-messages AS (SELECT 'raw' AS stage, * FROM post_messages UNION ALL BY NAME SELECT 'scored' AS stage, * FROM scored_messages)
-"""
+messages AS (
+    SELECT 'raw' AS stage, * FROM post_messages UNION ALL BY NAME SELECT 'scored' AS stage, * FROM scored_messages
+)"""
 
 PARSED_POSTS = f"""WITH {RAW_POSTS} SELECT "partition", "offset", status, {POST} FROM raw_posts"""
 
@@ -23,7 +24,8 @@ unread AS (
     SELECT "partition", "offset", true AS has_data, try(decode(value)) AS message
     FROM scored_messages LEFT JOIN own USING ("partition") WHERE next_offset IS NULL OR "offset" >= next_offset
 )
-SELECT * FROM unread UNION ALL SELECT "partition", next_offset, false, NULL FROM own ANTI JOIN unread USING ("partition")
+SELECT * FROM unread
+UNION ALL SELECT "partition", next_offset, false, NULL FROM own ANTI JOIN unread USING ("partition")
 """
 
 CONSUMER_LAG = f"""

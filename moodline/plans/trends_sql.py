@@ -54,7 +54,8 @@ FROM runs GROUP BY tag, run
 TURNING_POINTS = f"""
 WITH {_MINUTES},
 splits AS (
-    SELECT tag, began AS turned_at, (sum(n) OVER earlier)::BIGINT AS posts_before, (sum(n) OVER later)::BIGINT AS posts_after,
+    SELECT tag, began AS turned_at,
+        (sum(n) OVER earlier)::BIGINT AS posts_before, (sum(n) OVER later)::BIGINT AS posts_after,
         sum(units) OVER earlier / (posts_before * 10000) AS mean_before,
         sum(units) OVER later / (posts_after * 10000) AS mean_after
     FROM minutes
@@ -87,7 +88,8 @@ fetches AS (
 ),
 listed AS (
     SELECT *, number - row_number() OVER (PARTITION BY woeid, keyword ORDER BY as_of) AS run
-    FROM (SELECT woeid, as_of, keyword, min(rank) AS rank FROM top_entries GROUP BY ALL) JOIN fetches USING (woeid, as_of)
+    FROM (SELECT woeid, as_of, keyword, min(rank) AS rank FROM top_entries GROUP BY ALL)
+    JOIN fetches USING (woeid, as_of)
 ),
 spells AS (
     SELECT woeid, keyword, min(as_of) AS entered_at, arg_max_null(next_fetch, as_of) AS left_at, count(*) AS lists,
@@ -139,7 +141,8 @@ FROM members a JOIN members b ON a.user_id = b.user_id AND a.tag < b.tag GROUP B
 EXTREME_POSTS = f"""
 WITH {SCORED_POSTS},
 lasts AS (
-    SELECT *, if(score > 0, 'positive', 'negative') AS side FROM scored_posts WHERE status = 'ok' AND tweet_id IS NOT NULL
+    SELECT *, if(score > 0, 'positive', 'negative') AS side
+    FROM scored_posts WHERE status = 'ok' AND tweet_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY {DELIVERY_DESC}) = 1
 )
 SELECT tags AS tag, side,
@@ -150,7 +153,9 @@ FROM lasts WHERE score <> 0 QUALIFY rank <= 5
 
 RELATED_HASHTAGS = f"""
 WITH {TAGGED_POSTS},
-found AS (SELECT tag, tweet_id, lower(unnest(regexp_extract_all(tweet_body, '{HASHTAG}'))) AS hashtag FROM tagged_posts),
+found AS (
+    SELECT tag, tweet_id, lower(unnest(regexp_extract_all(tweet_body, '{HASHTAG}'))) AS hashtag FROM tagged_posts
+),
 uses AS (SELECT tag, hashtag, count(DISTINCT tweet_id) AS posts FROM found WHERE hashtag <> lower(tag) GROUP BY ALL)
 SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY posts DESC, hashtag)::INT AS rank, hashtag, posts,
     posts / total AS share

@@ -27,7 +27,8 @@ def replay(archive: DataFrame, arrival: str, min_instalments: int = 2) -> Iterat
     folders.make_folder(spark, inbox)
     if rows:
         span = (last - first) // max(min_instalments, math.ceil(rows / ROWS_PER_INSTALMENT)) + 1
-        archive.withColumn("instalment", F.floor((micros - first) / span)).write.partitionBy("instalment").parquet(waiting)
+        numbered = archive.withColumn("instalment", F.floor((micros - first) / span))
+        numbered.write.partitionBy("instalment").parquet(waiting)
 
     stream = spark.readStream.schema(archive.schema).option("recursiveFileLookup", True).parquet(inbox)
     numbers = [int(name.partition("=")[2]) for name in folders.names_in(spark, waiting) if "=" in name]

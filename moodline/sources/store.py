@@ -40,22 +40,25 @@ class SnapshotTable:
         self.dated_by = dated_by
 
     def replace(self, rows: DataFrame) -> None:
-        versions = self._versions()
-        number = int(versions[-1]) + 1 if versions else 1
         if self.dated_by:
             rows = rows.withColumn("_hour", window_start(self.dated_by, HOUR)).hint("rebalance", "_hour")
-        self._write(rows, f"{self.path}/{number:08d}/rows", "errorifexists")
+        self._add_version(rows)
 
     def read(self, period: Period | None = None) -> DataFrame:
-        return self._scan(f"{self._current()}/rows", period)
+        return self._scan(self._current(), "rows", period)
 
     def _versions(self) -> list[str]:
         return [name for name in folders.names_in(self.spark, self.path) if name.isdigit()]
 
-    def _current(self) -> str:
-        newest_first = (f"{self.path}/{name}" for name in reversed(self._versions()))
-        complete = (version for version in newest_first if folders.exists(self.spark, f"{version}/rows/_SUCCESS"))
-        return next(complete, f"{self.path}/{0:08d}")
+    def _current(self) -> str | None:
+        return next((version for version in reversed(self._versions()) if self._has(version, "rows/_SUCCESS")), None)
+
+    def _has(self, version: str | None, part: str) -> bool:
+        return version is not None and folders.exists(self.spark, f"{self.path}/{version}/{part}")
+
+    def _add_version(self, rows: DataFrame) -> None:
+        number = max(map(int, self._versions()), default=0) + 1
+        self._write(rows, f"{self.path}/{number:08d}/rows", "errorifexists")
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
@@ -65,11 +68,11 @@ class SnapshotTable:
         else:
             rows.write.parquet(folder, mode)
 
-    def _scan(self, folder: str, period: Period | None) -> DataFrame:
-        if not folders.exists(self.spark, folder):
+    def _scan(self, version: str | None, part: str, period: Period | None) -> DataFrame:
+        if not self._has(version, part):
             return no_rows(self.spark, self.schema)
         stored = StructType(list(self.schema)).add("date", "date") if self.dated_by else self.schema
-        rows = self.spark.read.schema(stored).parquet(folder)
+        rows = self.spark.read.schema(stored).parquet(f"{self.path}/{version}/{part}")
         if period:
             rows = rows.where(period.touches_date("date") & period.holds(self.dated_by))
         return rows.select(*self.schema.names)
@@ -79,7 +82,8 @@ class KeyedTable(SnapshotTable):
     """A table with one row per ``key``: of all rows ever written, the last by the ``order`` columns.
 
     An upsert only appends, so it costs what its own rows cost, and writing the same rows twice changes nothing.
-    Reads settle which row is last; ``compact`` settles it for good.
+    Reads settle which row is last; ``compact`` settles it for good. The rows of one ``replace`` or ``upsert`` must
+    have distinct keys, which ``settle`` ensures.
     """
 
     def __init__(
@@ -95,26 +99,35 @@ class KeyedTable(SnapshotTable):
         self.key = key
         self.order = order
 
-    def replace(self, rows: DataFrame) -> None:
-        super().replace(self.settle(rows))
-
     def upsert(self, rows: DataFrame) -> None:
-        self._write(rows, f"{self._current()}/upserts", "append")
+        if version := self._current():
+            self._write(rows, f"{self.path}/{version}/upserts", "append")
+        else:
+            self._add_version(rows)
 
     def settle(self, rows: DataFrame) -> DataFrame:
-        """Each key's last row. Worth doing before an upsert in which keys repeat a lot."""
+        """Each key's last row."""
         return latest(rows.select(*self.schema.names), self.key, self.order)
 
     def compact(self) -> None:
         """Fold the upserts into a new version. No other job may write to the table meanwhile."""
-        self.replace(self.history())
+        self.replace(self.settle(self.history()))
+
+    def compact_if_worthwhile(self) -> None:
+        """Compact once the upserts cost as much to read as the rest, so a large table is rewritten only rarely."""
+        version = self._current()
+        if self._has(version, "upserts"):
+            folder = f"{self.path}/{version}"
+            rows, upserts = (folders.reading_cost(self.spark, f"{folder}/{part}") for part in ("rows", "upserts"))
+            if upserts >= rows:
+                self.compact()
 
     def read(self, period: Period | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows. Naming the wanted ``columns`` keeps the others out of the scan and the shuffle."""
         columns = columns or self.schema.names
         version = self._current()
-        if not folders.exists(self.spark, f"{version}/upserts"):
-            return self._scan(f"{version}/rows", period).select(*columns)
+        if not self._has(version, "upserts"):
+            return self._scan(version, "rows", period).select(*columns)
         needed = dict.fromkeys((*self.key, *self.order, *columns))
         return latest(self._history(version, period).select(*needed), self.key, self.order).select(*columns)
 
@@ -122,8 +135,8 @@ class KeyedTable(SnapshotTable):
         """The rows of the last ``replace`` and of every upsert since, overwritten ones included."""
         return self._history(self._current(), period)
 
-    def _history(self, version: str, period: Period | None) -> DataFrame:
-        return self._scan(f"{version}/rows", period).union(self._scan(f"{version}/upserts", period))
+    def _history(self, version: str | None, period: Period | None) -> DataFrame:
+        return self._scan(version, "rows", period).union(self._scan(version, "upserts", period))
 
 
 class AppendLog:

@@ -5,13 +5,17 @@ Every job takes an ``interval``: the seconds between batches, or None to handle
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from moodline.sources.store import KeyedTable
+
 DEFAULT_INTERVAL = 5.0
+# Five minutes' batches at that interval.
+TIDY_EVERY = 60
 
 _POLL_SECONDS = 1
 
@@ -27,6 +31,12 @@ class Batch:
     number: int
     name: str
 
+    def tidy(self, tables: Iterable[KeyedTable], every: int = TIDY_EVERY) -> None:
+        """Every so many batches, compact those of the job's tables that need it."""
+        if (self.number + 1) % every == 0:
+            for table in tables:
+                table.compact_if_worthwhile()
+
 
 def triggered(stream: DataFrame, checkpoint: str, interval: float | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", checkpoint)
@@ -39,7 +49,7 @@ def start_batches(
     stream: DataFrame,
     handle: Callable[[Batch], None],
     checkpoint: str,
-    interval: float | None,
+    interval: float | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     def on_batch(rows: DataFrame, number: int) -> None:

@@ -34,6 +34,7 @@ def start_deduplicator(
             places = rows.where(F.col("first").isNotNull()).select("first.partition", "first.offset")
             quarantine.upsert(arrived.where(F.col("tweet_id").isNull()).withColumn("status", F.lit("no_post_id")))
             topic.publish(arrived.join(places, ["partition", "offset"], "left_semi"), batch.name)
+        batch.tidy([quarantine])
 
     both = identified.unionByName(firsts, allowMissingColumns=True)
     return start_batches(both, publish, checkpoint, interval, output_mode="update")

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodline.functions.times import MINUTE
 from moodline.learning.tags import fill_missing_tags
 from moodline.operators.messages import parse_scored, unloadable
+from moodline.operators.panels import touched_windows
 from moodline.operators.points import message_writes, ordered_by_seq, select_writes
 from moodline.operators.rows import cached, spread
 from moodline.sources.store import KeyedTable
-from moodline.streaming.batches import Batch, start_batches
+from moodline.streaming.batches import TIDY_EVERY, Batch, start_batches
 from moodline.streaming.views import View
 
-# An hour's batches at the default interval.
-COMPACT_EVERY = 720
-
 
 @dataclass(frozen=True)
 class Loader:
@@ -33,7 +32,7 @@ class Loader:
     checkpoint: str
     views: Sequence[View] = ()
     tag_model: DataFrame | None = None
-    compact_every: int = COMPACT_EVERY
+    tidy_every: int = TIDY_EVERY
 
     def start_on_messages(
         self, scored_messages: DataFrame, quarantine: KeyedTable, interval: float | None = None
@@ -46,24 +45,23 @@ class Loader:
                 parsed = fill_missing_tags(parsed, self.tag_model)
             with cached(parsed.drop("tweet_body", "user_name")) as posts:
                 quarantine.upsert(posts.where(unloadable()).hint("rebalance"))
-                self._apply(message_writes(posts), batch.number)
+                self._apply(message_writes(posts), batch)
+            batch.tidy([quarantine], self.tidy_every)
 
         return start_batches(scored_messages, load, self.checkpoint, interval)
 
     def start_on_writes(self, writes: DataFrame, interval: float | None = None) -> StreamingQuery:
         """Load ready-made point writes, of which the highest ``seq`` wins."""
-        return start_batches(
-            writes, lambda batch: self._apply(ordered_by_seq(batch.rows), batch.number), self.checkpoint, interval
-        )
 
-    def _apply(self, writes: DataFrame, number: int) -> None:
-        if self.views:
-            with cached(self.points.settle(writes)) as settled:
-                self.points.upsert(settled)
-                for view in self.views:
-                    view.refresh(self.points, select_writes(settled), number)
-        else:
-            self.points.upsert(self.points.settle(writes))
-        if (number + 1) % self.compact_every == 0:
-            for table in (self.points, *(table for view in self.views for table in view.tables)):
-                table.compact()
+        def load(batch: Batch) -> None:
+            self._apply(ordered_by_seq(batch.rows), batch)
+
+        return start_batches(writes, load, self.checkpoint, interval)
+
+    def _apply(self, writes: DataFrame, batch: Batch) -> None:
+        self.points.upsert(self.points.settle(writes))
+        batch.tidy([self.points], self.tidy_every)
+        with cached(touched_windows(select_writes(writes), MINUTE)) as touched:
+            for view in self.views:
+                view.refresh(self.points, touched, batch.number)
+                batch.tidy(view.tables, self.tidy_every)

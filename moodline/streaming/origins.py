@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodline.functions.times import shift
 from moodline.operators import retweets
-from moodline.operators.rows import cached, period_spanned
+from moodline.operators.rows import cached, period_spanned, splittable
 from moodline.sources.store import KeyedTable
 from moodline.streaming.batches import Batch, start_batches
 
@@ -39,6 +39,8 @@ class OriginLinker:
             self._links.upsert(retweets.link(copies, self._originals.history(before_copies)))
             if batch.number > 0:
                 after_posts = period_spanned(posts, "time", shift("time", retweets.MAX_AGE + 1))
-                waiting = self._retweets.history(after_posts).join(posts.select("account").distinct(), "account", "semi")
+                authors = splittable(posts.select("account").distinct())
+                waiting = self._retweets.read(after_posts).join(authors, "account", "left_semi")
                 self._links.upsert(retweets.link(waiting, posts).where(F.col("origin_seq").isNotNull()))
             self._retweets.upsert(copies)
+        batch.tidy([self._originals, self._retweets, self._links])

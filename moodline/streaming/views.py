@@ -23,8 +23,8 @@ from moodline.sources.store import KeyedTable
 class View(Protocol):
     tables: Sequence[KeyedTable]
 
-    def refresh(self, points: KeyedTable, writes: DataFrame, revision: int) -> None:
-        """Take in ``writes``, which ``points`` already holds."""
+    def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
+        """Take in the writes that ``points`` has just received in the ``touched`` minutes (``tag``, ``time``)."""
 
     def read(self) -> DataFrame:
         """The panel as it stands."""
@@ -37,8 +37,8 @@ class MinuteView:
         self.totals = minute_table(spark, f"{folder}/minutes")
         self.tables = [self.totals]
 
-    def refresh(self, points: KeyedTable, writes: DataFrame, revision: int) -> None:
-        _revise(self.totals, panels.window_totals(_touched_points(points, writes, MINUTE)), revision)
+    def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
+        _revise(self.totals, panels.window_totals(_touched_points(points, touched, MINUTE)), revision)
 
     def read(self) -> DataFrame:
         return panels.as_panel(self.totals.read()).select("tag", "time", "points", "mean_score")
@@ -52,8 +52,8 @@ class TotalView:
         self._totals = _revised_table(spark, f"{folder}/totals", "tag string, total_points bigint", "tag")
         self.tables = [self._totals]
 
-    def refresh(self, points: KeyedTable, writes: DataFrame, revision: int) -> None:
-        minutes = _of_touched_tags(self._minutes.totals.read(), writes)
+    def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
+        minutes = _of_touched_tags(self._minutes.totals.read(), touched)
         _revise(self._totals, minutes.groupBy("tag").agg(F.sum("points").alias("total_points")), revision)
 
     def read(self) -> DataFrame:
@@ -74,13 +74,15 @@ class HistogramView:
         self._bins = _revised_table(spark, f"{folder}/histograms", bins, "tag", "bin")
         self.tables = [self._hourly, self._bins]
 
-    def refresh(self, points: KeyedTable, writes: DataFrame, revision: int) -> None:
-        recounted = panels.score_counts(_touched_points(points, writes, HOUR), window_start("time", HOUR).alias("start"))
+    def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
+        hour = window_start("time", HOUR).alias("start")
+        recounted = panels.score_counts(_touched_points(points, touched, HOUR), hour)
         scores = F.collect_list(F.struct("units", "count")).alias("scores")
         _revise(self._hourly, recounted.groupBy("tag", "start").agg(scores), revision)
 
-        counts = _of_touched_tags(self._hourly.read(), writes).select("tag", F.inline("scores"))
-        _revise(self._bins, panels.histograms(counts.groupBy("tag", "units").agg(F.sum("count").alias("count"))), revision)
+        counts = _of_touched_tags(self._hourly.read(), touched).select("tag", F.inline("scores"))
+        overall = counts.groupBy("tag", "units").agg(F.sum("count").alias("count"))
+        _revise(self._bins, panels.histograms(overall), revision)
 
     def read(self) -> DataFrame:
         return self._bins.read().drop("revision")
@@ -100,9 +102,9 @@ class AlertView:
         self._alerts = _revised_table(spark, f"{folder}/alerts", schema, "tag", "opened_at")
         self.tables = [self._alerts]
 
-    def refresh(self, points: KeyedTable, writes: DataFrame, revision: int) -> None:
-        current = dynamics.alerts(_of_touched_tags(self._minutes.totals.read(), writes))
-        raised = _of_touched_tags(self.read(), writes).select("tag", "opened_at")
+    def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
+        current = dynamics.alerts(_of_touched_tags(self._minutes.totals.read(), touched))
+        raised = _of_touched_tags(self.read(), touched).select("tag", "opened_at")
         both = current.join(raised, ["tag", "opened_at"], "full")
         _revise(self._alerts, both.withColumn("withdrawn", F.col("windows").isNull()), revision)
 
@@ -124,11 +126,11 @@ def _revise(table: KeyedTable, rows: DataFrame, revision: int) -> None:
     table.upsert(rows.withColumn("revision", F.lit(revision)))
 
 
-def _touched_points(points: KeyedTable, writes: DataFrame, every: int) -> DataFrame:
-    period = period_spanned(writes, window_start("time", every), window_end("time", every))
+def _touched_points(points: KeyedTable, touched: DataFrame, every: int) -> DataFrame:
+    period = period_spanned(touched, window_start("time", every), window_end("time", every))
     stored = select_writes(points.read(period, columns=("measurement", "tag", "time", "score")))
-    return panels.in_touched_windows(stored, writes, every)
+    return panels.in_windows(stored, touched if every == MINUTE else panels.touched_windows(touched, every), every)
 
 
-def _of_touched_tags(rows: DataFrame, writes: DataFrame) -> DataFrame:
-    return rows.join(writes.select("tag").distinct(), "tag", "left_semi")
+def _of_touched_tags(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    return rows.join(touched.select("tag").distinct(), "tag", "left_semi")

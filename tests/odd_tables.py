@@ -55,7 +55,19 @@ WORDS = [
 ]
 HASHTAG_CHAINS = ["#a #c1", "#c1 #c2 #c3", "#C3 #c4", "#apart #aside", "#alone"]
 SPACES = [" "] * 12 + ["", "  ", "\n", "\t", "\r\n", "\xa0", "\u2028", "\x1f", "\x85", "\u200b"]
-BROKEN_PAYLOADS = [None, b"", b" \n", b"{}", b"[]", b"null", b"7", b'{"tweet_id": "1', b"{} x", b'{"tags":"\xff"}', b"hi"]
+BROKEN_PAYLOADS = [
+    None,
+    b"",
+    b" \n",
+    b"{}",
+    b"[]",
+    b"null",
+    b"7",
+    b'{"tweet_id": "1',
+    b"{} x",
+    b'{"tags":"\xff"}',
+    b"hi",
+]
 
 
 def write_table(folder, name: str, rows: list, part: str | None = None) -> None:
@@ -145,7 +157,17 @@ class OddTables:
         return rows
 
     def feed_lines(self) -> list:
-        others = [None, "", " \t", "<html>", '{"limit":{"track":3}}', '{"delete":0}', '{"limit":null}', '{"text":"cut', "[]"]
+        others = [
+            None,
+            "",
+            " \t",
+            "<html>",
+            '{"limit":{"track":3}}',
+            '{"delete":0}',
+            '{"limit":null}',
+            '{"text":"cut',
+            "[]",
+        ]
         lines = []
         for status in self.statuses()[:150]:
             written = self.time().strftime(f"%a %b %d %H:%M:%S {self.pick('+0000', '-0330')} %Y")
@@ -154,7 +176,9 @@ class OddTables:
                 "created_at": self.pick(written, written, written, None, "just now", "Fri Feb 30 12:00:05 +0000 2024"),
                 **self.pick({}, {}, {}, {"id_str": 12}, {"truncated": "true"}, {"user": "ann"}, {"lang": ["en", 1]}),
             }
-            lines.append((status["seq"], status["received_at"], self.pick(*[json.dumps(fields)] * 4, self.pick(*others))))
+            lines.append(
+                (status["seq"], status["received_at"], self.pick(*[json.dumps(fields)] * 4, self.pick(*others)))
+            )
         return lines
 
     def messages(self, topic: str) -> list:
@@ -174,12 +198,20 @@ class OddTables:
             fields = {name: self.maybe(value) for name, value in post.items() if self.maybe(name)}
             value = json.dumps(fields, indent=self.pick(None, 2), ensure_ascii=self.pick(True, False)).encode()
             value = self.pick(*[value] * 8, self.pick(*BROKEN_PAYLOADS), self.pick(*rows)[5] if rows else None)
-            rows.append((topic, self.pick(0, 0, 0, 0, 0, 1, 2, 3), number + number // 90 * 40, self.time(), None, value))
+            rows.append(
+                (topic, self.pick(0, 0, 0, 0, 0, 1, 2, 3), number + number // 90 * 40, self.time(), None, value)
+            )
         return rows
 
     def commits(self) -> list:
         return [
-            (number, self.pick("posts", "sentiment", "other"), self.pick(0, 1, 2, 4), self.pick(0, 99, 300, 900), self.time())
+            (
+                number,
+                self.pick("posts", "sentiment", "other"),
+                self.pick(0, 1, 2, 4),
+                self.pick(0, 99, 300, 900),
+                self.time(),
+            )
             for number in range(90)
         ]
 
@@ -193,7 +225,9 @@ class OddTables:
             written = time + timedelta(seconds=self.pick(0, 2, 2.5, 17, 300, 300.001, -300, -301, 200_000))
             measurement = self.pick(*["sentiment"] * 9, "trial")
             ids = self.maybe(self.pick("1", "2", str(seq))), self.maybe(self.pick("hot", *NAMES, str(seq % 300)))
-            rows.append((seq * 2, written, measurement, self.pick(*TAGS), time, *ids, self.score(), self.pick(0, 1, 2, None)))
+            rows.append(
+                (seq * 2, written, measurement, self.pick(*TAGS), time, *ids, self.score(), self.pick(0, 1, 2, None))
+            )
         return rows + rows[::9] + [rows[7]] * 1000
 
     def views(self) -> list:

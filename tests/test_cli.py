@@ -28,7 +28,8 @@ def test_separate_stages_the_application_and_a_backfill_store_the_same_points(sp
     moodline("run --input {data} --output {out}/live --once")
     moodline("backfill --input {data} --table {out}/rebuilt")
     staged, *others = (
-        point_table(spark, str(tmp_path / name)).read(columns=POINT_COLUMNS) for name in ("points", "live/points", "rebuilt")
+        point_table(spark, str(tmp_path / name)).read(columns=POINT_COLUMNS)
+        for name in ("points", "live/points", "rebuilt")
     )
     for other in others:
         assert_same(staged, other)

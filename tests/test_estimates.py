@@ -59,7 +59,8 @@ def test_sketches_of_large_audiences_are_small_close_and_blind_to_repeats(spark)
 
 
 def test_quantiles(spark, data_dir):
-    statement = f"""WITH {POSTS} SELECT tag, {window_start("time", 3600)}, list(score ORDER BY score) FROM posts GROUP BY ALL"""
+    statement = f"""WITH {POSTS}
+        SELECT tag, {window_start("time", 3600)}, list(score ORDER BY score) FROM posts GROUP BY ALL"""
     exact, found = tuples(run_sql(statement, data_dir)), tuples(estimates.approx_score_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(tag, hour, len(scores)) for tag, hour, scores in exact]
     for (_, _, count, *values), (_, _, scores) in zip(found, exact):
@@ -69,7 +70,9 @@ def test_quantiles(spark, data_dir):
 
 
 def test_trending_hashtags(spark, data_dir):
-    assert_frequent_hashtags(estimates.approx_trending_hashtags(spark, data_dir), read_table(spark, data_dir, "statuses"))
+    assert_frequent_hashtags(
+        estimates.approx_trending_hashtags(spark, data_dir), read_table(spark, data_dir, "statuses")
+    )
 
 
 def test_trending_hashtags_among_far_more_than_the_sketch_can_count(frame):

@@ -26,9 +26,11 @@ def exact_ranks(links: Counter) -> dict:
 
 
 def test_ranks_converge_around_a_hub_a_cycle_and_a_chain(frame):
-    links = Counter([(fan, 0) for fan in range(100, 400)] + [(0, 1), (1, 0), (2, 0), (2, 0), (2, 3)])
+    links = Counter([(fan, 0) for fan in range(100, 400)] + [(0, 1), (1, 0), (2, 0), (2, 0), (2, 3), (30, 29)])
     links.update((node, node + 1) for node in range(3, 30))
-    ranks = graphs.page_rank(frame("source int, target int, weight bigint", [(*link, n) for link, n in links.items()]))
+    links.update((1, fan) for fan in range(100, 110))
+    weighted = frame("source int, target int, weight bigint", [(*link, weight) for link, weight in links.items()])
+    ranks = graphs.page_rank(weighted, links_per_shard=2)
     assert {node: rank for node, _, rank in tuples(ranks)} == pytest.approx(exact_ranks(links), rel=0.005)
 
 
@@ -37,7 +39,8 @@ def test_influence_is_the_rank_over_first_deliveries(request, spark, data):
     data_dir = request.getfixturevalue(data)
     seen, links = set(), Counter()
     for status in records(read_table(spark, data_dir, "statuses").orderBy("seq")):
-        marker, author = re.match(r"RT @(\w+): ", body(status) or "", re.ASCII), (status["user"] or {}).get("screen_name")
+        marker = re.match(r"RT @(\w+): ", body(status) or "", re.ASCII)
+        author = (status["user"] or {}).get("screen_name")
         if status["id_str"] not in seen and marker and author is not None and author.lower() != marker[1].lower():
             links[author.lower(), marker[1].lower()] += 1
         seen |= {status["id_str"]} - {None}
@@ -52,13 +55,16 @@ def test_components_of_a_long_chain_a_star_and_a_pair(frame):
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 2500)), (3000, 3001), (3001, 3000)]
     found = {}
-    for node, component in tuples(graphs.connected_components(frame("a int, b int", [*links, (7, None), (4000, 4000)]))):
+    components = graphs.connected_components(frame("a int, b int", [*links, (7, None), (4000, 4000)]))
+    for node, component in tuples(components):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == [list(range(1000)), list(range(2000, 2500)), [3000, 3001]]
 
 
 def test_hops_take_the_shortest_way_through_groups(frame):
     groups = [[step, step + 1] for step in range(12)] + [[2, 5, 100], list(range(100, 3000)), [5000, 5001], [7]]
-    hops = graphs.hops_through_groups(frame("nodes array<int>", [(g,) for g in groups]), frame("node int", [(0,), (0,), (-1,)]))
+    hops = graphs.hops_through_groups(
+        frame("nodes array<int>", [(g,) for g in groups]), frame("node int", [(0,), (0,), (-1,)])
+    )
     expected = {-1: 0, 0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 100: 3} | {node: node - 2 for node in range(5, 13)}
     assert dict(tuples(hops)) == expected | dict.fromkeys(range(101, 3000), 4)

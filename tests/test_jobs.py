@@ -23,7 +23,8 @@ from tests.compare import assert_same, run_sql, tuples
 
 
 def failing_halfway(spark):
-    return spark.range(8, numPartitions=8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("id"))
+    last_task_fails = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost"))
+    return spark.range(8, numPartitions=8).select(last_task_fails.alias("id"))
 
 
 def test_readers_keep_the_old_snapshot_until_a_new_one_is_whole(spark, tmp_path):
@@ -50,7 +51,7 @@ def test_a_log_takes_each_batch_once_and_whole(spark, tmp_path):
 def test_the_last_row_of_a_key_wins_before_and_after_compaction(spark, frame, tmp_path):
     schema = "key string, seq int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["seq"])
-    table.upsert(frame(schema, [("a", 2, None), ("a", 1, "old"), ("b", 1, "old")]))
+    table.upsert(table.settle(frame(schema, [("a", 2, None), ("a", 1, "old"), ("b", 1, "old")])))
     table.compact()
     for _ in range(2):
         table.upsert(frame(schema, [("a", 0, "late"), ("b", 2, "new")]))
@@ -59,6 +60,17 @@ def test_the_last_row_of_a_key_wins_before_and_after_compaction(spark, frame, tm
     assert tuples(table.history()) == [("a", 2, None), ("b", 2, "new")]
 
 
+def test_a_table_is_compacted_only_once_its_upserts_weigh_as_much(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, seq int", ["id"], ["seq"])
+    table.replace(spark.range(100, numPartitions=2).withColumn("seq", F.lit(0)))
+    stored = []
+    for seq in (1, 2, 3):
+        table.upsert(spark.range(1, numPartitions=1).withColumn("seq", F.lit(seq)))
+        table.compact_if_worthwhile()
+        stored.append(table.history().count())
+    assert stored == [101, 102, 100]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
@@ -75,10 +87,12 @@ def test_topic_addresses(spark, tmp_path):
 
 
 def test_landing_stores_each_line_once(spark, odd_data, tmp_path):
-    lines, paths = read_table(spark, odd_data, "feed_lines"), (str(tmp_path / "statuses.parquet"), str(tmp_path / "rejected"))
+    lines = read_table(spark, odd_data, "feed_lines")
+    paths = str(tmp_path / "statuses.parquet"), str(tmp_path / "rejected")
     for arrived in (lines.where("seq < 100"), lines, lines):
         landed = land_feed(arrived, *paths)
-    assert_same(read_table(spark, str(tmp_path), "statuses").select("seq", "user.*"), landed.where("kind = 'status'").select("seq", "status.user.*"))
+    stored = read_table(spark, str(tmp_path), "statuses")
+    assert_same(stored.select("seq", "user.*"), landed.where("kind = 'status'").select("seq", "status.user.*"))
     rejected = landed.where("kind IN ('malformed', 'invalid')").select("seq", "kind").join(lines, "seq")
     assert_same(spark.read.parquet(paths[1]), rejected.select("seq", "received_at", "kind", "line"))
 
@@ -86,7 +100,9 @@ def test_landing_stores_each_line_once(spark, odd_data, tmp_path):
 def test_a_second_backfill_leaves_the_same_table(spark, odd_data, scorer, tmp_path):
     table, stored = point_table(spark, str(tmp_path)), []
     for _ in range(2):
-        backfill.rebuild_points(read_table(spark, odd_data, "statuses"), inputs.keywords(spark, odd_data), scorer, table)
+        backfill.rebuild_points(
+            read_table(spark, odd_data, "statuses"), inputs.keywords(spark, odd_data), scorer, table
+        )
         stored.append(tuples(table.history()))
     assert stored[0] and stored[0] == stored[1]
 
@@ -97,7 +113,8 @@ def test_a_second_merge_changes_no_field(spark, odd_data, tmp_path):
         merged = backfill.merge_backlog(read_table(spark, odd_data, "scored_messages"), table, quarantine)
     assert_same(table.read(columns=POINT_COLUMNS), run_sql(series_sql.MERGED_POINTS, odd_data).drop(["action"]))
     assert tuples(merged.select("action").distinct()) == [("kept",), ("updated",)]
-    faulty = f"""SELECT "partition", "offset", status FROM ({topics_sql.PARSED_SCORES}) WHERE status NOT IN ('ok', 'untagged')"""
+    faulty = f"""SELECT "partition", "offset", status FROM ({topics_sql.PARSED_SCORES})
+        WHERE status NOT IN ('ok', 'untagged')"""
     assert_same(quarantine.read(columns=("partition", "offset", "status")), run_sql(faulty, odd_data))
 
 

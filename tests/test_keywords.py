@@ -61,6 +61,8 @@ def test_keywords_are_the_named_first_five_of_the_earliest_list(frame):
     def fetched(place, day, *names):
         return place, datetime(2024, 3, day, tzinfo=UTC), [name and {"name": name} for name in names]
 
-    lists = frame(schemas.TREND_LIST, [fetched(1, 3, "z"), fetched(1, 2, "a", "\xa0", None, "a", "e", "f"), fetched(2, 1, "y")])
+    lists = frame(
+        schemas.TREND_LIST, [fetched(1, 3, "z"), fetched(1, 2, "a", "\xa0", None, "a", "e", "f"), fetched(2, 1, "y")]
+    )
     assert trends.followed_keywords(lists, 1) == [Keyword(1, "a"), Keyword(4, "a"), Keyword(5, "e")]
     assert trends.followed_keywords(lists, 3) == []

@@ -34,7 +34,8 @@ def lead_over_guessing(rows: list[dict]) -> float:
 
 def test_polarity_is_predicted_for_every_held_out_post(spark, data_dir, medium_data):
     result = models.learn_polarity(spark, data_dir).toArrow()
-    held_out = f"""SELECT post_id, {polarity("rating")} AS actual FROM rated_posts WHERE held_out AND tweet_body IS NOT NULL"""
+    held_out = f"""SELECT post_id, {polarity("rating")} AS actual
+        FROM rated_posts WHERE held_out AND tweet_body IS NOT NULL"""
     assert_same(result.select(["post_id", "actual"]), run_sql(held_out, data_dir))
     assert all(row["predicted"] and 0.33 <= row["confidence"] <= 1 for row in records(result))
     assert data_dir != medium_data or lead_over_guessing(records(result)) >= 0.15
@@ -61,7 +62,9 @@ def test_learned_valences_have_the_lexicons_signs(spark, data_dir, medium_data):
 
 
 def test_words_beyond_the_joint_fit_still_get_a_valence(frame):
-    posts = frame(RATED, [("fine day", 2)] * 40 + [("day", 0)] * 40 + [("fine grim day", -1)] * 6 + [("neat day", 3)] * 6)
+    posts = frame(
+        RATED, [("fine day", 2)] * 40 + [("day", 0)] * 40 + [("fine grim day", -1)] * 6 + [("neat day", 3)] * 6
+    )
     valences = {word: valence for word, _, valence in tuples(learn_valences(posts, max_joint_words=2))}
     assert valences["fine"] > 0.5 and valences["neat"] > 0.5 and valences["grim"] < -0.5
 
@@ -70,7 +73,8 @@ def test_tags_are_predicted_for_untagged_and_held_out_posts(spark, data_dir, med
     result = models.predict_missing_tags(spark, data_dir).toArrow()
     wanted = f"""WITH {SCORED_POSTS}
         SELECT tweet_id, tags AS actual FROM scored_posts WHERE tweet_id IS NOT NULL AND tweet_body IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY {DELIVERY}) = 1 AND (tags IS NULL OR "offset" % 5 = 0)"""
+        QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY {DELIVERY}) = 1
+            AND (tags IS NULL OR "offset" % 5 = 0)"""
     assert_same(result.select(["tweet_id", "actual"]), run_sql(wanted, data_dir))
     assert result["predicted"].null_count == 0
     assert data_dir != medium_data or lead_over_guessing(records(result)) >= 0.6
@@ -123,8 +127,8 @@ def test_later_posts_do_not_influence_a_forecast(spark, small_data):
 
 
 def test_planted_themes_are_found(frame):
-    rows = [("#Cup", "the cup goal", 0.5)] * 10 + [("#Cup", "the cup tickets", -0.5)] * 6 + [("#Cup", "the cup", 0.0)] * 4
-    rows += [("Fair", "the fair", 0.1)] * 30
+    rows = [("#Cup", "the cup goal", 0.5)] * 10 + [("#Cup", "the cup tickets", -0.5)] * 6
+    rows += [("#Cup", "the cup", 0.0)] * 4 + [("Fair", "the fair", 0.1)] * 30
     themes = discover_themes(frame("tag string, tweet_body string, score double", rows), words=1)
     assert tuples(themes.drop("words")) == [
         ("#Cup", 0, None, 4, 0.2, 0.0),

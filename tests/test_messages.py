@@ -9,7 +9,10 @@ from moodline.operators.statuses import parse_feed_lines
 from tests.compare import records
 
 NOON = datetime(2024, 3, 8, 12, 0, 5, tzinfo=UTC)
-POST = "tweet_id string, created_at timestamp, user_name string, user_id string, retweet boolean, tweet_body string, tags string"
+POST = (
+    "tweet_id string, created_at timestamp, user_name string, user_id string, retweet boolean, tweet_body string, "
+    "tags string"
+)
 
 
 def parsed(frame, parse, payloads, *fields) -> dict:
@@ -18,14 +21,12 @@ def parsed(frame, parse, payloads, *fields) -> dict:
 
 
 def test_only_one_whole_object_in_utf8_is_readable(frame):
-    malformed = [
-        *(b"null", b"[{}]", b'"x"', b"{} x", b"{}{}", b"{},{}", b"{},null]}", b'{}],"a":[1', b'{"tags":"a"', b"{'tags':'a'}"),
-        *(b'{"tags":"a",}', b'{"x":NaN}', b'{"x":01}', b'{"x":"\t"}', b'{"tweet_id":"\\x,"tags":"a"}', b'{"tags":"\xff"}'),
-        *("\xa0".encode(), "\ufeff{}".encode()),
-    ]
+    not_one_object = [b"null", b"[{}]", b'"x"', b"{} x", b"{}{}", b"{},{}", b"{},null]}", b'{}],"a":[1', b'{"tags":"a"']
+    lax_syntax = [b"{'tags':'a'}", b'{"tags":"a",}', b'{"x":NaN}', b'{"x":01}', b'{"x":"\t"}']
+    bad_characters = [b'{"tweet_id":"\\x,"tags":"a"}', b'{"tags":"\xff"}', "\xa0".encode(), "\ufeff{}".encode()]
     verdicts = {
         **dict.fromkeys([None, b"", b" \t\r\n\v\f"], ("empty", None)),
-        **dict.fromkeys(malformed, ("malformed", None)),
+        **dict.fromkeys(not_one_object + lax_syntax + bad_characters, ("malformed", None)),
         **dict.fromkeys([b"{}", b' {"TAGS": "a", "broken": 1}\n', b'{"tags":"a","tags":null}'], ("ok", None)),
         b'{"tags":"a","tags":" b "}': ("ok", " b "),
         b'{"tags": [\n "a",\n {"b": true}\n]}': ("ok", '["a",{"b":true}]'),
@@ -38,7 +39,9 @@ def test_an_unreadable_time_spoils_only_itself(frame):
     times = {
         **dict.fromkeys(["2024-03-08 12:00:05", "2024-03-08T12:00:05Z", "2024-03-08 07:00:05-05:00"], NOON),
         "2024-03-08 17:30:05.1234569+0530": NOON.replace(microsecond=123456),
-        **dict.fromkeys(["2024-03-08", "2024-02-30 12:00:05", "2024-03-08 24:00:05", " 2024-03-08 12:00:05", "", "now", 5]),
+        **dict.fromkeys(
+            ["2024-03-08", "2024-02-30 12:00:05", "2024-03-08 24:00:05", " 2024-03-08 12:00:05", "", "now", 5]
+        ),
     }
     expected = {
         json.dumps({"created_at": written, "tags": "a"}).encode(): (time, "ok" if time else "bad_field", "a")
@@ -76,9 +79,12 @@ def test_a_score_is_a_decimal_number_within_range(frame):
 
 
 def test_raw_messages_keep_nulls_and_write_the_offset(frame):
-    posts = frame(f"seq bigint, {POST}", [(1, "1", NOON, None, None, True, 'é "x"\n'), (2, None, NOON.replace(microsecond=1))])
+    posts = frame(
+        f"seq bigint, {POST}", [(1, "1", NOON, None, None, True, 'é "x"\n'), (2, None, NOON.replace(microsecond=1))]
+    )
     first, second = (json.loads(row["value"]) for row in records(messages.encode_posts(posts).orderBy("offset")))
-    assert first == dict(zip(messages.POST_FIELDS, ("1", "2024-03-08 12:00:05+00:00", None, None, True, 'é "x"\n', None)))
+    assert tuple(first) == messages.POST_FIELDS
+    assert tuple(first.values()) == ("1", "2024-03-08 12:00:05+00:00", None, None, True, 'é "x"\n', None)
     assert second["created_at"] == "2024-03-08 12:00:05.000001+00:00"
 
 
@@ -100,5 +106,6 @@ def test_each_kind_of_feed_line(frame):
         json.dumps({**status, "created_at": "Fri Mud 08 12:00:05 +0000 2024"}): ("invalid", None),
         json.dumps({**status, "delete": None, "user": "ann"}): ("status", NOON),
     }
-    lines = parse_feed_lines(frame("line string", [(line,) for line in kinds])).select("line", "kind", "status.created_at")
+    parsed_lines = parse_feed_lines(frame("line string", [(line,) for line in kinds]))
+    lines = parsed_lines.select("line", "kind", "status.created_at")
     assert {row["line"]: (row["kind"], row["created_at"]) for row in records(lines)} == kinds

@@ -35,10 +35,14 @@ def test_running_totals_do_not_depend_on_the_buckets(frame, bucket_seconds):
 @pytest.mark.parametrize("bucket_width", [1, 16, 10_000])
 def test_percentiles_are_those_of_the_sorted_values(frame, bucket_width):
     draw = random.Random(bucket_width)
-    values = {size: sorted(draw.choice([0, draw.randint(-99, 999)]) for _ in range(size)) for size in (1, 2, 20, 100, 701)}
+    values = {
+        size: sorted(draw.choice([0, draw.randint(-99, 999)]) for _ in range(size)) for size in (1, 2, 20, 100, 701)
+    }
     percents = {"low": 1, "median": 50, "high": 95, "top": 100}
-    counts = [(key, value, count) for key in values for value, count in Counter(values[key]).items()]
-    found = exact_percentiles(frame("key int, value bigint, count bigint", counts), "key", percents, bucket_width)
+    rows = [(key, value) for key in values for value in values[key]]
+    buckets = Counter((key, value - value % bucket_width) for key, value in rows)
+    sizes = frame("key int, bucket bigint, size bigint", [(*bucket, size) for bucket, size in buckets.items()])
+    found = exact_percentiles(frame("key int, value bigint", rows), sizes, "key", percents, bucket_width)
     assert tuples(found) == [
         (size, *(ordered[math.ceil(size * percent / 100) - 1] for percent in percents.values()))
         for size, ordered in values.items()

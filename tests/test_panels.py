@@ -21,8 +21,12 @@ POINT = "tag string, time timestamp, score double"
 
 @pytest.fixture(scope="module")
 def writes(frame):
-    written = [("A", 0, 0.9), ("A", 0, 0.5), ("A", 59, -0.25), ("A", 60, 1.0), ("A", 190, -1.0), ("A", 210, 0.7), ("B", 0, 0.0)]
-    rows = [(seq, at(0), "sentiment", tag, at(time), str(seq), None, score) for seq, (tag, time, score) in enumerate(written)]
+    written = [("A", 0, 0.9), ("A", 0, 0.5), ("A", 59, -0.25), ("A", 60, 1.0), ("A", 190, -1.0), ("A", 210, 0.7)]
+    written += [("B", 0, 0.0)]
+    rows = [
+        (seq, at(0), "sentiment", tag, at(time), str(seq), None, score)
+        for seq, (tag, time, score) in enumerate(written)
+    ]
     return select_writes(frame(schemas.POINT_WRITE, rows), PERIOD)
 
 
@@ -42,7 +46,8 @@ def test_posts_of_the_same_instant_are_one_point(writes):
 
 def test_bins_span_each_tags_own_scores(writes):
     bins = records(panels.histograms(panels.score_counts(current_points(writes))).orderBy("tag", "bin"))
-    assert [(row["tag"], row["bin"]) for row in bins if row["count"]] == [("A", 0), ("A", 6), ("A", 12), ("A", 16), ("B", 0)]
+    filled = [(row["tag"], row["bin"]) for row in bins if row["count"]]
+    assert filled == [("A", 0), ("A", 6), ("A", 12), ("A", 16), ("B", 0)]
     assert [bins[0]["bin_start"], bins[16]["bin_end"], bins[17]["bin_start"], bins[33]["bin_end"]] == [-1, 1, 0, 1]
 
 

@@ -110,4 +110,5 @@ def test_explain_gives_each_words_value(frame, scorer):
 
 def test_a_lexicon_file_is_read_without_quoting(spark, tmp_path):
     (tmp_path / "words.txt").write_text('fine\t0.8\t0.6\t[1, 0]\n":(\t-2\nok\t1\nok\t2\nno valence\n\n')
-    assert dict(read_lexicon_file(spark, str(tmp_path / "words.txt")).collect()) == {"fine": 0.8, '":(': -2.0, "ok": 1.5}
+    lexicon = read_lexicon_file(spark, str(tmp_path / "words.txt"))
+    assert dict(lexicon.collect()) == {"fine": 0.8, '":(': -2.0, "ok": 1.5}

@@ -16,7 +16,9 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, run a few at a time: on tables this small, each spends most of its time waiting."""
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(
+        item.callspec.params["query"] for item in request.session.items if item.module is request.module
+    )
     pool = ThreadPoolExecutor(max_workers=4)
     yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in selected}
     pool.shutdown(cancel_futures=True)

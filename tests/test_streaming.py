@@ -33,7 +33,8 @@ class Rig:
     """An input folder that fills in three deliveries, and the outputs of the job that reads it."""
 
     def __init__(self, spark, odd_rows, odd_data, folder):
-        self.spark, self.rows, self.data_dir, self.inbox, self.output = spark, odd_rows, odd_data, folder / "in", folder / "out"
+        self.spark, self.rows, self.data_dir = spark, odd_rows, odd_data
+        self.inbox, self.output = folder / "in", folder / "out"
         self.folder, self.checkpoint = str(self.output), str(self.output / "checkpoint")
         self.topic = FolderTopic(spark, f"{self.folder}/topic")
         self.quarantine = quarantine_table(spark, f"{self.folder}/quarantine")
@@ -97,7 +98,8 @@ def test_a_live_collector_ends_at_its_limit(spark, rig, keywords):
 
 
 def test_tagging_by_the_current_list(spark, rig):
-    tagged, lists = AppendLog(spark, f"{rig.folder}/tagged", collector.CURRENT_TAG), read_table(spark, rig.data_dir, "trend_lists")
+    tagged = AppendLog(spark, f"{rig.folder}/tagged", collector.CURRENT_TAG)
+    lists = read_table(spark, rig.data_dir, "trend_lists")
     for statuses in rig.restarts("statuses"):
         collector.start_current_tagger(statuses, lambda: lists, inputs.PLACE, tagged, rig.checkpoint).awaitTermination()
     rig.check(tagged.read(), collection_sql.CURRENT_TAGS)
@@ -136,30 +138,37 @@ def test_a_scorer_that_fails_with_input_left_scores_the_backlog_once(spark, rig,
 def test_rescorer(rig, scorer):
     for messages in rig.restarts("scored_messages"):
         start_rescorer(messages, scorer, rig.topic, rig.checkpoint).awaitTermination()
-    rig.check(parse_scored(rig.topic.read()), f'SELECT "offset", tags, new_score AS score FROM ({scoring_sql.RESCORED_POSTS})')
+    rig.check(
+        parse_scored(rig.topic.read()), f'SELECT "offset", tags, new_score AS score FROM ({scoring_sql.RESCORED_POSTS})'
+    )
 
 
 def test_deduplicator(rig):
     for messages in rig.restarts("post_messages", order=lambda message: (message[3], message[1], message[2])):
         start_deduplicator(messages, rig.topic, rig.quarantine, rig.checkpoint).awaitTermination()
     rig.check(parse_posts(rig.topic.read()), topics_sql.FIRST_DELIVERIES)
-    rig.check(rig.quarantine.read(), f'SELECT "partition", "offset" FROM ({topics_sql.PARSED_POSTS}) WHERE tweet_id IS NULL')
+    rig.check(
+        rig.quarantine.read(), f'SELECT "partition", "offset" FROM ({topics_sql.PARSED_POSTS}) WHERE tweet_id IS NULL'
+    )
 
 
 def test_a_repeat_is_dropped_even_if_it_claims_to_be_older(rig):
     for offset, seconds in enumerate((5, 0)):
-        messages = rig.deliver("post_messages", [("posts", 0, offset, at(seconds), None, b'{"tweet_id": 1}')], str(offset))
+        messages = rig.deliver(
+            "post_messages", [("posts", 0, offset, at(seconds), None, b'{"tweet_id": 1}')], str(offset)
+        )
         start_deduplicator(messages, rig.topic, rig.quarantine, rig.checkpoint).awaitTermination()
     assert tuples(rig.topic.read().select("offset")) == [(0,)]
 
 
 def test_loader_with_histograms_and_compaction(spark, rig):
     histograms = HistogramView(spark, rig.folder)
-    loader = Loader(rig.points, rig.checkpoint, [histograms], compact_every=2)
+    loader = Loader(rig.points, rig.checkpoint, [histograms], tidy_every=2)
     for messages in rig.restarts("scored_messages"):
         loader.start_on_messages(messages, rig.quarantine).awaitTermination()
     rig.check(rig.points.read(columns=POINT_COLUMNS), series_sql.TOPIC_POINTS)
     rig.check(histograms.read(), live_sql.HISTOGRAM_PANEL)
+    assert len(list((rig.output / "points").iterdir())) > 1
 
 
 def test_a_loader_with_a_tag_model_keeps_untagged_posts(rig, frame):
@@ -194,7 +203,11 @@ def test_closed_minutes_are_published_once_and_leave_no_state(spark, rig):
     closed, state_rows = ClosedMinutes(spark, rig.folder), []
     for writes in rig.restarts("point_writes", order=lambda write: write[1]):
         await_all(queries := closed.start(writes))
-        state_rows += [sum(state.numRowsTotal for state in p.stateOperators) for p in queries[0].recentProgress if p.stateOperators]
+        state_rows += [
+            sum(state.numRowsTotal for state in done.stateOperators)
+            for done in queries[0].recentProgress
+            if done.stateOperators
+        ]
     rig.check(closed.read(), live_sql.CLOSED_MINUTES)
     writes = "FROM point_writes WHERE measurement = 'sentiment' AND abs(epoch_us(written_at) - epoch_us(time))"
     rig.check(closed.read_set_aside(), f"SELECT * {writes} > 300e6")
@@ -230,5 +243,6 @@ def test_starting_at_the_latest_message_holds_only_for_the_first_run(rig, frame)
     for offset in range(3):
         rig.topic.publish(frame(schemas.MESSAGE, [("t", 0, offset)]), str(offset))
         messages = rig.topic.stream(rig.checkpoint, "latest")
-        start_batches(messages, lambda batch: seen.extend(tuples(batch.rows.select("offset"))), rig.checkpoint, None).awaitTermination()
+        query = start_batches(messages, lambda batch: seen.extend(tuples(batch.rows.select("offset"))), rig.checkpoint)
+        query.awaitTermination()
     assert seen == [(1,), (2,)]

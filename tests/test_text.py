@@ -57,6 +57,12 @@ def test_a_mail_address_is_no_mention(frame):
 
 
 def test_a_retweet_needs_its_whole_marker(frame):
-    accounts = {"RT @Ann_1: hi": "ann_1", "RT @ann:hi": None, "rt @ann: hi": None, "x\nRT @ann: hi": None, "RT @é: hi": None}
+    accounts = {
+        "RT @Ann_1: hi": "ann_1",
+        "RT @ann:hi": None,
+        "rt @ann: hi": None,
+        "x\nRT @ann: hi": None,
+        "RT @é: hi": None,
+    }
     assert apply(frame, text.retweeted_account, accounts) == accounts
     assert apply(frame, text.retweet_quote, ["RT @a: RT @b: hi\n"]) == {"RT @a: RT @b: hi\n": "RT @b: hi\n"}
