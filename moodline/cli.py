@@ -2,203 +2,21 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from moodline import plans, schemas
-from moodline.functions.keywords import Keyword
-from moodline.functions.payloads import decode_utf8
-from moodline.functions.times import HOUR, MINUTE, Period
-from moodline.jobs import backfill as backfilling
-from moodline.jobs import summaries
-from moodline.jobs.dashboard import Dashboard
-from moodline.jobs.landing import land_feed
-from moodline.learning.tags import TAG_MODEL
-from moodline.operators import explorer, trends
-from moodline.operators.delivery import committed_positions
-from moodline.operators.points import NUMBER_FIELDS, select_writes
-from moodline.operators.sentiment import Scorer
+from moodline import commands
+from moodline.functions.times import HOUR, MINUTE
+from moodline.operators import explorer
+from moodline.operators.points import NUMBER_FIELDS
 from moodline.operators.statuses import ENGLISH
+from moodline.plans import ready_made_queries
 from moodline.plans.inputs import PLACE
 from moodline.session import build_session
-from moodline.sources.catalog import point_table, quarantine_table
-from moodline.sources.folders import materialize, scratch_folder
-from moodline.sources.lexicons import load_scorer
-from moodline.sources.store import SnapshotTable
-from moodline.sources.tables import read_table, stream_table
-from moodline.sources.topics import START_POSITIONS, open_topic
-from moodline.streaming.application import Application
-from moodline.streaming.batches import DEFAULT_INTERVAL, await_all, triggered
-from moodline.streaming.collector import collect_up_to, start_collector
-from moodline.streaming.deduplicator import start_deduplicator
-from moodline.streaming.loader import Loader
-from moodline.streaming.scorer import start_rescorer, start_scorer
-from moodline.streaming.views import all_views
-
-Query = Callable[[SparkSession, str], DataFrame]
-
-
-def land(spark: SparkSession, args: Namespace) -> None:
-    """Store the statuses among the feed's raw lines and quarantine the broken ones."""
-    lines = read_table(spark, args.input, "feed_lines")
-    landed = land_feed(lines, f"{args.output}/statuses.parquet", f"{args.output}/rejected_lines.parquet")
-    landed.groupBy("kind").count().show()
-
-
-def collect(spark: SparkSession, args: Namespace) -> None:
-    """Follow a place's top trends in the status feed and publish the posts to the raw topic."""
-    job = (stream_table(spark, args.input, "statuses"), _keywords(spark, args), open_topic(spark, args.target))
-    options = (f"{args.state}/checkpoint", args.languages, args.strict_retweets, _interval(args))
-    if args.limit is None:
-        start_collector(*job, *options).awaitTermination()
-    else:
-        collect_up_to(args.limit, *job, *options)
-
-
-def deduplicate(spark: SparkSession, args: Namespace) -> None:
-    """Copy each post's first message from one raw topic to another."""
-    quarantine = quarantine_table(spark, f"{args.state}/quarantine")
-    start_deduplicator(
-        _subscribe(spark, args), open_topic(spark, args.target), quarantine, f"{args.state}/checkpoint", _interval(args)
-    ).awaitTermination()
-
-
-def score(spark: SparkSession, args: Namespace) -> None:
-    """Clean and score the posts of the raw topic and publish them to the scored topic."""
-    positions = None
-    if args.commits:
-        positions = materialize(committed_positions(read_table(spark, args.commits, "offset_commits")), "positions")
-    start_scorer(
-        _subscribe(spark, args),
-        _scorer(spark, args),
-        open_topic(spark, args.target),
-        quarantine_table(spark, f"{args.state}/quarantine"),
-        f"{args.state}/checkpoint",
-        positions,
-        _interval(args),
-    ).awaitTermination()
-
-
-def rescore(spark: SparkSession, args: Namespace) -> None:
-    """Score the posts of a scored topic again, into a new topic."""
-    target = open_topic(spark, args.target)
-    start_rescorer(
-        _subscribe(spark, args), _scorer(spark, args), target, f"{args.state}/checkpoint", _interval(args)
-    ).awaitTermination()
-
-
-def load(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the scored topic into the point table."""
-    loader = Loader(
-        point_table(spark, args.table),
-        f"{args.state}/checkpoint",
-        views=all_views(spark, f"{args.state}/panels") if args.live_panels else (),
-        tag_model=SnapshotTable(spark, args.tag_model, TAG_MODEL).read() if args.tag_model else None,
-    )
-    quarantine = quarantine_table(spark, f"{args.state}/quarantine")
-    loader.start_on_messages(_subscribe(spark, args), quarantine, _interval(args)).awaitTermination()
-
-
-def run(spark: SparkSession, args: Namespace) -> None:
-    """Start collector, scorer and loader together and keep the panels current."""
-    application = Application(spark, args.output, args.raw_topic, args.scored_topic)
-    feed = stream_table(spark, args.input, "statuses")
-    await_all(application.start(feed, _keywords(spark, args), _scorer(spark, args), args.languages, _interval(args)))
-
-
-def tail(spark: SparkSession, args: Namespace) -> None:
-    """Print a topic's messages as they arrive."""
-    checkpoint = scratch_folder(spark, "tail")
-    messages = open_topic(spark, args.source).stream(checkpoint, args.start_at)
-    shown = messages.select("partition", "offset", decode_utf8(F.col("value")).alias("message"))
-    writer = triggered(shown, checkpoint, _interval(args))
-    writer.start(format="console", truncate=False, numRows=args.rows).awaitTermination()
-
-
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the point table from archived statuses in one batch."""
-    statuses, points = read_table(spark, args.input, "statuses"), point_table(spark, args.table)
-    backfilling.rebuild_points(statuses, _keywords(spark, args), _scorer(spark, args), points, args.languages)
-
-
-def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge a backlog of scored messages into the point table."""
-    quarantine = quarantine_table(spark, f"{args.state}/quarantine")
-    backlog = open_topic(spark, args.source).read()
-    merged = backfilling.merge_backlog(backlog, point_table(spark, args.table), quarantine)
-    merged.groupBy("action").count().show()
-
-
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the point table's upserts into one sorted version. The loader must be stopped."""
-    point_table(spark, args.table).compact()
-
-
-def downsample(spark: SparkSession, args: Namespace) -> None:
-    """Write minute, hour and day summaries of the point table."""
-    summaries.downsample(_numbers(spark, args), args.output)
-
-
-def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Answer and save all panels for a period."""
-    period = Period(args.start, args.stop)
-    histogram_tags = args.histogram_tags or args.tags
-    Dashboard(spark, args.output).refresh(_numbers(spark, args, period), period, args.tags, histogram_tags, args.every)
-
-
-def explore(spark: SparkSession, args: Namespace) -> None:
-    """Print one field of the point table as a series over a trailing period. Without tags, all are shown."""
-    request = (0, args.field, args.tags, args.stop, args.past, args.every, args.fn)
-    view = spark.createDataFrame([request], schemas.SAVED_VIEW)
-    explorer.explore(_numbers(spark, args), view).drop("view_id").orderBy("tag", "time").show(args.rows, truncate=False)
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query and print its first rows, or save all of them."""
-    result = ready_made_queries()[args.name](spark, args.input)
-    if args.save_to:
-        result.write.parquet(args.save_to)
-    else:
-        result.show(args.rows)
-
-
-def ready_made_queries() -> dict[str, Query]:
-    modules = (importlib.import_module(f"{plans.__name__}.{group}") for group in plans.GROUPS)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _keywords(spark: SparkSession, args: Namespace) -> list[Keyword]:
-    if args.keywords:
-        return trends.checked_keywords(spark, args.keywords, args.literal)
-    return trends.followed_keywords(read_table(spark, args.input, "trend_lists"), args.place, literal=args.literal)
-
-
-def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
-    return load_scorer(spark, args.input, args.special_cases, args.lexicon_file)
-
-
-def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(spark, args.source).stream(f"{args.state}/checkpoint", args.start_at)
-
-
-def _interval(args: Namespace) -> float | None:
-    return None if args.once else args.interval
-
-
-def _numbers(spark: SparkSession, args: Namespace, period: Period | None = None) -> DataFrame:
-    return select_writes(point_table(spark, args.table).read(period, ("measurement", "tag", "time", *NUMBER_FIELDS)))
+from moodline.sources.topics import START_POSITIONS
+from moodline.streaming.batches import DEFAULT_INTERVAL
 
 
 def _instant(text: str) -> datetime:
@@ -226,7 +44,8 @@ _OPTIONS = {
     "--strict-retweets": dict(action="store_true", help="flag only texts that start with 'RT @'"),
     "--limit": dict(type=int, help="stop after this many posts"),
     "--special-cases": dict(action="store_true", help="also score idioms, 'no', 'least' and the like"),
-    "--lexicon-file": dict(help="tab-separated lexicon to use instead of the lexicon table"),
+    "--word-lists": dict(help="folder of the lexicon, rule_words and emoji_names tables (default: built-in lists)"),
+    "--lexicon-file": dict(help="tab-separated or .parquet lexicon to use in place of the word lists' own"),
     "--live-panels": dict(action="store_true", help="keep minutes, totals, histograms and alerts in the state folder"),
     "--tag-model": dict(help="saved tag model with which to load untagged posts too"),
     "--start": dict(required=True, type=_instant, help="ISO time, UTC unless it says otherwise"),
@@ -242,36 +61,42 @@ _OPTIONS = {
 }
 _PACE = ("--interval", "--once")
 _FOLLOWING = ("--place", "--keywords", "--literal", "--languages")
-_SCORING = ("--special-cases", "--lexicon-file")
+_SCORING = ("--word-lists", "--lexicon-file", "--special-cases")
 _SUBSCRIBING = ("--source", "--start-at", "--state", *_PACE)
 _COMMANDS = {
-    land: ("--input", "--output"),
-    collect: ("--input", "--target", "--state", *_FOLLOWING, "--strict-retweets", "--limit", *_PACE),
-    deduplicate: (*_SUBSCRIBING, "--target"),
-    score: (*_SUBSCRIBING, "--target", "--input", *_SCORING, "--commits"),
-    rescore: (*_SUBSCRIBING, "--target", "--input", *_SCORING),
-    load: (*_SUBSCRIBING, "--table", "--live-panels", "--tag-model"),
-    run: ("--input", "--output", "--raw-topic", "--scored-topic", *_FOLLOWING, *_SCORING, *_PACE),
-    tail: ("--source", "--start-at", "--rows", *_PACE),
-    backfill: ("--input", "--table", *_FOLLOWING, *_SCORING),
-    merge: ("--source", "--table", "--state"),
-    compact: ("--table",),
-    downsample: ("--table", "--output"),
-    dashboard: ("--table", "--output", "--start", "--stop", "--tags", "--histogram-tags", "--every"),
-    explore: ("--table", "--field", "--tags", "--stop", "--past", "--every", "--fn", "--rows"),
-    query: ("--input", "--rows", "--save-to"),
+    commands.land: ("--input", "--output"),
+    commands.collect: ("--input", "--target", "--state", *_FOLLOWING, "--strict-retweets", "--limit", *_PACE),
+    commands.deduplicate: (*_SUBSCRIBING, "--target"),
+    commands.score: (*_SUBSCRIBING, "--target", *_SCORING, "--commits"),
+    commands.rescore: (*_SUBSCRIBING, "--target", *_SCORING),
+    commands.load: (*_SUBSCRIBING, "--table", "--live-panels", "--tag-model"),
+    commands.run: ("--input", "--output", "--raw-topic", "--scored-topic", *_FOLLOWING, *_SCORING, *_PACE),
+    commands.tail: ("--source", "--start-at", "--rows", *_PACE),
+    commands.tag_current: ("--input", "--output", "--place", "--languages", *_PACE),
+    commands.link_retweets: ("--input", "--output", *_PACE),
+    commands.close_minutes: ("--input", "--output", *_PACE),
+    commands.backfill: ("--input", "--table", *_FOLLOWING, *_SCORING),
+    commands.merge: ("--source", "--table", "--state"),
+    commands.compact: ("--table",),
+    commands.downsample: ("--table", "--output"),
+    commands.dashboard: ("--table", "--output", "--start", "--stop", "--tags", "--histogram-tags", "--every"),
+    commands.explore: ("--table", "--field", "--tags", "--stop", "--past", "--every", "--fn", "--rows"),
+    commands.learn_polarity: ("--input", "--output"),
+    commands.learn_lexicon: ("--input", "--output"),
+    commands.learn_tags: ("--source", "--output"),
+    commands.query: ("--input", "--rows", "--save-to"),
 }
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="moodline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    parsers = parser.add_subparsers(required=True, metavar="command")
     for action, options in _COMMANDS.items():
-        command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
+        command = parsers.add_parser(action.__name__.replace("_", "-"), help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    commands.choices["query"].add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
+    parsers.choices["query"].add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     return parser
 
 

@@ -11,17 +11,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.functions.lookup import let
 from moodline.functions.scores import POLARITIES, polarity
 from moodline.functions.text import clean
 from moodline.functions.valence import tokenize
+from moodline.learning.features import mark_negated
 from moodline.operators.rows import cached
 
 MAX_FEATURES = 1 << 18
 
-# English words of denial. The three words after one count as different features.
-_NEGATION = r"\A(no|not|nor|never|neither|nothing|without|rarely|cannot|(is|do|ai)nt)\z|n['’]t\z"
-_NEGATION_REACH = 3
 # Every text has this feature, so that the vocabulary is never empty.
 _ALWAYS = " "
 
@@ -66,15 +63,4 @@ class PolarityModel:
 def _terms() -> Column:
     """The cleaned text's lower-cased tokens, with each emoji as one of them and the negated ones marked."""
     text = F.regexp_replace(F.lower(clean(F.coalesce("tweet_body", F.lit("")))), r"\p{So}", " $0 ")
-    return F.array_append(let(tokenize(text), _mark_negated), _ALWAYS)
-
-
-def _mark_negated(words: Column) -> Column:
-    def mark(word: Column, at: Column, negations: Column) -> Column:
-        negated = F.greatest(*(F.get(negations, at - back) for back in range(1, _NEGATION_REACH + 1)))
-        return F.when(negated, F.concat(F.lit("not "), word)).otherwise(word)
-
-    return let(
-        F.transform(words, lambda word: word.rlike(_NEGATION)),
-        lambda negations: F.transform(words, lambda word, at: mark(word, at, negations)),
-    )
+    return F.array_append(mark_negated(tokenize(text)), _ALWAYS)

@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.text import letter_words
 from moodline.operators.rows import splittable
+from moodline.sources.folders import materialize
 
 TAG_MODEL = "word string, tag string, evidence bigint"
 
 # Evidence is counted in whole numbers, so that equal texts get equal sums in any order.
 _FULL_EVIDENCE = 1_000_000_000
-# No text has the empty word. The model lists the commonest tag under it, for texts that give no evidence.
+# Every text is given the empty word. The model lists the commonest tag under it, for texts that give no evidence.
 _NO_WORD = ""
 
 
-def fit_tag_model(posts: DataFrame, min_share: float = 0.05) -> DataFrame:
+def fit_tag_model(posts: DataFrame, min_excess: float = 0.05) -> DataFrame:
     """Learn from ``tag`` and ``tweet_body`` which words point to which tags. The model is a table of ``TAG_MODEL``.
 
-    A word's evidence for a tag is the cube of that tag's smoothed share of the word's posts, so one word that belongs
-    to a trend outweighs many that all trends use. A share under ``min_share`` is no evidence.
+    A word speaks for a tag by how far the tag's share of the word's posts exceeds its share of all posts. Evidence is
+    the cube of that excess, so one word that belongs to a trend outweighs many that merely lean towards it. An excess
+    under ``min_excess`` is no evidence.
     """
-    words = posts.select("tag", F.explode(F.array_append(_words(), _NO_WORD)).alias("word"))
-    counts = words.groupBy("word", "tag").count()
-    commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "tag"))["tag"]
-    totals = counts.groupBy("word").agg(F.sum("count").alias("total"), commonest.alias("commonest"))
-    share = F.col("count") / (F.col("total") + 1)
-    is_fallback = F.col("word") == _NO_WORD
-    return (
-        counts.join(totals, "word")
-        .where(F.when(is_fallback, F.col("tag") == F.col("commonest")).otherwise(share >= min_share))
-        .select("word", "tag", F.when(is_fallback, 0).otherwise(F.ceil(share**3 * _FULL_EVIDENCE)).alias("evidence"))
-    )
+    words = posts.select("tag", F.explode(_words()).alias("word"))
+    # A word has one row per tag, however many posts use it.
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
+    shares = materialize(words.groupBy("word", "tag").count().withColumn("share", share), "word-shares")
+    priors = shares.where(F.col("word") == _NO_WORD)
+
+    excess = (F.col("share") - F.col("prior")) / (1 - F.col("prior"))
+    telling = shares.join(priors.select("tag", F.col("share").alias("prior")), "tag").where(excess >= min_excess)
+    commonest = priors.orderBy(F.desc("count"), "tag").limit(1).select("word", "tag", F.lit(0))
+    return telling.select("word", "tag", F.ceil(excess**3 * _FULL_EVIDENCE).alias("evidence")).union(commonest)
 
 
 def predict_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
     """Add the tag ``predicted`` from ``tweet_body``: the one with most evidence, or null if the model is empty."""
     posts = posts.withColumn("_text", F.unhex(F.sha2("tweet_body", 256)))
-    words = posts.dropDuplicates(["_text"]).select("_text", F.explode(F.array_append(_words(), _NO_WORD)).alias("word"))
+    words = posts.dropDuplicates(["_text"]).select("_text", F.explode(_words()).alias("word"))
     best = (
         words.join(model, "word")
         .groupBy("_text", "tag")
@@ -57,4 +58,4 @@ def fill_missing_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.array_distinct(letter_words(F.col("tweet_body")))
+    return F.array_append(F.array_distinct(letter_words(F.col("tweet_body"))), _NO_WORD)

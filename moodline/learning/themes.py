@@ -40,7 +40,8 @@ def discover_themes(
     assigned = posts.join(broadcast_if_small(anchors), "tag", "left").withColumns({"theme": theme, "anchor": anchor})
 
     key = ["tag", "theme"]
-    typical = _strongest(_distinctive(_word_counts(assigned, key), key, overall), key, words)
+    recurring = (F.col("count") >= F.least(F.col("inside"), F.lit(2))) & (F.col("lift") >= min_lift)
+    typical = _strongest(_distinctive(_word_counts(assigned, key), key, overall).where(recurring), key, words)
     sizes = by_tag.where(F.col("word") == _EVERY_POST).select("tag", "count")
     return (
         assigned.groupBy(*key, "anchor")

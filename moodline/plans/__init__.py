@@ -4,6 +4,16 @@ Each ``*_sql`` module states the results of its neighbour in plain DuckDB SQL, f
 Queries that write tables or run streams do so in a new folder under ``spark.checkpoint.dir``.
 """
 
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
 GROUPS = (
     "collection",
     "topics",
@@ -18,3 +28,14 @@ GROUPS = (
     "models",
     "steps",
 )
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """Every public function of the ``GROUPS``, by its name."""
+    modules = (importlib.import_module(f"{__name__}.{group}") for group in GROUPS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,27 +1,43 @@
-"""The word lists of the sentiment model, from tables or from the tab-separated files that lexicons are published as."""
+"""The word lists of the sentiment model: from tables, from a lexicon file, or built in."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline import schemas
 from moodline.functions.payloads import parse_decimal
 from moodline.operators.sentiment import Scorer
+from moodline.sources import english
 from moodline.sources.tables import read_table
 
+_BUILT_IN = {"lexicon": english.LEXICON, "rule_words": english.RULE_WORDS, "emoji_names": english.EMOJI_NAMES}
+
 
 def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read lines of ``token<TAB>valence``. Further columns are ignored, and a repeated token gets its mean valence."""
+    """Read a ``.parquet`` table, or else lines of ``token<TAB>valence``, the form in which lexicons are published.
+
+    Further cells of a line are ignored, and a token with several lines gets their mean.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(schemas.LEXICON).parquet(path)
     cells = F.split("value", "\t")
     entries = spark.read.text(path).select(cells[0].alias("token"), parse_decimal(F.get(cells, 1)).alias("valence"))
     return entries.dropna().groupBy("token").agg(F.avg("valence").alias("valence"))
 
 
 def load_scorer(
-    spark: SparkSession, data_dir: str, special_cases: bool = False, lexicon_file: str | None = None
+    spark: SparkSession, data_dir: str | None = None, special_cases: bool = False, lexicon_file: str | None = None
 ) -> Scorer:
-    """The scorer for the ``lexicon``, ``rule_words`` and ``emoji_names`` tables; a file can stand in for the first."""
-    lexicon = read_lexicon_file(spark, lexicon_file) if lexicon_file else read_table(spark, data_dir, "lexicon")
-    return Scorer(
-        lexicon, read_table(spark, data_dir, "rule_words"), read_table(spark, data_dir, "emoji_names"), special_cases
-    )
+    """The scorer for a folder's ``lexicon``, ``rule_words`` and ``emoji_names``, or else for the built-in lists.
+
+    A ``lexicon_file`` takes the place of either lexicon.
+    """
+
+    def word_list(name: str) -> DataFrame:
+        if data_dir is None:
+            return spark.createDataFrame(_BUILT_IN[name], schemas.TABLES[name])
+        return read_table(spark, data_dir, name)
+
+    lexicon = read_lexicon_file(spark, lexicon_file) if lexicon_file else word_list("lexicon")
+    return Scorer(lexicon, word_list("rule_words"), word_list("emoji_names"), special_cases)

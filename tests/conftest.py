@@ -61,6 +61,12 @@ def empty_data(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
+def data_dir(request):
+    """Typical, odd and empty tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def scorer(spark, odd_data):
     return load_scorer(spark, odd_data)

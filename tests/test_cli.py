@@ -2,12 +2,17 @@
 
 import pytest
 
-from moodline.cli import build_parser, ready_made_queries
+from moodline.cli import build_parser
 from moodline.jobs.dashboard import Dashboard
+from moodline.learning.polarity import PolarityModel
 from moodline.operators.points import POINT_COLUMNS
-from moodline.plans import dashboard_sql, series_sql
+from moodline.plans import collection_sql, dashboard_sql, live_sql, ready_made_queries, series_sql
 from moodline.sources.catalog import point_table
+from moodline.sources.store import AppendLog
 from moodline.sources.topics import FolderTopic
+from moodline.streaming.closed_windows import ClosedMinutes
+from moodline.streaming.collector import CURRENT_TAG
+from moodline.streaming.origins import OriginLinker
 from tests.compare import assert_same, run_sql
 
 
@@ -22,11 +27,11 @@ def moodline(spark, small_data, tmp_path):
 
 def test_separate_stages_the_application_and_a_backfill_store_the_same_points(spark, moodline, small_data, tmp_path):
     moodline("collect --input {data} --target {out}/raw --state {out}/collector --once")
-    moodline("score --source {out}/raw --target {out}/scored --input {data} --state {out}/scorer --once")
+    moodline("score --source {out}/raw --target {out}/scored --word-lists {data} --state {out}/scorer --once")
     moodline("load --source {out}/scored --table {out}/points --state {out}/loader --live-panels --once")
     moodline("compact --table {out}/points")
-    moodline("run --input {data} --output {out}/live --once")
-    moodline("backfill --input {data} --table {out}/rebuilt")
+    moodline("run --input {data} --word-lists {data} --output {out}/live --once")
+    moodline("backfill --input {data} --word-lists {data} --table {out}/rebuilt")
     staged, *others = (
         point_table(spark, str(tmp_path / name)).read(columns=POINT_COLUMNS)
         for name in ("points", "live/points", "rebuilt")
@@ -49,7 +54,9 @@ def test_landed_lines_feed_a_trial_run(spark, moodline, tmp_path):
 
 
 def test_history_is_rescored_merged_summarised_and_explored(moodline, capsys):
-    moodline("rescore --source {data}/scored_messages.parquet --target {out}/new --input {data} --state {out}/a --once")
+    moodline(
+        "rescore --source {data}/scored_messages.parquet --target {out}/new --word-lists {data} --state {out}/a --once"
+    )
     moodline("merge --source {out}/new --table {out}/points --state {out}/b")
     moodline("downsample --table {out}/points --output {out}/summaries")
     moodline("explore --table {out}/points --tags Velmorra --stop 2024-03-11 --past 604800 --every 86400 --fn count")
@@ -57,6 +64,33 @@ def test_history_is_rescored_merged_summarised_and_explored(moodline, capsys):
     assert "inserted" in printed and "Velmorra" in printed
 
 
+def test_the_side_streams(spark, moodline, small_data, tmp_path):
+    moodline("tag-current --input {data} --output {out}/a --once")
+    moodline("link-retweets --input {data} --output {out}/b --once")
+    moodline("close-minutes --input {data} --output {out}/c --once")
+    outputs = {
+        collection_sql.CURRENT_TAGS: AppendLog(spark, f"{tmp_path}/a/tagged", CURRENT_TAG),
+        live_sql.RETWEET_ORIGINS: OriginLinker(spark, f"{tmp_path}/b"),
+        live_sql.CLOSED_MINUTES: ClosedMinutes(spark, f"{tmp_path}/c"),
+    }
+    for statement, output in outputs.items():
+        assert_same(output.read(), run_sql(statement, small_data))
+
+
+def test_learned_models_serve_the_scorer_and_the_loader(spark, moodline, small_data, tmp_path):
+    moodline("learn-polarity --input {data} --output {out}/polarity")
+    moodline("learn-lexicon --input {data} --output {out}")
+    moodline("learn-tags --source {data}/scored_messages.parquet --output {out}/tags")
+    moodline(
+        "rescore --source {data}/scored_messages.parquet --target {out}/new --lexicon-file {out}/lexicon.parquet "
+        "--state {out}/a --once"
+    )
+    moodline("load --source {out}/new --table {out}/points --tag-model {out}/tags --state {out}/b --once")
+    assert PolarityModel.load(f"{tmp_path}/polarity").pipeline.stages
+    points = point_table(spark, f"{tmp_path}/points").read()
+    assert points.where("score <> 0").count() > run_sql(series_sql.TOPIC_POINTS, small_data).num_rows
+
+
 def test_a_ready_made_query_is_saved(spark, moodline, small_data, tmp_path):
     moodline("query total_count --input {data} --save-to {out}/totals")
     assert_same(spark.read.parquet(str(tmp_path / "totals")), run_sql(dashboard_sql.TOTALS, small_data))

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 
 from moodline import schemas
 from moodline.operators import estimates as operators
-from moodline.plans import estimates
-from moodline.plans.inputs_sql import POSTS, TAGGED_POSTS, clean, scored, window_start
+from moodline.plans import estimates, estimates_sql
 from moodline.sources.tables import read_table
 from tests.compare import records, run_sql, tuples
 from tests.plain_python import body, hashtags
 
 
-@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_frequent_hashtags(found, statuses):
     exact = defaultdict(Counter)
     for status in records(statuses):
@@ -37,11 +31,8 @@ def assert_frequent_hashtags(found, statuses):
 
 
 def test_reach(spark, data_dir):
-    statement = """
-        SELECT tag, period, count(DISTINCT user_id) FROM (
-            SELECT *, unnest(['all', strftime(time, '%Y-%m-%d')]) AS period FROM point_writes
-            WHERE measurement = 'sentiment' AND user_id IS NOT NULL) GROUP BY ALL"""
-    exact, found = tuples(run_sql(statement, data_dir)), tuples(estimates.approx_trend_reach(spark, data_dir))
+    exact = tuples(run_sql(estimates_sql.EXACT_REACH, data_dir))
+    found = tuples(estimates.approx_trend_reach(spark, data_dir))
     assert found == [(tag, period, pytest.approx(authors, rel=0.05, abs=2)) for tag, period, authors in exact]
 
 
@@ -59,9 +50,8 @@ def test_sketches_of_large_audiences_are_small_close_and_blind_to_repeats(spark)
 
 
 def test_quantiles(spark, data_dir):
-    statement = f"""WITH {POSTS}
-        SELECT tag, {window_start("time", 3600)}, list(score ORDER BY score) FROM posts GROUP BY ALL"""
-    exact, found = tuples(run_sql(statement, data_dir)), tuples(estimates.approx_score_quantiles(spark, data_dir))
+    exact = tuples(run_sql(estimates_sql.SORTED_HOURLY_SCORES, data_dir))
+    found = tuples(estimates.approx_score_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(tag, hour, len(scores)) for tag, hour, scores in exact]
     for (_, _, count, *values), (_, _, scores) in zip(found, exact):
         assert values == sorted(values)
@@ -83,9 +73,8 @@ def test_trending_hashtags_among_far_more_than_the_sketch_can_count(frame):
 
 
 def test_sampled_sentiment(spark, data_dir):
-    statement = f"""WITH {TAGGED_POSTS}, {scored("tagged_posts", clean("tweet_body"))}
-        SELECT tag, list(score) FROM scored GROUP BY tag"""
-    exact, found = tuples(run_sql(statement, data_dir)), tuples(estimates.sampled_trend_sentiment(spark, data_dir))
+    exact = tuples(run_sql(estimates_sql.ALL_SCORES_BY_TAG, data_dir))
+    found = tuples(estimates.sampled_trend_sentiment(spark, data_dir))
     assert [row[:3] for row in found] == [(tag, len(scores), min(len(scores), 100)) for tag, scores in exact]
     for (*_, mean), (_, scores) in zip(found, exact):
         assert abs(mean - statistics.fmean(scores)) <= (statistics.pstdev(scores) / 2 if len(scores) > 100 else 1e-9)

@@ -34,9 +34,7 @@ def test_ranks_converge_around_a_hub_a_cycle_and_a_chain(frame):
     assert {node: rank for node, _, rank in tuples(ranks)} == pytest.approx(exact_ranks(links), rel=0.005)
 
 
-@pytest.mark.parametrize("data", ["medium_data", "odd_data", "empty_data"])
-def test_influence_is_the_rank_over_first_deliveries(request, spark, data):
-    data_dir = request.getfixturevalue(data)
+def test_influence_is_the_rank_over_first_deliveries(spark, data_dir):
     seen, links = set(), Counter()
     for status in records(read_table(spark, data_dir, "statuses").orderBy("seq")):
         marker = re.match(r"RT @(\w+): ", body(status) or "", re.ASCII)

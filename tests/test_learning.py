@@ -13,19 +13,13 @@ from moodline.learning.polarity import PolarityModel
 from moodline.learning.tags import fill_missing_tags, fit_tag_model
 from moodline.learning.themes import discover_themes
 from moodline.learning.valences import learn_valences
-from moodline.plans import inputs, models
-from moodline.plans.inputs_sql import DELIVERY, POSTS, SCORED_POSTS, clean, polarity, window_end
+from moodline.plans import inputs, models, models_sql
 from tests.compare import assert_same, records, run_sql, tuples
 
 RATED = "tweet_body string, rating int"
 PROFILE = ", ".join(["tag string", *(f"{share} double" for share in SHARES)])
 
 
-@pytest.fixture(params=["medium_data", "odd_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def lead_over_guessing(rows: list[dict]) -> float:
     known = [row for row in rows if row["actual"] is not None]
     right = sum(row["actual"] == row["predicted"] for row in known)
@@ -34,9 +28,7 @@ def lead_over_guessing(rows: list[dict]) -> float:
 
 def test_polarity_is_predicted_for_every_held_out_post(spark, data_dir, medium_data):
     result = models.learn_polarity(spark, data_dir).toArrow()
-    held_out = f"""SELECT post_id, {polarity("rating")} AS actual
-        FROM rated_posts WHERE held_out AND tweet_body IS NOT NULL"""
-    assert_same(result.select(["post_id", "actual"]), run_sql(held_out, data_dir))
+    assert_same(result.select(["post_id", "actual"]), run_sql(models_sql.HELD_OUT_POLARITY, data_dir))
     assert all(row["predicted"] and 0.33 <= row["confidence"] <= 1 for row in records(result))
     assert data_dir != medium_data or lead_over_guessing(records(result)) >= 0.15
 
@@ -50,11 +42,7 @@ def test_a_saved_polarity_model_knows_negation(frame, tmp_path):
 
 def test_learned_valences_have_the_lexicons_signs(spark, data_dir, medium_data):
     result = models.learn_word_valences(spark, data_dir).toArrow()
-    words = rf"""
-        SELECT word, count(DISTINCT post_id) AS posts FROM (
-            SELECT post_id, unnest(regexp_extract_all(lower({clean("tweet_body")}), '\pL+')) AS word
-            FROM rated_posts WHERE NOT held_out AND rating IS NOT NULL) GROUP BY word HAVING posts >= 5"""
-    assert_same(result.select(["word", "posts"]), run_sql(words, data_dir))
+    assert_same(result.select(["word", "posts"]), run_sql(models_sql.TRAINING_WORDS, data_dir))
     assert all(-4 <= valence <= 4 for *_, valence in tuples(result))
     lexicon = dict(tuples(run_sql("FROM lexicon", data_dir)))
     agrees = [valence * lexicon[word] > 0 for word, posts, valence in tuples(result) if word in lexicon and posts >= 10]
@@ -65,17 +53,18 @@ def test_words_beyond_the_joint_fit_still_get_a_valence(frame):
     posts = frame(
         RATED, [("fine day", 2)] * 40 + [("day", 0)] * 40 + [("fine grim day", -1)] * 6 + [("neat day", 3)] * 6
     )
-    valences = {word: valence for word, _, valence in tuples(learn_valences(posts, max_joint_words=2))}
+    valences = {word: valence for word, _, valence in tuples(learn_valences(posts, max_joint_terms=2))}
     assert valences["fine"] > 0.5 and valences["neat"] > 0.5 and valences["grim"] < -0.5
 
 
+def test_a_mostly_negated_word_keeps_its_own_sign(frame):
+    posts = frame(RATED, [("it isn't grim", 2)] * 20 + [("it is grim", -2)] * 5 + [("it isn't noon", 0)] * 40)
+    assert {word: valence for word, _, valence in tuples(learn_valences(posts))}["grim"] < -0.5
+
+
 def test_tags_are_predicted_for_untagged_and_held_out_posts(spark, data_dir, medium_data):
     result = models.predict_missing_tags(spark, data_dir).toArrow()
-    wanted = f"""WITH {SCORED_POSTS}
-        SELECT tweet_id, tags AS actual FROM scored_posts WHERE tweet_id IS NOT NULL AND tweet_body IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY {DELIVERY}) = 1
-            AND (tags IS NULL OR "offset" % 5 = 0)"""
-    assert_same(result.select(["tweet_id", "actual"]), run_sql(wanted, data_dir))
+    assert_same(result.select(["tweet_id", "actual"]), run_sql(models_sql.POSTS_TO_TAG, data_dir))
     assert result["predicted"].null_count == 0
     assert data_dir != medium_data or lead_over_guessing(records(result)) >= 0.6
 
@@ -86,11 +75,18 @@ def test_a_text_without_evidence_gets_the_commonest_tag(frame):
     assert dict(tuples(fill_missing_tags(posts, model))) == {"The SONG": "b", "?": "a", "song": "c", None: None}
 
 
+def test_common_words_do_not_speak_for_a_dominant_tag(frame):
+    filler = "a b c d e f g h i j k l m n o p"
+    model = fit_tag_model(
+        frame("tag string, tweet_body string", [("big", filler)] * 90 + [("small", f"{filler} song")] * 3)
+    )
+    filled = fill_missing_tags(frame("tweet_body string, tags string", [(f"{filler} song", None)]), model)
+    assert filled.first().tags == "small"
+
+
 def test_trends_lie_nearest_to_their_own_clusters_centre(spark, data_dir):
     result = models.cluster_trends(spark, data_dir).toArrow()
-    shares = ", ".join(f"""avg(({polarity("score")} || '_share' = '{share}')::INT) AS {share}""" for share in SHARES)
-    profiles = f"WITH {POSTS} SELECT tag, {shares} FROM posts GROUP BY tag HAVING count(*) >= 20"
-    assert_same(result.drop(["cluster"]), run_sql(profiles, data_dir))
+    assert_same(result.drop(["cluster"]), run_sql(models_sql.POLARITY_PROFILES, data_dir))
     if result.num_rows:
         points, clusters = np.column_stack([result[share] for share in SHARES]), result["cluster"].to_numpy()
         assert set(clusters) == {0, 1, 2, 3}
@@ -108,12 +104,7 @@ def test_few_profiles_each_get_a_cluster(frame):
 
 def test_the_forecast_beats_assuming_no_change(spark, data_dir, medium_data):
     result = models.forecast_engagement(spark, data_dir).toArrow()
-    windows = f"""WITH {POSTS},
-        counts AS (SELECT tag, {window_end("time", 300)} AS time, count(*) AS posts FROM posts GROUP BY 1, 2)
-        SELECT a.*, coalesce(b.posts, 0) AS next_posts
-        FROM counts a LEFT JOIN counts b ON a.tag = b.tag AND b.time = a.time + INTERVAL 5 MINUTES
-        WHERE a.time > '{models.FORECAST_CUTOFF}'"""
-    assert_same(result.drop(["predicted"]), run_sql(windows, data_dir))
+    assert_same(result.drop(["predicted"]), run_sql(models_sql.WINDOWS_TO_FORECAST, data_dir))
     now, following, predicted = (result[name].to_numpy() for name in ("posts", "next_posts", "predicted"))
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
     assert data_dir != medium_data or np.mean((predicted - following) ** 2) < 0.8 * np.mean((now - following) ** 2)

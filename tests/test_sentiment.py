@@ -112,3 +112,8 @@ def test_a_lexicon_file_is_read_without_quoting(spark, tmp_path):
     (tmp_path / "words.txt").write_text('fine\t0.8\t0.6\t[1, 0]\n":(\t-2\nok\t1\nok\t2\nno valence\n\n')
     lexicon = read_lexicon_file(spark, str(tmp_path / "words.txt"))
     assert dict(lexicon.collect()) == {"fine": 0.8, '":(': -2.0, "ok": 1.5}
+
+
+def test_the_built_in_lists_score_everyday_english(spark, frame):
+    sums = {"really not bad": -2 * -0.74 + 0.293 * 0.95, "over the moon": 3, "😠": -2}
+    assert scores(frame, load_scorer(spark, special_cases=True), sums) == squeezed(sums)

@@ -8,11 +8,6 @@ from tests.compare import assert_same, run_sql
 from tests.statements import STATEMENTS
 
 
-@pytest.fixture(scope="module", params=["medium_data", "odd_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
     """The selected queries, run a few at a time: on tables this small, each spends most of its time waiting."""
