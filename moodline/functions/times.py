@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +51,19 @@ class Period:
         return F.col(date).between(utc_date(F.lit(self.start)), utc_date(F.lit(self.stop)))
 
 
+@dataclass(frozen=True)
+class Periods:
+    """The times that lie in any of the ``parts``."""
+
+    parts: Sequence[Period]
+
+    def holds(self, time: str) -> Column:
+        return reduce(operator.or_, (part.holds(time) for part in self.parts), F.lit(False))
+
+    def touches_date(self, date: str) -> Column:
+        return reduce(operator.or_, (part.touches_date(date) for part in self.parts), F.lit(False))
+
+
 def _micros(seconds: int | Column) -> Column:
     return F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
 

@@ -11,7 +11,7 @@ from moodline.functions.scores import mean_of_units
 from moodline.functions.times import DAY, HOUR, MINUTE, shift
 from moodline.operators import panels
 from moodline.operators.points import current_points
-from moodline.operators.rows import cached, period_spanned
+from moodline.operators.rows import cached, periods_spanned
 from moodline.sources.store import KeyedTable, SnapshotTable
 
 TIERS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -43,8 +43,8 @@ def summarize_minutes(writes: DataFrame, minutes: KeyedTable) -> None:
 def refresh_minutes(writes: DataFrame, arrivals: DataFrame, minutes: KeyedTable, revision: int) -> None:
     """Recount only the minutes that the ``arrivals`` fall in, from all ``writes``, which include them."""
     with cached(panels.touched_windows(arrivals, MINUTE)) as touched:
-        period = period_spanned(touched, "time", shift("time", MINUTE))
-        points = panels.in_windows(current_points(writes.where(period.holds("time"))), touched, MINUTE)
+        periods = periods_spanned(touched, "time", shift("time", MINUTE))
+        points = panels.in_windows(current_points(writes.where(periods.holds("time"))), touched, MINUTE)
         minutes.upsert(panels.window_totals(points).withColumn("revision", F.lit(revision)))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.sources.folders import materialize
@@ -28,12 +28,13 @@ def page_rank(
     outgoing links has them cut into shards, each of which gets a copy of its value.
     """
     links = materialize(links, "links")
-    ends = links.select(F.col("source").alias("node"), F.col("weight").alias("outgoing"), F.lit(0).alias("incoming"))
-    ends = ends.union(links.select("target", F.lit(0), "weight"))
-    nodes = materialize(ends.groupBy("node").agg(*(F.sum(way).alias(way) for way in ("outgoing", "incoming"))), "nodes")
+    nodes = materialize(_total_weights(links), "nodes")
     nodes = nodes.withColumn("shards", F.floor(F.col("outgoing") / links_per_shard) + 1)
-    flows = links.withColumnRenamed("source", "node").join(nodes, "node").withColumns(
-        {"share": damping * F.col("weight") / F.col("outgoing"), "shard": F.pmod(F.xxhash64("target"), "shards") + 1}
+    flows = (
+        links.withColumnRenamed("source", "node")
+        .join(nodes, "node")
+        .withColumn("share", damping * F.col("weight") / F.col("outgoing"))
+        .withColumn("shard", F.pmod(F.xxhash64("target"), "shards") + 1)
     )
     is_inner = F.col("incoming") > 0
     start = nodes.where(is_inner).select("node", F.lit(1.0).alias("value"), "shards")
@@ -45,6 +46,12 @@ def page_rank(
     return values.select("node", "incoming", (F.col("value") / total).alias("rank"))
 
 
+def _total_weights(links: DataFrame) -> DataFrame:
+    sources, targets = links.select("source", "weight", F.lit(0)), links.select("target", F.lit(0), "weight")
+    ends = sources.union(targets).toDF("node", "outgoing", "incoming")
+    return ends.groupBy("node").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
+
+
 def _solve(base: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
     """Sum the series base + A base + A A base + ..., where A sends each node's value along its flows.
 
@@ -57,8 +64,8 @@ def _solve(base: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
         for _ in range(_STEPS_PER_PASS):
             copies = stepped.withColumn("shard", F.explode(F.sequence(F.lit(1), "shards")))
             stepped = _add_to(base, flows.join(copies, ["node", "shard"]), F.col("share") * F.col("value"))
-        compared = stepped.join(values.select("node", F.col("value").alias("before")), "node")
-        values, growth = _materialize_with(compared, "ranks", F.max(F.col("value") / F.col("before") - 1))
+        values = materialize(stepped.join(values.select("node", F.col("value").alias("before")), "node"), "ranks")
+        growth = values.agg(F.max(F.col("value") / F.col("before") - 1)).first()[0]
         if passes * (growth or 0.0) <= tolerance:
             return values.drop("before")
 
@@ -77,13 +84,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Todor, "In-database connected component analysis", ICDE 2020).
     """
     renamings = []
-    links, remaining = _materialize_with(_undirected(links), "links", F.count("*"))
-    while remaining or not renamings:
+    links = materialize(_undirected(links), "links")
+    while not (renamings and links.isEmpty()):
         names = materialize(_lowest_neighbours(links, seed=len(renamings)), "names")
         renamings.append(names)
         for end in ("a", "b"):
             links = links.join(names.toDF(end, "renamed"), end).drop(end).withColumnRenamed("renamed", end)
-        links, remaining = _materialize_with(_undirected(links), "links", F.count("*"))
+        links = materialize(_undirected(links), "links")
 
     def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
         followed = earlier.join(later.toDF("name", "final"), "name", "left")
@@ -109,22 +116,15 @@ def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
     A group is used once, by the first pass that reaches it, and is never expanded into pairs. Passes go on until
     nothing new is reached.
     """
-    frontier, found = _materialize_with(seeds.distinct(), "frontier", F.count("*"))
+    frontier = materialize(seeds.distinct(), "frontier")
     levels = [frontier]
     identity = F.unhex(F.sha2(F.to_json(F.sort_array("nodes")), 256))
     members = groups.where(F.size("nodes") > 1).select(identity.alias("group"), "nodes")
     members = members.select("group", F.explode("nodes").alias("node")).distinct()
-    while found:
+    while not frontier.isEmpty():
         reached = members.join(frontier, "node", "left_semi").select("group", F.lit(True).alias("reached")).distinct()
         marked = materialize(members.join(frontier, "node", "left_anti").join(reached, "group", "left"), "members")
-        frontier, found = _materialize_with(marked.where("reached").select("node").distinct(), "frontier", F.count("*"))
+        frontier = materialize(marked.where("reached").select("node").distinct(), "frontier")
         members = marked.where(F.col("reached").isNull()).drop("reached")
         levels.append(frontier)
     return reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
-
-
-def _materialize_with(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, float | None]:
-    """Materialize the rows and take an aggregate of them in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")), purpose)
-    return written, observation.get.get("measure")

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodline.functions.times import floor_to, window_start
@@ -24,7 +24,7 @@ def running_at(
     ``measures`` maps a column of the events to ``F.sum``, ``F.max`` or ``F.min``. Without such events it is null.
     """
 
-    def combined(over: Window | None = None) -> list[Column]:
+    def combined(over: WindowSpec | None = None) -> list[Column]:
         return [(how(name).over(over) if over else how(name)).alias(name) for name, how in measures.items()]
 
     asked = F.max("asked").alias("asked")

@@ -9,20 +9,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.functions.times import Period
+from moodline.functions.times import Period, Periods, utc_date
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+_MAX_PERIODS = 32
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def period_spanned(rows: DataFrame, start: Column | str, stop: Column | str) -> Period:
-    """The period from the rows' least ``start`` to their greatest ``stop``; an empty one if they have no times."""
-    first, last = rows.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(stop))).first()
-    return Period.of_micros(first or 0, last or 0)
+def periods_spanned(rows: DataFrame, start: Column | str, stop: Column | str) -> Periods:
+    """Periods that cover every row's time from ``start`` to ``stop``, to narrow a scan by.
+
+    Each day has its own, so one very late row does not pull in all the days between. Too many days become one period.
+    """
+    first, last = F.min(F.unix_micros(start)), F.max(F.unix_micros(stop))
+    spans = rows.groupBy(utc_date(start)).agg(first, last).take(_MAX_PERIODS + 1)
+    if len(spans) > _MAX_PERIODS:
+        spans = [rows.agg(first, last).first()]
+    return Periods([Period.of_micros(*span[-2:]) for span in spans])
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -57,7 +57,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def reveal(spark: SparkSession, hidden: str, path: str) -> None:
-    """Give a folder that was just written under a hidden name its real one, so that its files appear together."""
+    """Give what was just written under a hidden name its real one, so that it appears all at once."""
     file_system, source = _locate(spark, hidden)
     if not file_system.rename(source, _locate(spark, path)[1]):
         raise OSError(f"Could not rename {hidden} to {path}.")

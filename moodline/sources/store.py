@@ -13,17 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.functions.times import HOUR, Period, utc_date, window_start
+from moodline.functions.times import HOUR, Period, Periods, utc_date, window_start
 from moodline.operators.rows import latest, no_rows
 from moodline.sources import folders
 
 
 def append_missing(rows: DataFrame, path: str, key: str) -> None:
-    """Add to a plain Parquet folder those rows whose ``key`` it does not hold yet."""
+    """Add to a plain Parquet folder those rows whose ``key`` it does not hold yet.
+
+    The files are written aside and then moved in. A plain append would also publish those that a killed run had staged.
+    """
     spark = rows.sparkSession
     if folders.exists(spark, path):
         rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "left_anti")
-    rows.write.parquet(path, "append")
+    hidden = _write_hidden(rows, path)
+    for name in folders.names_in(spark, hidden):
+        if name.endswith(".parquet"):
+            folders.reveal(spark, f"{hidden}/{name}", f"{path}/{name}")
+
+
+def _write_hidden(rows: DataFrame, path: str) -> str:
+    hidden = f"{path}/_{uuid.uuid4().hex}"
+    rows.write.parquet(hidden)
+    return hidden
+
+
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 class SnapshotTable:
@@ -44,7 +60,7 @@ class SnapshotTable:
             rows = rows.withColumn("_hour", window_start(self.dated_by, HOUR)).hint("rebalance", "_hour")
         self._add_version(rows)
 
-    def read(self, period: Period | None = None) -> DataFrame:
+    def read(self, period: Period | Periods | None = None) -> DataFrame:
         return self._scan(self._current(), "rows", period)
 
     def _versions(self) -> list[str]:
@@ -61,14 +77,14 @@ class SnapshotTable:
         self._write(rows, f"{self.path}/{number:08d}/rows", "errorifexists")
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = _conform(rows, self.schema)
         if self.dated_by:
             dated = rows.withColumn("date", utc_date(self.dated_by)).sortWithinPartitions("date", self.dated_by)
             dated.write.partitionBy("date").parquet(folder, mode)
         else:
             rows.write.parquet(folder, mode)
 
-    def _scan(self, version: str | None, part: str, period: Period | None) -> DataFrame:
+    def _scan(self, version: str | None, part: str, period: Period | Periods | None) -> DataFrame:
         if not self._has(version, part):
             return no_rows(self.spark, self.schema)
         stored = StructType(list(self.schema)).add("date", "date") if self.dated_by else self.schema
@@ -122,7 +138,7 @@ class KeyedTable(SnapshotTable):
             if upserts >= rows:
                 self.compact()
 
-    def read(self, period: Period | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    def read(self, period: Period | Periods | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows. Naming the wanted ``columns`` keeps the others out of the scan and the shuffle."""
         columns = columns or self.schema.names
         version = self._current()
@@ -131,11 +147,11 @@ class KeyedTable(SnapshotTable):
         needed = dict.fromkeys((*self.key, *self.order, *columns))
         return latest(self._history(version, period).select(*needed), self.key, self.order).select(*columns)
 
-    def history(self, period: Period | None = None) -> DataFrame:
+    def history(self, period: Period | Periods | None = None) -> DataFrame:
         """The rows of the last ``replace`` and of every upsert since, overwritten ones included."""
         return self._history(self._current(), period)
 
-    def _history(self, version: str | None, period: Period | None) -> DataFrame:
+    def _history(self, version: str | None, period: Period | Periods | None) -> DataFrame:
         return self._scan(version, "rows", period).union(self._scan(version, "upserts", period))
 
 
@@ -151,11 +167,9 @@ class AppendLog:
         return folders.exists(self.spark, f"{self.path}/{batch}")
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        if self.has(batch):
-            return
-        hidden = f"{self.path}/_{uuid.uuid4().hex}"
-        rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema)).write.parquet(hidden)
-        folders.reveal(self.spark, hidden, f"{self.path}/{batch}")
+        if not self.has(batch):
+            hidden = _write_hidden(_conform(rows, self.schema), self.path)
+            folders.reveal(self.spark, hidden, f"{self.path}/{batch}")
 
     def read(self) -> DataFrame:
         if not folders.exists(self.spark, self.path):

@@ -24,7 +24,7 @@ _POLL_SECONDS = 1
 class Batch:
     """A micro-batch. If it is replayed after a failure, it has the same rows, ``number`` and ``name``.
 
-    The name is unique among all jobs, so several can write to one topic.
+    The name includes the job's id, so the batches of a job with a new checkpoint are not taken for replays.
     """
 
     rows: DataFrame

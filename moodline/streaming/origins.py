@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodline.functions.times import shift
 from moodline.operators import retweets
-from moodline.operators.rows import cached, period_spanned, splittable
+from moodline.operators.rows import cached, periods_spanned, splittable
 from moodline.sources.store import KeyedTable
 from moodline.streaming.batches import Batch, start_batches
 
@@ -35,10 +35,10 @@ class OriginLinker:
     def _link(self, batch: Batch) -> None:
         with cached(retweets.originals(batch.rows)) as posts, cached(retweets.retweets(batch.rows)) as copies:
             self._originals.upsert(posts)
-            before_copies = period_spanned(copies, shift("time", -retweets.MAX_AGE), shift("time", 1))
+            before_copies = periods_spanned(copies, shift("time", -retweets.MAX_AGE), shift("time", 1))
             self._links.upsert(retweets.link(copies, self._originals.history(before_copies)))
             if batch.number > 0:
-                after_posts = period_spanned(posts, "time", shift("time", retweets.MAX_AGE + 1))
+                after_posts = periods_spanned(posts, "time", shift("time", retweets.MAX_AGE + 1))
                 authors = splittable(posts.select("account").distinct())
                 waiting = self._retweets.read(after_posts).join(authors, "account", "left_semi")
                 self._links.upsert(retweets.link(waiting, posts).where(F.col("origin_seq").isNotNull()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodline.functions.times import HOUR, MINUTE, window_end, window_start
 from moodline.operators import dynamics, panels
 from moodline.operators.points import select_writes
-from moodline.operators.rows import period_spanned
+from moodline.operators.rows import periods_spanned
 from moodline.sources.catalog import minute_table
 from moodline.sources.store import KeyedTable
 
@@ -127,8 +127,8 @@ def _revise(table: KeyedTable, rows: DataFrame, revision: int) -> None:
 
 
 def _touched_points(points: KeyedTable, touched: DataFrame, every: int) -> DataFrame:
-    period = period_spanned(touched, window_start("time", every), window_end("time", every))
-    stored = select_writes(points.read(period, columns=("measurement", "tag", "time", "score")))
+    periods = periods_spanned(touched, window_start("time", every), window_end("time", every))
+    stored = select_writes(points.read(periods, columns=("measurement", "tag", "time", "score")))
     return panels.in_windows(stored, touched if every == MINUTE else panels.touched_windows(touched, every), every)
 
 

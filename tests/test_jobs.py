@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from moodline.functions.times import Period
+from moodline.functions.times import DAY, Period, shift
 from moodline.jobs import backfill, summaries
 from moodline.jobs.dashboard import Dashboard
 from moodline.jobs.landing import land_feed
 from moodline.operators.points import POINT_COLUMNS
+from moodline.operators.rows import periods_spanned
 from moodline.plans import inputs, series_sql, topics_sql
 from moodline.plans.inputs import DASHBOARD_PERIOD
 from moodline.sources.catalog import minute_table, point_table, quarantine_table
@@ -71,6 +72,15 @@ def test_a_table_is_compacted_only_once_its_upserts_weigh_as_much(spark, tmp_pat
     assert stored == [101, 102, 100]
 
 
+@pytest.mark.parametrize(("touched", "read"), [([], []), ([3, 90], [3, 90]), (range(0, 99, 2), range(99))])
+def test_a_read_covers_the_touched_days_and_few_others(spark, tmp_path, touched, read):
+    days = spark.range(100).withColumn("time", F.timestamp_seconds(F.col("id") * DAY))
+    table = SnapshotTable(spark, str(tmp_path), "id bigint, time timestamp", dated_by="time")
+    table.replace(days)
+    periods = periods_spanned(days.where(F.col("id").isin(list(touched))), "time", shift("time", 1))
+    assert tuples(table.read(periods).select("id")) == [(day,) for day in read]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
