@@ -26,6 +26,7 @@ def periods_spanned(rows: DataFrame, start: Column | str, stop: Column | str) ->
 
     Each day has its own, so one very late row does not pull in all the days between. Too many days become one period.
     """
+    rows = rows.where(F.isnotnull(start))
     first, last = F.min(F.unix_micros(start)), F.max(F.unix_micros(stop))
     spans = rows.groupBy(utc_date(start)).agg(first, last).take(_MAX_PERIODS + 1)
     if len(spans) > _MAX_PERIODS:
