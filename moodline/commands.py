@@ -25,7 +25,7 @@ from moodline.operators.points import NUMBER_FIELDS, select_writes
 from moodline.operators.sentiment import Scorer
 from moodline.plans import ready_made_queries
 from moodline.sources.catalog import point_table, quarantine_table
-from moodline.sources.folders import materialize, scratch_folder
+from moodline.sources.folders import exists, materialize, scratch_folder
 from moodline.sources.lexicons import load_scorer
 from moodline.sources.store import AppendLog, SnapshotTable
 from moodline.sources.tables import read_table, stream_table
@@ -226,4 +226,6 @@ def _interval(args: Namespace) -> float | None:
 
 
 def _numbers(spark: SparkSession, args: Namespace, period: Period | None = None) -> DataFrame:
+    if not exists(spark, args.table):
+        raise SystemExit(f"There is no point table at {args.table}.")
     return select_writes(point_table(spark, args.table).read(period, ("measurement", "tag", "time", *NUMBER_FIELDS)))

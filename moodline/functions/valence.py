@@ -1,6 +1,6 @@
 """The rules of the sentiment model, as expressions over a text's array of tokens.
 
-The method is that of Hutto and Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis of Social Media
+The method is that of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media
 Text", ICWSM 2014. Tokens stay in their row, so scoring needs no shuffle and takes time linear in the text's length.
 """
 
@@ -113,6 +113,7 @@ class _Rules:
         return F.get(self.sentence["entries"], self.at - back)
 
     def is_silent(self, entry: Column) -> Column:
+        """Whether the token, though in the lexicon, only modifies others here."""
         is_modifier = F.coalesce(entry["kind"].isin("booster", "dampener"), F.lit(False))
         return is_modifier | ((self.word(0) == "kind") & (self.word(-1) == "of"))
 
@@ -121,9 +122,11 @@ class _Rules:
         return F.when(stands_out, CAPITALS).otherwise(0.0)
 
     def opening_factor(self) -> Column:
+        """What the value is multiplied by before the look back."""
         return F.lit(1.0)
 
     def modify(self, value: Column, back: Column) -> Column:
+        """One step of the look back: a word that has no valence itself may boost, dampen or negate the value."""
         kind = self.entry(back)["kind"]
         step = F.signum(value) * self.boost(back) * F.get(F.lit(list(BOOST_BY_DISTANCE)), back - 1)
         boosted = F.when(kind == "booster", value + step).when(kind == "dampener", value - step).otherwise(value)
@@ -137,6 +140,7 @@ class _Rules:
         return F.when(negates, NEGATION).otherwise(1.0)
 
     def contrast(self) -> Column:
+        """What follows the first 'but' weighs more than what precedes it."""
         but_at = self.sentence["but_at"]
         return F.when(self.at < but_at, BEFORE_BUT).when((but_at >= 0) & (self.at > but_at), AFTER_BUT).otherwise(1.0)
 

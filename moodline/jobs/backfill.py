@@ -30,7 +30,7 @@ def rebuild_points(
     Scoring is the costly step, so posts that would be dropped or overwritten are removed before it.
     """
     posts = collect(statuses, keywords, languages).drop("user_name").dropna(subset=["tags", "created_at", "tweet_body"])
-    survivors = latest(posts.withColumn("created_at", cut_to_millis("created_at")), ("tags", "created_at"), ("seq",))
+    survivors = latest(posts.withColumn("created_at", cut_to_millis("created_at")), ("created_at", "tags"), ("seq",))
     points.replace(ordered_by_seq(to_points(scorer.clean_and_score(survivors), "seq")))
 
 
@@ -48,4 +48,4 @@ def merge_backlog(scored_messages: DataFrame, points: KeyedTable, quarantine: Ke
     action = F.when(F.max("seq") < merge_seq, "kept").when(F.min("seq") < merge_seq, "updated").otherwise("inserted")
     fields = F.max_by(F.struct(*FIELDS), F.struct(*points.order))
     merged = points.history().groupBy(*POINT_KEY).agg(fields.alias("fields"), action.alias("action"))
-    return merged.select(*POINT_KEY, "fields.*", "action")
+    return merged.select("measurement", "tag", "time", "fields.*", "action")

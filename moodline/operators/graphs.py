@@ -113,18 +113,16 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` that can be reached from the seeds, with its ``hops``. A hop leads to the ``nodes`` of a group.
 
-    A group is used once, by the first pass that reaches it, and is never expanded into pairs. Passes go on until
-    nothing new is reached.
+    A pass goes from the last level's nodes to their groups and on to those groups' nodes, so no group is expanded into
+    pairs. It can meet known nodes only in the last two levels. Passes go on until nothing new is reached.
     """
-    frontier = materialize(seeds.distinct(), "frontier")
-    levels = [frontier]
     identity = F.unhex(F.sha2(F.to_json(F.sort_array("nodes")), 256))
-    members = groups.where(F.size("nodes") > 1).select(identity.alias("group"), "nodes")
-    members = members.select("group", F.explode("nodes").alias("node")).distinct()
-    while not frontier.isEmpty():
-        reached = members.join(frontier, "node", "left_semi").select("group", F.lit(True).alias("reached")).distinct()
-        marked = materialize(members.join(frontier, "node", "left_anti").join(reached, "group", "left"), "members")
-        frontier = materialize(marked.where("reached").select("node").distinct(), "frontier")
-        members = marked.where(F.col("reached").isNull()).drop("reached")
-        levels.append(frontier)
+    shared = groups.where(F.size("nodes") > 1).select(identity.alias("group"), "nodes")
+    members = materialize(shared.select("group", F.explode("nodes").alias("node")).distinct(), "members")
+
+    levels = [materialize(seeds.distinct(), "level")]
+    while not levels[-1].isEmpty():
+        entered = materialize(members.join(levels[-1], "node", "left_semi").select("group"), "groups")
+        met = members.join(entered, "group", "left_semi").select("node").distinct()
+        levels.append(materialize(met.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"), "level"))
     return reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))

@@ -79,6 +79,11 @@ def parse_scored(messages: DataFrame) -> DataFrame:
     return typed.withColumn("status", status).drop("_json")
 
 
+def post_id() -> Column:
+    """A message's ``tweet_id`` as the parsers give it, without the cost of the other fields."""
+    return json_object(decode_utf8(F.col("value")), ["tweet_id"])["tweet_id"]
+
+
 def unloadable() -> Column:
     """Whether a parsed scored message is at fault. An untagged one gives no point either, but is in order."""
     return F.col("status").isin(*UNREADABLE, "incomplete")

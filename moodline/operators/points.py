@@ -75,12 +75,12 @@ def with_tags(points: DataFrame, tags: Sequence[str]) -> DataFrame:
 
 def current_points(writes: DataFrame) -> DataFrame:
     """The last of one measurement's writes per tag and time."""
-    return latest(writes.select("tag", "time", "seq", *FIELDS), ("tag", "time"), ("seq",))
+    return latest(writes.select("tag", "time", "seq", *FIELDS), ("time", "tag"), ("seq",))
 
 
 def current_posts(writes: DataFrame) -> DataFrame:
     """The last of one measurement's writes per tag, time and post."""
-    return latest(writes.select("tag", "time", "seq", *FIELDS), ("tag", "time", "tweet_id"), ("seq",))
+    return latest(writes.select("tag", "time", "seq", *FIELDS), ("time", "tag", "tweet_id"), ("seq",))
 
 
 def field_series(points: DataFrame, field: str) -> DataFrame:

@@ -37,7 +37,8 @@ def periods_spanned(rows: DataFrame, start: Column | str, stop: Column | str) ->
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by the ``order`` columns. Rows of a key that tie in those must be copies.
 
-    This is an aggregation and not a window, so every task reduces a hot key to one row before the shuffle.
+    This is an aggregation and not a window, so every task reduces a hot key to one row before the shuffle. Rows with
+    text in them are sorted for it, which is fastest if the key's most varied column comes first.
     """
     return _one_per_key(rows, key, order, F.max, F.max_by)
 

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from moodline import schemas
 from moodline.sources.store import KeyedTable
 
-POINT_KEY = ("measurement", "tag", "time")
+POINT_KEY = ("time", "tag", "measurement")
 WRITE_ORDER = ("seq", "partition", "offset")
 
 

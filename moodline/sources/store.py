@@ -79,10 +79,10 @@ class SnapshotTable:
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         rows = _conform(rows, self.schema)
         if self.dated_by:
-            dated = rows.withColumn("date", utc_date(self.dated_by)).sortWithinPartitions("date", self.dated_by)
-            dated.write.partitionBy("date").parquet(folder, mode)
-        else:
-            rows.write.parquet(folder, mode)
+            rows = rows.withColumn("date", utc_date(self.dated_by)).sortWithinPartitions("date", self.dated_by)
+        # The marker tells a complete version, so it is written even where the cluster has turned it off.
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode, partitionBy="date" if self.dated_by else None)
 
     def _scan(self, version: str | None, part: str, period: Period | Periods | None) -> DataFrame:
         if not self._has(version, part):

@@ -52,20 +52,22 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a broker, through Spark's Kafka connector. A replayed batch is sent again: at least once."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    def __init__(self, spark: SparkSession, servers: str, name: str, connector: str = "kafka"):
         self._spark = spark
+        self._connector = connector
         self.read_options = {"kafka.bootstrap.servers": servers, "subscribe": name, "includeHeaders": "true"}
         self.write_options = {"kafka.bootstrap.servers": servers, "topic": name}
 
     def read(self) -> DataFrame:
-        return _as_messages(self._spark.read.format("kafka").options(**self.read_options).load())
+        return _as_messages(self._spark.read.format(self._connector).options(**self.read_options).load())
 
     def stream(self, checkpoint: str, start: str = "earliest") -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(startingOffsets=_checked(start), **self.read_options)
-        return _as_messages(reader.load())
+        reader = self._spark.readStream.format(self._connector).options(**self.read_options)
+        return _as_messages(reader.option("startingOffsets", _checked(start)).load())
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        messages.select("value", "headers").write.format("kafka").options(**self.write_options).save()
+        records = messages.select("value", "headers")
+        records.write.format(self._connector).options(**self.write_options).mode("append").save()
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

@@ -81,6 +81,6 @@ def start_current_tagger(
     """
 
     def tag(batch: Batch) -> None:
-        output.append(tag_with_current_list(in_languages(batch.rows, languages), read_trend_lists(), place), batch.name)
+        output.append(tag_with_current_list(batch.rows, read_trend_lists(), place), batch.name)
 
-    return start_batches(statuses, tag, checkpoint, interval)
+    return start_batches(in_languages(statuses, languages), tag, checkpoint, interval)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodline.operators.messages import DELIVERY_ORDER, parse_posts
-from moodline.operators.rows import cached
+from moodline.operators.messages import DELIVERY_ORDER, post_id
+from moodline.operators.rows import cached, with_costly_column
 from moodline.sources.store import KeyedTable
 from moodline.sources.topics import Topic
 from moodline.streaming.batches import Batch, start_batches
@@ -21,7 +21,7 @@ def start_deduplicator(
     ``dropDuplicates`` would keep any one of a batch's repeats. Here the state store remembers, per post, only where
     its first message lay. Those places reach each batch beside its messages, and pick the ones to publish.
     """
-    identified = parse_posts(messages).select(*messages.columns, "tweet_id", F.current_timestamp().alias("batch_time"))
+    identified = with_costly_column(messages, "tweet_id", post_id()).withColumn("batch_time", F.current_timestamp())
     firsts = (
         identified.where(F.col("tweet_id").isNotNull())
         .groupBy("tweet_id")

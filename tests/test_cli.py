@@ -96,5 +96,10 @@ def test_a_ready_made_query_is_saved(spark, moodline, small_data, tmp_path):
     assert_same(spark.read.parquet(str(tmp_path / "totals")), run_sql(dashboard_sql.TOTALS, small_data))
 
 
+def test_a_missing_table_is_not_taken_for_an_empty_one(moodline):
+    with pytest.raises(SystemExit, match="no point table"):
+        moodline("explore --table {out}/misspelt")
+
+
 def test_every_ready_made_query_says_what_it_does():
     assert all(query.__doc__ for query in ready_made_queries().values())

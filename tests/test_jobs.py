@@ -39,6 +39,14 @@ def test_readers_keep_the_old_snapshot_until_a_new_one_is_whole(spark, tmp_path)
     assert tuples(table.read()) == [(5,)]
 
 
+def test_a_table_does_not_rely_on_the_clusters_success_markers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    table = SnapshotTable(session, str(tmp_path), "id bigint")
+    table.replace(session.range(1))
+    assert tuples(table.read()) == [(0,)]
+
+
 def test_a_log_takes_each_batch_once_and_whole(spark, tmp_path):
     log = AppendLog(spark, str(tmp_path / "log"), "id bigint")
     with pytest.raises(PySparkException):
