@@ -17,6 +17,7 @@ from moodline.plans.inputs import PLACE
 from moodline.session import build_session
 from moodline.sources.topics import START_POSITIONS
 from moodline.streaming.batches import DEFAULT_INTERVAL
+from moodline.streaming.views import VIEW_NAMES
 
 
 def _instant(text: str) -> datetime:
@@ -47,8 +48,10 @@ _OPTIONS = {
     "--word-lists": dict(help="folder of the lexicon, rule_words and emoji_names tables (default: built-in lists)"),
     "--lexicon-file": dict(help="tab-separated or .parquet lexicon to use in place of the word lists' own"),
     "--live-panels": dict(action="store_true", help="keep minutes, totals, histograms and alerts in the state folder"),
+    "--panels": dict(required=True, help="the panels folder inside a loader's state or the application's output"),
+    "--view": dict(choices=VIEW_NAMES, default="minutes"),
     "--tag-model": dict(help="saved tag model with which to load untagged posts too"),
-    "--start": dict(required=True, type=_instant, help="ISO time, UTC unless it says otherwise"),
+    "--start": dict(type=_instant, help="ISO time, UTC unless it says otherwise (default: --past before the stop)"),
     "--stop": dict(type=_instant, default="now", help="ISO time, excluded (default now)"),
     "--past": dict(type=int, default=HOUR, help="seconds before the stop to show (default %(default)s)"),
     "--every": dict(type=int, default=MINUTE, help="window width in seconds (default %(default)s)"),
@@ -63,6 +66,7 @@ _PACE = ("--interval", "--once")
 _FOLLOWING = ("--place", "--keywords", "--literal", "--languages")
 _SCORING = ("--word-lists", "--lexicon-file", "--special-cases")
 _SUBSCRIBING = ("--source", "--start-at", "--state", *_PACE)
+_VIEWING = ("--table", "--tags", "--stop", "--past", "--every")
 _COMMANDS = {
     commands.land: ("--input", "--output"),
     commands.collect: ("--input", "--target", "--state", *_FOLLOWING, "--strict-retweets", "--limit", *_PACE),
@@ -71,6 +75,7 @@ _COMMANDS = {
     commands.rescore: (*_SUBSCRIBING, "--target", *_SCORING),
     commands.load: (*_SUBSCRIBING, "--table", "--live-panels", "--tag-model"),
     commands.run: ("--input", "--output", "--raw-topic", "--scored-topic", *_FOLLOWING, *_SCORING, *_PACE),
+    commands.show: ("--panels", "--view", "--tags", "--rows"),
     commands.tail: ("--source", "--start-at", "--rows", *_PACE),
     commands.tag_current: ("--input", "--output", "--place", "--languages", *_PACE),
     commands.link_retweets: ("--input", "--output", *_PACE),
@@ -79,8 +84,8 @@ _COMMANDS = {
     commands.merge: ("--source", "--table", "--state"),
     commands.compact: ("--table",),
     commands.downsample: ("--table", "--output"),
-    commands.dashboard: ("--table", "--output", "--start", "--stop", "--tags", "--histogram-tags", "--every"),
-    commands.explore: ("--table", "--field", "--tags", "--stop", "--past", "--every", "--fn", "--rows"),
+    commands.dashboard: (*_VIEWING, "--start", "--histogram-tags", "--output"),
+    commands.explore: (*_VIEWING, "--field", "--fn", "--rows"),
     commands.learn_polarity: ("--input", "--output"),
     commands.learn_lexicon: ("--input", "--output"),
     commands.learn_tags: ("--source", "--output"),

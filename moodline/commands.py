@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from moodline.learning.valences import learn_valences
 from moodline.operators import explorer, trends
 from moodline.operators.delivery import committed_positions
 from moodline.operators.messages import distinct_scored_posts
-from moodline.operators.points import NUMBER_FIELDS, select_writes
+from moodline.operators.points import NUMBER_FIELDS, select_writes, with_tags
 from moodline.operators.sentiment import Scorer
 from moodline.plans import ready_made_queries
 from moodline.sources.catalog import point_table, quarantine_table
@@ -95,7 +96,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     loader = Loader(
         point_table(spark, args.table),
         f"{args.state}/checkpoint",
-        views=all_views(spark, f"{args.state}/panels") if args.live_panels else (),
+        views=list(all_views(spark, f"{args.state}/panels").values()) if args.live_panels else (),
         tag_model=SnapshotTable(spark, args.tag_model, TAG_MODEL).read() if args.tag_model else None,
     )
     quarantine = quarantine_table(spark, f"{args.state}/quarantine")
@@ -109,6 +110,13 @@ def run(spark: SparkSession, args: Namespace) -> None:
     await_all(application.start(feed, _keywords(spark, args), _scorer(spark, args), args.languages, _interval(args)))
 
 
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Print a live panel as it stands."""
+    panel = all_views(spark, _existing(spark, args.panels))[args.view].read()
+    shown = with_tags(panel, args.tags) if args.tags else panel
+    shown.orderBy(*panel.columns[:2]).show(args.rows, truncate=False)
+
+
 def tail(spark: SparkSession, args: Namespace) -> None:
     """Print the first messages of each batch that arrives in a topic."""
     checkpoint = scratch_folder(spark, "tail")
@@ -159,7 +167,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the point table's upserts into one sorted version. The loader must be stopped."""
-    point_table(spark, args.table).compact()
+    point_table(spark, _existing(spark, args.table)).compact()
 
 
 def downsample(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +177,7 @@ def downsample(spark: SparkSession, args: Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Answer and save all panels for a period."""
-    period = Period(args.start, args.stop)
+    period = Period(args.start or args.stop - timedelta(seconds=args.past), args.stop)
     histogram_tags = args.histogram_tags or args.tags
     Dashboard(spark, args.output).refresh(_numbers(spark, args, period), period, args.tags, histogram_tags, args.every)
 
@@ -226,6 +234,12 @@ def _interval(args: Namespace) -> float | None:
 
 
 def _numbers(spark: SparkSession, args: Namespace, period: Period | None = None) -> DataFrame:
-    if not exists(spark, args.table):
-        raise SystemExit(f"There is no point table at {args.table}.")
-    return select_writes(point_table(spark, args.table).read(period, ("measurement", "tag", "time", *NUMBER_FIELDS)))
+    points = point_table(spark, _existing(spark, args.table))
+    return select_writes(points.read(period, ("measurement", "tag", "time", *NUMBER_FIELDS)))
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    """A table that was never written reads as empty, which would hide a misspelt path."""
+    if not exists(spark, path):
+        raise SystemExit(f"There is nothing at {path}.")
+    return path

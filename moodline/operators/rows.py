@@ -14,6 +14,7 @@ from moodline.functions.times import Period, Periods, utc_date
 MAX_BROADCAST_BYTES = 64 << 20
 
 _MAX_PERIODS = 32
+_MAX_SHARES_PER_SPLIT = 8
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -84,9 +85,13 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits. A large input is left as it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    """Share out a scan that has fewer splits than there are cores, before costly work on each row.
+
+    A large input is left as it is, and a small one is not cut into crumbs for a large cluster.
+    """
+    splits = rows.rdd.getNumPartitions()
+    shares = min(rows.sparkSession.sparkContext.defaultParallelism, splits * _MAX_SHARES_PER_SPLIT)
+    return rows.repartition(shares) if shares > splits else rows
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodline import schemas
 
-MAX_BYTES_PER_BATCH = 64 << 30
+BYTES_PER_CORE = 256 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def batch_limit(spark: SparkSession, bytes_per_core: int | None = BYTES_PER_CORE) -> dict[str, int]:
+    """The option that sizes a file stream's batches to the cluster. With None, a batch holds all that has arrived."""
+    return {"maxBytesPerTrigger": bytes_per_core * spark.sparkContext.defaultParallelism} if bytes_per_core else {}
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, name: str, bytes_per_core: int | None = BYTES_PER_CORE
 ) -> DataFrame:
-    """The table as a stream of its files, oldest first. Without a size limit, a batch holds all that has arrived."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    """The table as a stream of its files, oldest first."""
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**batch_limit(spark, bytes_per_core))
     # A file stream wants a folder or a pattern. The braces make a pattern of the name, which fits a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

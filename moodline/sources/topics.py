@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodline import schemas
 from moodline.operators.delivery import POSITION, end_positions, unread
 from moodline.sources.store import AppendLog
-from moodline.sources.tables import MAX_BYTES_PER_BATCH
+from moodline.sources.tables import batch_limit
 
 KAFKA_SCHEME = "kafka://"
 START_POSITIONS = ("earliest", "latest")
@@ -31,6 +31,7 @@ class FolderTopic:
     """A topic in a folder. A batch that is published again adds nothing, so delivery is exactly once."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._name = path.rstrip("/").rpartition("/")[2]
         self._log = AppendLog(spark, path, schemas.MESSAGE)
 
@@ -38,8 +39,8 @@ class FolderTopic:
         return self._log.read()
 
     def stream(self, checkpoint: str, start: str = "earliest") -> DataFrame:
-        messages = self._log.stream(maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
-        first_start = AppendLog(self._log.spark, f"{checkpoint}/start", POSITION)
+        messages = self._log.stream(**batch_limit(self._spark))
+        first_start = AppendLog(self._spark, f"{checkpoint}/start", POSITION)
         if _checked(start) == "latest":
             first_start.append(end_positions(self.read()), "latest")
         return unread(messages, first_start.read()) if first_start.has("latest") else messages

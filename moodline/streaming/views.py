@@ -19,6 +19,8 @@ from moodline.operators.rows import periods_spanned
 from moodline.sources.catalog import minute_table
 from moodline.sources.store import KeyedTable
 
+VIEW_NAMES = ("minutes", "totals", "histograms", "alerts")
+
 
 class View(Protocol):
     tables: Sequence[KeyedTable]
@@ -112,10 +114,11 @@ class AlertView:
         return self._alerts.read().where(~F.col("withdrawn")).drop("withdrawn", "revision")
 
 
-def all_views(spark: SparkSession, folder: str) -> list[View]:
-    """Minutes, totals, histograms and alerts, in an order in which they can be refreshed."""
+def all_views(spark: SparkSession, folder: str) -> dict[str, View]:
+    """The views by their ``VIEW_NAMES``, in an order in which they can be refreshed."""
     minutes = MinuteView(spark, folder)
-    return [minutes, TotalView(spark, folder, minutes), HistogramView(spark, folder), AlertView(spark, folder, minutes)]
+    views = minutes, TotalView(spark, folder, minutes), HistogramView(spark, folder), AlertView(spark, folder, minutes)
+    return dict(zip(VIEW_NAMES, views, strict=True))
 
 
 def _revised_table(spark: SparkSession, path: str, schema: str, *key: str) -> KeyedTable:

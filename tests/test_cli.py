@@ -25,7 +25,7 @@ def moodline(spark, small_data, tmp_path):
     return run
 
 
-def test_separate_stages_the_application_and_a_backfill_store_the_same_points(spark, moodline, small_data, tmp_path):
+def test_separate_stages_the_application_and_a_backfill_agree(spark, moodline, small_data, tmp_path, capsys):
     moodline("collect --input {data} --target {out}/raw --state {out}/collector --once")
     moodline("score --source {out}/raw --target {out}/scored --word-lists {data} --state {out}/scorer --once")
     moodline("load --source {out}/scored --table {out}/points --state {out}/loader --live-panels --once")
@@ -39,6 +39,12 @@ def test_separate_stages_the_application_and_a_backfill_store_the_same_points(sp
     for other in others:
         assert_same(staged, other)
 
+    printed = []
+    for job in ("loader", "live"):
+        moodline(f"show --panels {{out}}/{job}/panels --view totals --tags Velmorra")
+        printed.append(capsys.readouterr().out)
+    assert "Velmorra" in printed[0] and printed[0] == printed[1]
+
     moodline("dashboard --table {out}/points --output {out}/panels --start 2024-03-01 --tags Velmorra")
     expected = f"SELECT time, mean_score AS value FROM ({series_sql.FEED_SENTIMENT}) WHERE tag = 'Velmorra'"
     panel = Dashboard(spark, str(tmp_path / "panels")).read("trend_sentiment")
@@ -97,7 +103,7 @@ def test_a_ready_made_query_is_saved(spark, moodline, small_data, tmp_path):
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_one(moodline):
-    with pytest.raises(SystemExit, match="no point table"):
+    with pytest.raises(SystemExit, match="nothing at .*misspelt"):
         moodline("explore --table {out}/misspelt")
 
 

@@ -1,5 +1,7 @@
 """The models, judged on held-out data. The hand-written posts are made up for the tests."""
 
+import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -130,10 +132,22 @@ def test_planted_themes_are_found(frame):
     assert tuples(themes.where("theme > 0").select("words")) == [("goal",), ("tickets",)]
 
 
-def test_themes_share_out_all_posts_of_a_trend(spark, data_dir):
-    posts, shares = Counter(), defaultdict(float)
-    for row in records(models.trend_subtopics(spark, data_dir)):
-        posts[row["tag"]] += row["posts"]
-        shares[row["tag"]] += row["share"]
-    assert posts == dict(tuples(inputs.scored_posts(spark, data_dir).dropna().groupBy("tag").count()))
-    assert all(share == pytest.approx(1) for share in shares.values())
+def test_themes_agree_with_a_post_by_post_count(spark, data_dir):
+    by_tag = defaultdict(list)
+    for post in records(inputs.scored_posts(spark, data_dir).dropna()):
+        words, name = (set(re.findall(r"[^\W\d_]{3,}", post[field].lower())) for field in ("tweet_body", "tag"))
+        by_tag[post["tag"]].append(words - name)
+    everywhere = Counter(word for posts in by_tag.values() for words in posts for word in words)
+
+    expected = []
+    for tag, posts in by_tag.items():
+        others = sum(map(len, by_tag.values())) - len(posts)
+        strengths = []
+        for word, count in Counter(word for words in posts for word in words).items():
+            lift = (count / len(posts)) / ((everywhere[word] - count + 1) / (others + 1))
+            if count >= 3 and lift >= 3 and word not in tag.lower():
+                strengths.append((-count * math.log(lift), word))
+        anchors = list(enumerate((word for _, word in sorted(strengths)[:5]), start=1))
+        sizes = Counter(next((anchor for anchor in anchors if anchor[1] in words), (0, None)) for words in posts)
+        expected += [(tag, *anchor, size, size / len(posts)) for anchor, size in sizes.items()]
+    assert tuples(models.trend_subtopics(spark, data_dir).drop("words", "mean_score")) == sorted(expected)

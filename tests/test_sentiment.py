@@ -1,11 +1,13 @@
 """The scorer's rules, with the small made-up lexicon of ``odd_tables``."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodline.operators.sentiment import Scorer
+from moodline.plans.scoring import score_sentiment_full
 from moodline.sources.lexicons import load_scorer, read_lexicon_file
 from moodline.sources.tables import read_table
 from tests import plain_python
@@ -89,6 +91,22 @@ def test_scores_agree_with_a_token_by_token_version(frame, scorer, random_texts)
     assert scores(frame, scorer, random_texts) == {text: plain_python.score(text) for text in random_texts}
 
 
+def test_special_cases_agree_with_a_token_by_token_version(spark, frame, odd_data):
+    words = "no or never so SO this without doubt at very least not good GOOD grief lost the plot bad but".split()
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(words, k=draw.randint(1, 9))) for _ in range(8000)]
+    found = scores(frame, load_scorer(spark, odd_data, special_cases=True), texts)
+    assert found == {text: plain_python.score(text, special_cases=True) for text in texts}
+
+
+def test_every_status_is_cleaned_and_scored_with_the_special_cases(spark, odd_rows, odd_data):
+    bodies = {status["seq"]: plain_python.body(status) for status in odd_rows["statuses"]}
+    assert dict(score_sentiment_full(spark, odd_data).collect()) == {
+        seq: None if body is None else plain_python.score(plain_python.clean(body), special_cases=True)
+        for seq, body in bodies.items()
+    }
+
+
 @pytest.mark.parametrize("special_cases", [False, True])
 def test_a_lexicon_too_large_for_the_plan_gives_the_same_scores(spark, frame, odd_data, random_texts, special_cases):
     word_lists = [read_table(spark, odd_data, name) for name in ("lexicon", "rule_words", "emoji_names")]

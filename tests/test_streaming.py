@@ -123,7 +123,7 @@ def test_a_scorer_that_fails_with_input_left_scores_the_backlog_once(spark, rig,
 
     for part in range(4):
         rig.deliver("post_messages", rig.rows["post_messages"][part::4], str(part))
-    messages = stream_table(spark, str(rig.inbox), "post_messages", max_bytes_per_batch=1)
+    messages = stream_table(spark, str(rig.inbox), "post_messages", bytes_per_core=1)
     positions = committed_positions(read_table(spark, rig.data_dir, "offset_commits"))
     with pytest.raises(StreamingQueryException):
         start_scorer(messages, scorer, FailingTopic(), rig.quarantine, rig.checkpoint, positions).awaitTermination()
