@@ -45,10 +45,10 @@ class Period:
         return cls(*(_EPOCH + min(max(end, lowest), highest) * _MICROSECOND for end in (start, stop)))
 
     def holds(self, time: str) -> Column:
-        return (F.col(time) >= self.start) & (F.col(time) < self.stop)
+        return (F.col(time) >= _instant(self.start)) & (F.col(time) < _instant(self.stop))
 
     def touches_date(self, date: str) -> Column:
-        return F.col(date).between(utc_date(F.lit(self.start)), utc_date(F.lit(self.stop)))
+        return F.col(date).between(utc_date(_instant(self.start)), utc_date(_instant(self.stop)))
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,11 @@ class Periods:
         return reduce(operator.or_, (part.touches_date(date) for part in self.parts), F.lit(False))
 
 
+def _instant(time: datetime) -> Column:
+    """``F.lit`` would pass through Java's old calendar and move a time before 1582, such as a zeroed one, by days."""
+    return F.timestamp_micros(F.lit((time - _EPOCH) // _MICROSECOND))
+
+
 def _micros(seconds: int | Column) -> Column:
     return F.lit(seconds).cast("bigint") * MICROS_PER_SECOND
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from moodline.functions.text import letter_words
 from moodline.operators.rows import broadcast_if_small, top_per_group
 from moodline.sources.folders import materialize
 
-# Every post has the empty word, so its count is the number of posts.
-_EVERY_POST = ""
+_MIN_WORD_LENGTH = 3
 
 
 def discover_themes(
@@ -25,13 +22,13 @@ def discover_themes(
     as often as the other tags' posts do, and that is no part of the tag's name. A post belongs to the strongest anchor
     that it contains. Each theme comes with its typical ``words``, its ``posts``, their ``share`` and ``mean_score``.
     """
-    name = letter_words(F.col("tag"))
-    own = F.array_except(F.filter(letter_words(F.col("tweet_body")), lambda word: F.length(word) >= 3), name)
-    posts = materialize(posts.select("tag", "score", F.array_append(own, _EVERY_POST).alias("words")), "theme-posts")
-    by_tag = materialize(_word_counts(posts, ["tag"]), "theme-words")
-    overall = by_tag.groupBy("word").agg(F.sum("count").alias("overall"))
+    long_words = F.filter(letter_words(F.col("tweet_body")), lambda word: F.length(word) >= _MIN_WORD_LENGTH)
+    own_words = F.array_except(long_words, letter_words(F.col("tag")))
+    posts = materialize(posts.select("tag", "score", own_words.alias("words")), "theme-posts")
+    tags = materialize(posts.groupBy("tag").agg(F.count("*").alias("posts")), "theme-tags")
+    vocabulary = _Vocabulary(posts)
 
-    candidates = _distinctive(by_tag, ["tag"], overall).where(
+    candidates = vocabulary.lifts(posts, tags, ["tag"]).where(
         (F.col("count") >= min_posts) & (F.col("lift") >= min_lift) & ~F.lower("tag").contains(F.col("word"))
     )
     anchors = materialize(_strongest(candidates, ["tag"], themes).withColumnRenamed("words", "anchors"), "anchors")
@@ -40,40 +37,44 @@ def discover_themes(
     assigned = posts.join(broadcast_if_small(anchors), "tag", "left").withColumns({"theme": theme, "anchor": anchor})
 
     key = ["tag", "theme"]
-    recurring = (F.col("count") >= F.least(F.col("inside"), F.lit(2))) & (F.col("lift") >= min_lift)
-    typical = _strongest(_distinctive(_word_counts(assigned, key), key, overall).where(recurring), key, words)
-    sizes = by_tag.where(F.col("word") == _EVERY_POST).select("tag", "count")
+    found = assigned.groupBy(*key, "anchor").agg(F.count("*").alias("posts"), mean_score().alias("mean_score"))
+    found = materialize(found, "themes")
+    recurring = (F.col("count") >= F.least(F.col("posts"), F.lit(2))) & (F.col("lift") >= min_lift)
+    typical = _strongest(vocabulary.lifts(assigned, found, key).where(recurring), key, words)
+    share = F.col("posts") / F.col("tag_posts")
     return (
-        assigned.groupBy(*key, "anchor")
-        .agg(F.count("*").alias("posts"), mean_score().alias("mean_score"))
-        .join(typical, key, "left")
-        .join(sizes, "tag")
-        .select(
-            *key,
-            "anchor",
-            F.concat_ws(" ", "words").alias("words"),
-            "posts",
-            (F.col("posts") / F.col("count")).alias("share"),
-            "mean_score",
-        )
+        found.join(typical, key, "left")
+        .join(tags.withColumnRenamed("posts", "tag_posts"), "tag")
+        .select(*key, "anchor", F.concat_ws(" ", "words").alias("words"), "posts", share.alias("share"), "mean_score")
     )
 
 
-def _word_counts(posts: DataFrame, group: Sequence[str]) -> DataFrame:
-    return posts.select(*group, F.explode("words").alias("word")).groupBy(*group, "word").count()
-
-
-def _distinctive(counts: DataFrame, group: list[str], overall: DataFrame) -> DataFrame:
-    """Add each word's ``lift``: its share of the group's posts over its smoothed share of all other posts."""
-    is_total = F.col("word") == _EVERY_POST
-    counts = counts.join(overall, "word")
-    elsewhere = F.col("overall") - F.col("count")
-    sizes = counts.where(is_total).select(*group, F.col("count").alias("inside"), elsewhere.alias("outside"))
-    lift = (F.col("count") / F.col("inside")) / ((elsewhere + 1) / (F.col("outside") + 1))
-    return counts.where(~is_total).join(sizes, group).withColumn("lift", lift)
+class _Vocabulary:
+    """In how many of all posts each word occurs."""
+
+    def __init__(self, posts: DataFrame):
+        self._all_posts = posts.count()
+        uses = posts.select(F.explode("words").alias("word"))
+        self._overall = materialize(uses.groupBy("word").agg(F.count("*").alias("overall")), "vocabulary")
+
+    def lifts(self, posts: DataFrame, sizes: DataFrame, group: list[str]) -> DataFrame:
+        """Each group's words with their ``count`` and ``lift``.
+
+        The lift is a word's share of the group's ``posts``, from ``sizes``, over its smoothed share of all others.
+        """
+        inside = F.col("count") / F.col("posts")
+        outside = (F.col("overall") - F.col("count") + 1) / (self._all_posts - F.col("posts") + 1)
+        return (
+            posts.select(*group, F.explode("words").alias("word"))
+            .groupBy(*group, "word")
+            .count()
+            .join(self._overall, "word")
+            .join(broadcast_if_small(sizes.select(*group, "posts")), group)
+            .withColumn("lift", inside / outside)
+        )
 
 
-def _strongest(counts: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+def _strongest(lifts: DataFrame, group: list[str], count: int) -> DataFrame:
     """Each group's most telling ``words``, strongest first: those that are both frequent and distinctive."""
-    top = top_per_group(counts, group, [(F.col("count") * F.log("lift")).desc(), "word"], count)
+    top = top_per_group(lifts, group, [(F.col("count") * F.log("lift")).desc(), "word"], count)
     return top.groupBy(*group).agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))

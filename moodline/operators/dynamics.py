@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodline.functions.scores import POLARITIES, count_and_units, mean_of_units, polarity, score_units
@@ -22,7 +22,7 @@ from moodline.sources.folders import materialize
 _DECIMALS = 9
 
 
-def _timeline() -> Window:
+def _timeline() -> WindowSpec:
     return Window.partitionBy("tag").orderBy(F.unix_seconds("start"))
 
 
@@ -164,6 +164,7 @@ def posts_during(spells: DataFrame, posts: DataFrame) -> DataFrame:
     end_of_time = F.lit("9999-12-31 23:59:59.999999Z").cast("timestamp")
 
     def edge(time: Column, sign: int) -> Column:
+        """The last instant before ``time``, and whether the total up to it is added or subtracted."""
         return F.struct(F.timestamp_micros(F.unix_micros(time) - 1).alias("time"), F.lit(sign).alias("sign"))
 
     ends = F.array(edge(F.col("entered_at"), -1), edge(F.coalesce(F.col("left_at"), end_of_time), 1))

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.sources.folders import materialize
+from moodline.sources.folders import materialize, scratch_folder
 
 _STEPS_PER_PASS = 5
 
@@ -120,9 +120,18 @@ def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
     shared = groups.where(F.size("nodes") > 1).select(identity.alias("group"), "nodes")
     members = materialize(shared.select("group", F.explode("nodes").alias("node")).distinct(), "members")
 
-    levels = [materialize(seeds.distinct(), "level")]
+    spark = groups.sparkSession
+    folder = scratch_folder(spark, "levels")
+    levels = []
+
+    def add_level(nodes: DataFrame) -> None:
+        path = f"{folder}/hops={len(levels)}"
+        nodes.write.parquet(path)
+        levels.append(spark.read.schema(nodes.schema).parquet(path))
+
+    add_level(seeds.distinct())
     while not levels[-1].isEmpty():
         entered = materialize(members.join(levels[-1], "node", "left_semi").select("group"), "groups")
         met = members.join(entered, "group", "left_semi").select("node").distinct()
-        levels.append(materialize(met.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"), "level"))
-    return reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
+        add_level(met.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
+    return spark.read.schema(f"{seeds.schema.toDDL()}, hops int").parquet(folder)

@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from moodline.learning.clusters import SHARES, cluster_profiles

@@ -188,6 +188,15 @@ def test_live_minutes_and_alerts(spark, rig):
     rig.check(alerts.read(), live_sql.ALERTS)
 
 
+def test_writes_with_absurd_times_reach_the_panel_too(spark, rig):
+    minutes, times = MinuteView(spark, rig.folder), [at(0).replace(year=year) for year in (1, 1500, 2024, 9999)]
+    writes = rig.deliver(
+        "point_writes", [(time.year, at(0), "sentiment", "a", time, "", "", 0.5) for time in times], "0"
+    )
+    Loader(rig.points, rig.checkpoint, [minutes]).start_on_writes(writes).awaitTermination()
+    assert tuples(minutes.read()) == [("a", time.replace(minute=1), 1, 0.5) for time in times]
+
+
 def test_a_late_write_withdraws_an_alert(spark, rig):
     minutes = MinuteView(spark, rig.folder)
     alerts = AlertView(spark, rig.folder, minutes)
