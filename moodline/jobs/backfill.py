@@ -14,7 +14,6 @@ from moodline.operators.points import FIELDS, message_writes, ordered_by_seq, to
 from moodline.operators.rows import cached, latest
 from moodline.operators.sentiment import Scorer
 from moodline.operators.statuses import ENGLISH, collect
-from moodline.sources.catalog import POINT_KEY
 from moodline.sources.store import KeyedTable
 
 
@@ -30,7 +29,8 @@ def rebuild_points(
     Scoring is the costly step, so posts that would be dropped or overwritten are removed before it.
     """
     posts = collect(statuses, keywords, languages).drop("user_name").dropna(subset=["tags", "created_at", "tweet_body"])
-    survivors = latest(posts.withColumn("created_at", cut_to_millis("created_at")), ("created_at", "tags"), ("seq",))
+    key = ["created_at", "tags", *(name for name in points.key if name in FIELDS)]
+    survivors = latest(posts.withColumn("created_at", cut_to_millis("created_at")), key, ("seq",))
     points.replace(ordered_by_seq(to_points(scorer.clean_and_score(survivors), "seq")))
 
 
@@ -47,5 +47,5 @@ def merge_backlog(scored_messages: DataFrame, points: KeyedTable, quarantine: Ke
 
     action = F.when(F.max("seq") < merge_seq, "kept").when(F.min("seq") < merge_seq, "updated").otherwise("inserted")
     fields = F.max_by(F.struct(*FIELDS), F.struct(*points.order))
-    merged = points.history().groupBy(*POINT_KEY).agg(fields.alias("fields"), action.alias("action"))
+    merged = points.history().groupBy(*points.key).agg(fields.alias("fields"), action.alias("action"))
     return merged.select("measurement", "tag", "time", "fields.*", "action")

@@ -59,14 +59,14 @@ def is_retweet(strict: bool = False) -> Column:
     return F.col("text").startswith("RT @" if strict else "R")
 
 
-def found_ranks(keywords: Sequence[Keyword]) -> Column:
-    """The ranks of all keywords found in a status, best first."""
-    return matching_ranks([F.col(name) for name in SEARCHED_FIELDS], keywords)
+def found_ranks(keywords: Sequence[Keyword], fields: Sequence[str] = SEARCHED_FIELDS) -> Column:
+    """The ranks of all keywords found in those fields of a status, best first."""
+    return matching_ranks([F.col(name) for name in fields], keywords)
 
 
-def best_tag(keywords: Sequence[Keyword]) -> Column:
-    """The best-ranked keyword found in a status, in the list's spelling, or null."""
-    return F.get(F.transform(found_ranks(keywords), lambda rank: name_at(rank, keywords)), 0)
+def best_tag(keywords: Sequence[Keyword], fields: Sequence[str] = SEARCHED_FIELDS) -> Column:
+    """The best-ranked keyword found in those fields of a status, in the list's spelling, or null."""
+    return F.get(F.transform(found_ranks(keywords, fields), lambda rank: name_at(rank, keywords)), 0)
 
 
 def post_columns(strict_retweets: bool = False) -> list[Column]:

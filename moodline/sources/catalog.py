@@ -11,10 +11,14 @@ POINT_KEY = ("time", "tag", "measurement")
 WRITE_ORDER = ("seq", "partition", "offset")
 
 
-def point_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The time series: the last write per measurement, tag and time."""
+def point_table(spark: SparkSession, path: str, per_post: bool = False) -> KeyedTable:
+    """The time series: the last write per measurement, tag and time.
+
+    With ``per_post``, different posts of one instant are all kept. A table must always be opened the same way.
+    """
     schema = f"{schemas.POINT}, seq bigint, partition bigint, offset bigint"
-    return KeyedTable(spark, path, schema, POINT_KEY, WRITE_ORDER, dated_by="time")
+    key = (*POINT_KEY, "tweet_id") if per_post else POINT_KEY
+    return KeyedTable(spark, path, schema, key, WRITE_ORDER, dated_by="time")
 
 
 def minute_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -19,7 +19,8 @@ def start_deduplicator(
     """Publish each post's first message unchanged, however late its repeats come, and quarantine those without an id.
 
     ``dropDuplicates`` would keep any one of a batch's repeats. Here the state store remembers, per post, only where
-    its first message lay. Those places reach each batch beside its messages, and pick the ones to publish.
+    its first message lay. Those places reach each batch beside its messages, and pick the ones to publish. An earlier
+    batch always wins, because what it has published cannot be taken back.
     """
     identified = with_costly_column(messages, "tweet_id", post_id()).withColumn("batch_time", F.current_timestamp())
     firsts = (
@@ -31,9 +32,9 @@ def start_deduplicator(
     def publish(batch: Batch) -> None:
         with cached(batch.rows) as rows:
             arrived = rows.where(F.col("first").isNull())
-            places = rows.where(F.col("first").isNotNull()).select("first.partition", "first.offset")
+            places = rows.where(F.col("first").isNotNull()).select("first.*")
             quarantine.upsert(arrived.where(F.col("tweet_id").isNull()).withColumn("status", F.lit("no_post_id")))
-            topic.publish(arrived.join(places, ["partition", "offset"], "left_semi"), batch.name)
+            topic.publish(arrived.join(places, places.columns, "left_semi"), batch.name)
         batch.tidy([quarantine])
 
     both = identified.unionByName(firsts, allowMissingColumns=True)

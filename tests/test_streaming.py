@@ -9,6 +9,7 @@ from moodline import schemas
 from moodline.learning.tags import fit_tag_model
 from moodline.operators.delivery import committed_positions
 from moodline.operators.messages import POST_FIELDS, SCORED_FIELDS, parse_posts, parse_scored
+from moodline.operators.panels import series_panel
 from moodline.operators.points import POINT_COLUMNS
 from moodline.plans import collection_sql, inputs, live_sql, scoring_sql, series_sql, topics_sql
 from moodline.sources.catalog import point_table, quarantine_table
@@ -152,10 +153,10 @@ def test_deduplicator(rig):
     )
 
 
-def test_a_repeat_is_dropped_even_if_it_claims_to_be_older(rig):
-    for offset, seconds in enumerate((5, 0)):
+def test_a_repeat_is_dropped_even_if_it_is_older_or_the_very_same_message(rig):
+    for part, (offset, seconds) in enumerate([(0, 5), (1, 0), (0, 5)]):
         messages = rig.deliver(
-            "post_messages", [("posts", 0, offset, at(seconds), None, b'{"tweet_id": 1}')], str(offset)
+            "post_messages", [("posts", 0, offset, at(seconds), None, b'{"tweet_id": 1}')], str(part)
         )
         start_deduplicator(messages, rig.topic, rig.quarantine, rig.checkpoint).awaitTermination()
     assert tuples(rig.topic.read().select("offset")) == [(0,)]
@@ -188,6 +189,14 @@ def test_live_minutes_and_alerts(spark, rig):
     rig.check(alerts.read(), live_sql.ALERTS)
 
 
+def test_a_table_keyed_by_post_makes_the_panels_count_every_post(spark, rig):
+    minutes, posts = MinuteView(spark, rig.folder), point_table(spark, f"{rig.folder}/posts", per_post=True)
+    for part in (0, 1):
+        writes = rig.deliver("point_writes", rig.rows["point_writes"][part::2], str(part))
+        Loader(posts, rig.checkpoint, [minutes]).start_on_writes(writes).awaitTermination()
+    assert_same(minutes.read(), series_panel(inputs.posts(spark, rig.data_dir)))
+
+
 def test_writes_with_absurd_times_reach_the_panel_too(spark, rig):
     minutes, times = MinuteView(spark, rig.folder), [at(0).replace(year=year) for year in (1, 1500, 2024, 9999)]
     writes = rig.deliver(
