@@ -89,6 +89,7 @@ _COMMANDS = {
     commands.learn_polarity: ("--input", "--output"),
     commands.learn_lexicon: ("--input", "--output"),
     commands.learn_tags: ("--source", "--output"),
+    commands.queries: (),
     commands.query: ("--input", "--rows", "--save-to"),
 }
 

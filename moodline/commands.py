@@ -206,6 +206,12 @@ def learn_tags(spark: SparkSession, args: Namespace) -> None:
     SnapshotTable(spark, args.output, TAG_MODEL).replace(fit_tag_model(posts))
 
 
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries and what each returns."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query and print its first rows, or save all of them."""
     result = ready_made_queries()[args.name](spark, args.input)

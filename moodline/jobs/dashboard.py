@@ -42,7 +42,7 @@ class Dashboard:
                 "score_histogram": (panels.histograms(panels.score_counts(with_tags(shown, histogram_tags))), "count"),
             }
             for name, (rows, value) in results.items():
-                self._tables[name].replace(panels.named_result(rows, name, value, period.stop))
+                self._tables[name].replace(panels.named_result(rows, name, value, period.stop).hint("rebalance"))
 
     def read(self, *names: str) -> DataFrame:
         """The rows of the named panels, or of all."""

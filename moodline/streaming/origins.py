@@ -38,9 +38,12 @@ class OriginLinker:
             before_copies = periods_spanned(copies, shift("time", -retweets.MAX_AGE), shift("time", 1))
             self._links.upsert(retweets.link(copies, self._originals.history(before_copies)))
             if batch.number > 0:
-                after_posts = periods_spanned(posts, "time", shift("time", retweets.MAX_AGE + 1))
-                authors = splittable(posts.select("account").distinct())
-                waiting = self._retweets.read(after_posts).join(authors, "account", "left_semi")
-                self._links.upsert(retweets.link(waiting, posts).where(F.col("origin_seq").isNotNull()))
+                self._relink_earlier_retweets(posts)
             self._retweets.upsert(copies)
         batch.tidy([self._originals, self._retweets, self._links])
+
+    def _relink_earlier_retweets(self, posts: DataFrame) -> None:
+        after_posts = periods_spanned(posts, "time", shift("time", retweets.MAX_AGE + 1))
+        authors = splittable(posts.select("account").distinct())
+        earlier = self._retweets.settle(self._retweets.history(after_posts).join(authors, "account", "left_semi"))
+        self._links.upsert(retweets.link(earlier, posts).where(F.col("origin_seq").isNotNull()))

@@ -107,5 +107,7 @@ def test_a_missing_table_is_not_taken_for_an_empty_one(moodline):
         moodline("explore --table {out}/misspelt")
 
 
-def test_every_ready_made_query_says_what_it_does():
+def test_every_ready_made_query_says_what_it_does(moodline, capsys):
     assert all(query.__doc__ for query in ready_made_queries().values())
+    moodline("queries")
+    assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())

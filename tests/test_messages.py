@@ -1,18 +1,25 @@
 """The wire formats. The payloads, broken ones included, are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from moodline import schemas
 from moodline.operators import messages
 from moodline.operators.statuses import parse_feed_lines
-from tests.compare import records
+from tests.compare import assert_same, records
 
 NOON = datetime(2024, 3, 8, 12, 0, 5, tzinfo=UTC)
 POST = (
     "tweet_id string, created_at timestamp, user_name string, user_id string, retweet boolean, tweet_body string, "
     "tags string"
 )
+TEXTS = st.none() | st.text()
+TIMES = st.none() | st.datetimes(timezones=st.just(UTC))
+POSTS = st.tuples(TEXTS, TIMES, TEXTS, TEXTS, st.none() | st.booleans(), TEXTS, TEXTS)
 
 
 def parsed(frame, parse, payloads, *fields) -> dict:
@@ -35,6 +42,35 @@ def test_only_one_whole_object_in_utf8_is_readable(frame):
     assert parsed(frame, messages.parse_posts, verdicts, "status", "tags") == verdicts
 
 
+def test_mangled_payloads_are_readable_exactly_when_python_finds_an_object(frame):
+    draw = random.Random(0)
+    whole = json.dumps({"tags": "a\u00e9\n", "retweet": True, "x": [1.5e3, -20, None, {"y": []}]}, indent=1).encode()
+
+    def mangled() -> bytes:
+        payload = whole
+        for _ in range(draw.randint(1, 2)):
+            at = draw.randrange(len(payload) + 1)
+            inserted = bytes(draw.choices(b'{}[]",:\\/ \t\x00\x0c\xc3\xa901-+.eu', k=draw.randint(0, 2)))
+            payload = payload[:at] + inserted + payload[at + draw.choice([0, 1, 1, 7]) :]
+        return payload
+
+    def is_object(payload: bytes) -> bool:
+        try:
+            return isinstance(json.loads(payload.decode()), dict)
+        except ValueError:
+            return False
+
+    verdicts = parsed(frame, messages.parse_posts, {mangled() for _ in range(30_000)}, "status")
+    assert [payload for payload, (status,) in verdicts.items() if is_object(payload) == (status == "malformed")] == []
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(st.lists(POSTS, min_size=30, max_size=30))
+def test_any_post_survives_the_raw_topic(frame, posts):
+    sent = frame(f"seq bigint, {POST}", [(seq, *post) for seq, post in enumerate(posts)])
+    assert_same(messages.parse_posts(messages.encode_posts(sent)).select(*messages.POST_FIELDS), sent.drop("seq"))
+
+
 def test_an_unreadable_time_spoils_only_itself(frame):
     times = {
         **dict.fromkeys(["2024-03-08 12:00:05", "2024-03-08T12:00:05Z", "2024-03-08 07:00:05-05:00"], NOON),
