@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,18 @@ def end_positions(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*_PARTITION).agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages, batch or stream, at or past their partition's position, and all of a partition that has none."""
+def unread(messages: DataFrame, positions: DataFrame, max_filters: int = 100) -> DataFrame:
+    """The messages, batch or stream, at or past their partition's position, and all of a partition that has none.
+
+    Up to ``max_filters`` positions become a filter, by which the scan skips finished row groups. More are joined.
+    """
+    few = positions.select(*_PARTITION, "next_offset").take(max_filters + 1)
+    if len(few) <= max_filters:
+        finished = (
+            (F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") < next_offset)
+            for topic, partition, next_offset in few
+        )
+        return messages.where(~reduce(operator.or_, finished, F.lit(False)))
     placed = messages.join(broadcast_if_small(positions), _PARTITION, "left")
     return placed.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
 

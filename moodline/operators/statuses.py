@@ -55,7 +55,7 @@ def body() -> Column:
 
 
 def is_retweet(strict: bool = False) -> Column:
-    """Whether the text starts with a capital R, as the stored history has it; if ``strict``, with 'RT @'."""
+    """Whether the text starts with a capital R, so that 'Really' counts; if ``strict``, with 'RT @'."""
     return F.col("text").startswith("RT @" if strict else "R")
 
 

@@ -14,7 +14,7 @@ from moodline.operators.messages import SCORED_FIELDS, parse_scored
 from moodline.operators.statuses import body
 from moodline.plans import inputs
 from moodline.sources.catalog import quarantine_table
-from moodline.sources.folders import materialize, scratch_folder
+from moodline.sources.folders import scratch_folder
 from moodline.sources.lexicons import load_scorer
 from moodline.sources.replay import replay
 from moodline.sources.tables import read_table, stream_table
@@ -70,7 +70,7 @@ def resume_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/sentiment")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
     scorer = load_scorer(spark, data_dir)
-    positions = materialize(committed_positions(read_table(spark, data_dir, "offset_commits")), "positions")
+    positions = committed_positions(read_table(spark, data_dir, "offset_commits"))
     for messages in replay(read_table(spark, data_dir, "post_messages"), "timestamp"):
         start_scorer(messages, scorer, topic, quarantine, f"{folder}/checkpoint", positions).awaitTermination()
     return parse_scored(topic.read()).select("partition", "offset", "tweet_id", "created_at", "tags", "score")

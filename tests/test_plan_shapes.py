@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from moodline.operators.delivery import committed_positions, unread
 from moodline.operators.rows import broadcast_if_small, splittable
 from moodline.plans import collection, dashboard, inputs, scoring, topics, trends
-from moodline.sources.tables import read_table
+from moodline.sources.tables import read_table, stream_table
+from moodline.streaming.batches import start_batches
+from tests.compare import tuples
 
 
 def final_plan(rows) -> str:
@@ -67,6 +70,17 @@ def test_a_period_prunes_the_point_tables_days(session, small_data):
     assert "Exchange" not in plan
 
 
+def test_few_positions_reach_the_scan_and_many_are_joined_to_the_same_effect(session, odd_data, tmp_path):
+    positions = committed_positions(read_table(session, odd_data, "offset_commits"))
+    filtered = unread(read_table(session, odd_data, "post_messages"), positions).select("partition", "offset")
+    assert "GreaterThanOrEqual(offset" in final_plan(filtered).partition("PushedFilters")[2]
+
+    joined = unread(stream_table(session, odd_data, "post_messages"), positions, max_filters=1).select(filtered.columns)
+    seen = []
+    start_batches(joined, lambda batch: seen.extend(tuples(batch.rows)), str(tmp_path)).awaitTermination()
+    assert seen == tuples(filtered)
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_data):
     assert "row_number(), 10, Partial" in final_plan(trends.top_authors(spark, small_data))
 
