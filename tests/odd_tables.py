@@ -70,6 +70,11 @@ BROKEN_PAYLOADS = [
 ]
 
 
+def at(seconds: float) -> datetime:
+    """That many seconds into 2024."""
+    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)
+
+
 def write_table(folder, name: str, rows: list, part: str | None = None) -> None:
     """Write tuples or dicts as an input table, or as one more ``part`` of it."""
     schema = to_arrow_schema(StructType.fromDDL(schemas.TABLES[name]))

@@ -1,11 +1,13 @@
 """The models, judged on held-out data. The hand-written posts are made up for the tests."""
 
+import json
 import math
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from moodline.learning.clusters import SHARES, cluster_profiles
@@ -16,6 +18,7 @@ from moodline.learning.themes import discover_themes
 from moodline.learning.valences import learn_valences
 from moodline.plans import inputs, models, models_sql
 from tests.compare import assert_same, records, run_sql, tuples
+from tests.odd_tables import write_table
 
 RATED = "tweet_body string, rating int"
 PROFILE = ", ".join(["tag string", *(f"{share} double" for share in SHARES)])
@@ -34,6 +37,14 @@ def test_polarity_is_predicted_for_every_held_out_post(spark, data_dir, medium_d
     assert data_dir != medium_data or lead_over_guessing(records(result)) >= 0.15
 
 
+def test_held_out_ratings_influence_nothing(spark, odd_rows, odd_data, tmp_path):
+    altered = [(post, body, 4 if held else rating, held) for post, body, rating, held in odd_rows["rated_posts"]]
+    write_table(tmp_path, "rated_posts", altered)
+    for query in (models.learn_polarity, models.learn_word_valences):
+        before, after = (tuples(query(spark, folder).drop("actual")) for folder in (odd_data, str(tmp_path)))
+        assert after == [(*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in before]
+
+
 def test_a_saved_polarity_model_knows_negation(frame, tmp_path):
     examples = {"it is fine": 2, "it is not fine": -2, "it is grim": -3, "it isn't grim": 1, "it is noon": 0}
     PolarityModel.fit(frame(RATED, [*examples.items()] * 20 + [(None, 1), ("x", None)])).save(str(tmp_path / "model"))
@@ -70,6 +81,15 @@ def test_tags_are_predicted_for_untagged_and_held_out_posts(spark, data_dir, med
     assert data_dir != medium_data or lead_over_guessing(records(result)) >= 0.6
 
 
+def test_held_out_tags_influence_nothing(spark, tmp_path):
+    def message(offset: int, tag: str) -> tuple:
+        post = {"tweet_id": offset, "tweet_body": tag, "tags": tag}
+        return "sentiment", 0, offset, models.FORECAST_CUTOFF, None, json.dumps(post).encode()
+
+    write_table(tmp_path, "scored_messages", [message(1, "known"), message(5, "hidden"), message(10, "hidden")])
+    assert tuples(models.predict_missing_tags(spark, str(tmp_path)).select("predicted")) == [("known",)] * 2
+
+
 def test_a_text_without_evidence_gets_the_commonest_tag(frame):
     model = fit_tag_model(frame("tag string, tweet_body string", [("a", "the goal")] * 3 + [("b", "the song")] * 2))
     posts = frame("tweet_body string, tags string", [("The SONG", None), ("?", None), ("song", "c"), (None, None)])
@@ -118,6 +138,15 @@ def test_later_posts_do_not_influence_a_forecast(spark, small_data):
     assert_same(with_future.drop("next_posts"), without.drop("next_posts"))
 
 
+def test_nothing_is_learned_from_the_cutoff_on(spark, small_data):
+    posts = inputs.posts(spark, small_data).select("tag", "time")
+    last_window = spark.range(1).select(F.lit("new"), F.lit(models.FORECAST_CUTOFF - timedelta(seconds=1)))
+    flood = spark.range(1000).select(F.lit("new"), F.lit(models.FORECAST_CUTOFF))
+    calm = forecast_posts(posts.union(last_window), models.FORECAST_CUTOFF)
+    flooded = forecast_posts(posts.union(last_window).union(flood), models.FORECAST_CUTOFF)
+    assert_same(flooded.where("tag <> 'new'"), calm)
+
+
 def test_planted_themes_are_found(frame):
     rows = [("#Cup", "the cup goal", 0.5)] * 10 + [("#Cup", "the cup tickets", -0.5)] * 6
     rows += [("#Cup", "the cup", 0.0)] * 4 + [("Fair", "the fair", 0.1)] * 30

@@ -1,6 +1,6 @@
 """The panels on a handful of points whose results can be worked out by hand."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 import pytest
 
@@ -9,11 +9,7 @@ from moodline.functions.times import Period
 from moodline.operators import dynamics, panels
 from moodline.operators.points import current_points, current_posts, select_writes
 from tests.compare import records, tuples
-
-
-def at(seconds: float) -> datetime:
-    return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)
-
+from tests.odd_tables import at
 
 PERIOD = Period(at(0), at(210))
 POINT = "tag string, time timestamp, score double"
@@ -72,6 +68,19 @@ def test_an_alert_lasts_until_the_mood_has_recovered(frame):
     ]
 
 
+def test_exactly_four_times_the_recent_level_is_a_burst(frame):
+    def posts(tag: str, earlier: int) -> list:
+        return [(tag, at(-60), 0.0)] * 4 + [(tag, at(60 * (number % 30)), 0.0) for number in range(earlier)]
+
+    rows = [row for tag, earlier in (("A", 60), ("B", 61)) for row in posts(tag, earlier) + [(tag, at(1800), 0.5)] * 8]
+    assert tuples(dynamics.bursts(frame(POINT, rows))) == [("A", at(1800), at(1860), 8, 8, 0.5)]
+
+
+def test_of_two_equal_turning_points_the_earlier_counts(frame):
+    posts = frame(POINT, [("A", at(60 * minute), score) for minute, score in enumerate([0.1, 0.7, 0.1])] * 20)
+    assert tuples(dynamics.turning_points(posts)) == [("A", at(60), 20, 40, 0.1, 0.4, pytest.approx(1.2))]
+
+
 def test_a_period_must_be_zoned_and_in_order():
     with pytest.raises(ValueError, match="time zone"):
         Period(datetime(2024, 1, 1), at(0))

@@ -26,8 +26,7 @@ from moodline.streaming.origins import OriginLinker
 from moodline.streaming.scorer import start_rescorer, start_scorer
 from moodline.streaming.views import AlertView, HistogramView, MinuteView
 from tests.compare import assert_same, run_sql, tuples
-from tests.odd_tables import write_table
-from tests.test_panels import at
+from tests.odd_tables import at, write_table
 
 
 class Rig:
@@ -136,6 +135,11 @@ def test_a_scorer_that_fails_with_input_left_scores_the_backlog_once(spark, rig,
     assert files[0] == files[1]
 
 
+def test_a_position_is_that_of_the_latest_commit_even_after_a_rewind(frame):
+    commits = frame(schemas.OFFSET_COMMIT, [(9, "t", 0, 70, at(0)), (1, "t", 0, 90, at(5)), (2, "t", 0, 80, at(5))])
+    assert tuples(committed_positions(commits)) == [("t", 0, 80)]
+
+
 def test_rescorer(rig, scorer):
     for messages in rig.restarts("scored_messages"):
         start_rescorer(messages, scorer, rig.topic, rig.checkpoint).awaitTermination()
@@ -172,6 +176,14 @@ def test_loader_with_histograms_and_compaction(spark, rig):
     assert len(list((rig.output / "points").iterdir())) > 1
 
 
+def test_the_last_message_is_found_by_time_then_partition_then_offset(rig):
+    post = b'{"created_at": "2024-01-01T00:00:00.000Z", "tags": "a", "score": "0.5"}'
+    places = [(2, 99, at(0)), (0, 50, at(1)), (1, 7, at(1)), (1, 6, at(1))]
+    messages = rig.deliver("scored_messages", [("sentiment", *place, None, post) for place in places], "0")
+    Loader(rig.points, rig.checkpoint).start_on_messages(messages, rig.quarantine).awaitTermination()
+    assert tuples(rig.points.read(columns=("partition", "offset"))) == [(1, 7)]
+
+
 def test_a_loader_with_a_tag_model_keeps_untagged_posts(rig, frame):
     model = fit_tag_model(frame("tag string, tweet_body string", [("a", "goal"), ("b", "song")]))
     post = b'{"created_at": "2024-01-01T00:00:00.000Z", "tweet_body": "song", "score": "0.5"}'
@@ -234,6 +246,29 @@ def test_closed_minutes_are_published_once_and_leave_no_state(spark, rig):
     assert state_rows[-1] == run_sql(still_open, rig.data_dir).num_rows
 
 
+def test_a_minute_is_closed_exactly_ten_minutes_after_its_end(spark, rig):
+    closed, published = ClosedMinutes(spark, rig.folder), []
+    for seq, (written, posted) in enumerate([(0, 0), (359.9995, 659.9995), (359.9999, 59.9999), (360, 660)]):
+        write = (seq, at(written), "sentiment", "a", at(posted), None, None, 0.5)
+        await_all(closed.start(rig.deliver("point_writes", [write], str(seq))))
+        published.append(tuples(closed.read()))
+    assert published == [[], [], [], [("a", at(60), 2, 0.5)]]
+
+
+@pytest.mark.parametrize("arrival", [("posts", "copies"), ("copies", "posts")])
+def test_origins_may_be_of_the_same_instant_or_exactly_six_hours_older(spark, rig, arrival):
+    six_hours = 6 * 3600
+    posted = {"ann": 0, "bob": six_hours, "eve": -0.001}
+    rows = {"posts": [], "copies": []}
+    for seq, (name, seconds) in enumerate(posted.items()):
+        rows["posts"].append((seq, at(0), name, at(seconds), "hello", False, "en", {"screen_name": name}))
+        rows["copies"].append((seq + 10, at(0), None, at(six_hours), f"RT @{name}: hel…"))
+    linker = OriginLinker(spark, rig.folder)
+    for part in arrival:
+        linker.start(rig.deliver("statuses", rows[part], part)).awaitTermination()
+    assert tuples(linker.read()) == [(10, 0, "ann", six_hours), (11, 1, "bob", 0), (12, None, None, None)]
+
+
 def test_retweets_find_origins_of_earlier_and_later_batches(spark, rig):
     linker = OriginLinker(spark, rig.folder)
     for statuses in rig.restarts("statuses"):
