@@ -258,11 +258,11 @@ def test_a_minute_is_closed_exactly_ten_minutes_after_its_end(spark, rig):
 @pytest.mark.parametrize("arrival", [("posts", "copies"), ("copies", "posts")])
 def test_origins_may_be_of_the_same_instant_or_exactly_six_hours_older(spark, rig, arrival):
     six_hours = 6 * 3600
-    posted = {"ann": 0, "bob": six_hours, "eve": -0.001}
     rows = {"posts": [], "copies": []}
-    for seq, (name, seconds) in enumerate(posted.items()):
-        rows["posts"].append((seq, at(0), name, at(seconds), "hello", False, "en", {"screen_name": name}))
-        rows["copies"].append((seq + 10, at(0), None, at(six_hours), f"RT @{name}: hel…"))
+    for day, (name, age) in enumerate({"ann": six_hours, "bob": 0, "eve": six_hours + 0.001}.items()):
+        noon = day * 86_400 + 43_200
+        rows["posts"].append((day, at(0), name, at(noon - age), "hello", False, "en", {"screen_name": name}))
+        rows["copies"].append((day + 10, at(0), None, at(noon), f"RT @{name}: hel…"))
     linker = OriginLinker(spark, rig.folder)
     for part in arrival:
         linker.start(rig.deliver("statuses", rows[part], part)).awaitTermination()
