@@ -57,6 +57,13 @@ def test_a_log_takes_each_batch_once_and_whole(spark, tmp_path):
     assert tuples(log.read()) == [(0,), (0,)]
 
 
+def test_a_replayed_batch_is_not_even_computed(spark, tmp_path):
+    log = AppendLog(spark, str(tmp_path), "id bigint")
+    for rows in (spark.range(1), failing_halfway(spark)):
+        log.append(rows, "first")
+    assert tuples(log.read()) == [(0,)]
+
+
 def test_the_last_row_of_a_key_wins_before_and_after_compaction(spark, frame, tmp_path):
     schema = "key string, seq int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["seq"])
