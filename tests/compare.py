@@ -17,10 +17,10 @@ def tuples(result) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(result)), key=_sort_key)
 
 
-def run_sql(statement: str, data_dir: str):
+def run_sql(statement: str, data_dir: str, tables=schemas.TABLES):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
+        for name in tables:
             if os.path.exists(path := f"{data_dir}/{name}.parquet"):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
