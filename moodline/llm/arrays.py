@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -50,3 +51,22 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
             if last:
                 yield batch.slice(0, last)
     yield from held
+
+
+def rows_of_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew so that each has up to ``limit`` bytes in a binary column. A larger value stands alone."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        parts = [batch[rows] for rows in slices_of_weight(pc.binary_length(batch[column]).to_numpy(), limit)]
+        yield from parts[:-1]
+        held = parts[-1:]
+    yield from held
+
+
+def byte_strings(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without nulls, end to end, and the offsets between which each value lies."""
+    _, offsets, data = values.buffers()
+    width = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    bounds = np.frombuffer(offsets, width, values.offset + len(values) + 1)[values.offset :].astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]

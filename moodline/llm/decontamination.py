@@ -17,7 +17,7 @@ from xxhash import xxh3_64_intdigest
 from moodline.llm.arrays import true_runs
 from moodline.llm.rows import attach, identity, spare_name, with_fields
 from moodline.llm.tasks import per_text, share
-from moodline.llm.words import plain_bytes, plain_words
+from moodline.llm.words import bytes_outside, plain_bytes, plain_words
 from moodline.operators.rows import splittable
 
 MAX_BROADCAST_BYTES = 16 << 20
@@ -76,12 +76,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, m
 
 def cut_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The result of ``find_contamination`` with the spans taken out of each ``text``. A null text stays null."""
-    data = F.col("text").cast("binary")
-    starts = F.array_prepend(F.col("spans.stop"), 0)
-    stops = F.array_append(F.col("spans.start"), F.length(data))
-    kept = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
-    found = find_contamination(docs, benchmark, window)
-    return found.withColumn("text", F.when(data.isNotNull(), F.array_join(kept, "")))
+    kept = bytes_outside(F.col("text").cast("binary"), "spans")
+    return find_contamination(docs, benchmark, window).withColumn("text", kept.cast("string"))
 
 
 class WindowSet:

@@ -5,15 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import decontamination, mixing, sharding, simhash
-from moodline.llm.tables import read_corpus_table
+from moodline.llm import (
+    decontamination,
+    languages,
+    licenses,
+    mixing,
+    neighbours,
+    pseudonyms,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+)
+from moodline.llm.tables import is_held_out, read_corpus_table
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+REPEAT_BYTES = 50
 BENCHMARK_WINDOW = 10
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 SHARD_WEIGHTS = (1,) * 16
+TOXIC_FROM = 0.3
+SECRET_SETTING = "spark.moodline.pseudonyms.secret"
+# Known to everyone, so it protects nothing. It lets the query run where no secret has been set.
+EXAMPLE_SECRET = "example"
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +42,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other embeddings with the highest inner product, in whole numbers."""
+    vector = neighbours.quantized(F.col("embedding"), VECTOR_SCALE)
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("vector"))
+    return neighbours.top_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and spans of each document repeat one with a smaller id, and a digest of what remains."""
+    no_bytes = F.lit(0).cast("long")
+    return substrings.find_repeats(read_corpus_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), no_bytes).alias("n_bytes"),
+        F.aggregate("spans", no_bytes, lambda total, span: total + span["stop"] - span["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes, when the sources weigh 5, 2 and 1 in turn."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -30,6 +68,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names one of the four common licenses, and all the licenses that it shows."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.col("n_named").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("named_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out quarter."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    identified = languages.identify_languages(docs, languages.fit_languages(docs.where(~is_held_out())))
+    return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard of sixteen and its slot there, and the shard it would have among seventeen."""
     data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -42,6 +101,25 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with pseudonyms for its personal data, under the session's secret, and their number and kinds."""
+    secret = spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
+    return pseudonyms.pseudonymize(read_corpus_table(spark, data_dir, "documents"), secret).select(
+        "doc_id",
+        "text",
+        F.size("pseudonyms").cast("long").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("pseudonyms.kind")), ",").alias("kinds"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the held-out quarter's labels."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~is_held_out())))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a window of a benchmark item, and a digest of those items' ids."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -31,3 +31,12 @@ def plain_words(text: Column) -> Column:
 def plain_bytes(text: bytes) -> bytes:
     """The text in lower case with a space for every byte outside its plain words, so that ``split`` yields them."""
     return text.translate(_PLAIN_BYTES)
+
+
+def bytes_outside(data: Column, spans: str) -> Column:
+    """The bytes around the named column's spans, which have a ``start`` and a ``stop`` and are in order."""
+    starts = F.array_prepend(F.col(spans)["stop"], 0)
+    stops = F.array_append(F.col(spans)["start"], F.length(data))
+    # Only strings can be joined in one step. Casting to and from them leaves the bytes as they are.
+    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
+    return F.when(data.isNotNull(), F.array_join(parts, "").cast("binary"))
