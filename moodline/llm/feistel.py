@@ -1,7 +1,7 @@
-"""Keyed permutations of finite ranges, as column expressions (Black and Rogaway, "Ciphers with arbitrary finite domains").
+"""Keyed permutations of arbitrary finite ranges, as column expressions (Black and Rogaway 2002).
 
-A value is a pair of numbers, each below a modulus of its own. A Feistel round adds a keyed hash of one to the other. Any
-round can be undone by subtracting, so different values never get the same image, and no image leaves the range.
+A value is a pair of numbers, each below a modulus of its own. A Feistel round adds a keyed hash of one to the other.
+Any round can be undone by subtracting, so different values never get the same image, and no image leaves the range.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ class Cipher:
             raise ValueError("The secret must not be empty.")
         return cls(hashlib.sha256(secret.encode()).hexdigest(), inverse)
 
-    def pair(self, tweak: Column, left: Column, right: Column, left_size: Column | int, right_size: Column | int) -> Column:
+    def pair(
+        self, tweak: Column, left: Column, right: Column, left_size: Column | int, right_size: Column | int
+    ) -> Column:
         """The image of two numbers below their sizes, as a struct of ``left`` and ``right``."""
 
         def stirred(half: Column, other: Column, size: Column | int, number: Column) -> Column:

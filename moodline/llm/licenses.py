@@ -46,7 +46,8 @@ def find_license_spans(
 
     pair = ["document", "template", "label", "exact", "length"]
     vote = F.struct("at", "place", "size", (_gram_words() == F.col("expected")).alias("same_words"))
-    diagonals = hits.groupBy(*pair, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set(vote).alias("votes"))
+    diagonal = (F.col("at") - F.col("place")).alias("diagonal")
+    diagonals = hits.groupBy(*pair, diagonal).agg(F.collect_set(vote).alias("votes"))
 
     in_order = Window.partitionBy("document", "template").orderBy("diagonal")
     is_neighbour = ~F.col("exact") & (F.col("diagonal") - F.lag("diagonal").over(in_order) <= max_drift)
@@ -81,7 +82,8 @@ def scan_licenses(
         F.sort_array(F.collect_set("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    counted = docs.select("doc_id", identity().alias("document"), count_words(F.col("text"), PLAIN_WORD).alias("n_words"))
+    n_words = count_words(F.col("text"), PLAIN_WORD).alias("n_words")
+    counted = docs.select("doc_id", identity().alias("document"), n_words)
     scanned = attach(counted, F.col("document"), found).drop("document").fillna({"n_named": 0, "score": 0.0})
     return scanned.withColumns({name: F.coalesce(name, F.array()) for name in ("named_labels", "labels")})
 

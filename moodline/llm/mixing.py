@@ -145,7 +145,8 @@ def _schedule(streams: DataFrame) -> DataFrame:
 
     last_block = F.col("first_block") + F.col("blocks") - 1
     intervals = streams.where(F.col("blocks") > 0).select("first_block", last_block.alias("last_block"))
-    turns = slots.join(_cells(intervals), "cell").where(F.col("point").between(F.col("first_block"), F.col("last_block")))
+    is_inside = F.col("point").between(F.col("first_block"), F.col("last_block"))
+    turns = slots.join(_cells(intervals), "cell").where(is_inside)
     # Blocks are numbered stream after stream, so a slot's number in this order is its stream's first plus its rank.
     return number_rows(turns.select("first_block", "slot"), ["first_block", "slot"], "block").drop("first_block")
 

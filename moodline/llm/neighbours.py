@@ -14,6 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +47,9 @@ def top_neighbours(
 ) -> DataFrame:
     """Each query's best ``count`` candidates, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
-    Both tables have a ``vec_id`` and a ``vector`` of integers (see ``quantized``), so scores are exact. The score is the
-    inner product, or for the metric ``distance`` minus the squared distance. Ties go to the smaller id. A block holds
-    about ``block_components`` numbers.
+    Both tables have a ``vec_id`` and a ``vector`` of integers (see ``quantized``), so scores are exact. The score is
+    the inner product, or for the metric ``distance`` minus the squared distance. Ties go to the smaller id. A block
+    holds about ``block_components`` numbers.
 
     A query never finds its own id. Rows with a null id, vector or component take no part, and repeated rows count once.
     The vectors of one query id share one list. Short and empty vectors are padded with zeros. A score beyond 64 bits
@@ -116,7 +117,7 @@ def _segment_lengths(width: int) -> list[int]:
 
 
 def _search_block(asked: pa.Table, offered: pa.Table, count: int, by_distance: bool) -> pa.Table:
-    longest = max(side["vector"].combine_chunks().value_lengths().to_numpy().max(initial=1) for side in (asked, offered))
+    longest = max(pc.list_value_length(side["vector"]).to_numpy().max(initial=1) for side in (asked, offered))
     width = math.ceil(longest / 8) * 8
     queries, candidates = _Vectors(asked, width), _Vectors(offered.sort_by("vec_id"), width)
     tiles = _tiles(len(queries.ids), _QUERIES_AT_ONCE, _QUERIES_AT_ONCE)
@@ -151,7 +152,12 @@ def _best_for(queries: _Vectors, rows: np.ndarray, candidates: _Vectors, count:
 
 
 def _survivors(
-    queries: _Vectors, rows: np.ndarray, candidates: _Vectors, columns: np.ndarray, to_beat: np.ndarray, by_distance: bool
+    queries: _Vectors,
+    rows: np.ndarray,
+    candidates: _Vectors,
+    columns: np.ndarray,
+    to_beat: np.ndarray,
+    by_distance: bool,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that no resolution rules out. Each one looks only at the vectors that are still in some pair."""
     alive = queries.ids[rows, None] != candidates.ids[columns]

@@ -1,9 +1,9 @@
 """Format-preserving pseudonyms for personal data.
 
-A pattern finds candidates, each kind validates its own, and a keyed Feistel permutation (``feistel``) maps a valid value
-to another valid one of the same layout: a card number keeps a right check digit, and a date stays a day of the calendar.
-Equal values get equal pseudonyms in every document and run, with no table of values and no shuffle. Whoever has the
-secret can map them back. As in any permutation, a value of a small range is now and then its own image.
+A pattern finds candidates, each kind validates its own, and a keyed Feistel permutation (``feistel``) maps a valid
+value to another valid one of the same layout: a card number keeps a right check digit, and a date stays a day of the
+calendar. Equal values get equal pseudonyms in every document and run, with no table of values and no shuffle. Whoever
+has the secret can map them back. As in any permutation, a value of a small range is now and then its own image.
 """
 
 from __future__ import annotations
@@ -78,7 +78,8 @@ def _replacement(kind: Kind, cipher: Cipher, value: Column) -> Column:
     def replaced(symbols: Column) -> Column:
         pseudonym = _interleave(F.split(value, kind.symbols), F.split(kind.permute(cipher, symbols, value), ""))
         valid = F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("value"))
-        return F.when(kind.is_valid(symbols), valid).otherwise(F.struct(F.lit(None).alias("kind"), value.alias("value")))
+        unchanged = F.struct(F.lit(None).alias("kind"), value.alias("value"))
+        return F.when(kind.is_valid(symbols), valid).otherwise(unchanged)
 
     return bound(F.array_join(F.regexp_extract_all(value, F.lit(kind.symbols), 0), ""), replaced)
 
@@ -121,7 +122,8 @@ def _social_security(cipher: Cipher, digits: Column, _: Column) -> Column:
 
     def spelled(image: Column) -> Column:
         rank = F.floor(image["left"] / 99) + 1
-        return F.format_string("%03d%02d%04d", rank + (rank >= 666).cast("int"), image["left"] % 99 + 1, image["right"] + 1)
+        parts = (rank + (rank >= 666).cast("int"), image["left"] % 99 + 1, image["right"] + 1)
+        return F.format_string("%03d%02d%04d", *parts)
 
     area_and_group = (area - 1 - (area > 666).cast("int")) * 99 + group - 1
     return bound(cipher.pair(F.lit("ssn"), area_and_group, serial - 1, 898 * 99, 9999), spelled)

@@ -13,6 +13,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import zstandard
@@ -146,8 +147,9 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         words = _words(text)
         return _sketch(words), b" ".join(dict.fromkeys(words))
 
-    digested = sample.select("label", per_text(digest, "struct<sketch: bigint, words: string>", F.col("text")).alias("it"))
-    texts = one_row_per(digested.select("label", "it.*", F.struct("label", "it.sketch").alias("group")), "group")
+    digested = per_text(digest, "struct<sketch: bigint, words: string>", F.col("text"))
+    texts = with_fields(sample, digested, ["sketch", "words"]).select("label", "sketch", "words")
+    texts = one_row_per(texts.withColumn("group", F.struct("label", "sketch")), "group")
 
     def by_fold(label: int) -> Column:
         folds = (F.col("sketch") % _CALIBRATION_FOLDS == fold for fold in range(_CALIBRATION_FOLDS))
@@ -174,7 +176,8 @@ def _train_dictionaries(counts: DataFrame) -> list[Dictionaries]:
 
     # Half the G statistic: about minus the logarithm of the chance of so uneven a split.
     surprise = sum(F.when(F.col(name) > 0, F.col(name) * F.ln(rates[name] / both)).otherwise(0) for name in classes)
-    kind = F.coalesce(*(F.when(rates[a] > _CONTRAST * rates[b], a) for a, b in (classes, classes[::-1])), F.lit("common"))
+    kinds = (F.when(rates[own] > _CONTRAST * rates[other], own) for own, other in (classes, classes[::-1]))
+    kind = F.coalesce(*kinds, F.lit("common"))
     ranked = counts.where(both > 1).withColumn("kind", kind)
     ranked = ranked.withColumn("merit", F.when(F.col("kind") == "common", both).otherwise(surprise))
     best = top_per_group(ranked, ["left_out", "kind"], [F.desc("merit"), "word"], _TYPICAL_WORDS)
@@ -203,8 +206,11 @@ def _calibrate(examples: DataFrame, without_fold: Sequence[Dictionaries]) -> tup
         return [(bar, np.round(_evidence(np.count_nonzero(savings >= bar), len(savings)), 1)) for bar in _THRESHOLDS]
 
     observed = per_text(observe, "array<struct<threshold: int, evidence: array<double>>>", F.col("text"))
-    cases = sorted(examples.select("label", F.inline(observed)).groupBy("threshold", "evidence", "label").count().collect())
-    fits = {bar: _fit_logistic(*map(np.array, zip(*(case[1:] for case in cases if case[0] == bar)))) for bar in _THRESHOLDS}
+    cases = examples.select("label", F.inline(observed)).groupBy("threshold", "evidence", "label").count()
+    fits = {}
+    for bar, own in groupby(sorted(cases.collect()), key=lambda case: case.threshold):
+        _, evidence, labels, counts = map(np.array, zip(*own))
+        fits[bar] = _fit_logistic(evidence, labels, counts)
     threshold = min(_THRESHOLDS, key=lambda bar: fits[bar][0])
     return threshold, fits[threshold][1]
 

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 
 DOCUMENT = "doc_id bigint, text string"
 
@@ -11,6 +12,14 @@ CLASHING = (
 )
 
 
+def lowered(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+
+
 def prose(seed, words: int, syllables=("ka", "lo", "mi", "ne", "pu", "ré", "ti", "zo", "ßa", "vu")) -> str:
     draw = random.Random(seed)
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))

@@ -1,12 +1,11 @@
 import random
-import re
 from collections import Counter
 
 import pytest
 
 from moodline.llm import decontamination
 from tests.compare import records, tuples
-from tests.llm.corpus import odd_documents, prose
+from tests.llm.corpus import odd_documents, plain_words, prose
 
 ITEM = "item_id bigint, text string"
 QUESTION = "How many legs have three spiders, two ants and one very old dog?"
@@ -23,13 +22,9 @@ ITEMS = [
 ]
 
 
-def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-
-
 def plain_scan(doc_id, text):
-    words, hit, item_ids = words_of(text), set(), set()
-    for item_id, item in ((item_id, words_of(item)) for item_id, item in ITEMS if words_of(item)):
+    words, hit, item_ids = plain_words(text), set(), set()
+    for item_id, item in ((item_id, plain_words(item)) for item_id, item in ITEMS if plain_words(item)):
         width = min(10, len(item))
         windows = [item[start : start + width] for start in range(len(item) - width + 1)]
         for start in (start for start in range(len(words)) if words[start : start + width] in windows):

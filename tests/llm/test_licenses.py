@@ -1,5 +1,4 @@
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -7,15 +6,17 @@ import pytest
 from moodline.llm import licenses
 from moodline.llm.license_texts import NAMES, NOTICES, Template
 from tests.compare import records, tuples
-from tests.llm.corpus import odd_documents, prose
+from tests.llm.corpus import odd_documents, plain_words, prose
 
 BSD = next(template.text for template in NOTICES if template.label == "bsd")
 
 
 def plain_names(doc_id, text):
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    phrases = [(name.label, name.text.lower().split()) for name in NAMES]
-    found = [(at, label) for at in range(len(words)) for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
+    words, found = plain_words(text), []
+    for name in NAMES:
+        phrase = name.text.lower().split()
+        found += [(at, name.label) for at in range(len(words)) if words[at : at + len(phrase)] == phrase]
+    found.sort()
     starts = [at for at, _ in found] or [None]
     return doc_id, len(words), len(found), starts[0], starts[-1], tuple(sorted({label for _, label in found}))
 
@@ -23,7 +24,7 @@ def plain_names(doc_id, text):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(0)
-    parts = ["GNU general", "Public", "license", "LICENSE,", "cc", "by", "CC-BY", "mit", "Apache", "licenseé", "mİt", "_"]
+    parts = ["GNU general", *"Public license LICENSE, cc by CC-BY mit Apache licenseé mİt _".split()]
     texts = [
         f"{prose(1, 30)} {BSD}: {prose(2, 30)}",
         BSD.replace("forms,", "forms (of any kind),").replace("provided that", "if"),
@@ -61,4 +62,5 @@ def test_only_neighbouring_diagonals_are_merged(documents):
     template = Template("own", "a b c d e f g h")
     rows = [(1, "x a b c d x x e f g h"), (2, "a b c d x x x e f g h"), (3, f"{template.text} {template.text}")]
     spans = licenses.find_license_spans(documents(rows), [template], max_drift=2)
-    assert tuples(spans.select("document.doc_id", "start", "stop", "score")) == [(1, 1, 11, 0.8), (3, 0, 8, 1), (3, 8, 16, 1)]
+    found = tuples(spans.select("document.doc_id", "start", "stop", "score"))
+    assert found == [(1, 1, 11, 0.8), (3, 0, 8, 1), (3, 8, 16, 1)]

@@ -48,7 +48,12 @@ def test_the_bounds_spare_most_exact_scores(monkeypatch):
     walks = np.random.default_rng(0).integers(-9, 10, (3000, 64)).cumsum(axis=1)
     table = pa.table({"vec_id": range(len(walks)), "vector": list(walks)})
     scored, exact_scores = [], neighbours._exact_scores
-    monkeypatch.setattr(neighbours, "_exact_scores", lambda *given: scored.append(len(given[2])) or exact_scores(*given))
+
+    def counting(queries, candidates, rows, *more):
+        scored.append(len(rows))
+        return exact_scores(queries, candidates, rows, *more)
+
+    monkeypatch.setattr(neighbours, "_exact_scores", counting)
     found = neighbours._search_block(table[:20], table, 5, by_distance=False)
     products = walks[:20] @ walks.T
     np.fill_diagonal(products, products.min())

@@ -14,7 +14,7 @@ QUESTION = prose("question", 14)
 @pytest.fixture(scope="module")
 def rows():
     texts = [(n, prose(n, 40)) for n in range(60)]
-    texts += [(100, "1234 !!"), (101, texts[3][1]), (102, texts[4][1].replace("ka ", "KA\n")), (103, f"Quiz: {QUESTION}")]
+    texts += enumerate(["1234 !!", texts[3][1], texts[4][1].replace("ka ", "KA\n"), f"Quiz: {QUESTION}"], 100)
     texts += [(doc_id, text and text[:3000]) for doc_id, text in odd_documents()]
     return [(*row, ("en", "fr", None)[n % 3], ("a", "b", "c", None)[n % 4], None) for n, row in enumerate(texts)]
 

@@ -29,7 +29,7 @@ VALID = {
     "ada.7@mail.example.com": "email",
     "00ab" * 10: "key",
 }
-INVALID = ["4111111111111112", "666-45-6789", "192.0.2.256", "1.2.3.4.5", "1983-02-29", "x4111111111111111", "v3.14 1234"]
+INVALID = "4111111111111112 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29 x4111111111111111 v3.14".split()
 
 
 def digits(value):
@@ -60,7 +60,8 @@ def test_valid_values_change_everywhere_alike_and_nothing_else_does(rows, rewrit
     for row in rewritten:
         original = row["original"]
         assert row["text"] == (original and pattern.sub(lambda value: image[value[0]], original))
-        assert row["pseudonyms"] == [{"kind": VALID[old], "value": image[old]} for old in pattern.findall(original or "")]
+        replaced = pattern.findall(original or "")
+        assert row["pseudonyms"] == [{"kind": VALID[old], "value": image[old]} for old in replaced]
 
 
 def test_pseudonyms_are_valid_in_the_same_layout(image):
@@ -98,6 +99,6 @@ def test_the_cipher_permutes_its_whole_range(spark):
 
 def test_kinds_can_be_chosen(documents, image):
     docs = documents([(1, "1984-02-29 192.0.2.17")])
-    assert tuples(pseudonyms.pseudonymize(docs, SECRET, ["ip"]).select("text")) == [(f"1984-02-29 {image['192.0.2.17']}",)]
+    assert pseudonyms.pseudonymize(docs, SECRET, ["ip"]).first().text == f"1984-02-29 {image['192.0.2.17']}"
     with pytest.raises(ValueError):
         pseudonyms.pseudonymize(docs, SECRET, ["names"])

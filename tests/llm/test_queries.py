@@ -82,6 +82,7 @@ def test_held_out_languages_are_right_though_their_labels_mislead(spark, medium_
 def test_held_out_toxicity_is_found_though_its_labels_mislead(spark, medium_data, corpus_folder):
     labels = dict(table(medium_data, "labels"))
     misled = [(doc_id, toxic ^ held_out(doc_id)) for doc_id, toxic in labels.items()]
-    scored = records(queries.toxicity_scores(spark, corpus_folder(documents=table(medium_data, "documents"), labels=misled)))
-    outcomes = [(labels[row["doc_id"]], row["predicted"]) for row in scored if row["held_out"] and row["doc_id"] in labels]
+    folder = corpus_folder(documents=table(medium_data, "documents"), labels=misled)
+    predicted = {row["doc_id"]: row["predicted"] for row in records(queries.toxicity_scores(spark, folder))}
+    outcomes = [(toxic, predicted[doc_id]) for doc_id, toxic in labels.items() if held_out(doc_id)]
     assert 2 * outcomes.count((1, 1)) / sum(map(sum, outcomes)) >= 0.7

@@ -8,11 +8,11 @@ from xxhash import xxh64_intdigest
 
 from moodline.llm import simhash
 from tests.compare import tuples
-from tests.llm.corpus import edited, odd_documents, prose
+from tests.llm.corpus import edited, lowered, odd_documents, prose
 
 
 def plain_fingerprint(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, bool(words)))]
     hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
@@ -31,7 +31,8 @@ def groups_of(values, links):
 
 
 def close_groups(values, distance):
-    return groups_of(values, (pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance))
+    close = ((a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance)
+    return groups_of(values, close)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_exactly_one_unchanged_row_of_each_group_stays(documents, rows, expected
     docs = documents(rows)
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(doc_id for (doc_id,) in tuples(kept.select("doc_id"))) == Counter([*{row[2] for row in expected}, 9005])
+    # The id 9005 has two different texts.
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*{row[2] for row in expected}, 9005])
 
 
 @pytest.mark.parametrize("distance, max_cell", [(3, 4096), (3, 60), (0, 4096), (6, 4096)])
