@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.rows import spare_name, with_fields
-from moodline.llm.samples import distinct_texts_by_label, sample_by_label
+from moodline.llm.samples import LabelledTexts
 from moodline.llm.tasks import per_text, share
 from moodline.llm.words import plain_bytes
 from moodline.operators.rows import with_costly_column
@@ -88,14 +88,14 @@ def fit_languages(
     to ``MAX_LANGUAGES`` languages, which with these families bounds the model at 52 MB.
     """
     examples = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(F.col("lang").alias("label"), "text")
-    counts = distinct_texts_by_label(examples, MAX_LANGUAGES)
+    texts = LabelledTexts(examples, MAX_LANGUAGES)
     relatives = {language: members for members in families.values() for language in members}
-    present = sorted({tuple(sorted(counts.keys() & relatives.get(language, [language]))) for language in counts})
-    contests = [(family, tuple(sorted(counts.keys() - family))) for family in present if len(present) > 1]
+    present = sorted({tuple(sorted(texts.labels & set(relatives.get(code, [code])))) for code in texts.labels})
+    contests = [(family, tuple(sorted(texts.labels - set(family)))) for family in present if len(present) > 1]
     contests += [((one,), (other,)) for family in present for one, other in combinations(family, 2)]
     weights = np.zeros((1 << _FEATURE_BITS, len(contests)), np.float32)
     if contests:
-        sample = sample_by_label(examples, counts, max(1, sample_size // len(counts)))
+        sample = texts.sample(sample_size // len(texts.labels))
         for column, fitted in _fit_contests(sample, contests).collect():
             weights[:, column] = np.frombuffer(fitted, np.float32)
     return LanguageModel(present, {contest: column for column, contest in enumerate(contests)}, weights)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from moodline.operators.rows import top_per_group
 # The first cut keeps this many times the texts wanted, so that chance and estimation rarely leave too few.
 _MARGIN = 1.25
 _STEPS = 1 << 53
+_DIGEST_BITS = 53
+_GRADES_PER_BIT = 16
 
 
 def distinct_texts_by_label(examples: DataFrame, max_labels: int) -> dict:
@@ -29,3 +33,33 @@ def sample_by_label(examples: DataFrame, counts: Mapping, per_label: int) -> Dat
     rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
     drawn = examples.withColumn("digest", F.xxhash64("text", "label")).where(F.pmod("digest", _STEPS) < rate * _STEPS)
     return top_per_group(one_row_per(drawn, "digest"), ["label"], ["digest"], per_label).drop("rank")
+
+
+class LabelledTexts:
+    """Rows of ``label`` and ``text``, from which to take those with the lowest hashes. The text alone decides.
+
+    Sorting a label's texts would bring them into one task. Instead their hashes are counted in *grades*, each a few per
+    cent wider than the one before, and a sample is a filter on the grade.
+    """
+
+    def __init__(self, examples: DataFrame, max_labels: int):
+        digest = F.xxhash64("text", "label")
+        grade = F.floor(F.log2(F.pmod(digest, 1 << _DIGEST_BITS) + 1) * _GRADES_PER_BIT)
+        self._graded = examples.withColumns({"digest": digest, "grade": grade})
+        counted = self._graded.select("label", "grade", "digest").distinct().groupBy("label", "grade").count()
+        self._counts = defaultdict(dict)
+        for label, grade, count in sorted(counted.take(max_labels * (_DIGEST_BITS * _GRADES_PER_BIT + 1) + 1)):
+            self._counts[label][grade] = count
+        if len(self._counts) > max_labels:
+            raise ValueError(f"There are more than {max_labels} different labels.")
+        self.labels = set(self._counts)
+
+    def sample(self, per_label: int) -> DataFrame:
+        """Different texts with their ``digest``: each label's lowest grade, and as many more as fit ``per_label``."""
+
+        def last_grade(counts: dict[int, int]) -> int:
+            fitting = (grade for grade, total in zip(counts, accumulate(counts.values())) if total <= per_label)
+            return max(fitting, default=min(counts))
+
+        last_grades = F.map_from_arrays(F.lit(list(self._counts)), F.lit(list(map(last_grade, self._counts.values()))))
+        return one_row_per(self._graded.where(F.col("grade") <= last_grades[F.col("label")]), "digest")
