@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ from moodline.functions.lookup import let
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
+# A key that no payload can know.
+_SEAL = f"seal{uuid.uuid4().hex}"
 
 
 def decode_utf8(payload: Column) -> Column:
@@ -28,32 +31,34 @@ def json_object(text: Column, keys: Iterable[str]) -> Column:
     """A struct with the given keys' values as text, or null unless ``text`` is exactly one JSON object.
 
     Values of other JSON types give their compact JSON text, and the last of repeated keys counts. Left alone,
-    ``from_json`` ignores whatever follows the first value, so the text is read inside an envelope that only parses
-    if the object ends where the text does.
+    ``from_json`` ignores whatever follows the first value, so the text is read inside an envelope in which a sealed
+    element must come right after it. A payload cannot forge that element, nor open a second envelope.
     """
-    fields = ", ".join(f"`{key}`: string" for key in keys)
+    fields = ", ".join(f"`{key}`: string" for key in (*keys, _SEAL))
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit(',null],"closed":true}')),
-        f"items array<struct<{fields}>>, closed boolean, broken string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}')),
+        f"{_SEAL} array<struct<{fields}>>, broken string",
         {**STRICT_JSON, "columnNameOfCorruptRecord": "broken"},
     )
-    return let(
-        envelope,
-        lambda read: F.when(
-            read["broken"].isNull() & read["closed"] & (F.size(read["items"]) == 2), F.get(read["items"], 0)
-        ),
-    )
+
+    def content(read: Column) -> Column:
+        items = read[_SEAL]
+        sealed = read["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(sealed, F.get(items, 0).dropFields(_SEAL))
+
+    return let(envelope, content)
 
 
 def json_boolean(text: Column, key: str, value: Column) -> Column:
     """The ``value`` that ``json_object`` gave for ``key`` as a boolean, or null if it was no JSON boolean.
 
     As text, true and "true" look the same. The few objects that have the word before a quote, or an escape that could
-    spell it, are read again with a type.
+    spell it, are read again with 0 for every bare boolean. That shows the type of the key's last occurrence.
     """
     may_be_quoted = text.contains(F.concat(value, F.lit('"'))) | text.contains("\\u00")
-    typed = F.from_json(text, f"`{key}` boolean", STRICT_JSON)[key]
-    return F.when(value.isin("true", "false"), F.when(may_be_quoted, typed).otherwise(value == "true"))
+    zeroed = F.regexp_replace(text, r":\s*(?:true|false)", ":0")
+    is_bare = F.from_json(zeroed, f"`{key}` string", STRICT_JSON)[key] == "0"
+    return F.when(value.isin("true", "false") & F.when(may_be_quoted, is_bare).otherwise(True), value == "true")
 
 
 def parse_decimal(text: Column) -> Column:

@@ -29,6 +29,7 @@ def parsed(frame, parse, payloads, *fields) -> dict:
 
 def test_only_one_whole_object_in_utf8_is_readable(frame):
     not_one_object = [b"null", b"[{}]", b'"x"', b"{} x", b"{}{}", b"{},{}", b"{},null]}", b'{}],"a":[1', b'{"tags":"a"']
+    not_one_object += [b'{},null],"x":[1', b'{},null],"closed":true}', b'{}],"items":[{}', b"{},{}]}"]
     lax_syntax = [b"{'tags':'a'}", b'{"tags":"a",}', b'{"x":NaN}', b'{"x":01}', b'{"x":"\t"}']
     bad_characters = [b'{"tweet_id":"\\x,"tags":"a"}', b'{"tags":"\xff"}', "\xa0".encode(), "\ufeff{}".encode()]
     verdicts = {
@@ -94,6 +95,9 @@ def test_the_retweet_flag_must_be_a_json_boolean(frame):
         b'{"retweet": null}': (None, "ok"),
         b'{"retweet": true, "retweet": "maybe"}': (None, "bad_field"),
         b'{"retweet": "true"}': (None, "bad_field"),
+        b'{"retweet": true, "retweet": "true"}': (None, "bad_field"),
+        b'{"retweet": false, "retweet": "\\u0066alse"}': (None, "bad_field"),
+        b'{"retweet": "true", "retweet":\n true, "tweet_body": ": true"}': (True, "ok"),
         b'{"retweet": "tru\\u0065"}': (None, "bad_field"),
         b'{"retweet": 1}': (None, "bad_field"),
     }
@@ -137,6 +141,7 @@ def test_each_kind_of_feed_line(frame):
         None: ("keep_alive", None),
         " \r": ("keep_alive", None),
         "<html>": ("malformed", None),
+        json.dumps(status) + ',null],"closed":true}': ("malformed", None),
         json.dumps({**status, "limit": {"track": 1}}): ("notice", None),
         json.dumps({**status, "text": None}): ("invalid", NOON),
         json.dumps({**status, "created_at": "Fri Mud 08 12:00:05 +0000 2024"}): ("invalid", None),
