@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,8 @@ from moodline.functions.valence import tokenize
 from moodline.learning.features import mark_negated
 from moodline.operators.rows import cached
 
-MAX_FEATURES = 1 << 18
-
-# Every text has this feature, so that the vocabulary is never empty.
-_ALWAYS = " "
+# Terms are hashed to this many features, so the model has a fixed size and yet every term takes part.
+FEATURES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -36,9 +34,9 @@ class PolarityModel:
         usable = rated_posts.dropna(subset=["rating", "tweet_body"])
         rated = usable.select(label.alias("label"), _terms().alias("terms"))
         # One wordless example per class smooths the class shares, so that no class is ever impossible.
-        prior = rated_posts.sparkSession.range(len(POLARITIES), numPartitions=1).select("id", F.lit([_ALWAYS]))
+        prior = rated_posts.sparkSession.range(len(POLARITIES), numPartitions=1).select("id", F.array())
         with cached(rated.union(prior)) as examples:
-            vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=MAX_FEATURES)
+            vectorizer = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
             regression = LogisticRegression(
                 family="multinomial", regParam=penalty / examples.count(), standardization=False, maxIter=max_iterations
             )
@@ -63,4 +61,4 @@ class PolarityModel:
 def _terms() -> Column:
     """The cleaned text's lower-cased tokens, with each emoji as one of them and the negated ones marked."""
     text = F.regexp_replace(F.lower(clean(F.coalesce("tweet_body", F.lit("")))), r"\p{So}", " $0 ")
-    return F.array_append(mark_negated(tokenize(text)), _ALWAYS)
+    return mark_negated(tokenize(text))

@@ -13,7 +13,7 @@ TAG_MODEL = "word string, tag string, evidence bigint"
 
 # Evidence is counted in whole numbers, so that equal texts get equal sums in any order.
 _FULL_EVIDENCE = 1_000_000_000
-# Every text is given the empty word. The model lists the commonest tag under it, for texts that give no evidence.
+# In training every text has the empty word. The model lists the commonest tag under it, for texts without evidence.
 _NO_WORD = ""
 
 
@@ -24,7 +24,7 @@ def fit_tag_model(posts: DataFrame, min_excess: float = 0.05) -> DataFrame:
     the cube of that excess, so one word that belongs to a trend outweighs many that merely lean towards it. An excess
     under ``min_excess`` is no evidence.
     """
-    words = posts.select("tag", F.explode(_words()).alias("word"))
+    words = posts.select("tag", F.explode(F.array_append(_words(), _NO_WORD)).alias("word"))
     # A word has one row per tag, however many posts use it.
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + 1)
     shares = materialize(words.groupBy("word", "tag").count().withColumn("share", share), "word-shares")
@@ -47,7 +47,9 @@ def predict_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("_text")
         .agg(F.min(F.struct("doubt", "tag"))["tag"].alias("predicted"))
     )
-    return posts.join(splittable(best), "_text", "left").drop("_text")
+    commonest = model.where(F.col("word") == _NO_WORD).agg(F.min("tag")).scalar()
+    predicted = F.when(F.col("_text").isNotNull(), F.coalesce("predicted", commonest))
+    return posts.join(splittable(best), "_text", "left").withColumn("predicted", predicted).drop("_text")
 
 
 def fill_missing_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
@@ -58,4 +60,4 @@ def fill_missing_tags(posts: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.array_append(F.array_distinct(letter_words(F.col("tweet_body"))), _NO_WORD)
+    return F.array_distinct(letter_words(F.col("tweet_body")))

@@ -2,64 +2,45 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.text import clean, letter_words
 from moodline.learning.features import NEGATED, mark_negated
+from moodline.learning.ridge import fit_ridge
 from moodline.sources.folders import materialize
 
 MAX_VALENCE = 4.0
-MAX_JOINT_TERMS = 1 << 18
 
 
-def learn_valences(
-    rated_posts: DataFrame, min_posts: int = 5, penalty: float = 3.0, max_joint_terms: int = MAX_JOINT_TERMS
-) -> DataFrame:
+def learn_valences(rated_posts: DataFrame, min_posts: int = 5, penalty: float = 3.0) -> DataFrame:
     """For each word in ``min_posts`` or more rated posts: by how much it moves a rating, given the other words.
 
-    The scorer applies negation itself, so a word's negated uses are weighed apart and count the other way.
+    All words, however rare, are fitted together by ridge regression. The scorer applies negation itself, so a word's
+    negated uses are weighed apart and count the other way.
     """
     terms = F.array_distinct(mark_negated(letter_words(clean("tweet_body"))))
     rated = rated_posts.dropna(subset=["rating", "tweet_body"])
-    posts = materialize(rated.select("rating", terms.alias("terms")), "rated")
+    posts = materialize(rated.select(F.col("rating").alias("label"), terms.alias("terms")), "rated")
 
     direction = F.when(F.col("term") == F.col("word"), 1).otherwise(-1)
-    valence = F.sum(direction * F.col("uses") * F.col("effect")) / F.sum("uses")
+    valence = F.sum(direction * F.col("uses") * F.col("weight")) / F.sum("uses")
     bounded = F.least(F.greatest(valence, F.lit(-MAX_VALENCE)), F.lit(MAX_VALENCE))
     return (
-        _term_effects(posts, penalty, max_joint_terms)
+        _term_counts(posts)
+        .join(fit_ridge(posts, penalty), "term")
         .groupBy("word")
         .agg(F.sum("posts").alias("posts"), bounded.alias("valence"))
         .where(F.col("posts") >= min_posts)
     )
 
 
-def _term_effects(posts: DataFrame, penalty: float, max_joint_terms: int) -> DataFrame:
-    """Each ``term``'s ``word``, its ``uses``, the ``posts`` that it adds to the word's, and its ``effect`` on a rating.
-
-    The commonest terms are fitted together by ridge regression, which bounds the model's size. Any rarer term gets
-    the mean of what that fit leaves unexplained in its posts, shrunk by the same penalty.
-    """
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=max_joint_terms).fit(posts)
-    coefficients, explained = [], posts.withColumn("prediction", F.lit(0.0))
-    if vocabulary := vectorizer.vocabulary:
-        features = vectorizer.transform(posts)
-        ridge = LinearRegression(regParam=penalty / posts.count(), standardization=False, solver="l-bfgs", maxIter=25)
-        model = ridge.setLabelCol("rating").fit(features)
-        coefficients, explained = model.coefficients.toArray(), model.transform(features)
-    fitted = pa.table({"term": pa.array(vocabulary, pa.string()), "joint": pa.array(coefficients, pa.float64())})
-
+def _term_counts(posts: DataFrame) -> DataFrame:
+    """Each ``term``'s ``word``, its ``uses``, and the ``posts`` that it adds to the word's."""
     is_new_post = (F.col("term") == F.col("word")) | ~F.array_contains("terms", F.col("word"))
-    residual = F.sum(F.col("rating") - F.col("prediction")) / (F.count("*") + penalty)
     return (
-        explained.select("rating", "prediction", "terms", F.explode("terms").alias("term"))
+        posts.select("terms", F.explode("terms").alias("term"))
         .withColumn("word", F.replace("term", F.lit(NEGATED)))
         .groupBy("term", "word")
-        .agg(F.count("*").alias("uses"), F.count_if(is_new_post).alias("posts"), residual.alias("residual"))
-        .join(posts.sparkSession.createDataFrame(fitted), "term", "left")
-        .withColumn("effect", F.coalesce("joint", "residual"))
+        .agg(F.count("*").alias("uses"), F.count_if(is_new_post).alias("posts"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from moodline.learning.clusters import SHARES, cluster_profiles
 from moodline.learning.forecast import forecast_posts
 from moodline.learning.polarity import PolarityModel
+from moodline.learning.ridge import fit_ridge
 from moodline.learning.tags import fill_missing_tags, fit_tag_model
 from moodline.learning.themes import discover_themes
 from moodline.learning.valences import learn_valences
@@ -61,12 +62,23 @@ def test_learned_valences_have_the_lexicons_signs(spark, data_dir, medium_data):
     assert data_dir != medium_data or (len(agrees) >= 10 and np.mean(agrees) >= 0.9)
 
 
-def test_words_beyond_the_joint_fit_still_get_a_valence(frame):
-    posts = frame(
-        RATED, [("fine day", 2)] * 40 + [("day", 0)] * 40 + [("fine grim day", -1)] * 6 + [("neat day", 3)] * 6
-    )
-    valences = {word: valence for word, _, valence in tuples(learn_valences(posts, max_joint_terms=2))}
-    assert valences["fine"] > 0.5 and valences["neat"] > 0.5 and valences["grim"] < -0.5
+def test_a_rare_neutral_word_stays_neutral_beside_a_rare_positive_one(frame):
+    common = [("the day", 0)] * 60 + [("the grim day", -2)] * 40
+    rare = [("fine", 3)] * 8 + [("fine noon", 3)] * 8 + [("noon", 0)] * 8 + [("neat day", 3)] * 6
+    valences = {word: valence for word, _, valence in tuples(learn_valences(frame(RATED, common + rare)))}
+    assert valences["fine"] > 1.5 and valences["neat"] > 1 and valences["grim"] < -1.5 and abs(valences["noon"]) < 0.5
+
+
+def test_every_terms_weight_is_that_of_the_exact_ridge_solution(frame):
+    draw = np.random.default_rng(0)
+    used = draw.random((80, 6)) < [0.9, 0.5, 0.3, 0.1, 0.05, 0.03]
+    labels = used @ [0, 2, -1, 3, 0, -3] + draw.normal(size=80)
+    terms = [list(map(str, np.flatnonzero(row))) for row in used]
+    examples = frame("label double, terms array<string>", zip(labels, terms))
+    centred = used - used.mean(axis=0)
+    exact = np.linalg.solve(centred.T @ centred + 3 * np.eye(6), centred.T @ labels)
+    fitted = fit_ridge(examples, penalty=3, tolerance=1e-4, uses_per_shard=10)
+    assert [weight for _, weight in tuples(fitted)] == pytest.approx(exact, abs=1e-3)
 
 
 def test_a_mostly_negated_word_keeps_its_own_sign(frame):
