@@ -46,6 +46,7 @@ class Scorer:
             term: value for term, value, kind in rules if special_cases and kind == "idiom" and value is not None
         }
         self._inline = self._inline_lookup(tokens, rules) if len(tokens) <= max_inline_entries else None
+        self._scores_by_column: dict[str, Column] = {}
 
     def score(self, rows: DataFrame, text: Column, into: str = "score") -> DataFrame:
         """Add the score of ``text``, taken as it is: 0 for empty text and null for null."""
@@ -53,7 +54,13 @@ class Scorer:
 
     def clean_and_score(self, rows: DataFrame, column: str = "tweet_body") -> DataFrame:
         """Replace a text column by its cleaned form and add the ``score`` of that."""
-        return self.score(rows.withColumn(column, clean(column)), F.col(column))
+        cleaned = rows.withColumn(column, clean(column))
+        if not self._inline:
+            return self.score(cleaned, F.col(column))
+        # The expression takes longer to build than a small batch to score, so a stream builds it once.
+        if column not in self._scores_by_column:
+            self._scores_by_column[column] = self._read_inline(F.col(column))["score"]
+        return with_costly_column(cleaned, "score", self._scores_by_column[column])
 
     def explain(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the text's lower-cased ``words``, their ``valences`` (null if a word adds nothing) and its ``score``."""
@@ -76,10 +83,13 @@ class Scorer:
     def _read(self, text: Column, lookup: Lookup) -> Column:
         return valence.read_tokens(text, self._tokens(text), lookup, self._special_cases)
 
+    def _read_inline(self, text: Column) -> Column:
+        return let(valence.spell_out_emoji(text, self._emoji), lambda spelled: self._read(spelled, self._inline))
+
     def _add(self, rows: DataFrame, text: Column, into: str, part: Callable[[Column], Column]) -> DataFrame:
-        spelled = valence.spell_out_emoji(text, self._emoji)
         if self._inline:
-            return with_costly_column(rows, into, part(let(spelled, lambda text: self._read(text, self._inline))))
+            return with_costly_column(rows, into, part(self._read_inline(text)))
+        spelled = valence.spell_out_emoji(text, self._emoji)
         rows = rows.withColumn("_text", spelled).withColumn("_digest", F.sha2("_text", 256))
         joined = rows.join(splittable(self._entries_by_digest(rows)), "_digest", "left")
         reading = self._read(F.col("_text"), lambda word: F.try_element_at("_entries", word))

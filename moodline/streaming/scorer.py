@@ -36,7 +36,8 @@ def start_scorer(
     def score(batch: Batch) -> None:
         with cached(parse_posts(spread(batch.rows)).withColumn("value", F.when(unreadable, F.col("value")))) as posts:
             topic.publish(encode_scored(scorer.clean_and_score(posts.where(~unreadable))), batch.name)
-            quarantine.upsert(posts.where(unreadable).hint("rebalance"))
+            if not posts.where(unreadable).isEmpty():
+                quarantine.upsert(posts.where(unreadable).hint("rebalance"))
         batch.tidy([quarantine])
 
     return start_batches(messages if positions is None else unread(messages, positions), score, checkpoint, interval)
