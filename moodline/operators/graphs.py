@@ -115,6 +115,7 @@ def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
 
     A pass goes from the last level's nodes to their groups and on to those groups' nodes, so no group is expanded into
     pairs. It can meet known nodes only in the last two levels. Passes go on until nothing new is reached.
+    A group that was entered has nothing more to give, and such groups are dropped once they are half of those left.
     """
     identity = F.unhex(F.sha2(F.to_json(F.sort_array("nodes")), 256))
     shared = groups.where(F.size("nodes") > 1).select(identity.alias("group"), "nodes")
@@ -130,8 +131,13 @@ def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
         levels.append(spark.read.schema(nodes.schema).parquet(path))
 
     add_level(seeds.distinct())
+    left, spent, spent_rows = members.count(), [], 0
     while not levels[-1].isEmpty():
+        if 2 * spent_rows > left:
+            members = materialize(members.join(reduce(DataFrame.union, spent), "group", "left_anti"), "members")
+            left, spent, spent_rows = members.count(), [], 0
         entered = materialize(members.join(levels[-1], "node", "left_semi").select("group"), "groups")
         met = members.join(entered, "group", "left_semi").select("node").distinct()
         add_level(met.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
+        spent, spent_rows = [*spent, entered], spent_rows + entered.count()
     return spark.read.schema(f"{seeds.schema.toDDL()}, hops int").parquet(folder)
