@@ -15,10 +15,14 @@ from moodline.operators.statuses import ENGLISH
 from moodline.plans import ready_made_queries
 from moodline.plans.inputs import PLACE
 from moodline.session import build_session
+from moodline.sources.catalog import WRITE_ORDERS
 from moodline.sources.topics import START_POSITIONS
 from moodline.streaming.batches import DEFAULT_INTERVAL
+from moodline.streaming.live_dashboard import LIVE_WINDOW
 from moodline.streaming.views import VIEW_NAMES
 
+_VIEWS = (*VIEW_NAMES, "dashboard")
+
 
 def _instant(text: str) -> datetime:
     time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
@@ -47,9 +51,18 @@ _OPTIONS = {
     "--special-cases": dict(action="store_true", help="also score idioms, 'no', 'least' and the like"),
     "--word-lists": dict(help="folder of the lexicon, rule_words and emoji_names tables (default: built-in lists)"),
     "--lexicon-file": dict(help="tab-separated or .parquet lexicon to use in place of the word lists' own"),
-    "--live-panels": dict(action="store_true", help="keep minutes, totals, histograms and alerts in the state folder"),
+    "--plain": dict(action="store_true", help="the input folder holds plain JSON-lines files, not tables"),
+    "--feed": dict(choices=("statuses", "feed_lines"), default="statuses", help="table to follow (default statuses)"),
+    "--lines": dict(help="folder of plain JSON-lines files to follow instead"),
+    "--archive": dict(help="folder with a statuses table to backfill from before the first start"),
+    "--count": dict(choices=("points", "posts"), help="what a new point table keeps one row of (default points)"),
+    "--order": dict(choices=WRITE_ORDERS, help="which write is the last in a new point table (default feed)"),
+    "--live-panels": dict(action="store_true", help="keep the --views in the state folder"),
+    "--views": dict(nargs="+", choices=_VIEWS, default=_VIEWS, help="live panels to keep (default all)"),
+    "--window": dict(type=int, default=LIVE_WINDOW, help="seconds in a live dashboard window (default %(default)s)"),
+    "--range": dict(type=int, help="trailing seconds to cover (default: all time)"),
     "--panels": dict(required=True, help="the panels folder inside a loader's state or the application's output"),
-    "--view": dict(choices=VIEW_NAMES, default="minutes"),
+    "--view": dict(choices=_VIEWS, default="minutes"),
     "--tag-model": dict(help="saved tag model with which to load untagged posts too"),
     "--start": dict(type=_instant, help="ISO time, UTC unless it says otherwise (default: --past before the stop)"),
     "--stop": dict(type=_instant, default="now", help="ISO time, excluded (default now)"),
@@ -67,20 +80,23 @@ _FOLLOWING = ("--place", "--keywords", "--literal", "--languages")
 _SCORING = ("--word-lists", "--lexicon-file", "--special-cases")
 _SUBSCRIBING = ("--source", "--start-at", "--state", *_PACE)
 _VIEWING = ("--table", "--tags", "--stop", "--past", "--every")
+_WATCHING = ("--count", "--views", "--window", "--range", "--tags")
+_FEEDING = ("--input", "--feed", "--lines", "--archive")
 _COMMANDS = {
-    commands.land: ("--input", "--output"),
+    commands.land: ("--input", "--plain", "--output", "--rows", *_PACE),
     commands.collect: ("--input", "--target", "--state", *_FOLLOWING, "--strict-retweets", "--limit", *_PACE),
     commands.deduplicate: (*_SUBSCRIBING, "--target"),
     commands.score: (*_SUBSCRIBING, "--target", *_SCORING, "--commits"),
     commands.rescore: (*_SUBSCRIBING, "--target", *_SCORING),
-    commands.load: (*_SUBSCRIBING, "--table", "--live-panels", "--tag-model"),
-    commands.run: ("--input", "--output", "--raw-topic", "--scored-topic", *_FOLLOWING, *_SCORING, *_PACE),
-    commands.show: ("--panels", "--view", "--tags", "--rows"),
-    commands.tail: ("--source", "--start-at", "--rows", *_PACE),
+    commands.load: (*_SUBSCRIBING, "--commits", "--table", "--order", "--tag-model", "--live-panels", *_WATCHING),
+    commands.run: (*_FEEDING, "--output", "--raw-topic", "--scored-topic", *_FOLLOWING, *_SCORING, *_WATCHING, *_PACE),
+    commands.watch: ("--input", "--output", *_WATCHING, *_PACE),
+    commands.show: ("--panels", "--view", "--tags", "--start", "--stop", "--range", "--rows"),
+    commands.tail: ("--source", "--start-at", "--rows", "--save-to", *_PACE),
     commands.tag_current: ("--input", "--output", "--place", "--languages", *_PACE),
     commands.link_retweets: ("--input", "--output", *_PACE),
     commands.close_minutes: ("--input", "--output", *_PACE),
-    commands.backfill: ("--input", "--table", *_FOLLOWING, *_SCORING),
+    commands.backfill: ("--input", "--table", "--count", "--order", *_FOLLOWING, *_SCORING),
     commands.merge: ("--source", "--table", "--state"),
     commands.compact: ("--table",),
     commands.downsample: ("--table", "--output"),

@@ -15,70 +15,68 @@ from moodline.functions.times import Period
 from moodline.jobs import backfill as backfilling
 from moodline.jobs import summaries
 from moodline.jobs.dashboard import Dashboard
-from moodline.jobs.landing import land_feed
 from moodline.learning.polarity import PolarityModel
 from moodline.learning.tags import TAG_MODEL, fit_tag_model
 from moodline.learning.valences import learn_valences
 from moodline.operators import explorer, trends
-from moodline.operators.delivery import committed_positions
+from moodline.operators.delivery import unread
 from moodline.operators.messages import distinct_scored_posts
 from moodline.operators.points import NUMBER_FIELDS, select_writes, with_tags
 from moodline.operators.sentiment import Scorer
-from moodline.plans import ready_made_queries
+from moodline.plans import inputs, ready_made_queries
 from moodline.sources.catalog import point_table, quarantine_table
-from moodline.sources.folders import exists, materialize, scratch_folder
+from moodline.sources.folders import exists, scratch_folder
 from moodline.sources.lexicons import load_scorer
-from moodline.sources.store import AppendLog, SnapshotTable
-from moodline.sources.tables import read_table, stream_table
+from moodline.sources.store import AppendLog, SnapshotTable, append_once
+from moodline.sources.tables import read_table, stream_backlogs, stream_table, stream_text_lines
 from moodline.sources.topics import open_topic
 from moodline.streaming.application import Application
-from moodline.streaming.batches import await_all, start_batches
+from moodline.streaming.batches import Batch, await_all, start_batches
 from moodline.streaming.closed_windows import ClosedMinutes
 from moodline.streaming.collector import CURRENT_TAG, collect_up_to, start_collector, start_current_tagger
 from moodline.streaming.deduplicator import start_deduplicator
+from moodline.streaming.intake import FeedIntake
+from moodline.streaming.live_dashboard import LiveDashboard
 from moodline.streaming.loader import Loader
 from moodline.streaming.origins import OriginLinker
 from moodline.streaming.scorer import start_rescorer, start_scorer
-from moodline.streaming.views import all_views
+from moodline.streaming.views import View, all_views
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
-    """Store the statuses among the feed's raw lines and quarantine the broken ones."""
-    lines = read_table(spark, args.input, "feed_lines")
-    landed = land_feed(lines, f"{args.output}/statuses.parquet", f"{args.output}/rejected_lines.parquet")
-    landed.groupBy("kind").count().show()
+    """Store the statuses among the feed's raw lines as they arrive, and quarantine the broken ones."""
+    intake = FeedIntake(spark, args.output)
+    lines = stream_text_lines(spark, args.input) if args.plain else stream_table(spark, args.input, "feed_lines")
+    intake.start(lines, _interval(args)).awaitTermination()
+    intake.hourly_log().orderBy(F.desc("hour_start")).show(args.rows)
 
 
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Follow a place's top trends in the status feed and publish the posts to the raw topic."""
-    job = (stream_table(spark, args.input, "statuses"), _keywords(spark, args), open_topic(spark, args.target))
-    options = (f"{args.state}/checkpoint", args.languages, args.strict_retweets, _interval(args))
+    job = (_keywords(spark, args), open_topic(spark, args.target), f"{args.state}/checkpoint")
+    options = (args.languages, args.strict_retweets, _interval(args))
     if args.limit is None:
-        start_collector(*job, *options).awaitTermination()
+        start_collector(stream_table(spark, args.input, "statuses"), *job, *options).awaitTermination()
     else:
-        collect_up_to(args.limit, *job, *options)
+        collect_up_to(args.limit, stream_backlogs(spark, args.input, "statuses"), *job, *options)
 
 
 def deduplicate(spark: SparkSession, args: Namespace) -> None:
     """Copy each post's first message from one raw topic to another."""
     quarantine = quarantine_table(spark, f"{args.state}/quarantine")
-    start_deduplicator(
-        _subscribe(spark, args), open_topic(spark, args.target), quarantine, f"{args.state}/checkpoint", _interval(args)
-    ).awaitTermination()
+    messages, target = _subscribe(spark, args, whole_backlogs=True), open_topic(spark, args.target)
+    start_deduplicator(messages, target, quarantine, f"{args.state}/checkpoint", _interval(args)).awaitTermination()
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
     """Clean and score the posts of the raw topic and publish them to the scored topic."""
-    positions = None
-    if args.commits:
-        positions = materialize(committed_positions(read_table(spark, args.commits, "offset_commits")), "positions")
     start_scorer(
         _subscribe(spark, args),
         _scorer(spark, args),
         open_topic(spark, args.target),
         quarantine_table(spark, f"{args.state}/quarantine"),
         f"{args.state}/checkpoint",
-        positions,
+        inputs.positions(spark, args.commits) if args.commits else None,
         _interval(args),
     ).awaitTermination()
 
@@ -94,36 +92,63 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Upsert the scored topic into the point table."""
     loader = Loader(
-        point_table(spark, args.table),
+        point_table(spark, args.table, _per_post(args), args.order),
         f"{args.state}/checkpoint",
-        views=list(all_views(spark, f"{args.state}/panels").values()) if args.live_panels else (),
+        views=_live_views(spark, args, f"{args.state}/panels") if args.live_panels else (),
         tag_model=SnapshotTable(spark, args.tag_model, TAG_MODEL).read() if args.tag_model else None,
     )
     quarantine = quarantine_table(spark, f"{args.state}/quarantine")
-    loader.start_on_messages(_subscribe(spark, args), quarantine, _interval(args)).awaitTermination()
+    messages = _subscribe(spark, args)
+    if args.commits:
+        messages = unread(messages, inputs.positions(spark, args.commits))
+    loader.start_on_messages(messages, quarantine, _interval(args)).awaitTermination()
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Start collector, scorer and loader together and keep the panels current."""
-    application = Application(spark, args.output, args.raw_topic, args.scored_topic)
-    feed = stream_table(spark, args.input, "statuses")
-    await_all(application.start(feed, _keywords(spark, args), _scorer(spark, args), args.languages, _interval(args)))
+    """Start intake, collector, scorer and loader together and keep the panels current."""
+    views = _live_views(spark, args, f"{args.output}/panels")
+    application = Application(spark, args.output, args.raw_topic, args.scored_topic, _per_post(args), views)
+    keywords, scorer = _keywords(spark, args), _scorer(spark, args)
+    if args.archive and not application.points.exists():
+        archive = read_table(spark, args.archive, "statuses")
+        backfilling.rebuild_points(archive, keywords, scorer, application.points, args.languages)
+    feed = stream_text_lines(spark, args.lines) if args.lines else stream_table(spark, args.input, args.feed)
+    await_all(application.start(feed, keywords, scorer, args.languages, _interval(args)))
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep the panels current from a stream of point writes."""
+    points = point_table(spark, f"{args.output}/points", _per_post(args))
+    loader = Loader(points, f"{args.output}/checkpoint", _live_views(spark, args, f"{args.output}/panels"))
+    loader.start_on_writes(stream_table(spark, args.input, "point_writes"), _interval(args)).awaitTermination()
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
-    """Print a live panel as it stands."""
-    panel = all_views(spark, _existing(spark, args.panels))[args.view].read()
+    """Print a live panel as it stands, newest first: all of it, or from --start or over a --range before --stop."""
+    folder = _existing(spark, args.panels)
+    start = args.start or args.range and args.stop - timedelta(seconds=args.range)
+    view = {**all_views(spark, folder), "dashboard": LiveDashboard.saved(spark, folder)}[args.view]
+    panel = view.read(period=Period(start, args.stop) if start else None)
+    newest_first = [F.desc(name) for name, kind in panel.dtypes if kind == "timestamp"]
     shown = with_tags(panel, args.tags) if args.tags else panel
-    shown.orderBy(*panel.columns[:2]).show(args.rows, truncate=False)
+    shown.orderBy(*newest_first, *panel.columns).show(args.rows, truncate=False)
 
 
 def tail(spark: SparkSession, args: Namespace) -> None:
-    """Print the first messages of each batch that arrives in a topic."""
-    checkpoint = scratch_folder(spark, "tail")
+    """Count each batch of a topic's messages by partition and print the first; --save-to keeps them all."""
+    checkpoint = f"{args.save_to}/_checkpoint" if args.save_to else scratch_folder(spark, "tail")
     messages = open_topic(spark, args.source).stream(checkpoint, args.start_at)
-    shown = messages.select("partition", "offset", decode_utf8(F.col("value")).alias("message"))
-    printer = start_batches(shown, lambda batch: batch.rows.show(args.rows, False), checkpoint, _interval(args))
-    printer.awaitTermination()
+
+    def report(batch: Batch) -> None:
+        sizes = (F.count("*").alias("messages"), F.min("offset").alias("first"), F.max("offset").alias("last"))
+        for row in batch.rows.groupBy("partition").agg(*sizes).orderBy("partition").toLocalIterator():
+            print(f"partition {row.partition}: {row.messages} messages, offsets {row.first} to {row.last}")
+        batch.rows.show(args.rows, truncate=False)
+        if args.save_to:
+            append_once(batch.rows, args.save_to, batch.name)
+
+    texts = messages.select("partition", "offset", decode_utf8(F.col("value")).alias("message"))
+    start_batches(texts, report, checkpoint, _interval(args)).awaitTermination()
 
 
 def tag_current(spark: SparkSession, args: Namespace) -> None:
@@ -146,14 +171,15 @@ def link_retweets(spark: SparkSession, args: Namespace) -> None:
 
 
 def close_minutes(spark: SparkSession, args: Namespace) -> None:
-    """Publish each trend's minutes once and for good, from point writes that arrive in order."""
-    writes = stream_table(spark, args.input, "point_writes")
-    await_all(ClosedMinutes(spark, args.output).start(writes, _interval(args)))
+    """Publish each trend's minutes once and for good, and set aside the point writes that come too late for that."""
+    writes = stream_backlogs(spark, args.input, "point_writes")
+    ClosedMinutes(spark, args.output).start(writes, _interval(args)).awaitTermination()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the point table from archived statuses in one batch."""
-    statuses, points = read_table(spark, args.input, "statuses"), point_table(spark, args.table)
+    statuses = read_table(spark, args.input, "statuses")
+    points = point_table(spark, args.table, _per_post(args), args.order)
     backfilling.rebuild_points(statuses, _keywords(spark, args), _scorer(spark, args), points, args.languages)
 
 
@@ -166,8 +192,11 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the point table's upserts into one sorted version. The loader must be stopped."""
-    point_table(spark, _existing(spark, args.table)).compact()
+    """Fold the point table's upserts into their days, and list the folders that may go. The loader must be stopped."""
+    points = point_table(spark, _existing(spark, args.table))
+    points.compact()
+    for folder in points.superseded():
+        print(folder)
 
 
 def downsample(spark: SparkSession, args: Namespace) -> None:
@@ -176,17 +205,18 @@ def downsample(spark: SparkSession, args: Namespace) -> None:
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Answer and save all panels for a period."""
+    """Answer and save all panels for a period. Without tags, all are shown."""
     period = Period(args.start or args.stop - timedelta(seconds=args.past), args.stop)
-    histogram_tags = args.histogram_tags or args.tags
-    Dashboard(spark, args.output).refresh(_numbers(spark, args, period), period, args.tags, histogram_tags, args.every)
+    tags, histogram_tags = args.tags or None, args.histogram_tags or args.tags or None
+    Dashboard(spark, args.output).refresh(_numbers(spark, args, period), period, tags, histogram_tags, args.every)
 
 
 def explore(spark: SparkSession, args: Namespace) -> None:
     """Print one field of the point table as a series over a trailing period. Without tags, all are shown."""
     request = (0, args.field, args.tags, args.stop, args.past, args.every, args.fn)
     view = spark.createDataFrame([request], schemas.SAVED_VIEW)
-    explorer.explore(_numbers(spark, args), view).drop("view_id").orderBy("tag", "time").show(args.rows, truncate=False)
+    points = _numbers(spark, args, Period(args.stop - timedelta(seconds=args.past), args.stop))
+    explorer.explore(points, view).drop("view_id").orderBy("tag", "time").show(args.rows, truncate=False)
 
 
 def learn_polarity(spark: SparkSession, args: Namespace) -> None:
@@ -231,8 +261,19 @@ def _scorer(spark: SparkSession, args: Namespace) -> Scorer:
     return load_scorer(spark, args.word_lists, args.special_cases, args.lexicon_file)
 
 
-def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
-    return open_topic(spark, args.source).stream(f"{args.state}/checkpoint", args.start_at)
+def _subscribe(spark: SparkSession, args: Namespace, whole_backlogs: bool = False) -> DataFrame:
+    return open_topic(spark, args.source).stream(f"{args.state}/checkpoint", args.start_at, whole_backlogs)
+
+
+def _per_post(args: Namespace) -> bool | None:
+    return None if args.count is None else args.count == "posts"
+
+
+def _live_views(spark: SparkSession, args: Namespace, folder: str) -> list[View]:
+    views = {**all_views(spark, folder), "dashboard": LiveDashboard(spark, folder, args.window, args.range, args.tags)}
+    # Totals and alerts are drawn from the minutes.
+    wanted = {*args.views, "minutes"} if {"totals", "alerts"} & {*args.views} else args.views
+    return [view for name, view in views.items() if name in wanted]
 
 
 def _interval(args: Namespace) -> float | None:

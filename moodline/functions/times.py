@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
-from functools import reduce
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,8 +45,10 @@ class Period:
     def holds(self, time: str) -> Column:
         return (F.col(time) >= _instant(self.start)) & (F.col(time) < _instant(self.stop))
 
-    def touches_date(self, date: str) -> Column:
-        return F.col(date).between(utc_date(_instant(self.start)), utc_date(_instant(self.stop)))
+    def touches(self, day: date) -> bool:
+        """Whether some of the period lies on that UTC date."""
+        midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
+        return self.start - midnight < timedelta(days=1) and midnight < self.stop
 
 
 @dataclass(frozen=True)
@@ -58,10 +58,14 @@ class Periods:
     parts: Sequence[Period]
 
     def holds(self, time: str) -> Column:
-        return reduce(operator.or_, (part.holds(time) for part in self.parts), F.lit(False))
-
-    def touches_date(self, date: str) -> Column:
-        return reduce(operator.or_, (part.touches_date(date) for part in self.parts), F.lit(False))
+        if len(self.parts) < 2:
+            return self.parts[0].holds(time) if self.parts else F.lit(False)
+        # By halves, since a long chain would nest too deeply.
+        middle = len(self.parts) // 2
+        return Periods(self.parts[:middle]).holds(time) | Periods(self.parts[middle:]).holds(time)
+
+    def touches(self, day: date) -> bool:
+        return any(part.touches(day) for part in self.parts)
 
 
 def _instant(time: datetime) -> Column:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from moodline.functions.keywords import Keyword
 from moodline.functions.times import cut_to_millis
 from moodline.operators.messages import parse_scored, unloadable
-from moodline.operators.points import FIELDS, message_writes, ordered_by_seq, to_points
+from moodline.operators.points import FIELDS, POINT_COLUMNS, message_writes, ordered_by_seq, to_points
 from moodline.operators.rows import cached, latest
 from moodline.operators.sentiment import Scorer
 from moodline.operators.statuses import ENGLISH, collect
+from moodline.sources.catalog import PointTable
 from moodline.sources.store import KeyedTable
 
 
@@ -21,7 +22,7 @@ def rebuild_points(
     statuses: DataFrame,
     keywords: Sequence[Keyword],
     scorer: Scorer,
-    points: KeyedTable,
+    points: PointTable,
     languages: Sequence[str] = ENGLISH,
 ) -> None:
     """Replace the point table by what collector, scorer and loader would have made of the statuses.
@@ -31,21 +32,28 @@ def rebuild_points(
     posts = collect(statuses, keywords, languages).drop("user_name").dropna(subset=["tags", "created_at", "tweet_body"])
     key = ["created_at", "tags", *(name for name in points.key if name in FIELDS)]
     survivors = latest(posts.withColumn("created_at", cut_to_millis("created_at")), key, ("seq",))
+    points.claim_era()
     points.replace(ordered_by_seq(to_points(scorer.clean_and_score(survivors), "seq")))
 
 
-def merge_backlog(scored_messages: DataFrame, points: KeyedTable, quarantine: KeyedTable) -> DataFrame:
+def merge_backlog(scored_messages: DataFrame, points: PointTable, quarantine: KeyedTable) -> DataFrame:
     """Upsert the messages' points as if written after all that the table holds, and quarantine the bad messages.
 
     Returns the table's points, each with the ``action`` that the merge took: 'inserted', 'updated' or 'kept'.
     """
-    merge_seq = (points.history().agg(F.max("seq")).first()[0] or 0) + 1
+    era, before = points.claim_era(), points.history()
     parsed = parse_scored(scored_messages).drop("tweet_body", "user_name")
     with cached(parsed.withColumn("value", F.when(unloadable(), F.col("value")))) as posts:
         quarantine.upsert(posts.where(unloadable()).hint("rebalance"))
-        points.upsert(points.settle(message_writes(posts)).withColumn("seq", F.lit(merge_seq)))
-
-    action = F.when(F.max("seq") < merge_seq, "kept").when(F.min("seq") < merge_seq, "updated").otherwise("inserted")
-    fields = F.max_by(F.struct(*FIELDS), F.struct(*points.order))
-    merged = points.history().groupBy(*points.key).agg(fields.alias("fields"), action.alias("action"))
-    return merged.select("measurement", "tag", "time", "fields.*", "action")
+        points.upsert(points.settle(message_writes(posts, era).withColumn("seq", F.lit(None).cast("bigint"))))
+    return changes_since(before, points).select(*POINT_COLUMNS, "action")
+
+
+def changes_since(before: DataFrame, points: PointTable) -> DataFrame:
+    """Each point with the ``action`` taken on it since an earlier read: 'inserted', 'updated' or 'kept'."""
+    earlier = before.select(*points.key, F.struct(*points.order).alias("was"))
+    now = points.history().select(*points.key, F.struct(F.struct(*points.order).alias("place"), *FIELDS).alias("now"))
+    both = now.unionByName(earlier, allowMissingColumns=True)
+    both = both.groupBy(*points.key).agg(F.max("now").alias("now"), F.max("was").alias("was"))
+    action = F.when(F.isnull("was"), "inserted").when(F.col("was") == F.col("now.place"), "kept").otherwise("updated")
+    return both.select(*points.key, "now.*", "now.place.*", action.alias("action")).drop("place")

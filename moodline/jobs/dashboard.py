@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline.functions.times import MINUTE, Period
 from moodline.operators import panels
@@ -19,31 +20,36 @@ _PANEL_ROW = "panel string, tag string, time timestamp, bin int, value double"
 
 
 class Dashboard:
-    """Saves each of the ``PANELS`` under its name in ``folder``. A refresh replaces the one before."""
+    """Saves the ``PANELS`` in ``folder``. A refresh replaces the one before, for all panels at once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._tables = {name: SnapshotTable(spark, f"{folder}/{name}", _PANEL_ROW) for name in PANELS}
+        self._table = SnapshotTable(spark, folder, _PANEL_ROW)
 
     def refresh(
         self,
         points: DataFrame,
         period: Period,
-        tags: Sequence[str],
-        histogram_tags: Sequence[str],
+        tags: Sequence[str] | None = None,
+        histogram_tags: Sequence[str] | None = None,
         every: int = MINUTE,
     ) -> None:
-        """Sentiment is shown for ``tags``, histograms for ``histogram_tags``, and the counts for all tags."""
+        """Sentiment is shown for ``tags``, histograms for ``histogram_tags``, and counts for all. None means all."""
+
+        def of(chosen: Sequence[str] | None, rows: DataFrame) -> DataFrame:
+            return rows if chosen is None else with_tags(rows, chosen)
+
         in_period = points.where(period.holds("time")).select("tag", "time", "score")
-        with cached(in_period) as shown, cached(panels.series_panel(shown, every, period.stop)) as series:
+        with cached(in_period) as shown:
+            series = panels.series_panel(shown, every, period.stop)
             results = {
-                "trend_sentiment": (with_tags(series, tags), "mean_score"),
+                "trend_sentiment": (of(tags, series), "mean_score"),
                 "engagement_count": (series, "points"),
-                "total_count": (panels.total_counts(shown), "count"),
-                "score_histogram": (panels.histograms(panels.score_counts(with_tags(shown, histogram_tags))), "count"),
+                "total_count": (series.groupBy("tag").agg(F.sum("points").alias("points")), "points"),
+                "score_histogram": (panels.histograms(panels.score_counts(of(histogram_tags, shown))), "count"),
             }
-            for name, (rows, value) in results.items():
-                self._tables[name].replace(panels.named_result(rows, name, value, period.stop).hint("rebalance"))
+            named = (panels.named_result(rows, name, value, period.stop) for name, (rows, value) in results.items())
+            self._table.replace(reduce(DataFrame.union, named))
 
     def read(self, *names: str) -> DataFrame:
         """The rows of the named panels, or of all."""
-        return reduce(DataFrame.union, (self._tables[name].read() for name in names or PANELS))
+        return self._table.read().where(F.col("panel").isin(*names or PANELS))

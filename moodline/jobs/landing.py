@@ -9,15 +9,28 @@ from moodline.operators.statuses import parse_feed_lines
 from moodline.sources.folders import materialize
 from moodline.sources.store import append_missing
 
+REJECTED = ("malformed", "invalid")
+
 
 def land_feed(lines: DataFrame, statuses_path: str, quarantine_path: str) -> DataFrame:
     """Store the statuses, quarantine the malformed and invalid lines, and return every line's ``kind`` and ``status``.
 
     Lines that an earlier run has stored are not added again, so the collector can stream the table.
     """
-    rejected = F.col("kind").isin("malformed", "invalid")
-    parsed = materialize(parse_feed_lines(lines).withColumn("line", F.when(rejected, F.col("line"))), "feed")
-    statuses = parsed.where(F.col("kind") == "status").select("seq", "received_at", "status.*")
-    append_missing(statuses, statuses_path, "seq")
-    append_missing(parsed.where(rejected).select("seq", "received_at", "kind", "line"), quarantine_path, "seq")
-    return parsed.drop("line")
+    judged = materialize(judge_lines(lines), "feed")
+    append_missing(usable_statuses(judged), statuses_path, "seq")
+    append_missing(rejected_lines(judged), quarantine_path, "seq")
+    return judged.drop("line")
+
+
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``kind`` and ``status``, and keep its text only if it is rejected."""
+    return parse_feed_lines(lines).withColumn("line", F.when(F.col("kind").isin(*REJECTED), F.col("line")))
+
+
+def usable_statuses(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("kind") == "status").select("seq", "received_at", "status.*")
+
+
+def rejected_lines(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("kind").isin(*REJECTED)).select("seq", "received_at", "kind", "line")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.payloads import decode_utf8
@@ -13,6 +13,8 @@ from moodline.operators.rows import broadcast_if_small, latest
 POSITION = "topic string, partition bigint, next_offset bigint"
 
 _PARTITION = ["topic", "partition"]
+# Only the longest runs narrow the scan. The join decides for all partitions.
+_PUSHED_RUNS = 8
 
 
 def committed_positions(commits: DataFrame) -> DataFrame:
@@ -25,10 +27,30 @@ def end_positions(messages: DataFrame) -> DataFrame:
     return messages.groupBy(*_PARTITION).agg((F.max("offset") + 1).alias("next_offset"))
 
 
-def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
-    """The messages, batch or stream, at or past their partition's position, and all of a partition that has none."""
+def with_unread_flag(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``is_unread``: whether a message is at or past its partition's position, or that partition has none."""
     placed = messages.join(broadcast_if_small(positions), _PARTITION, "left")
-    return placed.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).drop("next_offset")
+    is_unread = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
+    return placed.withColumn("is_unread", is_unread).drop("next_offset")
+
+
+def unread(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """The unread messages, batch or stream. Files and row groups that lie before all positions are skipped."""
+    return with_unread_flag(messages.where(_past_lowest(positions)), positions).where("is_unread").drop("is_unread")
+
+
+def _past_lowest(positions: DataFrame) -> Column:
+    """A cheap filter that a scan can use: in each run of partitions with a position, no offset below their lowest."""
+    known = positions.dropna(subset=[*_PARTITION, "next_offset"])
+    run = F.col("partition") - F.row_number().over(Window.partitionBy("topic").orderBy("partition"))
+    runs = known.withColumn("run", run).groupBy("topic", "run")
+    bounds = runs.agg(F.min("partition").alias("first"), F.max("partition").alias("last"), F.min("next_offset"))
+    passes = F.lit(True)
+    for topic, _, first, last, lowest in bounds.orderBy(F.col("first") - F.col("last")).take(_PUSHED_RUNS):
+        partition = F.col("partition")
+        in_run = F.col("topic").eqNullSafe(topic) & partition.isNotNull() & partition.between(first, last)
+        passes &= ~in_run | (F.col("offset") >= lowest)
+    return passes
 
 
 def tail(messages: DataFrame, positions: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
-from moodline.functions.scores import mean_of_units, score_units
-from moodline.functions.times import HOUR, Period, shift, window_end, window_start, windows_between
+from moodline.functions.scores import mean_score
+from moodline.functions.times import HOUR, shift, window_end, window_start, windows_between
 from moodline.operators.points import NUMBER_FIELDS
-from moodline.operators.rows import broadcast_if_small
+from moodline.operators.rows import among, broadcast_if_small, periods_spanned
 
 FUNCTIONS = ("mean", "count", "min", "max", "last", "median")
 
@@ -23,28 +24,31 @@ def explore(points: DataFrame, views: DataFrame) -> DataFrame:
     A null or empty list of ``tags`` means all. A window's ``time`` is its end, or ``asked_at`` if that comes first. A
     view with an unknown field or function, or with a period or width below 1, gives no rows.
     """
+    views = _answerable(views)
+    for_all_tags = ~F.coalesce(F.array_size("tags") > 0, F.lit(False))
+    views = views.withColumns({"is_median": F.col("fn") == "median", "for_all_tags": for_all_tags})
+    kinds = views.groupBy("is_median", "for_all_tags").agg(F.max("past_seconds").alias("longest")).collect()
+
+    is_listed = among("tag", views.select(F.explode("tags")))
+    with_all_tags = periods_spanned(views.where("for_all_tags"), "since", "asked_at").holds("time")
+    shown = points.where(periods_spanned(views, "since", "asked_at").holds("time") & (is_listed | with_all_tags))
+
+    def windows(is_median: bool) -> GroupedData:
+        own = [kind for kind in kinds if kind.is_median == is_median]
+        chosen = views.where(F.col("is_median") == is_median)
+        return _values_by_view(shown, chosen, own).groupBy("view_id", "fn", "tag", "time")
+
     fn = F.col("fn")
-    window = ["view_id", "fn", "tag", "time"]
-    # Only a median needs a count of each distinct value; every other window becomes one row here.
-    reduced = (
-        _values_by_view(points, _answerable(views))
-        .groupBy(*window, F.when(fn == "median", F.col("value")).alias("value"))
-        .agg(
-            F.count("*").alias("count"),
-            F.sum(score_units("value")).alias("units"),
-            F.when(fn == "min", F.min("value"))
-            .when(fn == "max", F.max("value"))
-            .otherwise(F.max_by("value", "point_time"))
-            .alias("picked"),
-        )
-    )
     value = (
-        F.when(fn == "mean", mean_of_units(F.sum("units"), F.sum("count")))
-        .when(fn == "count", F.sum("count"))
-        .when(fn == "median", F.percentile("value", 0.5, F.col("count")))
-        .otherwise(F.max("picked"))
+        F.when(fn == "mean", mean_score("value"))
+        .when(fn == "count", F.count("*"))
+        .when(fn == "min", F.min("value"))
+        .when(fn == "max", F.max("value"))
+        .otherwise(F.max_by("value", "point_time"))
     )
-    return reduced.groupBy(*window).agg(value.alias("value")).drop("fn")
+    # A median needs a count of each distinct value. On a branch of its own, it does not slow the other functions.
+    medians = windows(is_median=True).agg(F.median("value"))
+    return windows(is_median=False).agg(value.alias("value")).union(medians).drop("fn")
 
 
 def _answerable(views: DataFrame) -> DataFrame:
@@ -53,14 +57,12 @@ def _answerable(views: DataFrame) -> DataFrame:
     return views.where(known & sized).withColumn("since", shift("asked_at", -F.col("past_seconds")))
 
 
-def _values_by_view(points: DataFrame, views: DataFrame) -> DataFrame:
+def _values_by_view(points: DataFrame, views: DataFrame, kinds: Sequence[Row]) -> DataFrame:
     """Join points to views on tag and bucket of time, so that a point meets hardly any view that does not show it."""
-    first, last, longest = views.agg(
-        F.min(F.unix_micros("since")), F.max(F.unix_micros("asked_at")), F.max("past_seconds")
-    ).first()
-    bucket_seconds = max(HOUR, math.ceil((longest or 0) / _MAX_BUCKETS_PER_VIEW))
-    # A view of all tags is listed under a null tag, and every point looks there too.
-    tags = F.when(F.size("tags") > 0, F.array_distinct(F.array_compact("tags"))).otherwise(F.array(F.lit(None)))
+    bucket_seconds = max([HOUR, *(math.ceil(kind.longest / _MAX_BUCKETS_PER_VIEW) for kind in kinds)])
+    # A view of all tags is listed under a null tag. Points look there only if there is such a view.
+    tags = F.when(F.col("for_all_tags"), F.array(F.lit(None))).otherwise(F.array_distinct(F.array_compact("tags")))
+    sought = [F.lit(None) if kind.for_all_tags else F.col("tag") for kind in kinds]
     listed = views.withColumn("listed_tag", F.explode(tags))
     listed = listed.withColumn("bucket", F.explode(windows_between("since", "asked_at", bucket_seconds)))
 
@@ -72,8 +74,8 @@ def _values_by_view(points: DataFrame, views: DataFrame) -> DataFrame:
     )
     value = F.when(F.col("field") == "score", F.col("score")).otherwise(F.col("retweet").cast("double"))
     return (
-        points.where(Period.of_micros(first or 0, last or 0).holds("time"))
-        .withColumn("sought_tag", F.explode(F.array("tag", F.lit(None))))
+        points.where(F.lit(bool(kinds)))
+        .withColumn("sought_tag", F.explode(F.array(*sought).cast("array<string>")))
         .join(broadcast_if_small(listed.drop("tags")), shows)
         .where(value.isNotNull())
         .select(

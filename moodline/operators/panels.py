@@ -11,6 +11,8 @@ from moodline.functions.scores import UNITS_PER_SCORE, count_and_units, mean_of_
 from moodline.functions.times import MINUTE, shift, window_start
 
 HISTOGRAM_BINS = 17
+PACKED_SCORES = "scores array<struct<units: double, count: bigint>>"
+PANEL_ROW = "panel string, tag string, time timestamp, bin int, bin_start double, bin_end double, value double"
 
 
 def window_totals(points: DataFrame, every: int = MINUTE, count: str = "points") -> DataFrame:
@@ -45,6 +47,16 @@ def score_counts(points: DataFrame, *by: Column | str) -> DataFrame:
     return points.groupBy("tag", *by, whole_units().alias("units")).count()
 
 
+def pack_scores(counts: DataFrame, *measures: Column) -> DataFrame:
+    """The ``score_counts`` of each tag and ``start`` in one row, which a recount replaces as a whole."""
+    return counts.groupBy("tag", "start").agg(F.collect_list(F.struct("units", "count")).alias("scores"), *measures)
+
+
+def unpack_scores(packed: DataFrame, *by: str) -> DataFrame:
+    """The ``score_counts`` that the packed rows add up to."""
+    return packed.select("tag", *by, F.inline("scores")).groupBy("tag", *by, "units").agg(F.sum("count").alias("count"))
+
+
 def histograms(counts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal bins between each tag's lowest and highest score, from its ``score_counts``, with the tag's ``total``.
 
@@ -86,6 +98,27 @@ def named_result(rows: DataFrame, panel: str, value: str, stop: datetime) -> Dat
     )
 
 
+def series_rows(series: DataFrame) -> DataFrame:
+    """A ``series_panel`` as ``PANEL_ROW`` rows of the sentiment and the engagement panel."""
+    return _panel_rows(series, _reading("trend_sentiment", "mean_score"), _reading("engagement_count", "points"))
+
+
+def distribution_rows(counts: DataFrame, stop: Column) -> DataFrame:
+    """The ``score_counts`` of a range as ``PANEL_ROW`` rows of the histograms and the totals, standing at its stop."""
+    total = F.when(F.col("bin") == 0, _reading("total_count", "total"))
+    return _panel_rows(histograms(counts).withColumn("time", stop), _reading("score_histogram", "count", True), total)
+
+
+def _reading(panel: str, value: str, binned: bool = False) -> Column:
+    without_bins = {"bin": F.lit(0), "bin_start": F.lit(None).cast("double"), "bin_end": F.lit(None).cast("double")}
+    bins = (name if binned else column.alias(name) for name, column in without_bins.items())
+    return F.struct(F.lit(panel).alias("panel"), "tag", "time", *bins, F.col(value).cast("double").alias("value"))
+
+
+def _panel_rows(rows: DataFrame, *readings: Column) -> DataFrame:
+    return rows.select(F.inline(F.array_compact(F.array(*readings))))
+
+
 def summarize(points: DataFrame, every: int) -> DataFrame:
     """Per tag and period: the counts, total and extremes from which any coarser summary follows."""
     return points.groupBy("tag", window_start("time", every).alias("period_start")).agg(

@@ -17,6 +17,7 @@ from moodline.operators.messages import SEQ_HEADER
 from moodline.operators.rows import latest
 
 MEASUREMENT = "sentiment"
+BACKFILL_ERA = 0
 TEXT_FIELDS = ("tweet_id", "user_id")
 NUMBER_FIELDS = ("score", "retweet")
 FIELDS = (*TEXT_FIELDS, *NUMBER_FIELDS)
@@ -45,15 +46,17 @@ def to_points(scored_posts: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def message_writes(parsed_scored: DataFrame) -> DataFrame:
-    """The writes of parsed scored messages, in the feed's order if they carry it and otherwise in that of delivery."""
-    seq = F.coalesce(header_text(SEQ_HEADER).try_cast("bigint"), F.unix_micros("timestamp"))
-    return to_points(parsed_scored, seq.alias("seq"), "partition", "offset")
+def message_writes(parsed_scored: DataFrame, era: int) -> DataFrame:
+    """The writes of parsed scored messages, with their place in the feed if they carry it, and that of delivery."""
+    seq = header_text(SEQ_HEADER).try_cast("bigint").alias("seq")
+    delivery = (F.col("timestamp").alias("delivered"), "partition", "offset")
+    return to_points(parsed_scored, F.lit(era).alias("era"), seq, *delivery)
 
 
-def ordered_by_seq(writes: DataFrame) -> DataFrame:
-    """Complete the write order of rows that their ``seq`` alone orders."""
-    return writes.withColumns({"partition": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")})
+def ordered_by_seq(writes: DataFrame, era: int = BACKFILL_ERA) -> DataFrame:
+    """Complete the write order of rows that came through no topic."""
+    unknown = {"delivered": "timestamp", "partition": "bigint", "offset": "bigint"}
+    return writes.withColumns({"era": F.lit(era)} | {name: F.lit(None).cast(kind) for name, kind in unknown.items()})
 
 
 def select_writes(

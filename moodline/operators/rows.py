@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodline.functions.times import Period, Periods, utc_date
+from moodline.functions.times import HOUR, MICROS_PER_SECOND, Period, Periods, utc_date
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_MAX_PERIODS = 32
+_MAX_PUSHED_VALUES = 1000
 _MAX_SHARES_PER_SPLIT = 8
 
 
@@ -25,14 +25,25 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def periods_spanned(rows: DataFrame, start: Column | str, stop: Column | str) -> Periods:
     """Periods that cover every row's time from ``start`` to ``stop``, to narrow a scan by.
 
-    Each day has its own, so one very late row does not pull in all the days between. Too many days become one period.
+    Each day has its own, so late rows never pull in the days between. Periods under an hour apart become one.
     """
-    rows = rows.where(F.isnotnull(start))
-    first, last = F.min(F.unix_micros(start)), F.max(F.unix_micros(stop))
-    spans = rows.groupBy(utc_date(start)).agg(first, last).take(_MAX_PERIODS + 1)
-    if len(spans) > _MAX_PERIODS:
-        spans = [rows.agg(first, last).first()]
-    return Periods([Period.of_micros(*span[-2:]) for span in spans])
+    days = rows.where(F.isnotnull(start)).groupBy(utc_date(start).alias("day"))
+    spans = []
+    for first, last in sorted(days.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(stop))).drop("day").collect()):
+        if spans and first - spans[-1][1] < HOUR * MICROS_PER_SECOND:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+    return Periods([Period.of_micros(*span) for span in spans])
+
+
+def among(column: str, values: DataFrame) -> Column:
+    """A filter for a scan that passes at least the rows whose ``column`` is in the one column of ``values``.
+
+    It only saves work before an exact join. More values than a scan could use let every row pass.
+    """
+    listed = [value for (value,) in values.distinct().take(_MAX_PUSHED_VALUES + 1)]
+    return F.col(column).isin(listed) if len(listed) <= _MAX_PUSHED_VALUES else F.lit(True)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the collection queries, stated in DuckDB SQL."""
 
-from moodline.plans.inputs_sql import BODY, MATCHED_FEED, PLACE, SPACE, TOP_ENTRIES
+from moodline.plans.inputs_sql import BODY, MATCHED_FEED, PLACE, SPACE, TOP_ENTRIES, window_start
 
 LANDED_LINES = rf"""
 WITH objects AS (SELECT seq, line, CASE WHEN try(json_type(line)) = 'OBJECT' THEN line END AS doc FROM feed_lines),
@@ -27,6 +27,15 @@ SELECT seq, coalesce(other, if(id_str IS NULL OR text IS NULL OR created_at IS N
 FROM fields
 """
 
+INTAKE_LOG = f"""
+SELECT {window_start("received_at", 3600)} AS hour_start, count(*) AS lines,
+    count(*) FILTER (kind = 'status') AS stored, count(*) FILTER (kind = 'malformed') AS malformed,
+    count(*) FILTER (kind = 'invalid') AS invalid, count(*) FILTER (kind = 'notice') AS notices,
+    count(*) FILTER (kind = 'keep_alive') AS keep_alives,
+    min(created_at) FILTER (kind = 'status') AS oldest_post, max(created_at) FILTER (kind = 'status') AS newest_post
+FROM ({LANDED_LINES}) JOIN feed_lines USING (seq) GROUP BY 1
+"""
+
 TOP_TRENDS = f"WITH {TOP_ENTRIES} SELECT * FROM top_entries"
 
 FLAT_STATUSES = f"""

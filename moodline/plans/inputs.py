@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from moodline.functions.keywords import Keyword
 from moodline.functions.times import Period
 from moodline.operators import messages, trends
+from moodline.operators.delivery import committed_positions
 from moodline.operators.points import current_points, current_posts, ordered_by_seq, select_writes
 from moodline.operators.rows import spread
 from moodline.sources.catalog import point_table
-from moodline.sources.folders import scratch_folder
+from moodline.sources.folders import materialize, scratch_folder
 from moodline.sources.store import KeyedTable
 from moodline.sources.tables import read_table
 
@@ -28,6 +29,11 @@ def keywords(spark: SparkSession, data_dir: str) -> list[Keyword]:
     return trends.followed_keywords(read_table(spark, data_dir, "trend_lists"), PLACE)
 
 
+def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the readers of both topics stand, by their latest commits."""
+    return materialize(committed_positions(read_table(spark, data_dir, "offset_commits")), "positions")
+
+
 def texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table whose rows are costly to parse or score, shared out among the cores."""
     return spread(read_table(spark, data_dir, name))

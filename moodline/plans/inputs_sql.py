@@ -83,11 +83,14 @@ top_entries AS (
 ),
 keywords AS (SELECT rank, keyword FROM top_entries WHERE followed)"""
 
-MATCHED_FEED = f"""{TOP_ENTRIES},
-bodies AS (SELECT *, {BODY} AS body FROM statuses),
+
+def matched_feed(source: str) -> str:
+    """Defines ``feed``: the source's statuses with their ``body``, their ``tag`` and whether they are ``tracked``."""
+    return f"""{TOP_ENTRIES},
+bodies AS (SELECT *, {BODY} AS body FROM {source}),
 searched AS (
     SELECT seq, unnest([id_str, text, lang, "user".id_str, "user".screen_name, extended_tweet.full_text]) AS field
-    FROM statuses
+    FROM {source}
 ),
 matches AS (
     SELECT DISTINCT seq, rank, keyword FROM searched JOIN keywords ON try(regexp_matches(lower(field), lower(keyword)))
@@ -97,6 +100,9 @@ feed AS (
     FROM bodies LEFT JOIN (SELECT seq, arg_min(keyword, rank) AS tag FROM matches GROUP BY seq) USING (seq)
 )"""
 
+
+MATCHED_FEED = matched_feed("statuses")
+
 FIRST_DELIVERY = "(id_str IS NULL OR row_number() OVER (PARTITION BY id_str ORDER BY seq) = 1)"
 
 

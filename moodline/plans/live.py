@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodline.functions.times import HOUR
+from moodline.jobs.backfill import rebuild_points
 from moodline.plans import inputs
 from moodline.sources.catalog import point_table, quarantine_table
 from moodline.sources.folders import scratch_folder
 from moodline.sources.lexicons import load_scorer
-from moodline.sources.replay import replay
-from moodline.sources.tables import read_table, stream_table
+from moodline.sources.tables import read_table, stream_backlogs, stream_table
 from moodline.streaming.application import Application
-from moodline.streaming.batches import await_all
 from moodline.streaming.closed_windows import ClosedMinutes
+from moodline.streaming.live_dashboard import LiveDashboard
 from moodline.streaming.loader import Loader
 from moodline.streaming.origins import OriginLinker
-from moodline.streaming.views import AlertView, HistogramView, MinuteView, View
+from moodline.streaming.views import AlertView, HistogramView, MinuteView, TotalView, View
 
 
 def stream_feed_to_panels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,39 @@ def stream_feed_to_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return application.panels()
 
 
+def stream_lines_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole application from raw lines to all panels, in 30-second windows in which every post counts."""
+    folder = scratch_folder(spark, "lines-to-dashboard")
+    dashboard = LiveDashboard(spark, f"{folder}/panels")
+    application = Application(spark, folder, per_post=True, views=[dashboard])
+    lines = stream_table(spark, data_dir, "feed_lines")
+    application.start(lines, inputs.keywords(spark, data_dir), load_scorer(spark, data_dir))
+    return dashboard.read()
+
+
+def stream_moving_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All panels over the hour up to the newest post, in 30-second windows in which every post counts."""
+    folder = scratch_folder(spark, "moving-dashboard")
+    dashboard = LiveDashboard(spark, folder, past=HOUR)
+    loader = Loader(point_table(spark, f"{folder}/posts", per_post=True), f"{folder}/checkpoint", [dashboard])
+    loader.start_on_writes(stream_table(spark, data_dir, "point_writes")).awaitTermination()
+    return dashboard.read()
+
+
+def stream_after_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the points from archived statuses, go live on the scored topic, and show panels that cover both."""
+    folder = scratch_folder(spark, "after-backfill")
+    minutes = MinuteView(spark, folder)
+    totals = TotalView(spark, folder, minutes)
+    loader = _loader(spark, folder, minutes, totals)
+    archive = read_table(spark, data_dir, "statuses")
+    rebuild_points(archive, inputs.keywords(spark, data_dir), load_scorer(spark, data_dir), loader.points)
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    loader.start_on_messages(stream_table(spark, data_dir, "scored_messages"), quarantine).awaitTermination()
+    both = minutes.read("backfilled").join(totals.read(), "tag")
+    return both.select("tag", "time", "mean_score", "points", "backfilled", "total_points")
+
+
 def stream_live_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trend's sentiment and engagement per minute, revised by each write however late."""
     folder = scratch_folder(spark, "live-panels")
@@ -57,8 +91,7 @@ def stream_sentiment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trend's minutes as published once and for good, without the writes that came too late or too early."""
     closed = ClosedMinutes(spark, scratch_folder(spark, "closed-minutes"))
-    for writes in replay(read_table(spark, data_dir, "point_writes"), "written_at"):
-        await_all(closed.start(writes))
+    closed.start(stream_backlogs(spark, data_dir, "point_writes")).awaitTermination()
     return closed.read()
 
 

@@ -1,7 +1,62 @@
 """The final states of the live panels, stated in DuckDB SQL."""
 
-from moodline.plans.inputs_sql import BODY, LOADED_POINTS, POINTS, RETWEET, histogram, mean, window_end
-from moodline.plans.series_sql import FEED_SENTIMENT
+from moodline.plans.collection_sql import LANDED_LINES
+from moodline.plans.inputs_sql import (
+    BODY,
+    LOADED_POINTS,
+    POINTS,
+    POSTS,
+    RETWEET,
+    clean,
+    histogram,
+    matched_feed,
+    mean,
+    scored,
+    window_end,
+)
+from moodline.plans.series_sql import FEED_POINTS, FEED_SENTIMENT, TOPIC_POINTS
+
+
+def _dashboard(in_range: str) -> str:
+    """All panels over those of the ``posts`` that meet a condition on their ``time`` and the range's ``stop``."""
+    return f"""
+shown AS (
+    SELECT * FROM (SELECT *, {window_end("time", 30)} AS window_end, max(window_end) OVER () AS stop FROM posts)
+    WHERE {in_range}
+), {histogram("shown")}
+SELECT 'score_histogram' AS panel, tag, (SELECT max(stop) FROM shown) AS time, bin, bin_start, bin_end,
+    count::DOUBLE AS value
+FROM histogram
+UNION ALL SELECT 'trend_sentiment', tag, window_end, 0, NULL, NULL, {mean()} FROM shown GROUP BY 2, 3
+UNION ALL SELECT 'engagement_count', tag, window_end, 0, NULL, NULL, count(*) FROM shown GROUP BY 2, 3
+UNION ALL SELECT 'total_count', tag, stop, 0, NULL, NULL, count(*) FROM shown GROUP BY 2, 3
+"""
+
+
+PAST_HOUR_DASHBOARD = f"""WITH {POSTS}, {_dashboard("time >= stop - INTERVAL 1 HOUR")}"""
+
+FEED_DASHBOARD = f"""
+WITH landed AS (
+    SELECT *, struct_pack(id_str := user_id, screen_name) AS "user", struct_pack(full_text) AS extended_tweet
+    FROM ({LANDED_LINES}) WHERE kind = 'status'
+), {matched_feed("landed")}, {scored("feed WHERE tracked AND lang = 'en'", clean("body"))},
+posts AS (
+    SELECT tag, created_at AS time, score FROM scored WHERE tag IS NOT NULL AND score IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tag, created_at, id_str ORDER BY seq DESC) = 1
+), {_dashboard("true")}
+"""
+
+BACKFILLED_PANELS = f"""
+WITH points AS (
+    SELECT * FROM (
+        SELECT *, false AS live FROM ({FEED_POINTS}) UNION ALL SELECT tag, time, score, true FROM ({TOPIC_POINTS})
+    )
+    QUALIFY row_number() OVER (PARTITION BY tag, time ORDER BY live DESC) = 1
+)
+SELECT tag, {window_end("time", 60)} AS time, {mean()} AS mean_score, count(*) AS points,
+    count(*) FILTER (NOT live) AS backfilled, (sum(count(*)) OVER (PARTITION BY tag))::BIGINT AS total_points
+FROM points GROUP BY 1, 2
+"""
 
 FEED_PANELS = f"SELECT *, (sum(points) OVER (PARTITION BY tag))::BIGINT AS total_points FROM ({FEED_SENTIMENT})"
 

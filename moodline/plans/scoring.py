@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +11,15 @@ from moodline.functions.payloads import header_text
 from moodline.functions.scores import polarity
 from moodline.functions.text import clean
 from moodline.operators import vocabulary
-from moodline.operators.delivery import committed_positions
 from moodline.operators.messages import SCORED_FIELDS, parse_scored
 from moodline.operators.statuses import body
 from moodline.plans import inputs
 from moodline.sources.catalog import quarantine_table
-from moodline.sources.folders import materialize, scratch_folder
+from moodline.sources.folders import scratch_folder
 from moodline.sources.lexicons import load_scorer
-from moodline.sources.replay import replay
-from moodline.sources.tables import read_table, stream_table
+from moodline.sources.tables import stream_table
 from moodline.sources.topics import FolderTopic
+from moodline.streaming.batches import run_one_batch
 from moodline.streaming.scorer import PREVIOUS_SCORE_HEADER, start_rescorer, start_scorer
 
 
@@ -65,14 +66,15 @@ def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the backlog behind the committed positions, with a stop and a restart between its instalments."""
+    """Score the backlog behind the committed positions, with a stop and a restart after the first batch."""
     folder = scratch_folder(spark, "backlog")
     topic = FolderTopic(spark, f"{folder}/sentiment")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
     scorer = load_scorer(spark, data_dir)
-    positions = materialize(committed_positions(read_table(spark, data_dir, "offset_commits")), "positions")
-    for messages in replay(read_table(spark, data_dir, "post_messages"), "timestamp"):
-        start_scorer(messages, scorer, topic, quarantine, f"{folder}/checkpoint", positions).awaitTermination()
+    messages, positions = stream_table(spark, data_dir, "post_messages"), inputs.positions(spark, data_dir)
+    start = partial(start_scorer, messages, scorer, topic, quarantine, f"{folder}/checkpoint", positions)
+    run_one_batch(start)
+    start().awaitTermination()
     return parse_scored(topic.read()).select("partition", "offset", "tweet_id", "created_at", "tags", "score")
 
 

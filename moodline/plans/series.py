@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.functions.times import utc_date
 from moodline.jobs import backfill, summaries
+from moodline.operators.delivery import unread, with_unread_flag
+from moodline.operators.messages import parse_scored
 from moodline.operators.panels import series_panel
-from moodline.operators.points import POINT_COLUMNS, long_form
+from moodline.operators.points import POINT_COLUMNS, long_form, message_writes
 from moodline.plans import inputs
 from moodline.sources.catalog import minute_table, point_table, quarantine_table
 from moodline.sources.folders import scratch_folder
 from moodline.sources.lexicons import load_scorer
 from moodline.sources.tables import read_table, stream_table
+from moodline.streaming.batches import run_one_batch
 from moodline.streaming.loader import Loader
 
 
@@ -39,6 +44,22 @@ def stream_load_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.points.read(columns=POINT_COLUMNS)
 
 
+def resume_loading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog behind the committed positions into the points of the finished messages, and say what it did."""
+    folder = scratch_folder(spark, "loader-backlog")
+    points, positions = point_table(spark, f"{folder}/points", order="delivery"), inputs.positions(spark, data_dir)
+    finished = with_unread_flag(inputs.texts(spark, data_dir, "scored_messages"), positions).where(~F.col("is_unread"))
+    points.replace(points.settle(message_writes(parse_scored(finished), points.era())))
+    before = points.read()
+
+    backlog = unread(stream_table(spark, data_dir, "scored_messages"), positions)
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    start = partial(Loader(points, f"{folder}/checkpoint").start_on_messages, backlog, quarantine)
+    run_one_batch(start)
+    start().awaitTermination()
+    return backfill.changes_since(before, points).select(*POINT_COLUMNS, "partition", "offset", "action")
+
+
 def feed_to_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole flow as one batch: from archived statuses to each followed trend's mean sentiment per minute."""
     points = point_table(spark, scratch_folder(spark, "points"))

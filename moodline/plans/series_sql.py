@@ -1,9 +1,11 @@
 """The results of the point table's queries, stated in DuckDB SQL."""
 
 from moodline.plans.inputs_sql import (
+    DELIVERY_DESC,
     LOADED_POINTS,
     MATCHED_FEED,
     POINTS,
+    SCORED_POSTS,
     SHOWN_POINTS,
     STOP,
     clean,
@@ -29,13 +31,33 @@ UNION ALL SELECT *, 'updated' FROM loaded SEMI JOIN existing USING (measurement,
 UNION ALL SELECT *, 'inserted' FROM loaded ANTI JOIN existing USING (measurement, tag, time)
 """
 
-FEED_SENTIMENT = f"""
-WITH {MATCHED_FEED}, {scored("feed WHERE tracked AND lang = 'en'", clean("body"))},
-points AS (
-    SELECT * FROM scored WHERE tag IS NOT NULL AND created_at IS NOT NULL AND score IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY tag, {millis("created_at")} ORDER BY seq DESC) = 1
+RESUMED_POINTS = f"""
+WITH {SCORED_POSTS},
+positions AS (
+    SELECT topic, "partition", arg_max(next_offset, (committed_at, commit_id)) AS next_offset
+    FROM offset_commits GROUP BY ALL
+),
+writes AS (
+    SELECT *, coalesce("offset" < next_offset, false) AS finished
+    FROM scored_posts LEFT JOIN positions USING (topic, "partition") WHERE status = 'ok'
 )
-SELECT tag, {window_end("created_at", 60)} AS time, {mean()} AS mean_score, count(*) AS points FROM points GROUP BY ALL
+SELECT 'sentiment' AS measurement, tags AS tag, created_at AS time, tweet_id, user_id, score,
+    retweet::BIGINT AS retweet, "partition", "offset",
+    CASE WHEN finished THEN 'kept' WHEN bool_or(finished) OVER (PARTITION BY tags, created_at) THEN 'updated'
+         ELSE 'inserted' END AS action
+FROM writes QUALIFY row_number() OVER (PARTITION BY tags, created_at ORDER BY {DELIVERY_DESC}) = 1
+"""
+
+FEED_POINTS = f"""
+WITH {MATCHED_FEED}, {scored("feed WHERE tracked AND lang = 'en'", clean("body"))}
+SELECT tag, {millis("created_at")} AS time, score
+FROM scored WHERE tag IS NOT NULL AND created_at IS NOT NULL AND score IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY tag, {millis("created_at")} ORDER BY seq DESC) = 1
+"""
+
+FEED_SENTIMENT = f"""
+SELECT tag, {window_end("time", 60)} AS time, {mean()} AS mean_score, count(*) AS points
+FROM ({FEED_POINTS}) GROUP BY 1, 2
 """
 
 LONG_FORM = f"""

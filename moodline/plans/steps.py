@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,9 @@ from moodline.plans import inputs
 from moodline.plans.inputs import DASHBOARD_PERIOD
 from moodline.sources.catalog import point_table, quarantine_table
 from moodline.sources.folders import scratch_folder
-from moodline.sources.replay import replay
 from moodline.sources.tables import read_table, stream_table
 from moodline.sources.topics import FolderTopic
-from moodline.streaming.batches import start_batches
+from moodline.streaming.batches import run_one_batch, start_batches
 from moodline.streaming.loader import Loader
 
 _PLACE = ("partition", "offset")
@@ -138,16 +139,18 @@ def cast_point_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_point_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored topic's points in one batch and read them back."""
     table = point_table(spark, scratch_folder(spark, "points"))
-    table.replace(table.settle(points.message_writes(_readable_scored(spark, data_dir))))
+    table.replace(table.settle(points.message_writes(_readable_scored(spark, data_dir), table.era())))
     return table.read(columns=points.POINT_COLUMNS)
 
 
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the scored topic with a loader that is down while each instalment arrives, and read the points back."""
+    """Load the scored topic with a loader that is stopped after one batch and restarted, and read the points back."""
     folder = scratch_folder(spark, "resumed-loader")
     loader = Loader(point_table(spark, f"{folder}/points"), f"{folder}/checkpoint")
-    for arrived in replay(read_table(spark, data_dir, "scored_messages"), "timestamp"):
-        loader.start_on_messages(arrived, quarantine_table(spark, f"{folder}/quarantine")).awaitTermination()
+    quarantine = quarantine_table(spark, f"{folder}/quarantine")
+    start = partial(loader.start_on_messages, stream_table(spark, data_dir, "scored_messages"), quarantine)
+    run_one_batch(start)
+    start().awaitTermination()
     return loader.points.read(columns=points.POINT_COLUMNS)
 
 

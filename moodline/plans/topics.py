@@ -10,8 +10,7 @@ from moodline.operators.messages import POST_FIELDS, SCORED_FIELDS, parse_posts,
 from moodline.plans import inputs
 from moodline.sources.catalog import quarantine_table
 from moodline.sources.folders import materialize, scratch_folder
-from moodline.sources.replay import replay
-from moodline.sources.tables import read_table
+from moodline.sources.tables import read_table, stream_backlogs
 from moodline.sources.topics import FolderTopic
 from moodline.streaming.deduplicator import start_deduplicator
 
@@ -52,12 +51,12 @@ def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the raw topic through the deduplicator and decode the first deliveries that it published."""
+    """Stream the raw topic through the deduplicator and decode the first deliveries that it published."""
     folder = scratch_folder(spark, "deduplicator")
     topic = FolderTopic(spark, f"{folder}/first_deliveries")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
-    for messages in replay(read_table(spark, data_dir, "post_messages"), "timestamp"):
-        start_deduplicator(messages, topic, quarantine, f"{folder}/checkpoint").awaitTermination()
+    messages = stream_backlogs(spark, data_dir, "post_messages")
+    start_deduplicator(messages, topic, quarantine, f"{folder}/checkpoint").awaitTermination()
     return parse_posts(topic.read()).select("tweet_id", "partition", "offset", "created_at", "tags", "tweet_body")
 
 

@@ -5,20 +5,49 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from moodline import schemas
-from moodline.sources.store import KeyedTable
+from moodline.sources import folders
+from moodline.sources.store import KeyedTable, SnapshotTable
 
 POINT_KEY = ("time", "tag", "measurement")
-WRITE_ORDER = ("seq", "partition", "offset")
+POST_KEY = (*POINT_KEY, "tweet_id")
+WRITE_ORDERS = {
+    "feed": ("era", "seq", "delivered", "partition", "offset"),
+    "delivery": ("era", "delivered", "partition", "offset"),
+}
 
+_STORED_POINT = f"{schemas.POINT}, era int, seq bigint, delivered timestamp, partition bigint, offset bigint"
 
-def point_table(spark: SparkSession, path: str, per_post: bool = False) -> KeyedTable:
-    """The time series: the last write per measurement, tag and time.
 
-    With ``per_post``, different posts of one instant are all kept. A table must always be opened the same way.
+class PointTable(KeyedTable):
+    """The time series. A write of a later ``era`` replaces any of an earlier one.
+
+    Backfilled points are of era 0. Each merge has an era of its own, between those of the loader's writes before and
+    after it.
+    """
+
+    def era(self) -> int:
+        """The era of the loader's writes. It changes with every backfill or merge, which tells views to recount."""
+        return folders.read_note(self.spark, f"{self.path}/eras").get("live", 1)
+
+    def claim_era(self) -> int:
+        """Announce a write that bypasses the loader, and return an era that is later than all so far."""
+        claimed = self.era() + 1
+        folders.write_note(self.spark, f"{self.path}/eras", {"live": claimed + 1})
+        return claimed
+
+
+def point_table(spark: SparkSession, path: str, per_post: bool | None = None, order: str | None = None) -> PointTable:
+    """The last write per measurement, tag and time, or with ``per_post`` per post of that instant.
+
+    In the ``order`` 'feed', the last write is that of the status with the highest ``seq``; messages without one come
+    before all others, in the order of delivery. 'delivery' ignores ``seq``, and suits a topic that mixes both kinds.
+
+    A table remembers both choices and refuses others. A new one is by default keyed by point and in the feed's order.
     """
-    schema = f"{schemas.POINT}, seq bigint, partition bigint, offset bigint"
-    key = (*POINT_KEY, "tweet_id") if per_post else POINT_KEY
-    return KeyedTable(spark, path, schema, key, WRITE_ORDER, dated_by="time")
+    stored = SnapshotTable(spark, path, _STORED_POINT).manifest()
+    key = {None: stored.get("key", POINT_KEY), False: POINT_KEY, True: POST_KEY}[per_post]
+    columns = WRITE_ORDERS[order] if order else stored.get("order", WRITE_ORDERS["feed"])
+    return PointTable(spark, path, _STORED_POINT, key, columns, dated_by="time")
 
 
 def minute_table(spark: SparkSession, path: str) -> KeyedTable:

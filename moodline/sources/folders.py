@@ -1,9 +1,11 @@
-"""Folders on whichever file system the cluster shares. The library only ever adds to them; it deletes nothing."""
+"""Folders on whichever file system the cluster shares. Nothing here changes or deletes a file."""
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +65,34 @@ def reveal(spark: SparkSession, hidden: str, path: str) -> None:
         raise OSError(f"Could not rename {hidden} to {path}.")
 
 
+def write_note(spark: SparkSession, folder: str, note: dict) -> None:
+    """Add a small JSON note to a folder. It appears all at once and supersedes the earlier ones."""
+    hidden = f"{folder}/_{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, hidden)
+    with closing(file_system.create(location)) as stream:
+        stream.write(json.dumps(note).encode())
+    reveal(spark, hidden, f"{folder}/{next_number(spark, folder)}")
+
+
+def read_note(spark: SparkSession, folder: str) -> dict:
+    """A folder's newest note, or an empty one."""
+    numbers = numbers_in(spark, folder)
+    if not numbers:
+        return {}
+    file_system, location = _locate(spark, f"{folder}/{numbers[-1]}")
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def numbers_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder that ``next_number`` gave, oldest first."""
+    return [name for name in names_in(spark, path) if name.isdigit()]
+
+
+def next_number(spark: SparkSession, path: str) -> str:
+    return f"{max(map(int, numbers_in(spark, path)), default=0) + 1:08d}"
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,10 @@ On a cluster with a transactional table format, these classes are the one place
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +29,20 @@ def append_missing(rows: DataFrame, path: str, key: str) -> None:
     spark = rows.sparkSession
     if folders.exists(spark, path):
         rows = rows.join(spark.read.schema(rows.schema).parquet(path), key, "left_anti")
-    hidden = _write_hidden(rows, path)
-    for name in folders.names_in(spark, hidden):
+    _move_files(spark, _write_hidden(rows, path), path)
+
+
+def append_once(rows: DataFrame, path: str, batch: str) -> None:
+    """Add a named batch to a plain Parquet folder without reading that. A repeat only completes an unfinished move."""
+    staged = AppendLog(rows.sparkSession, f"{path}/_batches", rows.schema.toDDL())
+    staged.append(rows, batch)
+    _move_files(rows.sparkSession, f"{staged.path}/{batch}", path)
+
+
+def _move_files(spark: SparkSession, staged: str, path: str) -> None:
+    for name in folders.names_in(spark, staged):
         if name.endswith(".parquet"):
-            folders.reveal(spark, f"{hidden}/{name}", f"{path}/{name}")
+            folders.reveal(spark, f"{staged}/{name}", f"{path}/{name}")
 
 
 def _write_hidden(rows: DataFrame, path: str) -> str:
@@ -42,56 +55,98 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+class _Part(NamedTuple):
+    """A folder of files: a version's ``rows`` or ``upserts`` of one ``day``, which is empty in an undated table."""
+
+    version: str
+    kind: str
+    day: str
+
+    def may_hold(self, period: Period | Periods | None) -> bool:
+        try:
+            return period is None or period.touches(date.fromisoformat(self.day.removeprefix("date=")))
+        except ValueError:
+            return True
+
+
 class SnapshotTable:
     """A table that is replaced as a whole.
 
     Each ``replace`` writes the next numbered version, and readers take the newest that is complete. With
-    ``dated_by``, rows are partitioned by that column's UTC ``date`` and sorted by it, for reads by time range.
+    ``dated_by``, rows are partitioned by that column's UTC ``date``, and a read of a period does not even list the
+    other days' files. Within a file, rows are sorted by ``clustered_by`` and then by time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None, clustered_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.dated_by = dated_by
+        self.clustered_by = clustered_by
+
+    def exists(self) -> bool:
+        return self._current() is not None
 
     def replace(self, rows: DataFrame) -> None:
-        if self.dated_by:
-            rows = rows.withColumn("_hour", window_start(self.dated_by, HOUR)).hint("rebalance", "_hour")
-        self._add_version(rows)
+        self._add_version(self._by_hour(rows))
+
+    def clear(self) -> None:
+        if self.exists():
+            self._add_version(no_rows(self.spark, self.schema))
 
     def read(self, period: Period | Periods | None = None) -> DataFrame:
-        return self._scan(self._current(), "rows", period)
+        return self._scan(self._own_parts(self._current(), "rows"), period)
 
-    def _versions(self) -> list[str]:
-        return [name for name in folders.names_in(self.spark, self.path) if name.isdigit()]
+    def manifest(self) -> dict:
+        """What the current version says about itself; nothing unless a ``KeyedTable`` wrote it."""
+        return self._manifest(self._current())
 
-    def _current(self) -> str | None:
-        return next((version for version in reversed(self._versions()) if self._has(version, "rows/_SUCCESS")), None)
+    def _manifest(self, version: str | None) -> dict:
+        return folders.read_note(self.spark, f"{self.path}/{version}/manifest") if version else {}
 
-    def _has(self, version: str | None, part: str) -> bool:
-        return version is not None and folders.exists(self.spark, f"{self.path}/{version}/{part}")
+    def _current(self) -> str | None:
+        newest_first = reversed(folders.numbers_in(self.spark, self.path))
+        complete = (name for name in newest_first if folders.exists(self.spark, f"{self.path}/{name}/rows/_SUCCESS"))
+        return next(complete, None)
+
+    def _own_parts(self, version: str | None, *kinds: str) -> list[_Part]:
+        parts = []
+        for kind in kinds if version else ():
+            folder = f"{self.path}/{version}/{kind}"
+            if self.dated_by:
+                parts += [_Part(version, kind, day) for day in folders.names_in(self.spark, folder) if "=" in day]
+            elif folders.exists(self.spark, folder):
+                parts.append(_Part(version, kind, ""))
+        return parts
+
+    def _folder(self, part: _Part) -> str:
+        return "/".join((self.path, *part)).rstrip("/")
+
+    def _by_hour(self, rows: DataFrame) -> DataFrame:
+        if not self.dated_by:
+            return rows
+        return rows.withColumn("_hour", window_start(self.dated_by, HOUR)).hint("rebalance", "_hour")
 
     def _add_version(self, rows: DataFrame) -> None:
-        number = max(map(int, self._versions()), default=0) + 1
-        self._write(rows, f"{self.path}/{number:08d}/rows", "errorifexists")
+        self._write(rows, f"{self.path}/{folders.next_number(self.spark, self.path)}/rows", "errorifexists")
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         rows = _conform(rows, self.schema)
         if self.dated_by:
-            rows = rows.withColumn("date", utc_date(self.dated_by)).sortWithinPartitions("date", self.dated_by)
+            rows = rows.withColumn("date", utc_date(self.dated_by))
+            rows = rows.sortWithinPartitions("date", *self.clustered_by, self.dated_by)
         # The marker tells a complete version, so it is written even where the cluster has turned it off.
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder, mode, partitionBy="date" if self.dated_by else None)
 
-    def _scan(self, version: str | None, part: str, period: Period | Periods | None) -> DataFrame:
-        if not self._has(version, part):
+    def _scan(self, parts: Sequence[_Part], period: Period | Periods | None = None) -> DataFrame:
+        paths = [self._folder(part) for part in parts if part.may_hold(period)]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        stored = StructType(list(self.schema)).add("date", "date") if self.dated_by else self.schema
-        rows = self.spark.read.schema(stored).parquet(f"{self.path}/{version}/{part}")
-        if period:
-            rows = rows.where(period.touches_date("date") & period.holds(self.dated_by))
-        return rows.select(*self.schema.names)
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.where(period.holds(self.dated_by)) if period else rows
 
 
 class KeyedTable(SnapshotTable):
@@ -100,6 +155,9 @@ class KeyedTable(SnapshotTable):
     An upsert only appends, so it costs what its own rows cost, and writing the same rows twice changes nothing.
     Reads settle which row is last; ``compact`` settles it for good. The rows of one ``replace`` or ``upsert`` must
     have distinct keys, which ``settle`` ensures.
+
+    Each version has a manifest. It records key and order, so that the table is never used with others, and the folders
+    that the version takes over from earlier ones, so that a compaction rewrites only the days that need it.
     """
 
     def __init__(
@@ -110,13 +168,15 @@ class KeyedTable(SnapshotTable):
         key: Sequence[str],
         order: Sequence[str],
         dated_by: str | None = None,
+        clustered_by: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, dated_by)
-        self.key = key
-        self.order = order
+        super().__init__(spark, path, schema, dated_by, clustered_by)
+        self.key = list(key)
+        self.order = list(order)
 
     def upsert(self, rows: DataFrame) -> None:
         if version := self._current():
+            self._manifest(version)
             self._write(rows, f"{self.path}/{version}/upserts", "append")
         else:
             self._add_version(rows)
@@ -126,33 +186,63 @@ class KeyedTable(SnapshotTable):
         return latest(rows.select(*self.schema.names), self.key, self.order)
 
     def compact(self) -> None:
-        """Fold the upserts into a new version. No other job may write to the table meanwhile."""
-        self.replace(self.settle(self.history()))
+        """Fold the upserts into a new version of their days. No other job may write to the table meanwhile."""
+        parts = self._parts()
+        self._fold(parts, {part.day for part in parts if part.kind == "upserts"})
 
     def compact_if_worthwhile(self) -> None:
-        """Compact once the upserts cost as much to read as the rest, so a large table is rewritten only rarely."""
-        version = self._current()
-        if self._has(version, "upserts"):
-            folder = f"{self.path}/{version}"
-            rows, upserts = (folders.reading_cost(self.spark, f"{folder}/{part}") for part in ("rows", "upserts"))
-            if upserts >= rows:
-                self.compact()
+        """Compact the days whose upserts cost as much to read as the rest, so a large day is rewritten only rarely."""
+        parts, costs = self._parts(), Counter()
+        days = {part.day for part in parts if part.kind == "upserts"}
+        for part in parts:
+            if part.day in days:
+                costs[part.day, part.kind] += folders.reading_cost(self.spark, self._folder(part))
+        self._fold(parts, {day for day in days if costs[day, "upserts"] >= costs[day, "rows"]})
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions that the current one does not need, and that may be expired."""
+        current, needed = self._current() or "", set(self._parts())
+        earlier = (version for version in folders.numbers_in(self.spark, self.path) if version < current)
+        parts = (part for version in earlier for part in self._own_parts(version, "rows", "upserts"))
+        return [self._folder(part) for part in parts if part not in needed]
 
     def read(self, period: Period | Periods | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows. Naming the wanted ``columns`` keeps the others out of the scan and the shuffle."""
+        """The current rows. Only days with upserts are shuffled, and of those only the wanted ``columns``."""
         columns = columns or self.schema.names
-        version = self._current()
-        if not self._has(version, "upserts"):
-            return self._scan(version, "rows", period).select(*columns)
+        parts = [part for part in self._parts() if part.may_hold(period)]
+        days = {part.day for part in parts if part.kind == "upserts"}
+        settled = self._scan([part for part in parts if part.day not in days], period).select(*columns)
+        if not days:
+            return settled
         needed = dict.fromkeys((*self.key, *self.order, *columns))
-        return latest(self._history(version, period).select(*needed), self.key, self.order).select(*columns)
+        unsettled = self._scan([part for part in parts if part.day in days], period).select(*needed)
+        return latest(unsettled, self.key, self.order).select(*columns).union(settled)
 
     def history(self, period: Period | Periods | None = None) -> DataFrame:
-        """The rows of the last ``replace`` and of every upsert since, overwritten ones included."""
-        return self._history(self._current(), period)
+        """All rows that no compaction has removed yet, overwritten ones included."""
+        return self._scan(self._parts(), period)
 
-    def _history(self, version: str | None, period: Period | Periods | None) -> DataFrame:
-        return self._scan(version, "rows", period).union(self._scan(version, "upserts", period))
+    def _manifest(self, version: str | None) -> dict:
+        stored = super()._manifest(version)
+        if stored and (stored["key"], stored["order"]) != (self.key, self.order):
+            raise ValueError(f"The table at {self.path} has the key {stored['key']} and the order {stored['order']}.")
+        return stored
+
+    def _parts(self) -> list[_Part]:
+        version = self._current()
+        inherited = [_Part(*part) for part in self._manifest(version).get("inherited", ())]
+        return inherited + self._own_parts(version, "rows", "upserts")
+
+    def _fold(self, parts: Sequence[_Part], days: Collection[str]) -> None:
+        if days:
+            rows = self.settle(self._scan([part for part in parts if part.day in days]))
+            self._add_version(self._by_hour(rows), [part for part in parts if part.day not in days])
+
+    def _add_version(self, rows: DataFrame, inherited: Sequence[_Part] = ()) -> None:
+        manifest = self.manifest() | {"key": self.key, "order": self.order, "inherited": inherited}
+        folder = f"{self.path}/{folders.next_number(self.spark, self.path)}"
+        folders.write_note(self.spark, f"{folder}/manifest", manifest)
+        self._write(rows, f"{folder}/rows", "errorifexists")
 
 
 class AppendLog:
@@ -171,10 +261,12 @@ class AppendLog:
             hidden = _write_hidden(_conform(rows, self.schema), self.path)
             folders.reveal(self.spark, hidden, f"{self.path}/{batch}")
 
-    def read(self) -> DataFrame:
-        if not folders.exists(self.spark, self.path):
+    def read(self, batch: str | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        path = f"{self.path}/{batch}" if batch else self.path
+        if not folders.exists(self.spark, path):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(path)
 
     def stream(self, **options: object) -> DataFrame:
         if not folders.exists(self.spark, self.path):

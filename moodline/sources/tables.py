@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodline import schemas
 
@@ -13,15 +14,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def batch_limit(spark: SparkSession, bytes_per_core: int | None = BYTES_PER_CORE) -> dict[str, int]:
-    """The option that sizes a file stream's batches to the cluster. With None, a batch holds all that has arrived."""
-    return {"maxBytesPerTrigger": bytes_per_core * spark.sparkContext.defaultParallelism} if bytes_per_core else {}
+def batch_limit(spark: SparkSession, bytes_per_core: int | None = None) -> dict[str, int]:
+    """The option that sizes a file stream's batches to the cluster."""
+    return {"maxBytesPerTrigger": (bytes_per_core or BYTES_PER_CORE) * spark.sparkContext.defaultParallelism}
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_core: int | None = BYTES_PER_CORE
-) -> DataFrame:
-    """The table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).options(**batch_limit(spark, bytes_per_core))
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_core: int | None = None) -> DataFrame:
+    """The table as a stream of its files, oldest first, in batches of a bounded size."""
+    return _stream(spark, data_dir, name, batch_limit(spark, bytes_per_core))
+
+
+def stream_backlogs(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table as a stream in which a batch holds all that has arrived, for jobs that go by the order of the rows.
+
+    The files' dates say nothing about that order, so a backlog that was cut by them would give another result.
+    """
+    return _stream(spark, data_dir, name, {})
+
+
+def stream_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``line`` of a folder's text files, with its file's date as ``received_at`` and the ``split`` it is in."""
+    split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.readStream.options(**batch_limit(spark)).text(folder)
+    return lines.select("value", "_metadata.file_modification_time", split).toDF("line", "received_at", "split")
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, options: dict[str, int]) -> DataFrame:
+    reader = spark.readStream.schema(schemas.TABLES[name]).options(**options)
     # A file stream wants a folder or a pattern. The braces make a pattern of the name, which fits a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -14,14 +14,19 @@ from moodline.sources.tables import batch_limit
 
 KAFKA_SCHEME = "kafka://"
 START_POSITIONS = ("earliest", "latest")
+MESSAGES_PER_CORE = 500_000
 
 
 class Topic(Protocol):
     def read(self) -> DataFrame:
         """All messages so far."""
 
-    def stream(self, checkpoint: str, start: str = "earliest") -> DataFrame:
-        """The messages as a stream. ``start`` only counts for the first run of the job with that ``checkpoint``."""
+    def stream(self, checkpoint: str, start: str = "earliest", whole_backlogs: bool = False) -> DataFrame:
+        """The messages as a stream. ``start`` only counts for the first run of the job with that ``checkpoint``.
+
+        Batches are sized to the cluster. With ``whole_backlogs``, for jobs that go by the order of the messages across
+        partitions, each holds all that has arrived.
+        """
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send rows of ``value``, ``headers``, ``partition`` and ``offset``. A broker assigns its own last two."""
@@ -38,8 +43,8 @@ class FolderTopic:
     def read(self) -> DataFrame:
         return self._log.read()
 
-    def stream(self, checkpoint: str, start: str = "earliest") -> DataFrame:
-        messages = self._log.stream(**batch_limit(self._spark))
+    def stream(self, checkpoint: str, start: str = "earliest", whole_backlogs: bool = False) -> DataFrame:
+        messages = self._log.stream(**({} if whole_backlogs else batch_limit(self._spark)))
         first_start = AppendLog(self._spark, f"{checkpoint}/start", POSITION)
         if _checked(start) == "latest":
             first_start.append(end_positions(self.read()), "latest")
@@ -62,9 +67,14 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return _as_messages(self._spark.read.format(self._connector).options(**self.read_options).load())
 
-    def stream(self, checkpoint: str, start: str = "earliest") -> DataFrame:
-        reader = self._spark.readStream.format(self._connector).options(**self.read_options)
-        return _as_messages(reader.option("startingOffsets", _checked(start)).load())
+    def stream(self, checkpoint: str, start: str = "earliest", whole_backlogs: bool = False) -> DataFrame:
+        cores = self._spark.sparkContext.defaultParallelism
+        options = {**self.read_options, "startingOffsets": _checked(start), "minPartitions": cores}
+        # A topic has few partitions, so the connector is asked to cut them into tasks of a bounded size.
+        options["maxRecordsPerPartition"] = MESSAGES_PER_CORE
+        if not whole_backlogs:
+            options["maxOffsetsPerTrigger"] = MESSAGES_PER_CORE * cores
+        return _as_messages(self._spark.readStream.format(self._connector).options(**options).load())
 
     def publish(self, messages: DataFrame, batch: str) -> None:
         records = messages.select("value", "headers")

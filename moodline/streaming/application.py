@@ -1,4 +1,4 @@
-"""The whole application: collector, scorer and loader, linked by two topics, with the panels at the end."""
+"""The whole application: intake, collector, scorer and loader, linked by two topics, with the panels at the end."""
 
 from __future__ import annotations
 
@@ -13,37 +13,55 @@ from moodline.operators.statuses import ENGLISH
 from moodline.sources.catalog import point_table, quarantine_table
 from moodline.sources.topics import open_topic
 from moodline.streaming.collector import start_collector
+from moodline.streaming.intake import FeedIntake
 from moodline.streaming.loader import Loader
 from moodline.streaming.scorer import start_scorer
-from moodline.streaming.views import MinuteView, TotalView
+from moodline.streaming.views import MinuteView, TotalView, View
 
 
 class Application:
     """Keeps its tables, checkpoints and, unless other addresses are given, its topics in ``folder``.
 
-    Each stage has its own checkpoint and can be stopped and started again while the others run.
+    Each stage has its own checkpoint and can be stopped and started again while the others run. The loader keeps the
+    ``views`` current, by default the minutes and totals. With ``per_post`` they count every post, not every point.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, raw_topic: str | None = None, scored_topic: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        raw_topic: str | None = None,
+        scored_topic: str | None = None,
+        per_post: bool | None = None,
+        views: Sequence[View] | None = None,
+    ):
+        self.intake = FeedIntake(spark, folder)
         self.raw_topic = open_topic(spark, raw_topic or f"{folder}/topics/posts")
         self.scored_topic = open_topic(spark, scored_topic or f"{folder}/topics/sentiment")
-        self.points = point_table(spark, f"{folder}/points")
+        self.points = point_table(spark, f"{folder}/points", per_post)
         self.unscored = quarantine_table(spark, f"{folder}/quarantine/scorer")
         self.unloaded = quarantine_table(spark, f"{folder}/quarantine/loader")
         self._minutes = MinuteView(spark, f"{folder}/panels")
         self._totals = TotalView(spark, f"{folder}/panels", self._minutes)
+        self._views = [self._minutes, self._totals] if views is None else views
         self._checkpoints = f"{folder}/checkpoints"
 
     def start(
         self,
-        statuses: DataFrame,
+        feed: DataFrame,
         keywords: Sequence[Keyword],
         scorer: Scorer,
         languages: Sequence[str] = ENGLISH,
         interval: float | None = None,
     ) -> list[StreamingQuery]:
-        """Start all stages side by side. Without an ``interval``, run them in turn until each has caught up."""
+        """Start all stages side by side. Without an ``interval``, run them in turn until each has caught up.
+
+        The ``feed`` is a stream of statuses, or of raw lines, which are landed first.
+        """
+        is_raw = "line" in feed.columns
+        statuses = self.intake.statuses() if is_raw else feed
         stages = (
+            *([lambda: self.intake.start(feed, interval)] if is_raw else []),
             lambda: self.start_collector(statuses, keywords, languages, interval),
             lambda: self.start_scorer(scorer, interval),
             lambda: self.start_loader(interval),
@@ -71,7 +89,7 @@ class Application:
         return start_scorer(messages, scorer, self.scored_topic, self.unscored, checkpoint, interval=interval)
 
     def start_loader(self, interval: float | None = None) -> StreamingQuery:
-        loader = Loader(self.points, f"{self._checkpoints}/loader", [self._minutes, self._totals])
+        loader = Loader(self.points, f"{self._checkpoints}/loader", self._views)
         return loader.start_on_messages(self.scored_topic.stream(loader.checkpoint), self.unloaded, interval)
 
     def panels(self) -> DataFrame:

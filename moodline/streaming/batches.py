@@ -18,6 +18,7 @@ DEFAULT_INTERVAL = 5.0
 TIDY_EVERY = 60
 
 _POLL_SECONDS = 1
+_NO_SECOND_BATCH = 1e9
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,12 @@ def start_batches(
     return triggered(stream, checkpoint, interval).outputMode(output_mode).foreachBatch(on_batch).start()
 
 
+def run_one_batch(start: Callable[[float], StreamingQuery]) -> None:
+    """Start a job with an ``interval`` that never comes round, and stop it after its first batch, whatever is left."""
+    query = start(_NO_SECOND_BATCH)
+    await_all([query], until=lambda: not query.status["isTriggerActive"] and "Waiting" in query.status["message"])
+
+
 def await_all(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
     """Wait until all queries have ended or ``until`` says so. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -2,58 +2,64 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodline import schemas
-from moodline.functions.scores import mean_score
-from moodline.functions.times import MINUTE, shift
+from moodline.functions.times import MICROS_PER_SECOND, MINUTE, shift, window_end
+from moodline.operators.panels import series_panel
 from moodline.operators.points import select_writes
-from moodline.streaming.batches import triggered
+from moodline.operators.rows import cached, latest
+from moodline.sources.store import AppendLog
+from moodline.streaming.batches import Batch, start_batches
 
 _CLOSED_MINUTE = "tag string, time timestamp, points bigint, mean_score double"
-# A watermark starts at 1970 and would silently drop older writes, so the event clock counts from the year 1.
-_SECONDS_BEFORE_1970 = 62_135_596_800
+_OPEN_POINT = "tag string, time timestamp, seq bigint, score double"
 
 
-@dataclass(frozen=True)
 class ClosedMinutes:
     """Appends each tag's minute once, and sets aside the writes made more than ``tolerance`` seconds from their time.
 
-    Writes must arrive in the order of ``written_at``. No later write within the tolerance can then be more than twice
-    the tolerance older than the newest so far. That is the watermark, so it closes minutes without dropping a write.
+    A minute closes when it ended twice the tolerance before the newest point. If batches follow the order of
+    ``written_at``, as whole backlogs do, no later write within the tolerance can be for it. Should one come all the
+    same, it is set aside too. A watermark would drop it unrecorded, so the open minutes' points are kept in a table.
     """
 
-    spark: SparkSession
-    folder: str
-    tolerance: int = 5 * MINUTE
-
-    def start(self, writes: DataFrame, interval: float | None = None) -> list[StreamingQuery]:
-        writes = select_writes(writes)
-        on_time = F.col("written_at").between(shift("time", -self.tolerance), shift("time", self.tolerance))
-        points = (
-            writes.where(on_time)
-            .withColumn("clock", shift("time", _SECONDS_BEFORE_1970))
-            .withWatermark("clock", f"{2 * self.tolerance} seconds")
-            .groupBy(F.window("clock", "1 minute"), "tag", "time")
-            .agg(F.max_by("score", "seq").alias("score"))
-        )
-        minutes = points.groupBy("window", "tag").agg(F.count("*").alias("points"), mean_score().alias("mean_score"))
-        end = shift("window.end", -_SECONDS_BEFORE_1970)
-        outputs = {
-            "minutes": minutes.select("tag", end.alias("time"), "points", "mean_score"),
-            "set_aside": writes.where(~on_time),
-        }
-        return [
-            triggered(rows, f"{self.folder}/checkpoints/{name}", interval).start(f"{self.folder}/{name}", "parquet")
-            for name, rows in outputs.items()
-        ]
+    def __init__(self, spark: SparkSession, folder: str, tolerance: int = 5 * MINUTE):
+        self._tolerance = tolerance
+        self._checkpoint = f"{folder}/checkpoint"
+        self._minutes = AppendLog(spark, f"{folder}/minutes", _CLOSED_MINUTE)
+        self._set_aside = AppendLog(spark, f"{folder}/set_aside", schemas.POINT_WRITE)
+        self._open_after = AppendLog(spark, f"{folder}/open", _OPEN_POINT)
+
+    def start(self, writes: DataFrame, interval: float | None = None) -> StreamingQuery:
+        return start_batches(select_writes(writes), self._close, self._checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_CLOSED_MINUTE).parquet(f"{self.folder}/minutes")
+        return self._minutes.read()
 
     def read_set_aside(self) -> DataFrame:
-        return self.spark.read.schema(schemas.POINT_WRITE).parquet(f"{self.folder}/set_aside")
+        return self._set_aside.read()
+
+    def open_after(self, batch_number: int) -> DataFrame:
+        """All the state that a batch leaves to the next: the points of the minutes that are still open."""
+        return self._open_after.read(str(batch_number))
+
+    def _close(self, batch: Batch) -> None:
+        carried = self.open_after(batch.number - 1)
+        on_time = F.col("written_at").between(shift("time", -self._tolerance), shift("time", self._tolerance))
+        counts = F.coalesce(on_time & ~self._is_closed_by(carried), F.lit(False))
+        self._set_aside.append(batch.rows.where(~counts), batch.name)
+
+        writes = carried.union(batch.rows.where(counts).select(*carried.columns))
+        with cached(latest(writes, ("time", "tag"), ("seq",))) as points:
+            closed = self._is_closed_by(points)
+            self._minutes.append(series_panel(points.where(closed)), batch.name)
+            self._open_after.append(points.where(~closed).hint("rebalance"), str(batch.number))
+
+    def _is_closed_by(self, points: DataFrame) -> Column:
+        """Whether these points close a row's minute. The newest point's own minute is open, so it is always carried."""
+        newest = F.lit(points.agg(F.max(F.unix_micros("time"))).first()[0])
+        is_closed = F.unix_micros(window_end("time", MINUTE)) + 2 * self._tolerance * MICROS_PER_SECOND <= newest
+        return F.coalesce(is_closed, F.lit(False))

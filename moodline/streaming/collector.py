@@ -34,7 +34,7 @@ def start_collector(
     def publish(batch: Batch) -> None:
         topic.publish(encode_posts(collect(spread(batch.rows), keywords, languages, strict_retweets)), batch.name)
 
-    return start_batches(statuses, publish, checkpoint, interval)
+    return start_batches(in_languages(statuses, languages), publish, checkpoint, interval)
 
 
 def collect_up_to(
@@ -47,7 +47,10 @@ def collect_up_to(
     strict_retweets: bool = False,
     interval: float | None = None,
 ) -> None:
-    """Run the collector until it has published its first ``limit`` posts, counted over all batches and restarts."""
+    """Run the collector until it has published its first ``limit`` posts, counted over all batches and restarts.
+
+    What a batch has published cannot be taken back, so a backlog must come as one batch; see ``stream_backlogs``.
+    """
     published = AppendLog(statuses.sparkSession, f"{checkpoint}/published", "seq bigint")
     full = Event()
 

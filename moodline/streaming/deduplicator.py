@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodline.operators.messages import DELIVERY_ORDER, post_id
 from moodline.operators.rows import cached, with_costly_column
+from moodline.session import state_on_disk
 from moodline.sources.store import KeyedTable
 from moodline.sources.topics import Topic
 from moodline.streaming.batches import Batch, start_batches
@@ -20,7 +21,7 @@ def start_deduplicator(
 
     ``dropDuplicates`` would keep any one of a batch's repeats. Here the state store remembers, per post, only where
     its first message lay. Those places reach each batch beside its messages, and pick the ones to publish. An earlier
-    batch always wins, because what it has published cannot be taken back.
+    batch always wins, because what it has published cannot be taken back, so a backlog must come as one batch.
     """
     identified = with_costly_column(messages, "tweet_id", post_id()).withColumn("batch_time", F.current_timestamp())
     firsts = (
@@ -38,4 +39,5 @@ def start_deduplicator(
         batch.tidy([quarantine])
 
     both = identified.unionByName(firsts, allowMissingColumns=True)
-    return start_batches(both, publish, checkpoint, interval, output_mode="update")
+    with state_on_disk(messages.sparkSession):
+        return start_batches(both, publish, checkpoint, interval, output_mode="update")

@@ -15,20 +15,22 @@ from moodline.operators.messages import parse_scored, unloadable
 from moodline.operators.panels import touched_windows
 from moodline.operators.points import message_writes, ordered_by_seq, select_writes
 from moodline.operators.rows import cached, spread
+from moodline.sources.catalog import PointTable
 from moodline.sources.store import KeyedTable
 from moodline.streaming.batches import TIDY_EVERY, Batch, start_batches
-from moodline.streaming.views import View
+from moodline.streaming.views import View, catch_up
 
 
 @dataclass(frozen=True)
 class Loader:
     """Upserts points and then refreshes ``views`` in their order. No write is too late, and a replay changes nothing.
 
-    Views are revised by batch number, so their tables and the checkpoint must be kept or given up together. With
-    a ``tag_model``, untagged posts are loaded under their predicted tag.
+    At its start, the views take in whatever reached the table in another way. They are revised by batch number, so
+    their tables and the checkpoint must be kept or given up together. With a ``tag_model``, untagged posts are loaded
+    under their predicted tag.
     """
 
-    points: KeyedTable
+    points: PointTable
     checkpoint: str
     views: Sequence[View] = ()
     tag_model: DataFrame | None = None
@@ -44,18 +46,23 @@ class Loader:
             if self.tag_model is not None:
                 parsed = fill_missing_tags(parsed, self.tag_model)
             with cached(parsed.drop("tweet_body", "user_name")) as posts:
-                quarantine.upsert(posts.where(unloadable()).hint("rebalance"))
-                self._apply(message_writes(posts), batch)
+                self._apply(message_writes(posts, self.points.era()), batch)
+                if not posts.where(unloadable()).isEmpty():
+                    quarantine.upsert(posts.where(unloadable()).hint("rebalance"))
             batch.tidy([quarantine], self.tidy_every)
 
+        catch_up(self.views, self.points)
         return start_batches(scored_messages, load, self.checkpoint, interval)
 
     def start_on_writes(self, writes: DataFrame, interval: float | None = None) -> StreamingQuery:
         """Load ready-made point writes, of which the highest ``seq`` wins."""
+        if "seq" not in self.points.order:
+            raise ValueError("Point writes need a table in the feed's order.")
 
         def load(batch: Batch) -> None:
-            self._apply(ordered_by_seq(batch.rows), batch)
+            self._apply(ordered_by_seq(batch.rows, self.points.era()), batch)
 
+        catch_up(self.views, self.points)
         return start_batches(writes, load, self.checkpoint, interval)
 
     def _apply(self, writes: DataFrame, batch: Batch) -> None:

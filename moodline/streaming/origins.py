@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodline.functions.times import shift
 from moodline.operators import retweets
-from moodline.operators.rows import cached, periods_spanned, splittable
+from moodline.operators.rows import among, cached, periods_spanned, splittable
 from moodline.sources.store import KeyedTable
 from moodline.streaming.batches import Batch, start_batches
 
@@ -22,8 +22,9 @@ class OriginLinker:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._checkpoint = f"{folder}/checkpoint"
-        self._originals = KeyedTable(spark, f"{folder}/originals", retweets.ORIGINAL, ["seq"], ["time"], "time")
-        self._retweets = KeyedTable(spark, f"{folder}/retweets", retweets.RETWEET, ["seq"], ["time"], "time")
+        layout = {"key": ["seq"], "order": ["time"], "dated_by": "time", "clustered_by": ["account"]}
+        self._originals = KeyedTable(spark, f"{folder}/originals", retweets.ORIGINAL, **layout)
+        self._retweets = KeyedTable(spark, f"{folder}/retweets", retweets.RETWEET, **layout)
         self._links = KeyedTable(spark, f"{folder}/links", retweets.LINK, ["seq"], retweets.LINK_ORDER)
 
     def start(self, statuses: DataFrame, interval: float | None = None) -> StreamingQuery:
@@ -32,11 +33,15 @@ class OriginLinker:
     def read(self) -> DataFrame:
         return self._links.read().drop(*retweets.LINK_ORDER)
 
+    def possible_origins(self, copies: DataFrame) -> DataFrame:
+        """The stored posts of the retweets' hours, from only those pages that hold one of the retweeted accounts."""
+        before_copies = periods_spanned(copies, shift("time", -retweets.MAX_AGE), shift("time", 1))
+        return self._originals.history(before_copies).where(among("account", copies.select("account")))
+
     def _link(self, batch: Batch) -> None:
         with cached(retweets.originals(batch.rows)) as posts, cached(retweets.retweets(batch.rows)) as copies:
             self._originals.upsert(posts)
-            before_copies = periods_spanned(copies, shift("time", -retweets.MAX_AGE), shift("time", 1))
-            self._links.upsert(retweets.link(copies, self._originals.history(before_copies)))
+            self._links.upsert(retweets.link(copies, self.possible_origins(copies)))
             if batch.number > 0:
                 self._relink_earlier_retweets(posts)
             self._retweets.upsert(copies)
@@ -45,5 +50,6 @@ class OriginLinker:
     def _relink_earlier_retweets(self, posts: DataFrame) -> None:
         after_posts = periods_spanned(posts, "time", shift("time", retweets.MAX_AGE + 1))
         authors = splittable(posts.select("account").distinct())
-        earlier = self._retweets.settle(self._retweets.history(after_posts).join(authors, "account", "left_semi"))
+        stored = self._retweets.history(after_posts).where(among("account", authors))
+        earlier = self._retweets.settle(stored.join(authors, "account", "left_semi"))
         self._links.upsert(retweets.link(earlier, posts).where(F.col("origin_seq").isNotNull()))

@@ -1,96 +1,133 @@
 """Saved panels that the loader keeps current.
 
 A write may overwrite a point of any age, so adding to a panel would be wrong. A view instead recounts the windows
-and tags that a batch touched, from the point table, and upserts those rows.
+and tags that a batch touched, from the point table, and upserts those rows. What spans all time is summed from one
+row per day, so a batch reads no finer summary of any day but its own.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from typing import Protocol
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.times import HOUR, MINUTE, window_end, window_start
+from moodline.functions.scores import count_and_units
+from moodline.functions.times import DAY, HOUR, MINUTE, Period, shift, window_start, windows_between
 from moodline.operators import dynamics, panels
-from moodline.operators.points import select_writes
-from moodline.operators.rows import periods_spanned
-from moodline.sources.catalog import minute_table
+from moodline.operators.points import BACKFILL_ERA, select_writes
+from moodline.operators.rows import cached, periods_spanned
+from moodline.sources import folders
+from moodline.sources.catalog import PointTable
 from moodline.sources.store import KeyedTable
 
 VIEW_NAMES = ("minutes", "totals", "histograms", "alerts")
 
+_ALERT_WINDOW = 5 * MINUTE
+
+
+class View(ABC):
+    """A panel and the ``tables`` behind it. The ``settings`` are all that their rows depend on besides the points."""
 
-class View(Protocol):
     tables: Sequence[KeyedTable]
+    settings: dict | None = None
 
+    @abstractmethod
     def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
         """Take in the writes that ``points`` has just received in the ``touched`` minutes (``tag``, ``time``)."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The panel as it stands."""
 
+    def clear(self) -> None:
+        for table in self.tables:
+            table.clear()
+
+
+def catch_up(views: Sequence[View], points: PointTable) -> None:
+    """Count the whole table again if a view is new, has other settings, or has missed a backfill or a merge."""
+    bases = {f"{view.tables[0].path}/basis": {"era": points.era(), "settings": view.settings} for view in views}
+    if all(folders.read_note(points.spark, folder) == basis for folder, basis in bases.items()):
+        return
+    if points.exists():
+        # Until all is recounted, a restart must find every view out of date.
+        for folder in bases:
+            folders.write_note(points.spark, folder, {})
+        with cached(panels.touched_windows(select_writes(points.history()), MINUTE)) as every_minute:
+            for view in views:
+                view.clear()
+                view.refresh(points, every_minute, revision=-1)
+    for folder, basis in bases.items():
+        folders.write_note(points.spark, folder, basis)
+
 
-class MinuteView:
-    """Each tag's engagement and mean sentiment per minute."""
+class MinuteView(View):
+    """Each tag's engagement and mean sentiment per minute, and how many of the points are from a backfill."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.totals = minute_table(spark, f"{folder}/minutes")
+        self.totals = summary_table(spark, f"{folder}/minutes", "points bigint, units double, backfilled bigint")
         self.tables = [self.totals]
 
     def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
-        _revise(self.totals, panels.window_totals(_touched_points(points, touched, MINUTE)), revision)
+        minutes = touched_points(points, touched, MINUTE).groupBy("tag", window_start("time", MINUTE).alias("start"))
+        backfilled = F.count_if(F.col("era") == BACKFILL_ERA).alias("backfilled")
+        revise(self.totals, minutes.agg(*count_and_units("points"), backfilled), revision)
 
-    def read(self) -> DataFrame:
-        return panels.as_panel(self.totals.read()).select("tag", "time", "points", "mean_score")
+    def read(self, *extra: str, period: Period | None = None) -> DataFrame:
+        return panels.as_panel(self.totals.read(period)).select("tag", "time", "points", "mean_score", *extra)
 
 
-class TotalView:
+class TotalView(View):
     """Each tag's number of points. It must be refreshed after its ``minutes``."""
 
     def __init__(self, spark: SparkSession, folder: str, minutes: MinuteView):
         self._minutes = minutes
-        self._totals = _revised_table(spark, f"{folder}/totals", "tag string, total_points bigint", "tag")
-        self.tables = [self._totals]
+        self._days = summary_table(spark, f"{folder}/daily_totals", "points bigint", dated=False)
+        self.tables = [self._days]
 
     def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
-        minutes = _of_touched_tags(self._minutes.totals.read(), touched)
-        _revise(self._totals, minutes.groupBy("tag").agg(F.sum("points").alias("total_points")), revision)
+        days = of_touched_days(self._minutes.totals, touched).groupBy("tag", "start")
+        revise(self._days, days.agg(F.sum("points").alias("points")), revision)
 
-    def read(self) -> DataFrame:
-        return self._totals.read().drop("revision")
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The totals over all time, or over the minutes that start in a period."""
+        counted = self._minutes.totals.read(period) if period else self._days.read()
+        return counted.groupBy("tag").agg(F.sum("points").alias("total_points"))
 
 
-class HistogramView:
+class HistogramView(View):
     """Each tag's score histogram and total.
 
-    A new extreme moves every bin of its tag. Counts of each score per hour let the bins be redrawn without reading
-    the tag's points again.
+    A new extreme moves every bin of its tag. Counts of each score per hour and per day let the bins be redrawn without
+    reading the tag's points again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        hourly = "tag string, start timestamp, scores array<struct<units: double, count: bigint>>"
         bins = "tag string, bin int, bin_start double, bin_end double, count bigint, total bigint"
-        self._hourly = _revised_table(spark, f"{folder}/score_counts", hourly, "tag", "start")
-        self._bins = _revised_table(spark, f"{folder}/histograms", bins, "tag", "bin")
-        self.tables = [self._hourly, self._bins]
+        self._hours = summary_table(spark, f"{folder}/hourly_scores", panels.PACKED_SCORES)
+        self._days = summary_table(spark, f"{folder}/daily_scores", panels.PACKED_SCORES, dated=False)
+        self._bins = _revised_table(spark, f"{folder}/histograms", bins, ("tag", "bin"))
+        self.tables = [self._hours, self._days, self._bins]
 
     def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
         hour = window_start("time", HOUR).alias("start")
-        recounted = panels.score_counts(_touched_points(points, touched, HOUR), hour)
-        scores = F.collect_list(F.struct("units", "count")).alias("scores")
-        _revise(self._hourly, recounted.groupBy("tag", "start").agg(scores), revision)
-
-        counts = _of_touched_tags(self._hourly.read(), touched).select("tag", F.inline("scores"))
-        overall = counts.groupBy("tag", "units").agg(F.sum("count").alias("count"))
-        _revise(self._bins, panels.histograms(overall), revision)
-
-    def read(self) -> DataFrame:
+        recounted = panels.score_counts(touched_points(points, touched, HOUR), hour)
+        revise(self._hours, panels.pack_scores(recounted), revision)
+        roll_up_scores(self._hours, self._days, touched, revision)
+        days = self._days.read().join(touched, "tag", "left_semi")
+        revise(self._bins, panels.histograms(panels.unpack_scores(days)), revision)
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """The histograms over all time, or over the hours that start in a period."""
+        if period:
+            return panels.histograms(panels.unpack_scores(self._hours.read(period)))
         return self._bins.read().drop("revision")
 
 
-class AlertView:
+class AlertView(View):
     """The periods of clearly negative mood. It must be refreshed after its ``minutes``.
 
     An alert that late writes disprove stays in the table, marked ``withdrawn``.
@@ -101,17 +138,26 @@ class AlertView:
             "tag string, opened_at timestamp, closed_at timestamp, windows bigint, worst_mean double, withdrawn boolean"
         )
         self._minutes = minutes
-        self._alerts = _revised_table(spark, f"{folder}/alerts", schema, "tag", "opened_at")
+        self._alerts = _revised_table(spark, f"{folder}/alerts", schema, ("tag", "opened_at"))
         self.tables = [self._alerts]
 
     def refresh(self, points: KeyedTable, touched: DataFrame, revision: int) -> None:
-        current = dynamics.alerts(_of_touched_tags(self._minutes.totals.read(), touched))
-        raised = _of_touched_tags(self.read(), touched).select("tag", "opened_at")
-        both = current.join(raised, ["tag", "opened_at"], "full")
-        _revise(self._alerts, both.withColumn("withdrawn", F.col("windows").isNull()), revision)
+        """A tag is judged again from its first changed window, or from the opening of an alert that was on by then."""
+        changed = touched.groupBy("tag").agg(F.min(window_start("time", _ALERT_WINDOW)).alias("since"))
+        in_doubt = self.read().join(changed, "tag").where(F.isnull("closed_at") | (F.col("closed_at") > F.col("since")))
+        starts = changed.union(in_doubt.select("tag", shift("opened_at", -_ALERT_WINDOW)))
+        starts = starts.groupBy("tag").agg(F.min("since").alias("since"))
+        onwards = periods_spanned(starts, "since", F.lit(datetime.max.replace(tzinfo=UTC)))
+        minutes = self._minutes.totals.read(onwards).join(starts, "tag").where(F.col("start") >= F.col("since"))
 
-    def read(self) -> DataFrame:
-        return self._alerts.read().where(~F.col("withdrawn")).drop("withdrawn", "revision")
+        key = ["tag", "opened_at"]
+        both = dynamics.alerts(minutes, _ALERT_WINDOW).join(in_doubt.select(*key), key, "full")
+        revise(self._alerts, both.withColumn("withdrawn", F.col("windows").isNull()), revision)
+
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All alerts, or those that opened in a period."""
+        standing = self._alerts.read().where(~F.col("withdrawn")).drop("withdrawn", "revision")
+        return standing.where(period.holds("opened_at")) if period else standing
 
 
 def all_views(spark: SparkSession, folder: str) -> dict[str, View]:
@@ -121,19 +167,45 @@ def all_views(spark: SparkSession, folder: str) -> dict[str, View]:
     return dict(zip(VIEW_NAMES, views, strict=True))
 
 
-def _revised_table(spark: SparkSession, path: str, schema: str, *key: str) -> KeyedTable:
-    return KeyedTable(spark, path, f"{schema}, revision bigint", key, ("revision",))
+def summary_table(spark: SparkSession, path: str, measures: str, dated: bool = True) -> KeyedTable:
+    """A table of measures for each ``tag`` and window ``start``."""
+    schema = f"tag string, start timestamp, {measures}"
+    return _revised_table(spark, path, schema, ("tag", "start"), dated_by="start" if dated else None)
 
 
-def _revise(table: KeyedTable, rows: DataFrame, revision: int) -> None:
+def revise(table: KeyedTable, rows: DataFrame, revision: int) -> None:
     table.upsert(rows.withColumn("revision", F.lit(revision)))
 
 
-def _touched_points(points: KeyedTable, touched: DataFrame, every: int) -> DataFrame:
-    periods = periods_spanned(touched, window_start("time", every), window_end("time", every))
-    stored = select_writes(points.read(periods, columns=("measurement", "tag", "time", "score")))
-    return panels.in_windows(stored, touched if every == MINUTE else panels.touched_windows(touched, every), every)
+def overlapping_windows(touched: DataFrame, every: int) -> DataFrame:
+    """The windows of any width that share some time with the touched minutes."""
+    if every == MINUTE:
+        return touched
+    starts = windows_between("time", shift("time", MINUTE - 1), every)
+    return touched.withColumn("time", F.explode(starts)).distinct()
+
+
+def touched_points(points: KeyedTable, touched: DataFrame, every: int) -> DataFrame:
+    """All points of the ``overlapping_windows``."""
+    windows = overlapping_windows(touched, every)
+    periods = periods_spanned(windows, "time", shift("time", every))
+    stored = select_writes(points.read(periods, columns=("measurement", "tag", "time", "score", "era")))
+    return panels.in_windows(stored, windows, every)
+
+
+def of_touched_days(summaries: KeyedTable, touched: DataFrame) -> DataFrame:
+    """A summary table's rows of the touched tags and days, each with its day as ``start``."""
+    days = panels.touched_windows(touched, DAY).toDF("tag", "start")
+    rows = summaries.read(periods_spanned(days, "start", shift("start", DAY)))
+    return rows.withColumn("start", window_start("start", DAY)).join(days, ["tag", "start"], "left_semi")
+
+
+def roll_up_scores(finer: KeyedTable, days: KeyedTable, touched: DataFrame, revision: int) -> None:
+    """Sum the packed scores of the touched days anew."""
+    revise(days, panels.pack_scores(panels.unpack_scores(of_touched_days(finer, touched), "start")), revision)
 
 
-def _of_touched_tags(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return rows.join(touched.select("tag").distinct(), "tag", "left_semi")
+def _revised_table(
+    spark: SparkSession, path: str, schema: str, key: Sequence[str], dated_by: str | None = None
+) -> KeyedTable:
+    return KeyedTable(spark, path, f"{schema}, revision bigint", key, ("revision",), dated_by)

@@ -9,6 +9,13 @@ from moodline import schemas
 from moodline.session import build_session
 from moodline.sources.lexicons import load_scorer
 from tests.odd_tables import OddTables, write_table
+from tests.rig import Rig
+
+
+def given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")
@@ -32,12 +39,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +74,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def rig(spark, odd_rows, odd_data, tmp_path):
+    return Rig(spark, odd_rows, odd_data, tmp_path)
+
+
 @pytest.fixture(scope="session")
 def scorer(spark, odd_data):
     return load_scorer(spark, odd_data)

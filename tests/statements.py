@@ -25,6 +25,7 @@ from moodline.plans import (
 
 STATEMENTS = {
     collection.land_status_feed: collection_sql.LANDED_LINES,
+    collection.stream_feed_intake: collection_sql.INTAKE_LOG,
     collection.top_trends: collection_sql.TOP_TRENDS,
     collection.flatten_statuses: collection_sql.FLAT_STATUSES,
     collection.track_keywords: collection_sql.TRACKED_STATUSES,
@@ -51,6 +52,7 @@ STATEMENTS = {
     series.upsert_points: series_sql.STORED_POINTS,
     series.merge_into_points: series_sql.MERGED_POINTS,
     series.stream_load_points: series_sql.TOPIC_POINTS,
+    series.resume_loading: series_sql.RESUMED_POINTS,
     series.feed_to_sentiment: series_sql.FEED_SENTIMENT,
     series.series_view: series_sql.LONG_FORM,
     series.downsample_points: series_sql.SUMMARY_TIERS,
@@ -64,6 +66,9 @@ STATEMENTS = {
     dashboard.half_minute_panels: dashboard_sql.HALF_MINUTES,
     dashboard.smoothed_series: dashboard_sql.SMOOTHED_SERIES,
     live.stream_feed_to_panels: live_sql.FEED_PANELS,
+    live.stream_lines_to_dashboard: live_sql.FEED_DASHBOARD,
+    live.stream_moving_dashboard: live_sql.PAST_HOUR_DASHBOARD,
+    live.stream_after_backfill: live_sql.BACKFILLED_PANELS,
     live.stream_live_panels: live_sql.MINUTE_PANEL,
     live.stream_live_histograms: live_sql.HISTOGRAM_PANEL,
     live.stream_sentiment_alerts: live_sql.ALERTS,

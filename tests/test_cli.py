@@ -6,14 +6,17 @@ from moodline.cli import build_parser
 from moodline.jobs.dashboard import Dashboard
 from moodline.learning.polarity import PolarityModel
 from moodline.operators.points import POINT_COLUMNS
-from moodline.plans import collection_sql, dashboard_sql, live_sql, ready_made_queries, series_sql
+from moodline.plans import collection_sql, dashboard_sql, live_sql, ready_made_queries, series_sql, topics_sql
+from moodline.sources import tables
 from moodline.sources.catalog import point_table
 from moodline.sources.store import AppendLog
 from moodline.sources.topics import FolderTopic
 from moodline.streaming.closed_windows import ClosedMinutes
 from moodline.streaming.collector import CURRENT_TAG
+from moodline.streaming.live_dashboard import LiveDashboard
 from moodline.streaming.origins import OriginLinker
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, run_sql, tuples
+from tests.odd_tables import write_table
 
 
 @pytest.fixture
@@ -45,6 +48,15 @@ def test_separate_stages_the_application_and_a_backfill_agree(spark, moodline, s
         printed.append(capsys.readouterr().out)
     assert "Velmorra" in printed[0] and printed[0] == printed[1]
 
+    moodline("show --panels {out}/live/panels --view dashboard --stop 2024-03-10 --range 86400 --rows 999")
+    shown = capsys.readouterr().out
+    assert "score_histogram" in shown and "2024-03-09" in shown and "2024-03-08 1" not in shown
+
+    moodline("dashboard --table {out}/points --output {out}/panels --start 2024-03-01")
+    shown_tags = Dashboard(spark, str(tmp_path / "panels")).read().select("panel", "tag").distinct()
+    tags_by_panel = shown_tags.groupBy("panel").count()
+    assert [count for _, count in tuples(tags_by_panel)] == [staged.select("tag").distinct().count()] * 4
+
     moodline("dashboard --table {out}/points --output {out}/panels --start 2024-03-01 --tags Velmorra")
     expected = f"SELECT time, mean_score AS value FROM ({series_sql.FEED_SENTIMENT}) WHERE tag = 'Velmorra'"
     panel = Dashboard(spark, str(tmp_path / "panels")).read("trend_sentiment")
@@ -52,13 +64,39 @@ def test_separate_stages_the_application_and_a_backfill_agree(spark, moodline, s
 
 
 def test_landed_lines_feed_a_trial_run(spark, moodline, tmp_path):
-    moodline("land --input {data} --output {out}")
+    moodline("land --input {data} --output {out} --once")
     moodline("collect --input {out} --keywords the --limit 4 --target {out}/raw --state {out}/collector --once")
     moodline("deduplicate --source {out}/raw --target {out}/firsts --state {out}/deduplicator --once")
     moodline("tail --source {out}/firsts --once")
     assert FolderTopic(spark, str(tmp_path / "firsts")).read().count() == 4
 
 
+def test_the_tail_accounts_for_every_message(spark, moodline, tmp_path, capsys):
+    write_table(tmp_path, "post_messages", [("posts", offset % 3, offset, None, None, b"text") for offset in range(90)])
+    moodline("tail --source {out}/post_messages.parquet --rows 5 --save-to {out}/all --once")
+    assert "partition 2: 30 messages, offsets 2 to 89" in capsys.readouterr().out
+    assert spark.read.parquet(str(tmp_path / "all")).where("message = 'text'").count() == 90
+
+
+def test_ordered_jobs_do_not_depend_on_the_batch_limit(spark, moodline, odd_rows, odd_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BYTES_PER_CORE", 1)
+    for name in ("statuses", "trend_lists", "post_messages", "point_writes"):
+        for part in range(3):
+            write_table(tmp_path, name, odd_rows[name][part::3], str(part))
+    moodline("close-minutes --input {out} --output {out}/closed --once")
+    moodline("collect --input {out} --limit 20 --target {out}/raw --state {out}/a --once")
+    moodline("deduplicate --source {out}/post_messages.parquet --target {out}/firsts --state {out}/b --once")
+
+    assert_same(ClosedMinutes(spark, f"{tmp_path}/closed").read(), run_sql(live_sql.CLOSED_MINUTES, odd_data))
+    offsets = {
+        "raw": f"seq FROM ({collection_sql.FIRST_POSTS})",
+        "firsts": f'"offset" FROM ({topics_sql.FIRST_DELIVERIES})',
+    }
+    for topic, expected in offsets.items():
+        published = FolderTopic(spark, f"{tmp_path}/{topic}").read().select("offset")
+        assert tuples(published) == tuples(run_sql(f"SELECT {expected}", odd_data))
+
+
 def test_history_is_rescored_merged_summarised_and_explored(moodline, capsys):
     moodline(
         "rescore --source {data}/scored_messages.parquet --target {out}/new --word-lists {data} --state {out}/a --once"
@@ -74,7 +112,9 @@ def test_the_side_streams(spark, moodline, small_data, tmp_path):
     moodline("tag-current --input {data} --output {out}/a --once")
     moodline("link-retweets --input {data} --output {out}/b --once")
     moodline("close-minutes --input {data} --output {out}/c --once")
+    moodline("watch --input {data} --output {out}/d --views dashboard --count posts --range 3600 --once")
     outputs = {
+        live_sql.PAST_HOUR_DASHBOARD: LiveDashboard.saved(spark, f"{tmp_path}/d/panels"),
         collection_sql.CURRENT_TAGS: AppendLog(spark, f"{tmp_path}/a/tagged", CURRENT_TAG),
         live_sql.RETWEET_ORIGINS: OriginLinker(spark, f"{tmp_path}/b"),
         live_sql.CLOSED_MINUTES: ClosedMinutes(spark, f"{tmp_path}/c"),

@@ -7,20 +7,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from moodline import schemas
 from moodline.functions.times import DAY, Period, shift
 from moodline.jobs import backfill, summaries
 from moodline.jobs.dashboard import Dashboard
 from moodline.jobs.landing import land_feed
-from moodline.operators.points import POINT_COLUMNS
+from moodline.operators.points import POINT_COLUMNS, ordered_by_seq
 from moodline.operators.rows import periods_spanned
 from moodline.plans import inputs, series_sql, topics_sql
 from moodline.plans.inputs import DASHBOARD_PERIOD
+from moodline.sources import folders
 from moodline.sources.catalog import minute_table, point_table, quarantine_table
 from moodline.sources.folders import scratch_folder
-from moodline.sources.store import AppendLog, KeyedTable, SnapshotTable
+from moodline.sources.store import AppendLog, KeyedTable, SnapshotTable, append_once
 from moodline.sources.tables import read_table
 from moodline.sources.topics import FolderTopic, open_topic
 from tests.compare import assert_same, run_sql, tuples
+from tests.odd_tables import at
 
 
 def failing_halfway(spark):
@@ -87,8 +90,8 @@ def test_a_table_is_compacted_only_once_its_upserts_weigh_as_much(spark, tmp_pat
     assert stored == [101, 102, 100]
 
 
-@pytest.mark.parametrize(("touched", "read"), [([], []), ([3, 90], [3, 90]), (range(0, 99, 2), range(99))])
-def test_a_read_covers_the_touched_days_and_few_others(spark, tmp_path, touched, read):
+@pytest.mark.parametrize(("touched", "read"), [([], []), ([3, 90], [3, 90]), (range(0, 99, 2), range(0, 99, 2))])
+def test_a_read_covers_the_touched_days_and_no_others(spark, tmp_path, touched, read):
     days = spark.range(100).withColumn("time", F.timestamp_seconds(F.col("id") * DAY))
     table = SnapshotTable(spark, str(tmp_path), "id bigint, time timestamp", dated_by="time")
     table.replace(days)
@@ -96,6 +99,50 @@ def test_a_read_covers_the_touched_days_and_few_others(spark, tmp_path, touched,
     assert tuples(table.read(periods).select("id")) == [(day,) for day in read]
 
 
+def test_compaction_rewrites_only_the_days_that_need_it(spark, frame, tmp_path):
+    schema = "time timestamp, seq int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["time"], ["seq"], dated_by="time")
+
+    def files_of(day: int) -> set[str]:
+        return set(table.history(Period(at(day * DAY), at(day * DAY + 1))).inputFiles())
+
+    table.replace(frame(schema, [(at(day * DAY + second), 0) for day in range(3) for second in range(1 + 999 * day)]))
+    table.upsert(frame(schema, [(at(0), 1), (at(1), 1), (at(DAY), 1)]).coalesce(1))
+    current, before = tuples(table.read()), [files_of(day) for day in range(3)]
+
+    table.compact_if_worthwhile()
+    assert [files_of(day) == before[day] for day in range(3)] == [False, True, True]
+    table.compact()
+    assert [files_of(day) == before[day] for day in range(3)] == [False, False, True]
+    assert tuples(table.history()) == tuples(table.read()) == current
+    rewritten = {file.removeprefix("file://").rpartition("/")[0] for file in before[0] | before[1]}
+    assert set(table.superseded()) == rewritten
+
+
+def test_a_table_remembers_its_key_and_refuses_another(spark, frame, tmp_path):
+    posts = [(seq, at(0), "sentiment", "a", at(0), str(seq)) for seq in (1, 2)]
+    writes = ordered_by_seq(frame(schemas.POINT_WRITE, posts))
+    for _ in range(2):
+        point_table(spark, str(tmp_path), per_post=True).upsert(writes)
+    point_table(spark, str(tmp_path)).compact()
+    assert tuples(point_table(spark, str(tmp_path)).history().select("tweet_id")) == [("1",), ("2",)]
+    for mismatch in ({"per_post": False}, {"order": "delivery"}):
+        table = point_table(spark, str(tmp_path), **mismatch)
+        for use in (table.compact, table.read, lambda: table.upsert(writes), lambda: table.replace(writes)):
+            with pytest.raises(ValueError, match="has the key"):
+                use()
+
+
+def test_a_batch_that_was_half_moved_in_is_completed_not_repeated(spark, tmp_path, monkeypatch):
+    reveal, moves = folders.reveal, iter(range(2))
+    with monkeypatch.context() as dying, pytest.raises(StopIteration):
+        dying.setattr(folders, "reveal", lambda *paths: (next(moves), reveal(*paths)))
+        append_once(spark.range(4, numPartitions=4), str(tmp_path), "first")
+    for _ in range(2):
+        append_once(spark.range(4, numPartitions=4), str(tmp_path), "first")
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(0,), (1,), (2,), (3,)]
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

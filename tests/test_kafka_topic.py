@@ -15,7 +15,7 @@ from pyspark.sql.datasource import (
 
 from moodline.operators.messages import POST_FIELDS, encode_posts, parse_posts
 from moodline.plans.steps import flatten_status
-from moodline.sources.topics import KafkaTopic
+from moodline.sources.topics import MESSAGES_PER_CORE, KafkaTopic
 from moodline.streaming.batches import start_batches
 from tests.compare import assert_same, tuples
 
@@ -47,6 +47,8 @@ def stand_in_connector(folder):
 
     class StreamReader(Configured, SimpleDataSourceStreamReader):
         def initialOffset(self):
+            given = {name.lower(): value for name, value in self.options.items()}
+            (folder / "options").write_bytes(pickle.dumps(given))
             return {"next": len(stored(self.options)) if self.options["startingOffsets"] == "latest" else 0}
 
         def read(self, start):
@@ -97,3 +99,6 @@ def test_posts_and_their_headers_come_back_from_the_broker(spark, odd_data, topi
     query = start_batches(topic.stream(checkpoint), lambda batch: seen.extend(sequence_numbers(batch.rows)), checkpoint)
     query.awaitTermination()
     assert seen == sequence_numbers(encode_posts(posts))
+
+    options, cores = pickle.loads((tmp_path / "options").read_bytes()), spark.sparkContext.defaultParallelism
+    assert (int(options["maxoffsetspertrigger"]), int(options["minpartitions"])) == (MESSAGES_PER_CORE * cores, cores)

@@ -1,11 +1,19 @@
 """The properties of physical plans that efficiency on large data rests on."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from moodline import schemas
+from moodline.functions.times import Period
+from moodline.operators.delivery import POSITION, unread
+from moodline.operators.explorer import explore
 from moodline.operators.rows import broadcast_if_small, splittable
 from moodline.plans import collection, dashboard, inputs, scoring, topics, trends
 from moodline.sources.tables import read_table
+from tests.compare import tuples
+from tests.odd_tables import write_table
 
 
 def final_plan(rows) -> str:
@@ -18,7 +26,8 @@ def session(spark):
     """A session whose settings a test may change."""
     own = spark.newSession()
     own.conf.set("spark.sql.maxMetadataStringLength", 5000)
-    return own
+    yield own
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
 
 
 @pytest.mark.parametrize(
@@ -62,9 +71,32 @@ def test_the_main_panels_filters_and_columns_reach_the_scan(session, small_data)
 
 
 def test_a_period_prunes_the_point_tables_days(session, small_data):
-    plan = final_plan(inputs.stored_points(session, small_data).read(inputs.DASHBOARD_PERIOD))
-    assert ">= 2024-03-08)" in plan.partition("PartitionFilters")[2].partition("PushedFilters")[0]
-    assert "Exchange" not in plan
+    start = inputs.DASHBOARD_PERIOD.start + timedelta(days=1)
+    points = inputs.stored_points(session, small_data).read(Period(start, start + timedelta(hours=11)))
+    assert {file.split("/")[-2] for file in points.inputFiles()} == {"date=2024-03-09"}
+    plan = final_plan(points)
+    assert "GreaterThanOrEqual(time" in plan and "Exchange" not in plan
+
+
+def test_an_explorer_request_pushes_its_tags_and_period_and_needs_no_object_aggregate(session, small_data):
+    request = (0, "score", ["a", "b"], inputs.DASHBOARD_PERIOD.stop, 300, 60, "mean")
+    view = session.createDataFrame([request], schemas.SAVED_VIEW)
+    plan = explore(inputs.points(session, small_data), view)._jdf.queryExecution().executedPlan().toString()
+    for pushed in ("GreaterThanOrEqual(time", "LessThan(time", "In(tag"):
+        assert pushed in plan
+    assert "ObjectHashAggregate" not in plan
+
+
+def test_a_reader_skips_what_lies_before_all_positions_but_no_partition_without_one(session, tmp_path):
+    write_table(tmp_path, "post_messages", [("t", partition, offset) for partition in range(4) for offset in (1, 6, 9)])
+    positions = session.createDataFrame([("t", 0, 5), ("t", 1, 7), ("t", 3, 10), ("other", 2, 99)], POSITION)
+    messages = unread(read_table(session, str(tmp_path), "post_messages"), positions).select("partition", "offset")
+    assert tuples(messages) == [(0, 6), (0, 9), (1, 9), (2, 1), (2, 6), (2, 9)]
+    assert "GreaterThanOrEqual(offset,5)" in final_plan(messages)
+
+
+def test_the_tails_lower_bound_reaches_the_scan(session, small_data):
+    assert "GreaterThanOrEqual(offset" in final_plan(topics.topic_tail(session, small_data))
 
 
 def test_a_top_list_is_cut_before_its_shuffle(spark, small_data):

@@ -1,6 +1,7 @@
 """Streaming jobs give their one-batch result however the input is cut up, and whenever they stop or crash."""
 
 import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,64 +12,23 @@ from moodline.operators.delivery import committed_positions
 from moodline.operators.messages import POST_FIELDS, SCORED_FIELDS, parse_posts, parse_scored
 from moodline.operators.panels import series_panel
 from moodline.operators.points import POINT_COLUMNS
+from moodline.operators.retweets import retweets
 from moodline.plans import collection_sql, inputs, live_sql, scoring_sql, series_sql, topics_sql
-from moodline.sources.catalog import point_table, quarantine_table
+from moodline.sources.catalog import point_table
 from moodline.sources.store import AppendLog
-from moodline.sources.tables import read_table, stream_table
-from moodline.sources.topics import FolderTopic
+from moodline.sources.tables import read_table, stream_table, stream_text_lines
 from moodline.streaming import collector
 from moodline.streaming.application import Application
-from moodline.streaming.batches import await_all, start_batches
+from moodline.streaming.batches import await_all, run_one_batch, start_batches
 from moodline.streaming.closed_windows import ClosedMinutes
 from moodline.streaming.deduplicator import start_deduplicator
+from moodline.streaming.intake import FeedIntake
 from moodline.streaming.loader import Loader
 from moodline.streaming.origins import OriginLinker
 from moodline.streaming.scorer import start_rescorer, start_scorer
 from moodline.streaming.views import AlertView, HistogramView, MinuteView
 from tests.compare import assert_same, run_sql, tuples
-from tests.odd_tables import at, write_table
-
-
-class Rig:
-    """An input folder that fills in three deliveries, and the outputs of the job that reads it."""
-
-    def __init__(self, spark, odd_rows, odd_data, folder):
-        self.spark, self.rows, self.data_dir = spark, odd_rows, odd_data
-        self.inbox, self.output = folder / "in", folder / "out"
-        self.folder, self.checkpoint = str(self.output), str(self.output / "checkpoint")
-        self.topic = FolderTopic(spark, f"{self.folder}/topic")
-        self.quarantine = quarantine_table(spark, f"{self.folder}/quarantine")
-        self.points = point_table(spark, f"{self.folder}/points")
-
-    def restarts(self, name: str, order=None):
-        """Yield the stream for each run: after each delivery, once after a crash, and once with nothing new."""
-        rows = sorted(self.rows[name], key=order) if order else self.rows[name]
-        for number, part in enumerate((rows[:100], rows[100:350], rows[350:])):
-            if number == 2:
-                self.crash()
-            yield self.deliver(name, part, str(number))
-        yield stream_table(self.spark, str(self.inbox), name)
-
-    def deliver(self, name: str, rows: list, part: str):
-        write_table(self.inbox, name, rows, part)
-        return stream_table(self.spark, str(self.inbox), name)
-
-    def crash(self) -> None:
-        """Leave every job as if it had died after writing its last batch and before recording that."""
-        for commits in self.output.glob("**/commits"):
-            last = max(int(path.name) for path in commits.glob("[0-9]*"))
-            for path in (commits / str(last), commits / f".{last}.crc"):
-                path.unlink(missing_ok=True)
-
-    def check(self, result, statement: str) -> None:
-        expected = run_sql(statement, self.data_dir)
-        assert expected.num_rows
-        assert_same(result.select(*expected.column_names), expected)
-
-
-@pytest.fixture
-def rig(spark, odd_rows, odd_data, tmp_path):
-    return Rig(spark, odd_rows, odd_data, tmp_path)
+from tests.odd_tables import at
 
 
 @pytest.fixture(scope="module")
@@ -184,6 +144,17 @@ def test_the_last_message_is_found_by_time_then_partition_then_offset(rig):
     assert tuples(rig.points.read(columns=("partition", "offset"))) == [(1, 7)]
 
 
+@pytest.mark.parametrize(("order", "winner"), [("feed", 1), ("delivery", 3)])
+def test_feed_numbers_are_never_compared_with_delivery_times(spark, rig, order, winner):
+    post = b'{"created_at": "2024-01-01T00:00:00.000Z", "tags": "a", "score": "0.5"}'
+    headers = [None, [{"key": "seq", "value": b"9"}], [{"key": "seq", "value": b"8"}], None]
+    rows = [("sentiment", 0, day, at(day * 86_400), None, post, carried) for day, carried in enumerate(headers)]
+    points = point_table(spark, f"{rig.folder}/ordered", order=order)
+    messages = rig.deliver("scored_messages", rows, "0")
+    Loader(points, rig.checkpoint).start_on_messages(messages, rig.quarantine).awaitTermination()
+    assert tuples(points.read(columns=["offset"])) == [(winner,)]
+
+
 def test_a_loader_with_a_tag_model_keeps_untagged_posts(rig, frame):
     model = fit_tag_model(frame("tag string, tweet_body string", [("a", "goal"), ("b", "song")]))
     post = b'{"created_at": "2024-01-01T00:00:00.000Z", "tweet_body": "song", "score": "0.5"}'
@@ -230,31 +201,36 @@ def test_a_late_write_withdraws_an_alert(spark, rig):
 
 
 def test_closed_minutes_are_published_once_and_leave_no_state(spark, rig):
-    closed, state_rows = ClosedMinutes(spark, rig.folder), []
+    closed = ClosedMinutes(spark, rig.folder)
     for writes in rig.restarts("point_writes", order=lambda write: write[1]):
-        await_all(queries := closed.start(writes))
-        state_rows += [
-            sum(state.numRowsTotal for state in done.stateOperators)
-            for done in queries[0].recentProgress
-            if done.stateOperators
-        ]
+        closed.start(writes).awaitTermination()
     rig.check(closed.read(), live_sql.CLOSED_MINUTES)
     writes = "FROM point_writes WHERE measurement = 'sentiment' AND abs(epoch_us(written_at) - epoch_us(time))"
     rig.check(closed.read_set_aside(), f"SELECT * {writes} > 300e6")
     still_open = f"""SELECT DISTINCT tag, time {writes} <= 300e6
         QUALIFY date_trunc('minute', time) + INTERVAL 11 MINUTES > max(time) OVER ()"""
-    assert state_rows[-1] == run_sql(still_open, rig.data_dir).num_rows
+    rig.check(closed.open_after(2), still_open)
 
 
 def test_a_minute_is_closed_exactly_ten_minutes_after_its_end(spark, rig):
     closed, published = ClosedMinutes(spark, rig.folder), []
     for seq, (written, posted) in enumerate([(0, 0), (359.9995, 659.9995), (359.9999, 59.9999), (360, 660)]):
         write = (seq, at(written), "sentiment", "a", at(posted), None, None, 0.5)
-        await_all(closed.start(rig.deliver("point_writes", [write], str(seq))))
+        closed.start(rig.deliver("point_writes", [write], str(seq))).awaitTermination()
         published.append(tuples(closed.read()))
     assert published == [[], [], [], [("a", at(60), 2, 0.5)]]
 
 
+def test_a_punctual_write_that_is_delivered_after_its_minute_closed_is_set_aside(spark, rig):
+    closed = ClosedMinutes(spark, rig.folder)
+    for part, times in enumerate([(0, 660), (59, 60)]):
+        writes = [(time, at(time), "sentiment", "a", at(time), None, None, 0.5) for time in times]
+        closed.start(rig.deliver("point_writes", writes, str(part))).awaitTermination()
+    assert tuples(closed.read()) == [("a", at(60), 1, 0.5)]
+    assert tuples(closed.read_set_aside().select("seq")) == [(59,)]
+    assert tuples(closed.open_after(1).select("seq")) == [(60,), (660,)]
+
+
 @pytest.mark.parametrize("arrival", [("posts", "copies"), ("copies", "posts")])
 def test_origins_may_be_of_the_same_instant_or_exactly_six_hours_older(spark, rig, arrival):
     six_hours = 6 * 3600
@@ -274,6 +250,45 @@ def test_retweets_find_origins_of_earlier_and_later_batches(spark, rig):
     for statuses in rig.restarts("statuses"):
         linker.start(statuses).awaitTermination()
     rig.check(linker.read(), live_sql.RETWEET_ORIGINS)
+    copies = retweets(read_table(spark, rig.data_dir, "statuses")).where("account = 'ann'")
+    assert tuples(linker.possible_origins(copies).select("account").distinct()) == [("ann",)]
+
+
+def test_intake(spark, rig):
+    intake = FeedIntake(spark, rig.folder)
+    for lines in rig.restarts("feed_lines"):
+        intake.start(lines).awaitTermination()
+    rig.check(intake.hourly_log(), collection_sql.INTAKE_LOG)
+    lines = f"({collection_sql.LANDED_LINES}) JOIN feed_lines USING (seq)"
+    stored = read_table(spark, rig.folder, "statuses")
+    rig.check(stored, f"SELECT seq, received_at, text FROM {lines} WHERE kind = 'status'")
+    rejected = spark.read.parquet(f"{rig.folder}/rejected_lines.parquet")
+    rig.check(rejected, f"SELECT seq, kind, line FROM {lines} WHERE kind IN ('malformed', 'invalid')")
+
+
+def test_plain_lines_are_numbered_in_the_order_of_arrival(spark, rig):
+    rig.inbox.mkdir()
+    intake = FeedIntake(spark, rig.folder)
+    status = '{"id_str": "%s", "text": "", "created_at": "Fri Mar 08 12:00:05 +0000 2024"}\n'
+    for files in ({"y": "cab", "z": "ed"}, {"a": "gf"}):
+        for name, ids in files.items():
+            (rig.inbox / name).write_text("".join(status % letter for letter in ids) + "\n<html>\n")
+        intake.start(stream_text_lines(spark, str(rig.inbox))).awaitTermination()
+        rig.crash()
+    landed = dict(tuples(read_table(spark, rig.folder, "statuses").select("seq", "id_str")))
+    assert "".join(landed.values()) == "cabedgf"
+    assert tuples(intake.hourly_log().groupBy().sum("lines", "stored", "malformed", "keep_alives")) == [(13, 7, 3, 3)]
+
+
+def test_a_job_can_be_stopped_after_one_batch_with_input_left(spark, rig):
+    for part in range(3):
+        rig.deliver("scored_messages", rig.rows["scored_messages"][part::3], str(part))
+    messages, numbers = stream_table(spark, str(rig.inbox), "scored_messages", bytes_per_core=1), []
+    start = partial(start_batches, messages, lambda batch: numbers.append(batch.number), rig.checkpoint)
+    run_one_batch(start)
+    assert numbers == [0]
+    start().awaitTermination()
+    assert numbers == [0, 1, 2]
 
 
 def test_the_application_survives_a_crash_of_every_stage(spark, rig, keywords, scorer):
