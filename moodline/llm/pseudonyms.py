@@ -134,15 +134,15 @@ def _is_american_phone(digits: Column) -> Column:
 
 
 def _american_phone(cipher: Cipher, digits: Column, _: Column) -> Column:
-    """Area code and exchange both run from 200 to 999. With or without its leading 1, it is the same number."""
-    national = F.substring(digits, -10, 10)
-    codes = (_number(national, 0, 3) - 200) * 800 + _number(national, 3, 3) - 200
+    """With or without its leading 1, it is the same number. Codes from 200 up, which alone are assigned, stay there."""
 
-    def spelled(image: Column) -> Column:
-        parts = (F.floor(image["left"] / 800) + 200, image["left"] % 800 + 200, image["right"])
-        return F.format_string("%s%d%d%04d", F.left(digits, F.length(digits) - 10), *parts)
+    def code(start: int) -> Column:
+        number = F.substring(digits, start, 3).cast("int")
+        return F.when(number >= 200, _ranged(number, 200, 800)).otherwise(_ranged(number, 0, 200))
 
-    return bound(cipher.pair(F.lit("phone"), codes, _number(national, 6, 4), 800 * 800, 10_000), spelled)
+    line = (_ranged(F.substring(digits, start, 2).cast("int"), 0, 100) for start in (-4, -2))
+    national = _four_numbers(cipher, "phone", F.array(code(-10), code(-7), *line), "%03d%03d%02d%02d")
+    return F.concat(F.left(digits, F.length(digits) - 10), national)
 
 
 def _foreign_phone(cipher: Cipher, digits: Column, _: Column) -> Column:
@@ -155,22 +155,34 @@ def _ip_address(cipher: Cipher, _: Column, value: Column) -> Column:
 
     def ranged(part: Column) -> Column:
         low, size = (F.element_at(F.lit(numbers), F.length(part)) for numbers in ([0, 10, 100], [10, 90, 156]))
-        return F.struct((part.cast("int") - low).alias("rank"), low.alias("low"), size.alias("size"))
+        return _ranged(part.cast("int"), low, size)
+
+    return _four_numbers(cipher, "ip", F.transform(F.split(value, r"\."), ranged), "%d%d%d%d")
+
+
+def _ranged(number: Column, low: Column | int, size: Column | int) -> Column:
+    """A number as its ``rank`` among the ``size`` numbers from ``low`` on."""
+    return F.struct((number - low).alias("rank"), F.lit(low).alias("low"), F.lit(size).alias("size"))
+
+
+def _four_numbers(cipher: Cipher, tweak: str, ranged: Column, layout: str) -> Column:
+    """Permute four ``_ranged`` numbers as one value, each within its range, and write them in the layout."""
 
     def permuted(parts: Column) -> Column:
         halves = {"left": (parts[0], parts[1]), "right": (parts[2], parts[3])}
 
         def spelled(image: Column) -> Column:
             numbers = []
-            for side, (high, low) in halves.items():
-                numbers += [F.floor(image[side] / low["size"]) + high["low"], image[side] % low["size"] + low["low"]]
-            return F.concat_ws("", *numbers)
+            for side, (first, second) in halves.items():
+                numbers.append(F.floor(image[side] / second["size"]) + first["low"])
+                numbers.append(image[side] % second["size"] + second["low"])
+            return F.format_string(layout, *numbers)
 
-        ranks = [high["rank"] * low["size"] + low["rank"] for high, low in halves.values()]
-        sizes = [high["size"] * low["size"] for high, low in halves.values()]
-        return bound(cipher.pair(F.lit("ip"), *ranks, *sizes), spelled)
+        ranks = [first["rank"] * second["size"] + second["rank"] for first, second in halves.values()]
+        sizes = [first["size"] * second["size"] for first, second in halves.values()]
+        return bound(cipher.pair(F.lit(tweak), *ranks, *sizes), spelled)
 
-    return bound(F.transform(F.split(value, r"\."), ranged), permuted)
+    return bound(ranged, permuted)
 
 
 def _day(digits: Column, layout: str) -> Column:
@@ -224,12 +236,9 @@ KINDS = (
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card, _is_card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security, _is_social_security),
     Kind("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
-    Kind(
-        "phone",
-        r"\+1\d{10}|(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
-        _american_phone,
-        _is_american_phone,
-    ),
+    # A plus or parentheses show a phone number by themselves. Bare groups of digits must also follow the plan.
+    Kind("phone", r"\+1\d{10}|(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-])\d{3}[ .-]\d{4}", _american_phone),
+    Kind("phone", r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}", _american_phone, _is_american_phone),
     Kind("phone", r"\+[2-9](?:[ .-]?\d){7,14}", _foreign_phone),
     _dates(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yyyymmdd"),
     _dates(r"\d\d/\d\d/\d{4}", "mmddyyyy"),

@@ -22,6 +22,7 @@ VALID = {
     "255.255.255.255": "ip",
     "+1 (212) 555-0142": "phone",
     "212.555.0142": "phone",
+    "(058) 555-0199": "phone",
     "+44 20 7946 0958": "phone",
     "1984-02-29": "date",
     "02/29/1984": "date",
@@ -29,7 +30,7 @@ VALID = {
     "ada.7@mail.example.com": "email",
     "00ab" * 10: "key",
 }
-INVALID = "4111111111111112 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29 x4111111111111111 v3.14".split()
+INVALID = "4111111111111112 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29 x4111111111111111 100-200-3000".split()
 
 
 def digits(value):
