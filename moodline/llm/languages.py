@@ -8,7 +8,8 @@ the same features: the hashed byte n-grams of the whole text.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+import zlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -40,6 +41,7 @@ FAMILIES = {
 }
 
 _FEATURE_BITS = 15
+_FEATURE = np.dtype([("index", "u2"), ("value", "f4")])
 # One multiplier for each n-gram length, from 2 to 4 bytes.
 _MIXERS = {2: 0x9E3779B1, 3: 0x85EBCA77, 4: 0xC2B2AE3D}
 _BYTES_AT_ONCE = 1 << 20
@@ -151,35 +153,42 @@ def _features(plain: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_contests(sample: DataFrame, contests: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+    """Texts become features before they meet, so a machine's task is bounded however long they are."""
+
     def fit(texts: pa.Table) -> pa.Table:
         column = texts["contest"][0].as_py()
-        random = np.random.default_rng(0)
-        examples = list(_examples(texts.sort_by("digest"), contests[column][0], random))
-        return pa.table({"contest": [column], "weights": [_fit_machine(examples, random).tobytes()]})
-
+        examples = [
+            (1 if text["label"] in contests[column][0] else -1, np.frombuffer(packed, _FEATURE))
+            for text in texts.sort_by("digest").to_pylist()
+            for packed in text["examples"]
+        ]
+        return pa.table({"contest": [column], "weights": [_fit_machine(examples).tobytes()]})
+
+    featured = sample.select("label", "digest", per_text(_examples, "array<binary>", F.col("text")).alias("examples"))
     entered = (F.when(F.col("label").isin(*one, *other), column) for column, (one, other) in enumerate(contests))
-    entries = sample.withColumn("contest", F.explode(F.array_compact(F.array(*entered))))
-    entries = entries.withColumn("text", F.col("text").cast("binary")).repartition(4 * len(contests), "contest")
-    return entries.groupBy("contest").applyInArrow(fit, "contest bigint, weights binary")
+    entries = featured.withColumn("contest", F.explode(F.array_compact(F.array(*entered))))
+    by_contest = entries.repartition(4 * len(contests), "contest").groupBy("contest")
+    return by_contest.applyInArrow(fit, "contest bigint, weights binary")
 
 
-def _examples(texts: pa.Table, positive: Sequence[str], random: np.random.Generator) -> Iterator[tuple]:
-    for label, text in zip(texts["label"], texts["text"]):
-        words = plain_bytes(text.as_py()).split()
-        starts = random.integers(len(words), size=len(_EXCERPT_WORDS))
-        for part in (words, *(words[start : start + length] for start, length in zip(starts, _EXCERPT_WORDS))):
-            indices, values = _features(b" ".join(part))
-            yield 1.0 if label.as_py() in positive else -1.0, indices.astype(np.uint16), values
+def _examples(text: bytes) -> list[bytes]:
+    """The packed features of a text and of its excerpts, which the text itself chooses."""
+    words = plain_bytes(text).split()
+    starts = np.random.default_rng(zlib.crc32(text)).integers(len(words), size=len(_EXCERPT_WORDS))
+    excerpts = (words[start : start + length] for start, length in zip(starts, _EXCERPT_WORDS))
+    return [np.rec.fromarrays(_features(b" ".join(part)), _FEATURE).tobytes() for part in (words, *excerpts)]
 
 
-def _fit_machine(examples: Sequence[tuple], random: np.random.Generator) -> np.ndarray:
+def _fit_machine(examples: Sequence[tuple[int, np.ndarray]]) -> np.ndarray:
     """Minimise the squared hinge loss by dual coordinate descent (Hsieh and others, ICML 2008)."""
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
     duals = [0.0] * len(examples)
     ridge = 0.5 / _COST
+    random = np.random.default_rng(0)
     for _ in range(_EPOCHS):
         for index in random.permutation(len(examples)).tolist():
-            side, indices, values = examples[index]
+            side, features = examples[index]
+            indices, values = features["index"].astype(np.intp), features["value"].copy()
             gradient = side * float(values @ weights.take(indices)) - 1 + ridge * duals[index]
             if step := max(-duals[index], -gradient / (1 + ridge)):
                 duals[index] += step

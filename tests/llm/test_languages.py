@@ -66,6 +66,12 @@ def test_the_filter_keeps_the_wanted_languages_unchanged(documents, model):
     assert kept.dtypes == docs.dtypes and tuples(kept.select("lang", "Score")) == [("es", "extra"), ("xx", "extra")]
 
 
+def test_the_filter_drops_a_toss_up(frame):
+    docs = frame(LABELLED, [(1, "aaa", "de"), (2, "bbb", "nl"), (3, "zzz", None)])
+    kept = languages.keep_identified(docs, languages.fit_languages(docs), min_score=0.1)
+    assert tuples(kept.select("doc_id")) == [(1,), (2,)]
+
+
 def test_one_language_or_none_is_enough_to_run(frame):
     docs = frame(LABELLED, [(1, "one", "en"), (2, "two", None), (3, "3", None)])
     single, blank = languages.fit_languages(docs), languages.fit_languages(docs.where("lang is null"))

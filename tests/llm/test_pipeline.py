@@ -15,8 +15,10 @@ QUESTION = prose("question", 14)
 def rows():
     texts = [(n, prose(n, 40)) for n in range(60)]
     texts += enumerate(["1234 !!", texts[3][1], texts[4][1].replace("ka ", "KA\n"), f"Quiz: {QUESTION}"], 100)
-    texts += [(doc_id, text and text[:3000]) for doc_id, text in odd_documents()]
-    return [(*row, ("en", "fr", None)[n % 3], ("a", "b", "c", None)[n % 4], None) for n, row in enumerate(texts)]
+    texts += [(doc_id, text and text[:3000]) for doc_id, text in odd_documents()[:-1]]
+    labelled = [(*row, "en" if n % 3 else None) for n, row in enumerate(texts)]
+    labelled += [(n, prose(n, 40, ("eau", "qui", "gn", "ç")), "fr") for n in range(200, 220)]
+    return [(*row, ("a", "b", "c", None)[n % 4], None) for n, row in enumerate(labelled)]
 
 
 def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, documents, corpus_folder, rows):
