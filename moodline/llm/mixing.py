@@ -92,13 +92,17 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     key = spare_name(docs, "key")
     taken = mix.documents.where(F.col("taken") > 0)
     copies = F.array_repeat(F.struct("document", "source"), F.round(F.col("taken") / F.col("size")).cast("int"))
-    distinct = one_row_per(docs.withColumn(key, F.struct(identity().alias("document"), "source")), key)
+    distinct = one_row_per(docs.withColumn(key, F.struct(identity().alias("document"), _source())), key)
     return distinct.join(taken.select(F.explode(copies).alias(key)), key).drop(key)
 
 
+def _source() -> Column:
+    return F.col("source").cast("string").alias("source")
+
+
 def _stream() -> Column:
     """The source in a struct, where null equals null."""
-    return F.struct(F.col("source").cast("string").alias("source")).alias("stream")
+    return F.struct(_source()).alias("stream")
 
 
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: float) -> DataFrame:

@@ -17,7 +17,7 @@ from moodline.llm import (
     substrings,
     toxicity,
 )
-from moodline.llm.tables import is_held_out, read_corpus_table
+from moodline.llm.tables import is_held_out, read_corpus_table, read_texts
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
@@ -28,6 +28,7 @@ REPEAT_BYTES = 50
 BENCHMARK_WINDOW = 10
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+MIN_LANGUAGE_SCORE = 0.1
 SHARD_WEIGHTS = (1,) * 16
 TOXIC_FROM = 0.3
 SECRET_SETTING = "spark.moodline.pseudonyms.secret"
@@ -37,7 +38,7 @@ EXAMPLE_SECRET = "example"
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id that its near copies lead to."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
@@ -52,7 +53,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes and spans of each document repeat one with a smaller id, and a digest of what remains."""
     no_bytes = F.lit(0).cast("long")
-    return substrings.find_repeats(read_corpus_table(spark, data_dir, "documents"), REPEAT_BYTES).select(
+    return substrings.find_repeats(read_texts(spark, data_dir), REPEAT_BYTES).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), no_bytes).alias("n_bytes"),
         F.aggregate("spans", no_bytes, lambda total, span: total + span["stop"] - span["start"]).alias("n_removed"),
@@ -63,14 +64,14 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix as large as the corpus takes, when the sources weigh 5, 2 and 1 in turn."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     mix = mixing.mix_sources(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document names one of the four common licenses, and all the licenses that it shows."""
-    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+    return licenses.scan_licenses(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.col("n_named").alias("n_base"),
@@ -84,7 +85,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out quarter."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir)
     identified = languages.identify_languages(docs, languages.fit_languages(docs.where(~is_held_out())))
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
@@ -104,7 +105,7 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms for its personal data, under the session's secret, and their number and kinds."""
     secret = spark.conf.get(SECRET_SETTING, EXAMPLE_SECRET)
-    return pseudonyms.pseudonymize(read_corpus_table(spark, data_dir, "documents"), secret).select(
+    return pseudonyms.pseudonymize(read_texts(spark, data_dir), secret).select(
         "doc_id",
         "text",
         F.size("pseudonyms").cast("long").alias("n_replaced"),
@@ -122,7 +123,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a window of a benchmark item, and a digest of those items' ids."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.find_contamination(docs, benchmark, BENCHMARK_WINDOW).select(
         "doc_id",
         "n_words",

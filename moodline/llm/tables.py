@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodline.sources.folders import reading_cost
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>",
@@ -12,6 +14,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, toxic int",
 }
 
+_FEW_SPLITS_BYTES = 32 << 20
+_MAX_SHARES = 16
 _FOLDS = 4
 _HELD_OUT_FOLD = 2
 
@@ -21,6 +25,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for costly work on each. A table too small to be split by itself is shared out among the cores."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    is_small = reading_cost(spark, f"{data_dir}/documents.parquet") < _FEW_SPLITS_BYTES
+    return docs.repartition(min(spark.sparkContext.defaultParallelism, _MAX_SHARES)) if is_small else docs
+
+
 def is_held_out() -> Column:
     """Whether the row is among the quarter of all ids that no model may learn from. A null id is not."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS
