@@ -9,16 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodline.llm import decontamination, languages, mixing, queries, sharding, simhash
-from moodline.llm.tables import is_held_out, read_corpus_table
+from moodline.llm.tables import is_held_out, read_corpus_table, read_texts
 from moodline.sources.folders import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that get no language: null and empty texts, and those without a letter.
+    """Drop the documents that get no language, as null and letterless texts do, or only by a toss-up.
 
-    The model is learned from the input's own labels. A null ``lang`` is no reason to go, and repeated rows all stay.
+    The model is learned from the input's own labels. A null ``lang`` is no reason to go, and repeated rows fare alike.
     """
-    return languages.keep_identified(docs, languages.fit_languages(docs.where(~is_held_out())))
+    model = languages.fit_languages(docs.where(~is_held_out()))
+    return languages.keep_identified(docs, model, queries.MIN_LANGUAGE_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written under ``spark.checkpoint.dir`` and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
