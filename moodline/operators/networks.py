@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.keywords import Keyword, is_tracked
@@ -14,6 +14,8 @@ from moodline.operators.rows import with_costly_column
 from moodline.operators.statuses import body, first_deliveries
 from moodline.sources.folders import materialize
 
+_SHARES_PER_GROUP = 1024
+
 
 def retweet_influence(statuses: DataFrame) -> DataFrame:
     """Each account's PageRank over retweets, which adds up to 1, and how often others have retweeted it."""
@@ -29,8 +31,12 @@ def conversation_groups(statuses: DataFrame) -> DataFrame:
     posts = first_deliveries(statuses, a=F.lower("user.screen_name"), addressed=addressed)
     accounts = graphs.connected_components(posts.select("a", F.explode("addressed").alias("b")))
     accounts = materialize(accounts.withColumnRenamed("node", "account"), "components")
-    groups = accounts.groupBy("component").agg(F.min("account").alias("group_name"), F.count("*").alias("group_size"))
-    return accounts.join(materialize(groups, "groups"), "component").drop("component")
+    # One group may hold nearly all accounts, so its name and size are copied to each share of it.
+    accounts = accounts.withColumn("share", F.pmod(F.hash("account"), _SHARES_PER_GROUP))
+    shares = accounts.groupBy("component", "share").agg(F.min("account").alias("first"), F.count("*").alias("size"))
+    group = Window.partitionBy("component")
+    groups = shares.withColumns({"group_name": F.min("first").over(group), "group_size": F.sum("size").over(group)})
+    return accounts.join(groups, ["component", "share"]).select("account", "group_name", "group_size")
 
 
 def hashtag_distances(statuses: DataFrame, keywords: Sequence[Keyword]) -> DataFrame:

@@ -15,6 +15,8 @@ from moodline.operators.rows import with_costly_column
 from moodline.operators.sentiment import Scorer
 from moodline.operators.statuses import body
 
+_LAST_BUCKET_SHARES = 256
+
 
 def tag_with_current_list(statuses: DataFrame, trend_lists: DataFrame, place: int) -> DataFrame:
     """For each status, the place's list in force at its arrival and the best-ranked entry that its body contains."""
@@ -57,7 +59,8 @@ class _Buckets:
     """Buckets of time, by which an arrival finds the intervals that hold it in an equi-join.
 
     A bucket is as wide as the mean time between a place's fetches, so there are no more buckets than lists. The last
-    one also stands for all later times, which gives the open-ended intervals an end.
+    one also stands for all later times, which gives the open-ended intervals an end. It may therefore hold most
+    arrivals, and is split into shares.
     """
 
     def __init__(self, trend_lists: DataFrame):
@@ -68,12 +71,17 @@ class _Buckets:
         self._last_fetch = F.timestamp_seconds(F.lit(last or 0))
 
     def repeat(self, intervals: DataFrame, start: str, stop: str) -> DataFrame:
-        """Each interval once for every ``bucket`` that it touches."""
+        """Each interval once for every ``bucket`` that it touches, and for every ``share`` of that."""
         touched = windows_between(start, F.coalesce(F.col(stop), self._last_fetch), self._seconds)
-        return intervals.withColumn("bucket", F.explode(touched))
+        shares = F.sequence(F.lit(0), self._shares(F.col("bucket")) - 1)
+        return intervals.withColumn("bucket", F.explode(touched)).withColumn("share", F.explode(shares))
 
     def hold_arrival(self) -> Column:
-        return F.col("bucket") == window_start(F.least(F.col("received_at"), self._last_fetch), self._seconds)
+        bucket = window_start(F.least(F.col("received_at"), self._last_fetch), self._seconds)
+        return (F.col("bucket") == bucket) & (F.col("share") == F.pmod(F.hash("received_at"), self._shares(bucket)))
+
+    def _shares(self, bucket: Column) -> Column:
+        return F.when(bucket == window_start(self._last_fetch, self._seconds), _LAST_BUCKET_SHARES).otherwise(1)
 
 
 def _arrived_during(start: str, stop: str) -> Column:
