@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from moodline.plans.statements import STATEMENTS
 from tests.compare import assert_same, run_sql
-from tests.statements import STATEMENTS
 
 
 @pytest.fixture(scope="module")
