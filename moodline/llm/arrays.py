@@ -43,14 +43,16 @@ def slices_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut sorted batches anew so that no group of equal keys is divided. The groups must be of bounded size."""
     held = []
-    for batch in batches:
-        if batch.num_rows:
-            batch = pa.concat_batches([*held, batch])
-            last = np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys)))[-1]
-            held = [batch.slice(last)]
-            if last:
-                yield batch.slice(0, last)
-    yield from held
+    for batch in (batch for batch in batches if batch.num_rows):
+        joined = pa.concat_batches([held[-1][-1:] if held else batch[:1], batch])
+        starts = np.flatnonzero(run_starts(*(joined[key].to_numpy() for key in keys))[1:])
+        if len(starts):
+            yield pa.concat_batches([*held, batch[: starts[-1]]])
+            held = [batch[starts[-1] :]]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
 
 
 def rows_of_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:

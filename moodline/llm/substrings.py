@@ -1,10 +1,8 @@
 """Exact substring deduplication: remove the bytes that repeat an earlier document (Lee and others, ACL 2022).
 
 The repeats are found by prefix doubling over the suffixes (``suffixes``). Sorting a row for every byte of the corpus
-would take some twenty times its size in each round, so positions that provably start no repeat are left out first.
-A string's *signature* is the smallest hash of its half-length substrings (winnowing: Schleimer, Wilkerson and Aiken
-2003). Equal strings have equal signatures, and neighbouring strings mostly share theirs, so few rows show which
-signatures only one document has. Hashes never decide that a byte goes.
+would take some twenty times its size in each round, so positions that provably start no repeat are left out first:
+those whose signature (``signatures``) no other document has. Hashes never decide that a byte goes.
 """
 
 from __future__ import annotations
@@ -17,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.arrays import byte_strings, rows_of_bytes, run_starts
+from moodline.llm.arrays import byte_strings, rows_of_bytes
 from moodline.llm.rows import attach, identity
 from moodline.llm.scratch import Scratch
+from moodline.llm.signatures import signature_runs
 from moodline.llm.suffixes import BLOCK_BYTES, later_occurrences
 from moodline.llm.words import bytes_outside
 from moodline.operators.rows import splittable
@@ -28,13 +27,16 @@ MAX_LENGTH = 1 << 16
 
 _PASSAGE_STARTS = 1 << 16
 _BATCH_BYTES = 8 << 20
-_CACHED_BYTES = 1 << 15
+# About what a sorted position takes in shuffle files, with its answer, and the fewest that are worth a job.
+_SORTED_ROW_BYTES = 24
+_MIN_SORT_ROWS = 1 << 22
 # A signature that is more frequent than this in one batch is taken to be shared without asking the other batches.
 _FREQUENT = 8
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def find_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES, sort_rows: int | None = None
+) -> DataFrame:
     """Add ``spans``, the maximal runs of bytes to remove, in order, as ``start`` and ``stop``; and the ``kept`` bytes.
 
     A byte of the UTF-8 text goes if it lies in a string of ``length`` bytes that also starts in a document with a
@@ -42,7 +44,10 @@ def find_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYT
 
     A null text is empty, and a long one is read whole. Rows of one id do not remove from each other, and repeated rows
     get the same result. A null id is neither smaller nor larger than another, so its row takes no part and keeps
-    everything. No documents give no rows. ``block_bytes`` bounds a task's memory and has no effect on the result.
+    everything. No documents give no rows.
+
+    ``block_bytes`` bounds a task's memory. ``sort_rows`` bounds the shuffle files, by default to about the size of the
+    texts. Neither has an effect on the result.
     """
     if not 0 < length <= MAX_LENGTH:
         raise ValueError(f"The length must be from 1 to {MAX_LENGTH}.")
@@ -52,7 +57,9 @@ def find_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYT
     texts = texts.where(F.col("doc_id").isNotNull() & (F.length("text") >= length))
 
     suspects = scratch.save(_suspect_ranges(texts, length))
-    covered = later_occurrences(_passages(texts, suspects, length), length, scratch, block_bytes)
+    if sort_rows is None:
+        sort_rows = max(_MIN_SORT_ROWS, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _SORTED_ROW_BYTES)
+    covered = later_occurrences(_passages(texts, suspects, length), length, scratch, block_bytes, sort_rows)
     spans = scratch.save(_merged(covered, ["doc_id", "digest"]), replacing=suspects)
 
     found = attach(docs, identity(), spans.select(F.struct("doc_id", "digest").alias("key"), "spans"))
@@ -65,7 +72,8 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def to_boundary(at: Column, step: int) -> Column:
         def further(place: Column, _: Column) -> Column:
-            return F.when(F.hex(F.substring(data, place + 1, F.lit(1))).between("80", "BF"), place + step).otherwise(place)
+            is_continuation = F.hex(F.substring(data, place + 1, F.lit(1))).between("80", "BF")
+            return F.when(is_continuation, place + step).otherwise(place)
 
         return F.aggregate(F.array_repeat(F.lit(0), 3), at, further)
 
@@ -78,64 +86,32 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
 def _suspect_ranges(texts: DataFrame, length: int) -> DataFrame:
     """Per id, the ``spans`` of starts whose signature another id has too, each with its smallest ``signature``."""
-    schema = "signature bigint, doc_id bigint, bounds bigint"
-    runs = texts.select("doc_id", "text").mapInArrow(partial(_signature_runs, length=length), schema)
-    frequent = F.col("bounds") < 0
-    alike = Window.partitionBy(F.when(frequent, F.xxhash64("doc_id", "bounds")).otherwise(F.col("signature")))
+    schema = "key bigint, doc_id bigint, bounds bigint, frequent bigint"
+    runs = texts.select("doc_id", "text").mapInArrow(partial(_list_runs, length=length), schema)
+    alike = Window.partitionBy("key")
     shared = runs.withColumn("shared", F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
-    bounds = {"start": F.shiftright(F.abs("bounds"), 32), "stop": F.abs("bounds").bitwiseAND(0xFFFFFFFF)}
-    ranges = shared.where(F.col("shared") | frequent).withColumns(bounds)
-    return _merged(ranges, ["doc_id"], F.min("signature").alias("signature"))
+    # Half a signature is enough to bring copies together.
+    signature = F.shiftright(F.coalesce("frequent", "key"), 32).cast("int").alias("signature")
+    suspect = shared.where(F.col("shared") | F.col("frequent").isNotNull()).select("doc_id", "bounds", signature)
+    bounds = {"start": F.shiftright("bounds", 32), "stop": F.col("bounds").bitwiseAND(0xFFFFFFFF)}
+    return _merged(suspect.repartition("doc_id").withColumns(bounds), ["doc_id"], F.min("signature").alias("signature"))
 
 
-def _signature_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each run of starts with one signature. Its ``bounds`` are packed into one number, since the rows are many.
+def _list_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each run of starts under its signature as ``key``. The rows are many, so one number holds both ``bounds``.
 
-    The runs of a frequent signature have their bounds negated, and one of them goes out once more to meet the others.
+    Of a ``frequent`` signature only one run goes to meet the other batches'. The rest get keys that scatter them.
     """
     for batch in rows_of_bytes(batches, "text", _BATCH_BYTES):
         data, bounds = byte_strings(batch["text"])
-        changes, values = _signature_changes(data, length)
-        ends = bounds[1:] - length + 1
-        edges = np.sort(np.concatenate([changes, bounds[:-1], ends]), kind="stable")
-        rows = bounds.searchsorted(edges[:-1], "right") - 1
-        real = (edges[:-1] < edges[1:]) & (edges[:-1] < ends[rows])
-        starts, stops, rows = edges[:-1][real], edges[1:][real], rows[real]
-        signatures = values[changes.searchsorted(starts, "right") - 1]
-        packed = starts - bounds[rows] << 32 | stops - bounds[rows]
-
+        signatures, rows, starts, stops = signature_runs(data, bounds, length)
+        doc_ids, packed = batch["doc_id"].to_numpy()[rows], starts - bounds[rows] << 32 | stops - bounds[rows]
         _, firsts, kinds, counts = np.unique(signatures, return_index=True, return_inverse=True, return_counts=True)
-        runs = pa.record_batch({"signature": signatures, "doc_id": batch["doc_id"].take(rows), "bounds": packed})
-        yield runs.set_column(2, "bounds", pa.array(np.where(counts[kinds] > _FREQUENT, -packed, packed)))
-        yield runs.take(firsts[counts > _FREQUENT])
-
-
-def _signature_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts at which the signature may change, and its value from each on. It is computed in cache-sized parts."""
-    changes, values = [], []
-    for start in range(0, len(data) - length + 1, _CACHED_BYTES):
-        signatures = _signatures(data[start : start + _CACHED_BYTES + length - 1], length)
-        changed = np.flatnonzero(run_starts(signatures))
-        changes.append(changed + start)
-        values.append(signatures[changed])
-    return np.concatenate(changes), np.concatenate(values).view(np.int64)
-
-
-def _signatures(data: np.ndarray, length: int) -> np.ndarray:
-    gram = (length + 1) // 2
-    width = 1 << min(gram, 8).bit_length() - 1
-    words = np.ndarray(len(data) - width + 1, f"<u{width}", data, strides=1).astype(np.uint64)
-    hashes = np.zeros(len(data) - gram + 1, np.uint64)
-    for offset in (*range(0, gram - width, width), gram - width):
-        hashes ^= hashes >> np.uint64(29)
-        hashes += words[offset : offset + len(hashes)]
-        hashes *= _MIXER
-    grams, spanned = length - gram + 1, 1
-    while spanned < grams:
-        step = min(spanned, grams - spanned)
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        spanned += step
-    return hashes
+        frequent = counts[kinds] > _FREQUENT
+        keys = np.where(frequent, signatures ^ doc_ids ^ packed, signatures)
+        keys[firsts] = signatures[firsts]
+        columns = {"key": keys, "doc_id": doc_ids, "bounds": packed, "frequent": pa.array(signatures, mask=~frequent)}
+        yield pa.record_batch(columns)
 
 
 def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
@@ -143,6 +119,8 @@ def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     start = F.explode(F.sequence("span.start", F.col("span.stop") - 1, F.lit(_PASSAGE_STARTS)))
     size = F.least(F.col("span.stop") - F.col("start"), F.lit(_PASSAGE_STARTS)) + (length - 1)
     cut = texts.join(splittable(suspects), "doc_id").withColumn("span", F.explode("spans")).withColumn("start", start)
+    # Texts of one id share their ranges, some of which may lie beyond a shorter one.
+    cut = cut.where(F.col("start") + length <= F.length("text"))
     text = F.substring("text", F.col("start") + 1, size).alias("text")
     passages = cut.select("span.signature", "doc_id", "digest", "start", text)
     return passages.repartitionByRange("signature", "doc_id", "start").sortWithinPartitions("signature")
@@ -154,6 +132,8 @@ def _merged(ranges: DataFrame, keys: Sequence[str], *summaries: Column) -> DataF
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.coalesce(F.col("start") > reached, F.lit(True)), F.col("start"))
     opened = F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    unions = ranges.withColumn("opens", opens).withColumn("opened", opened).groupBy(*keys, F.col("opened").alias("start"))
+    marked = ranges.withColumn("opens", opens).withColumn("opened", opened)
+    unions = marked.groupBy(*keys, F.col("opened").alias("start"))
     unions = unions.agg(F.max("stop").cast("int").alias("stop"), *summaries)
-    return unions.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*unions.columns[len(keys) :]))).alias("spans"))
+    span = F.struct(*unions.columns[len(keys) :])
+    return unions.groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("spans"))

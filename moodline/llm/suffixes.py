@@ -6,82 +6,138 @@ pair of ranks, and every run of equal pairs gets a new rank. A position that is
 drops out (Dementiev and others 2008). Rounds end when no position is left or the wanted length is reached.
 
 Only equality matters, so a run's rank is its smallest position. Unlike a place in a global order, that is the same
-however the sort is partitioned or retried. Ranks rest in compressed *blocks* of about a million positions, and a block
-sends one position for each pair that it holds, so no string is too frequent.
+however the sort is partitioned or retried.
+
+Between rounds, ranks rest in compressed *blocks* of about a million positions. A block aggregates before the shuffle:
+it sends one *delegate* for all its positions with the same pair, so no string is too frequent, and none for strings
+that by their ``signatures`` no other block has.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.arrays import byte_strings, expand_ranges, rows_of_bytes, run_starts
+from moodline.llm.arrays import byte_strings, expand_ranges, rows_of_bytes, run_starts, true_runs, whole_groups
 from moodline.llm.scratch import Scratch
+from moodline.llm.signatures import signature_runs
 
 BLOCK_BYTES = 1 << 20
 
 _FIRST_BYTES = 8
-# A position is its block's number followed by this many bits.
-_OFFSET_BITS = 21
+# A position is the number of a partition, then that of a block in it, then the place in that block.
 _BLOCK_BITS = 18
+_PLACE_BITS = 21
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 _UNIQUE = -1
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64).view(np.int64)
-_ARRAYS = ("doc_ids", "digests", "starts", "bounds", "text", "ranks", "delegates")
-_BLOCK = "block bigint, " + ", ".join(f"{name} binary" for name in _ARRAYS) + ", undecided bigint"
+_ARRAYS = ("doc_ids", "digests", "starts", "bounds", "text", "crossing", "ranks", "delegates", "outgoing")
+_BLOCK = "block bigint, " + ", ".join(f"{name} binary" for name in _ARRAYS) + ", undecided bigint, sent bigint"
 _SPAN = "doc_id bigint, digest bigint, start bigint, stop bigint"
 
 
-def later_occurrences(passages: DataFrame, length: int, scratch: Scratch, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+@dataclass(frozen=True)
+class Round:
+    """Ranks by ``known`` bytes become ranks by ``known + offset``, which is ``missing`` bytes short of the length."""
+
+    known: int
+    offset: int
+    missing: int
+
+
+def doubling_rounds(length: int) -> list[Round]:
+    """The rounds that lead to exactly ``length`` bytes: 8 to 16, 32 and 50, say."""
+    known = min(_FIRST_BYTES, length)
+    rounds = []
+    while 2 * known < length:
+        rounds.append(Round(known, known, length - 2 * known))
+        known *= 2
+    return [*rounds, Round(known, length - known, 0)]
+
+
+def later_occurrences(
+    passages: DataFrame, length: int, scratch: Scratch, block_bytes: int, sort_rows: int
+) -> DataFrame:
     """Byte ranges that cover each string of ``length`` bytes which also starts in a passage of a smaller ``doc_id``.
 
-    A passage is the ``text`` bytes from ``start`` on of the document with a ``doc_id`` and a ``digest``. It has at most
-    ``BLOCK_BYTES``. The more similar passages lie next to each other, the fewer positions have to be sorted.
+    A passage is the ``text`` bytes from ``start`` on of the document with a ``doc_id`` and a ``digest``. It has from
+    ``length`` to ``BLOCK_BYTES`` bytes. The more similar passages lie next to each other, the fewer positions Spark has
+    to sort. It sorts about ``sort_rows`` of them at a time, which bounds the shuffle files.
     """
     if not 0 < block_bytes <= BLOCK_BYTES:
         raise ValueError(f"A block has at most {BLOCK_BYTES} bytes.")
     rounds = doubling_rounds(length)
     packed = passages.select("doc_id", "digest", "start", "text")
-    blocks = scratch.save(packed.mapInArrow(partial(_pack, first=rounds[0], block_bytes=block_bytes), _BLOCK))
+    blocks = scratch.save(packed.mapInArrow(partial(_pack, block_bytes=block_bytes), _BLOCK))
+    opened = _with_shared_signatures(blocks, length).mapInArrow(partial(_open, first=rounds[0]), _BLOCK)
+    blocks = scratch.save(opened, replacing=blocks)
     for done, following in zip(rounds, rounds[1:]):
-        ranked = _with_sorted_runs(blocks, done).mapInArrow(partial(_rerank, following=following), _BLOCK)
-        blocks = scratch.save(ranked.where(F.col("undecided") > 0), replacing=blocks)
+        answered = _with_sorted_runs(blocks, done, scratch, sort_rows)
+        reranked = answered.mapInArrow(partial(_rerank, following=following), _BLOCK)
+        blocks = scratch.save(reranked.where(F.col("undecided") > 0), replacing=blocks)
         if blocks.isEmpty():
-            return passages.sparkSession.createDataFrame([], _SPAN)
-    return _with_sorted_runs(blocks, rounds[-1]).mapInArrow(partial(_covered, length=length), _SPAN)
+            break
+    return _with_sorted_runs(blocks, rounds[-1], scratch, sort_rows).mapInArrow(partial(_covered, length=length), _SPAN)
 
 
-@dataclass(frozen=True)
-class Round:
-    """Ranks by ``known`` bytes become ranks by ``known + offset``. The ``last`` round asks for smallest ids instead."""
+def _with_sorted_runs(blocks: DataFrame, step: Round, scratch: Scratch, sort_rows: int) -> DataFrame:
+    """One round's sort. Each delegate that is not alone in its run learns the run's smallest label.
 
-    known: int
-    offset: int
-    last: bool
+    That label is the position, and so the new rank; in the last round it is the document's id.
+    """
+    label = "position" if step.missing else "doc_id"
+    schema = ", ".join(f"{name} bigint" for name in dict.fromkeys(["rank", "next_rank", "position", label]))
+    run = Window.partitionBy("rank", "next_rank")
+    slices = max(1, math.ceil((blocks.agg(F.sum("sent")).first()[0] or 0) / sort_rows))
 
+    def answers(own: int) -> DataFrame:
+        pairs = blocks.mapInArrow(partial(_delegate_pairs, step=step, own=own, slices=slices), schema)
+        ranked = pairs.withColumns({"lowest": F.min(label).over(run), "highest": F.max(label).over(run)})
+        shared = ranked.where(F.col("lowest") < F.col("highest"))
+        return scratch.save(_by_block(shared, F.col("position") - F.col("lowest") if step.missing else F.col("lowest")))
+
+    return _with_answers(blocks, reduce(DataFrame.union, map(answers, range(slices))))
 
-def doubling_rounds(length: int) -> list[Round]:
-    """The rounds that lead to exactly ``length`` bytes: 8 to 16, 32 and 50, say."""
-    known = min(_FIRST_BYTES, length)
-    rounds = []
-    while 2 * known < length:
-        rounds.append(Round(known, known, last=False))
-        known *= 2
-    return [*rounds, Round(known, length - known, last=True)]
+
+def _with_shared_signatures(blocks: DataFrame, length: int) -> DataFrame:
+    """Tell each block the signatures that another block has too."""
+    listed = blocks.mapInArrow(partial(_list_signatures, length=length), "signature bigint, position bigint")
+    shared = listed.withColumn("blocks", F.count("*").over(Window.partitionBy("signature"))).where(F.col("blocks") > 1)
+    return _with_answers(blocks, _by_block(shared, F.col("signature")))
+
+
+def _by_block(rows: DataFrame, value: Column) -> DataFrame:
+    """A value for some positions of each block, and so never more than it has, packed into one row of ``answers``."""
+    answers = rows.select(F.shiftright("position", _PLACE_BITS), F.col("position").bitwiseAND(_PLACE_MASK), value)
+    answers = answers.toDF("block", "place", "value").repartition("block").sortWithinPartitions("block")
+    return answers.mapInArrow(_pack_answers, "block bigint, answers binary")
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """A block is much more work than its compressed size suggests, so Spark must not merge these partitions."""
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = answers.repartition(partitions, "block").groupBy("block").agg(F.collect_list("answers").alias("answers"))
+    return blocks.repartition(partitions, "block").join(listed.hint("merge"), "block", "left")
 
 
 @dataclass
 class _Block:
-    """Passages end to end between their ``bounds``. The ``text`` stands for the ``ranks`` until the first round is over.
+    """Passages end to end between their ``bounds``, and the state of the doubling for each place in them.
 
-    ``delegates`` says how far before each position an equal pair lies that Spark will sort in its place.
+    The ``text`` stands for the ``ranks`` until the first round is over. Ranks are kept as distances from the position,
+    which stay the same along a repeat and so compress well. ``delegates`` says how far before each place its delegate
+    lies. ``crossing`` marks the starts of strings that another block may have, and ``outgoing`` the delegates that
+    Spark must sort for their sake.
     """
 
     block: int
@@ -90,28 +146,30 @@ class _Block:
     starts: np.ndarray
     bounds: np.ndarray
     text: np.ndarray
+    crossing: np.ndarray
     ranks: np.ndarray
     delegates: np.ndarray
+    outgoing: np.ndarray
 
     @classmethod
     def read(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Block, pa.RecordBatch]]:
         for batch in batches:
             for row in (batch.slice(index, 1) for index in range(batch.num_rows)):
-                arrays = (np.frombuffer(zstandard.decompress(row[name][0].as_py()), np.int64) for name in _ARRAYS)
+                arrays = (_unpacked(row[name][0].as_py()) for name in _ARRAYS)
                 yield cls(row["block"][0].as_py(), *arrays), row
 
     def written(self) -> pa.RecordBatch:
-        arrays = {name: [zstandard.compress(getattr(self, name).astype(np.int64).data, 1)] for name in _ARRAYS}
-        return pa.record_batch({"block": [self.block], **arrays, "undecided": [(self.delegates != _UNIQUE).sum()]})
+        arrays = {name: _packed(getattr(self, name)) for name in _ARRAYS}
+        sizes = {"undecided": np.count_nonzero(self.delegates != _UNIQUE), "sent": np.count_nonzero(self.outgoing)}
+        return pa.RecordBatch.from_pylist([{"block": self.block, **arrays, **sizes}])
 
     def positions(self, places: np.ndarray) -> np.ndarray:
-        return places + (self.block << _OFFSET_BITS)
+        return places + (self.block << _PLACE_BITS)
 
     def passages(self, places: np.ndarray) -> np.ndarray:
         return self.bounds.searchsorted(places, "right") - 1
 
     def rank_at(self, places: np.ndarray, known: int) -> np.ndarray:
-        """Ranks are kept as distances from the position, which stay the same along a repeat and so compress well."""
         if len(self.ranks):
             return self.positions(places) - self.ranks[places]
         eight_bytes = np.ndarray(self.bounds[-1], "<i8", self.text, strides=1)
@@ -121,62 +179,105 @@ class _Block:
         return self.rank_at(places, step.known), self.rank_at(places + step.offset, step.known)
 
     def choose_delegates(self, places: np.ndarray, step: Round) -> None:
-        """Group the undecided places by their pair. A clash of the hashes that order them only adds a delegate."""
-        left, right = self.pairs(places, step)
-        hashes = left * _MIXERS[0]
-        hashes = (hashes ^ hashes >> 32 ^ right) * _MIXERS[1]
-        order = np.sort(hashes >> _OFFSET_BITS << _OFFSET_BITS | np.arange(len(places))) & (1 << _OFFSET_BITS) - 1
-        places, leads = places[order], run_starts(left[order], right[order])
-        self.delegates = np.full(self.bounds[-1], _UNIQUE)
+        """Group the undecided places by their pair. The first of each group is its delegate."""
+        order, leads = _equal_pairs(*self.pairs(places, step))
+        places = places[order]
+        self.delegates = np.full(self.bounds[-1], _UNIQUE, np.int32)
         self.delegates[places] = places - places[leads][np.cumsum(leads) - 1]
 
-    def answers(self, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the delegates that met an equal pair in the sort, and their runs' smallest labels."""
-        answers = row["answers"].flatten()
-        return answers.field("place").to_numpy(), answers.field("label").to_numpy()
+        first, after = true_runs(self.crossing)
+        needed = expand_ranges(first, np.minimum(after + step.missing, [*first[1:], len(self.crossing)]))
+        needed = needed[self.delegates[needed] != _UNIQUE]
+        self.outgoing = np.zeros(self.bounds[-1], bool)
+        self.outgoing[needed - self.delegates[needed]] = True
+
+
+def _pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    hashes = left * _MIXERS[0]
+    return (hashes ^ hashes >> 32 ^ right) * _MIXERS[1] >> _PLACE_BITS
+
+
+def _equal_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order that brings equal pairs together, and where each group starts in it.
+
+    One number that holds both a hash and the index sorts many times faster than the pairs, unless two hashes clash.
+    """
+    keys = np.sort(_pair_hashes(left, right) << _PLACE_BITS | np.arange(len(left)))
+    order = keys & _PLACE_MASK
+    leads = run_starts(left[order], right[order])
+    if np.array_equal(leads, run_starts(keys >> _PLACE_BITS)):
+        return order, leads
+    order = np.lexsort((left, right))
+    return order, run_starts(left[order], right[order])
+
+
+def _packed(array: np.ndarray) -> bytes:
+    np.save(buffer := BytesIO(), array)
+    return zstandard.compress(buffer.getbuffer(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.load(BytesIO(zstandard.decompress(packed)))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], first: Round, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    from_partition = TaskContext.get().partitionId() << _BLOCK_BITS
-    for number, batch in enumerate(rows_of_bytes(batches, "text", block_bytes)):
+def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, ["block"]):
+        blocks, places, values = (column.to_numpy() for column in batch.columns)
+        for own in np.split(np.arange(len(blocks)), np.flatnonzero(run_starts(blocks))[1:]):
+            own = own[np.argsort(places[own])]
+            packed = _packed(np.vstack([np.diff(places[own], prepend=0), values[own]]))
+            yield pa.record_batch({"block": blocks[own[:1]], "answers": [packed]})
+
+
+def _answers(row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The places that got an answer in any slice, and their values."""
+    parts = [np.empty((2, 0), np.int64), *map(_unpacked, row["answers"].flatten().to_pylist())]
+    return np.concatenate([steps.cumsum() for steps, _ in parts]), np.concatenate([values for _, values in parts])
+
+
+def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    first_number = TaskContext.get().partitionId() << _BLOCK_BITS
+    for number, batch in enumerate(rows_of_bytes(batches, "text", block_bytes), first_number):
         # A delegate is the first of its group, and so has the group's smallest id.
         batch = batch.sort_by("doc_id")
         data, bounds = byte_strings(batch["text"])
-        text = np.pad(data, (0, 2 * _FIRST_BYTES - len(data) % _FIRST_BYTES)).view(np.int64)
         origins = (batch[name].to_numpy() for name in ("doc_id", "digest", "start"))
-        block = _Block(from_partition + number, *origins, bounds, text, ranks=text[:0], delegates=text[:0])
-        block.choose_delegates(expand_ranges(bounds[:-1], bounds[1:] - first.known - first.offset + 1), first)
-        yield block.written()
+        yield _Block(number, *origins, bounds, np.pad(data, (0, _FIRST_BYTES)), *np.empty((4, 0))).written()
 
 
-def _with_sorted_runs(blocks: DataFrame, step: Round) -> DataFrame:
-    """One round's sort. Each block gets ``answers`` for those of its delegates that are not alone in their run."""
-    label = "doc_id" if step.last else "position"
-    schema = ", ".join(f"{name} bigint" for name in dict.fromkeys(["rank", "next_rank", "position", label]))
-    pairs = blocks.mapInArrow(partial(_delegate_pairs, step=step), schema)
-    run = Window.partitionBy("rank", "next_rank")
-    ranked = pairs.select("position", F.min(label).over(run).alias("label"), F.max(label).over(run).alias("highest"))
-    answer = F.struct(F.col("position").bitwiseAND((1 << _OFFSET_BITS) - 1).alias("place"), "label")
-    shared = ranked.where(F.col("label") < F.col("highest")).withColumn("block", F.shiftright("position", _OFFSET_BITS))
-    answers = shared.repartition("block").groupBy("block").agg(F.collect_list(answer).alias("answers"))
-    return blocks.join(answers.hint("merge"), "block", "left")
+def _list_signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for block, _ in _Block.read(batches):
+        signatures = np.sort(signature_runs(block.text, block.bounds, length).signatures)
+        signatures = signatures[run_starts(signatures)]
+        yield pa.record_batch({"signature": signatures, "position": block.positions(np.zeros_like(signatures))})
+
 
+def _open(batches: Iterator[pa.RecordBatch], first: Round) -> Iterator[pa.RecordBatch]:
+    ranked = first.known + first.offset
+    for block, row in _Block.read(batches):
+        runs = signature_runs(block.text, block.bounds, ranked + first.missing)
+        shared = np.isin(runs.signatures, _answers(row)[1])
+        block.crossing = np.zeros(block.bounds[-1], bool)
+        block.crossing[expand_ranges(runs.starts[shared], runs.stops[shared])] = True
+        block.choose_delegates(expand_ranges(block.bounds[:-1], block.bounds[1:] - ranked + 1), first)
+        yield block.written()
 
-def _delegate_pairs(batches: Iterator[pa.RecordBatch], step: Round) -> Iterator[pa.RecordBatch]:
+
+def _delegate_pairs(batches: Iterator[pa.RecordBatch], step: Round, own: int, slices: int) -> Iterator[pa.RecordBatch]:
     for block, _ in _Block.read(batches):
-        places = np.flatnonzero(block.delegates == 0)
+        places = np.flatnonzero(block.outgoing)
+        places = places[_pair_hashes(*block.pairs(places, step)) % slices == own]
         columns = dict(zip(("rank", "next_rank"), block.pairs(places, step)), position=block.positions(places))
-        yield pa.record_batch(columns | ({"doc_id": block.doc_ids[block.passages(places)]} if step.last else {}))
+        yield pa.record_batch(columns if step.missing else columns | {"doc_id": block.doc_ids[block.passages(places)]})
 
 
 def _rerank(batches: Iterator[pa.RecordBatch], following: Round) -> Iterator[pa.RecordBatch]:
     for block, row in _Block.read(batches):
-        answered, ranks = block.answers(row)
-        distances = np.full(block.bounds[-1], _UNIQUE)
         behind = np.maximum(block.delegates, 0)
         delegates = np.arange(len(behind)) - behind
+        distances = np.full(len(behind), _UNIQUE)
         distances[delegates[behind > 0]] = 0
-        distances[answered] = block.positions(answered) - ranks
+        np.put(distances, *_answers(row))
         block.text, block.ranks = block.text[:0], distances[delegates] + behind
 
         # A rank that would reach beyond its passage is unique, but two good ones may lie in neighbouring passages.
@@ -189,11 +290,10 @@ def _rerank(batches: Iterator[pa.RecordBatch], following: Round) -> Iterator[pa.
 
 def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for block, row in _Block.read(batches):
-        answered, smallest_ids = block.answers(row)
         owners = np.repeat(block.doc_ids, np.diff(block.bounds))
-        places = np.flatnonzero(block.delegates != _UNIQUE)
         smallest = owners.copy()
-        smallest[answered] = smallest_ids
+        np.put(smallest, *_answers(row))
+        places = np.flatnonzero(block.delegates != _UNIQUE)
         later = np.zeros(len(owners), bool)
         later[places] = smallest[places - block.delegates[places]] < owners[places]
 

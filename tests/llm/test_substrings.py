@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from moodline.llm import substrings, suffixes
@@ -54,16 +55,23 @@ def test_other_lengths_on_texts_full_of_chance_repeats(documents, length):
     draw = random.Random(length)
     alphabet = "ab" if length > 8 else "abcde\x00"
     rows = [(doc_id, "".join(draw.choices(alphabet, k=draw.randrange(150)))) for doc_id in range(60)]
-    assert Counter(found_repeats(documents(rows), length, block_bytes=500)) == Counter(plain_repeats(rows, length))
+    found = found_repeats(documents(rows), length, block_bytes=500, sort_rows=2000)
+    assert Counter(found) == Counter(plain_repeats(rows, length))
 
 
 def test_removal_takes_a_divided_character_whole(documents):
     # 'é' and 'è' share their first byte, 'é' and '©' their last.
     rows = [(1, "é-shared-é"), (2, "x©-shared-èy"), (3, None)]
     cleaned = substrings.remove_repeats(documents(rows), length=8)
-    assert tuples(cleaned.select("doc_id", "text", "key")) == [(1, rows[0][1], "extra"), (2, "xy", "extra"), (3, None, "extra")]
+    assert tuples(cleaned.where("key = 'extra'").select("doc_id", "text")) == [rows[0], (2, "xy"), (3, None)]
 
 
 def test_the_ranked_prefix_doubles_until_it_has_the_length():
     assert [step.known + step.offset for step in suffixes.doubling_rounds(50)] == [16, 32, 50]
     assert [step.known + step.offset for step in suffixes.doubling_rounds(32)] == [16, 32]
+
+
+def test_pairs_whose_hashes_clash_are_still_grouped_exactly(monkeypatch):
+    monkeypatch.setattr(suffixes, "_pair_hashes", lambda left, right: left)
+    order, leads = suffixes._equal_pairs(np.array([1, 1, 1, 1]), np.array([5, 6, 5, 6]))
+    assert (order.tolist(), leads.tolist()) == ([0, 2, 1, 3], [True, False, True, False])
