@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from moodline.functions.valence import tokenize
 from moodline.learning.features import mark_negated
 from moodline.operators.rows import cached
 
-# Terms are hashed to this many features, so the model has a fixed size and yet every term takes part.
+# Terms are hashed to this many features, so the model has a bounded size and yet every term takes part.
 FEATURES = 1 << 18
 
 
@@ -32,11 +32,12 @@ class PolarityModel:
         """Learn from the rows with a ``rating`` and a ``tweet_body``. More rows weaken the ``penalty``."""
         label = F.array_position(F.lit(list(POLARITIES)), polarity(F.col("rating"))) - 1
         usable = rated_posts.dropna(subset=["rating", "tweet_body"])
-        rated = usable.select(label.alias("label"), _terms().alias("terms"))
+        rated = usable.select(label.alias("label"), _hashed_terms().alias("hashes"))
         # One wordless example per class smooths the class shares, so that no class is ever impossible.
-        prior = rated_posts.sparkSession.range(len(POLARITIES), numPartitions=1).select("id", F.array())
+        prior = rated_posts.sparkSession.range(len(POLARITIES), numPartitions=1).select("id", F.lit(["0"]))
         with cached(rated.union(prior)) as examples:
-            vectorizer = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
+            # There is room for every hash. Numbering those that occur only spares the optimizer the unused ones.
+            vectorizer = CountVectorizer(inputCol="hashes", outputCol="features", vocabSize=FEATURES)
             regression = LogisticRegression(
                 family="multinomial", regParam=penalty / examples.count(), standardization=False, maxIter=max_iterations
             )
@@ -51,14 +52,14 @@ class PolarityModel:
 
     def predict(self, posts: DataFrame) -> DataFrame:
         """Add the class ``predicted`` from ``tweet_body``, and its probability as ``confidence``."""
-        return self.pipeline.transform(posts.withColumn("terms", _terms())).select(
+        return self.pipeline.transform(posts.withColumn("hashes", _hashed_terms())).select(
             *posts.columns,
             F.get(F.lit(list(POLARITIES)), F.col("prediction").cast("int")).alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
 
 
-def _terms() -> Column:
-    """The cleaned text's lower-cased tokens, with each emoji as one of them and the negated ones marked."""
+def _hashed_terms() -> Column:
+    """Hashes of the cleaned text's lower-cased tokens, with each emoji as one of them and the negated ones marked."""
     text = F.regexp_replace(F.lower(clean(F.coalesce("tweet_body", F.lit("")))), r"\p{So}", " $0 ")
-    return mark_negated(tokenize(text))
+    return F.transform(mark_negated(tokenize(text)), lambda term: F.pmod(F.hash(term), FEATURES).cast("string"))
