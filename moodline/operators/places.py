@@ -40,7 +40,7 @@ def sentiment_by_place(posts: DataFrame, trend_lists: DataFrame, scorer: Scorer)
     buckets = _Buckets(trend_lists)
     listed = (
         buckets.repeat(trends.spells(trend_lists), "entered_at", "left_at")
-        .groupBy("bucket", "keyword")
+        .groupBy("bucket", "share", "keyword")
         .agg(F.collect_list(F.struct("woeid", "entered_at", "left_at")).alias("stays"))
         .withColumn("sought", F.lower("keyword"))
     )
