@@ -7,22 +7,18 @@ Any round can be undone by subtracting, so different values never get the same i
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodline.functions.lookup import let
+
 ROUNDS = 10
 # Half of so many symbols of base 36 still fit a 64-bit number with a round's hash added.
 _SYMBOLS_AT_ONCE = 22
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), lambda once: body(once))[0]
-
-
 @dataclass(frozen=True)
 class Cipher:
     """A family of permutations, one for each ``tweak``. Its ``key`` shows in query plans, so guard those like it."""
@@ -68,7 +64,7 @@ class Cipher:
                 digits = (F.conv(image[side].cast("string"), 10, radix) for side in ("left", "right"))
                 return F.concat(*(F.lpad(half, width, F.lit("0")) for half, width in zip(digits, widths)))
 
-            return bound(self.pair(F.concat_ws("|", tweak, F.length(part), index), *numbers, *sizes), spelled)
+            return let(self.pair(F.concat_ws("|", tweak, F.length(part), index), *numbers, *sizes), spelled)
 
         parts = F.regexp_extract_all(text, F.lit(f".{{1,{_SYMBOLS_AT_ONCE}}}"), 0)
         return F.lower(F.array_join(F.transform(parts, permuted), ""))

@@ -16,7 +16,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.feistel import Cipher, bound
+from moodline.functions.lookup import let
+from moodline.llm.feistel import Cipher
 from moodline.llm.rows import with_fields
 
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
@@ -70,7 +71,7 @@ def _rewrite(docs: DataFrame, cipher: Cipher, names: Sequence[str] | None) -> Da
 
     candidates = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), 0)
     # Through a generator, so that Spark computes it once for both fields.
-    result = F.explode(F.array(bound(F.transform(candidates, judged), rewritten)))
+    result = F.explode(F.array(let(F.transform(candidates, judged), rewritten)))
     return with_fields(docs, result, ["text", "pseudonyms"])
 
 
@@ -81,7 +82,7 @@ def _replacement(kind: Kind, cipher: Cipher, value: Column) -> Column:
         unchanged = F.struct(F.lit(None).alias("kind"), value.alias("value"))
         return F.when(kind.is_valid(symbols), valid).otherwise(unchanged)
 
-    return bound(F.array_join(F.regexp_extract_all(value, F.lit(kind.symbols), 0), ""), replaced)
+    return let(F.array_join(F.regexp_extract_all(value, F.lit(kind.symbols), 0), ""), replaced)
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
@@ -109,7 +110,7 @@ def _is_card(digits: Column) -> Column:
 def _card(cipher: Cipher, digits: Column, _: Column) -> Column:
     """The first digit, which names the industry, stays."""
     inner = cipher.symbols(F.lit("card"), F.substring(digits, F.lit(2), F.length(digits) - 2))
-    return bound(F.concat(F.substring(digits, 1, 1), inner), _with_check_digit)
+    return let(F.concat(F.substring(digits, 1, 1), inner), _with_check_digit)
 
 
 def _is_social_security(digits: Column) -> Column:
@@ -126,7 +127,7 @@ def _social_security(cipher: Cipher, digits: Column, _: Column) -> Column:
         return F.format_string("%03d%02d%04d", *parts)
 
     area_and_group = (area - 1 - (area > 666).cast("int")) * 99 + group - 1
-    return bound(cipher.pair(F.lit("ssn"), area_and_group, serial - 1, 898 * 99, 9999), spelled)
+    return let(cipher.pair(F.lit("ssn"), area_and_group, serial - 1, 898 * 99, 9999), spelled)
 
 
 def _is_american_phone(digits: Column) -> Column:
@@ -180,9 +181,9 @@ def _four_numbers(cipher: Cipher, tweak: str, ranged: Column, layout: str) -> Co
 
         ranks = [first["rank"] * second["size"] + second["rank"] for first, second in halves.values()]
         sizes = [first["size"] * second["size"] for first, second in halves.values()]
-        return bound(cipher.pair(F.lit(tweak), *ranks, *sizes), spelled)
+        return let(cipher.pair(F.lit(tweak), *ranks, *sizes), spelled)
 
-    return bound(ranged, permuted)
+    return let(ranged, permuted)
 
 
 def _day(digits: Column, layout: str) -> Column:
@@ -204,7 +205,7 @@ def _date(cipher: Cipher, digits: Column, _: Column, layout: str) -> Column:
         return F.concat(*(F.lpad(fields[letter], layout.count(letter), "0") for letter in dict.fromkeys(layout)))
 
     image = cipher.pair(F.lit("date"), F.floor(days / size), days % size, *_DAY_FACTORS)
-    return bound(image, lambda pair: spelled(F.date_add(first, (pair["left"] * size + pair["right"]).cast("int"))))
+    return let(image, lambda pair: spelled(F.date_add(first, (pair["left"] * size + pair["right"]).cast("int"))))
 
 
 def _dates(pattern: str, layout: str) -> Kind:
@@ -218,13 +219,17 @@ def _email(cipher: Cipher, symbols: Column, value: Column) -> Column:
     return F.concat(cipher.symbols(F.lit("email"), rest, radix=36), top_level)
 
 
+def _is_hex_key(symbols: Column) -> Column:
+    return symbols.rlike("[0-9]") & symbols.rlike("[A-Fa-f]")
+
+
 def _hex_key(cipher: Cipher, symbols: Column, _: Column) -> Column:
     return cipher.symbols(F.lit("key"), symbols, radix=16)
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-# Every repetition is bounded or cannot start again within itself, so a scan takes time in proportion to the text.
+# Every repetition is bounded, so a scan takes time in proportion to the text.
 KINDS = (
     Kind(
         "email",
@@ -232,7 +237,7 @@ KINDS = (
         _email,
         symbols=_ALPHANUMERIC,
     ),
-    Kind("key", "[0-9A-Fa-f]{32,}+", _hex_key, symbols=_ALPHANUMERIC),
+    Kind("key", "[0-9A-Fa-f]{32,128}+", _hex_key, _is_hex_key, symbols=_ALPHANUMERIC),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card, _is_card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security, _is_social_security),
     Kind("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),

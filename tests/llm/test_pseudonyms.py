@@ -31,6 +31,7 @@ VALID = {
     "00ab" * 10: "key",
 }
 INVALID = "4111111111111112 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29 x4111111111111111 100-200-3000".split()
+INVALID += ["a" * 40, "1" * 40, "a1" * 100_000]
 
 
 def digits(value):
