@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
-They take a DataFrame of documents with a ``doc_id`` and a ``text``. Any other column passes through unchanged, unless
-it has the name of a column that the operator adds, which then replaces it.
+They take a DataFrame of documents with a ``doc_id`` and a ``text``. Those that add columns or choose rows pass every
+other column through unchanged, unless it has the name of an added one, which then replaces it.
 """
 
 import sys

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from moodline.llm import queries, queries_sql
+from moodline.llm.__main__ import main
 from moodline.llm.tables import SCHEMAS
 from tests.compare import assert_same, records, run_sql
 
@@ -70,6 +71,13 @@ def test_query_agrees_with_its_statement(spark, medium_data, query, statement):
     assert_same(query(spark, medium_data), run_sql(statement, medium_data, SCHEMAS))
 
 
+def test_a_query_runs_from_the_command_line(spark, corpus_folder, tmp_path):
+    folder = corpus_folder(documents=[(7, "é"), (7, None)])
+    main(["rendezvous_shards", "--input", folder, "--output", str(tmp_path / "saved")], spark)
+    saved = pq.read_table(tmp_path / "saved").sort_by("size").to_pydict()
+    assert (saved["size"], saved["text_crc32"], sorted(saved["slot"])) == ([1, 3], [0, crc32("é".encode())], [0, 1])
+
+
 def test_held_out_languages_are_right_though_their_labels_mislead(spark, medium_data, corpus_folder):
     docs = table(medium_data, "documents")
     misled = [(doc_id, text, "xx" if held_out(doc_id) else lang) for doc_id, text, lang, *_ in docs]
