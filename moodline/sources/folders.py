@@ -71,7 +71,8 @@ def write_note(spark: SparkSession, folder: str, note: dict) -> None:
     file_system, location = _locate(spark, hidden)
     with closing(file_system.create(location)) as stream:
         stream.write(json.dumps(note).encode())
-    reveal(spark, hidden, f"{folder}/{next_number(spark, folder)}")
+    newest = max(map(int, numbers_in(spark, folder)), default=0)
+    reveal(spark, hidden, f"{folder}/{numbered(newest + 1)}")
 
 
 def read_note(spark: SparkSession, folder: str) -> dict:
@@ -85,12 +86,12 @@ def read_note(spark: SparkSession, folder: str) -> dict:
 
 
 def numbers_in(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder that ``next_number`` gave, oldest first."""
+    """The ``numbered`` names in a folder, in order."""
     return [name for name in names_in(spark, path) if name.isdigit()]
 
 
-def next_number(spark: SparkSession, path: str) -> str:
-    return f"{max(map(int, numbers_in(spark, path)), default=0) + 1:08d}"
+def numbered(number: int) -> str:
+    return f"{number:08d}"
 
 
 def _locate(spark: SparkSession, path: str):

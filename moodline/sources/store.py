@@ -85,6 +85,7 @@ class SnapshotTable:
         self.schema = StructType.fromDDL(schema)
         self.dated_by = dated_by
         self.clustered_by = clustered_by
+        self._newest_seen = 0
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -106,10 +107,25 @@ class SnapshotTable:
     def _manifest(self, version: str | None) -> dict:
         return folders.read_note(self.spark, f"{self.path}/{version}/manifest") if version else {}
 
+    def _newest(self) -> int:
+        """The last version that was begun. A live job adds very many, so they are listed once and then followed."""
+        number = self._newest_seen
+        if not self._has(number):
+            number = max(map(int, folders.numbers_in(self.spark, self.path)), default=0)
+        while self._has(number + 1):
+            number += 1
+        self._newest_seen = number
+        return number
+
     def _current(self) -> str | None:
-        newest_first = reversed(folders.numbers_in(self.spark, self.path))
-        complete = (name for name in newest_first if folders.exists(self.spark, f"{self.path}/{name}/rows/_SUCCESS"))
-        return next(complete, None)
+        complete = (number for number in range(self._newest(), 0, -1) if self._has(number, "rows/_SUCCESS"))
+        return next(map(folders.numbered, complete), None)
+
+    def _has(self, version: int, part: str = "") -> bool:
+        return folders.exists(self.spark, f"{self.path}/{folders.numbered(version)}/{part}")
+
+    def _next_folder(self) -> str:
+        return f"{self.path}/{folders.numbered(self._newest() + 1)}"
 
     def _own_parts(self, version: str | None, *kinds: str) -> list[_Part]:
         parts = []
@@ -130,7 +146,7 @@ class SnapshotTable:
         return rows.withColumn("_hour", window_start(self.dated_by, HOUR)).hint("rebalance", "_hour")
 
     def _add_version(self, rows: DataFrame) -> None:
-        self._write(rows, f"{self.path}/{folders.next_number(self.spark, self.path)}/rows", "errorifexists")
+        self._write(rows, f"{self._next_folder()}/rows", "errorifexists")
 
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         rows = _conform(rows, self.schema)
@@ -240,7 +256,7 @@ class KeyedTable(SnapshotTable):
 
     def _add_version(self, rows: DataFrame, inherited: Sequence[_Part] = ()) -> None:
         manifest = self.manifest() | {"key": self.key, "order": self.order, "inherited": inherited}
-        folder = f"{self.path}/{folders.next_number(self.spark, self.path)}"
+        folder = self._next_folder()
         folders.write_note(self.spark, f"{folder}/manifest", manifest)
         self._write(rows, f"{folder}/rows", "errorifexists")
 
