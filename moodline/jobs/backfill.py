@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.keywords import Keyword
@@ -41,19 +41,29 @@ def merge_backlog(scored_messages: DataFrame, points: PointTable, quarantine: Ke
 
     Returns the table's points, each with the ``action`` that the merge took: 'inserted', 'updated' or 'kept'.
     """
-    era, before = points.claim_era(), points.history()
+    era = points.claim_era()
     parsed = parse_scored(scored_messages).drop("tweet_body", "user_name")
     with cached(parsed.withColumn("value", F.when(unloadable(), F.col("value")))) as posts:
         quarantine.upsert(posts.where(unloadable()).hint("rebalance"))
         points.upsert(points.settle(message_writes(posts, era).withColumn("seq", F.lit(None).cast("bigint"))))
-    return changes_since(before, points).select(*POINT_COLUMNS, "action")
+    earlier = F.when(F.col("era") < era, F.struct(*points.order))
+    writes = points.history().select(*points.key, _write(points), earlier.alias("was"))
+    return _with_actions(writes, points).select(*POINT_COLUMNS, "action")
 
 
 def changes_since(before: DataFrame, points: PointTable) -> DataFrame:
-    """Each point with the ``action`` taken on it since an earlier read: 'inserted', 'updated' or 'kept'."""
+    """Each point with the ``action`` taken on it since an earlier read, even if the table was compacted meanwhile."""
     earlier = before.select(*points.key, F.struct(*points.order).alias("was"))
-    now = points.history().select(*points.key, F.struct(F.struct(*points.order).alias("place"), *FIELDS).alias("now"))
-    both = now.unionByName(earlier, allowMissingColumns=True)
-    both = both.groupBy(*points.key).agg(F.max("now").alias("now"), F.max("was").alias("was"))
+    writes = points.history().select(*points.key, _write(points))
+    return _with_actions(writes.unionByName(earlier, allowMissingColumns=True), points)
+
+
+def _write(points: PointTable) -> Column:
+    return F.struct(F.struct(*points.order).alias("place"), *FIELDS).alias("now")
+
+
+def _with_actions(writes: DataFrame, points: PointTable) -> DataFrame:
+    """Compare each point's last write ``now`` with the place in the write order at which it ``was``."""
+    last = writes.groupBy(*points.key).agg(F.max("now").alias("now"), F.max("was").alias("was"))
     action = F.when(F.isnull("was"), "inserted").when(F.col("was") == F.col("now.place"), "kept").otherwise("updated")
-    return both.select(*points.key, "now.*", "now.place.*", action.alias("action")).drop("place")
+    return last.select(*points.key, "now.*", "now.place.*", action.alias("action")).drop("place")

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.functions.times import MINUTE, Period
+from moodline.functions.scores import count_and_units, whole_units
+from moodline.functions.times import MINUTE, Period, window_start
 from moodline.operators import panels
-from moodline.operators.points import with_tags
 from moodline.operators.rows import cached
 from moodline.sources.store import SnapshotTable
 
@@ -34,18 +34,22 @@ class Dashboard:
         every: int = MINUTE,
     ) -> None:
         """Sentiment is shown for ``tags``, histograms for ``histogram_tags``, and counts for all. None means all."""
-
-        def of(chosen: Sequence[str] | None, rows: DataFrame) -> DataFrame:
-            return rows if chosen is None else with_tags(rows, chosen)
-
-        in_period = points.where(period.holds("time")).select("tag", "time", "score")
-        with cached(in_period) as shown:
-            series = panels.series_panel(shown, every, period.stop)
+        if every < 1:
+            raise ValueError("A window must be at least one second wide.")
+        # The one pass over the points keeps scores apart only for the tags that get a histogram.
+        start = window_start("time", every).alias("start")
+        score = F.when(_is_one_of(histogram_tags), whole_units()).alias("score_units")
+        counts = points.where(period.holds("time")).groupBy("tag", start, score).agg(*count_and_units("count"))
+        count = F.sum("count").alias("count")
+        with cached(counts):
+            windows = counts.groupBy("tag", "start").agg(F.sum("count").alias("points"), F.sum("units").alias("units"))
+            series = panels.as_panel(windows, every, period.stop)
+            scores = counts.where(_is_one_of(histogram_tags)).groupBy("tag", F.col("score_units").alias("units"))
             results = {
-                "trend_sentiment": (of(tags, series), "mean_score"),
+                "trend_sentiment": (series.where(_is_one_of(tags)), "mean_score"),
                 "engagement_count": (series, "points"),
-                "total_count": (series.groupBy("tag").agg(F.sum("points").alias("points")), "points"),
-                "score_histogram": (panels.histograms(panels.score_counts(of(histogram_tags, shown))), "count"),
+                "total_count": (counts.groupBy("tag").agg(count), "count"),
+                "score_histogram": (panels.histograms(scores.agg(count)), "count"),
             }
             named = (panels.named_result(rows, name, value, period.stop) for name, (rows, value) in results.items())
             self._table.replace(reduce(DataFrame.union, named))
@@ -53,3 +57,7 @@ class Dashboard:
     def read(self, *names: str) -> DataFrame:
         """The rows of the named panels, or of all."""
         return self._table.read().where(F.col("panel").isin(*names or PANELS))
+
+
+def _is_one_of(tags: Sequence[str] | None) -> Column:
+    return F.lit(True) if tags is None else F.col("tag").isin(list(tags))

@@ -68,6 +68,8 @@ class Loader:
     def _apply(self, writes: DataFrame, batch: Batch) -> None:
         self.points.upsert(self.points.settle(writes))
         batch.tidy([self.points], self.tidy_every)
+        if not self.views:
+            return
         with cached(touched_windows(select_writes(writes), MINUTE)) as touched:
             for view in self.views:
                 view.refresh(self.points, touched, batch.number)
