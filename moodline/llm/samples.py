@@ -3,38 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.rows import one_row_per
-from moodline.operators.rows import top_per_group
 
-# The first cut keeps this many times the texts wanted, so that chance and estimation rarely leave too few.
-_MARGIN = 1.25
-_STEPS = 1 << 53
 _DIGEST_BITS = 53
 _GRADES_PER_BIT = 16
 
 
-def distinct_texts_by_label(examples: DataFrame, max_labels: int) -> dict:
-    """About how many different ``text`` values each ``label`` has. More than ``max_labels`` labels are an error."""
-    counts = examples.groupBy("label").agg(F.approx_count_distinct("text")).take(max_labels + 1)
-    if len(counts) > max_labels:
-        raise ValueError(f"There are more than {max_labels} different labels.")
-    return dict(sorted(counts))
-
-
-def sample_by_label(examples: DataFrame, counts: Mapping, per_label: int) -> DataFrame:
-    """Up to ``per_label`` different texts of each label in ``counts``, chosen by the ``digest`` of the text alone."""
-    rates = [min(1.0, _MARGIN * per_label / max(count, 1)) for count in counts.values()]
-    rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
-    drawn = examples.withColumn("digest", F.xxhash64("text", "label")).where(F.pmod("digest", _STEPS) < rate * _STEPS)
-    return top_per_group(one_row_per(drawn, "digest"), ["label"], ["digest"], per_label).drop("rank")
-
-
 class LabelledTexts:
     """Rows of ``label`` and ``text``, from which to take those with the lowest hashes. The text alone decides.
 

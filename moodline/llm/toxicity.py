@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from moodline.llm.rows import one_row_per, with_fields
-from moodline.llm.samples import distinct_texts_by_label, sample_by_label
+from moodline.llm.samples import LabelledTexts
 from moodline.llm.scratch import Scratch
 from moodline.llm.tasks import per_text, share
 from moodline.llm.words import plain_bytes
@@ -33,6 +33,8 @@ WINDOW_WORDS = 16
 _CODE_BYTES = 16
 _COMMON_WORDS = 256
 _TYPICAL_WORDS = 1000
+# Longer runs of characters are no words to learn, and would make the list of candidates arbitrarily large.
+_LONGEST_WORD = 100
 # A typical word is at least this many times as frequent in its class as in the other.
 _CONTRAST = 20
 # Among very many words, some look typical by chance. These are the shares of such words among those that a dictionary
@@ -105,10 +107,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000)
     marks = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     examples = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(broadcast_if_small(marks), "doc_id")
     examples = examples.drop("doc_id")
-    sizes = distinct_texts_by_label(examples, max_labels=2)
-    if len(sizes) < 2:
+    texts = LabelledTexts(examples, max_labels=2)
+    if len(texts.labels) < 2:
         return ToxicityModel()
-    counts = Scratch(docs.sparkSession, "word-counts").save(_word_counts(sample_by_label(examples, sizes, sample_size)))
+    counts = Scratch(docs.sparkSession, "word-counts").save(_word_counts(texts.sample(sample_size)))
     *without_fold, final = _train_dictionaries(counts)
     return ToxicityModel(final, *_calibrate(examples, without_fold))
 
@@ -155,7 +157,7 @@ def _word_counts(sample: DataFrame) -> DataFrame:
         folds = (F.col("sketch") % _CALIBRATION_FOLDS == fold for fold in range(_CALIBRATION_FOLDS))
         return F.array(*(F.count_if(in_fold & (F.col("label") == label)) for in_fold in folds))
 
-    words = texts.withColumn("word", F.explode(F.split("words", " ")))
+    words = texts.withColumn("word", F.explode(F.split("words", " "))).where(F.length("word") <= _LONGEST_WORD)
     return words.groupBy("word").agg(by_fold(0).alias("ordinary"), by_fold(1).alias("toxic"))
 
 
@@ -171,6 +173,8 @@ def _train_dictionaries(counts: DataFrame) -> list[Dictionaries]:
     both = F.col("ordinary") + F.col("toxic")
     whole = counts.where(F.col("left_out") == _CALIBRATION_FOLDS)
     totals = whole.agg(*(F.sum(name).alias(name) for name in classes), F.count_if(both > 2).alias("tested")).first()
+    if not (totals["ordinary"] and totals["toxic"]):
+        return [Dictionaries()] * (_CALIBRATION_FOLDS + 1)
     shares = {name: totals[name] / (totals["ordinary"] + totals["toxic"]) for name in classes}
     rates = {name: F.col(name) / shares[name] for name in classes}
 
