@@ -10,6 +10,7 @@ match is a whole word and a short insult saves as much as a long one.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,6 +31,7 @@ from moodline.operators.rows import broadcast_if_small, top_per_group
 
 WINDOW_WORDS = 16
 
+_CLASSES = ("ordinary", "toxic")
 _CODE_BYTES = 16
 _COMMON_WORDS = 256
 _TYPICAL_WORDS = 1000
@@ -161,39 +163,49 @@ def _word_counts(sample: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(by_fold(0).alias("ordinary"), by_fold(1).alias("toxic"))
 
 
-def _train_dictionaries(counts: DataFrame) -> list[Dictionaries]:
-    """A pair of dictionaries without each fold, and one from all."""
+def _train_dictionaries(by_fold: DataFrame) -> list[Dictionaries]:
+    """A pair of dictionaries without each fold, and then one from all."""
 
     def outside(name: str) -> Column:
         return sum(F.col(name)[fold] * (F.col("left_out") != fold).cast("int") for fold in range(_CALIBRATION_FOLDS))
 
-    classes = ("ordinary", "toxic")
-    counts = counts.withColumn("left_out", F.explode(F.sequence(F.lit(0), F.lit(_CALIBRATION_FOLDS))))
-    counts = counts.withColumns({name: outside(name) for name in classes})
-    both = F.col("ordinary") + F.col("toxic")
-    whole = counts.where(F.col("left_out") == _CALIBRATION_FOLDS)
-    totals = whole.agg(*(F.sum(name).alias(name) for name in classes), F.count_if(both > 2).alias("tested")).first()
-    if not (totals["ordinary"] and totals["toxic"]):
-        return [Dictionaries()] * (_CALIBRATION_FOLDS + 1)
-    shares = {name: totals[name] / (totals["ordinary"] + totals["toxic"]) for name in classes}
-    rates = {name: F.col(name) / shares[name] for name in classes}
-
+    trainings = list(range(_CALIBRATION_FOLDS + 1))
+    counts = by_fold.withColumn("left_out", F.explode(F.lit(trainings)))
+    counts = counts.withColumns({name: outside(name) for name in _CLASSES})
+    counts = counts.withColumn("texts", F.col("ordinary") + F.col("toxic"))
+    whole = counts.where(F.col("left_out") == trainings[-1])
+    *totals, tested = whole.agg(*map(F.sum, _CLASSES), F.count_if(F.col("texts") > 2)).first()
+    if not all(totals):
+        return [Dictionaries() for _ in trainings]
+
+    best = _best_words(counts, {name: total / sum(totals) for name, total in zip(_CLASSES, totals)})
+    return [
+        Dictionaries(*(_content(best[left_out, name], best[left_out, "common"], tested) for name in _CLASSES))
+        for left_out in trainings
+    ]
+
+
+def _best_words(counts: DataFrame, shares: dict[str, float]) -> dict[tuple[int, str], list[Row]]:
+    """For each training, the words most typical of either class and the commonest of the rest, best first."""
+    texts = F.col("texts")
+    rates = {name: F.col(name) / share for name, share in shares.items()}
     # Half the G statistic: about minus the logarithm of the chance of so uneven a split.
-    surprise = sum(F.when(F.col(name) > 0, F.col(name) * F.ln(rates[name] / both)).otherwise(0) for name in classes)
-    kinds = (F.when(rates[own] > _CONTRAST * rates[other], own) for own, other in (classes, classes[::-1]))
-    kind = F.coalesce(*kinds, F.lit("common"))
-    ranked = counts.where(both > 1).withColumn("kind", kind)
-    ranked = ranked.withColumn("merit", F.when(F.col("kind") == "common", both).otherwise(surprise))
-    best = top_per_group(ranked, ["left_out", "kind"], [F.desc("merit"), "word"], _TYPICAL_WORDS)
-    best = sorted(best.select("rank", "left_out", "kind", "merit", "word").collect())
-
-    def content(left_out: int, name: str) -> bytes:
-        common, typical = ([row for row in best if (row.left_out, row.kind) == (left_out, k)] for k in ("common", name))
-        sure, doubtful = (_discoveries(typical, totals["tested"], rate) for rate in (_SURE_RATE, _DOUBTFUL_RATE))
-        halves = b"".join(_spell([row.word.encode()])[: _CODE_BYTES // 2] for row in typical[sure:doubtful])
-        return halves + _spell([row.word.encode() for row in typical[:sure] + common[:_COMMON_WORDS][::-1]])
-
-    return [Dictionaries(*(content(left_out, name) for name in classes)) for left_out in range(_CALIBRATION_FOLDS + 1)]
+    surprise = sum(F.when(F.col(name) > 0, F.col(name) * F.ln(rates[name] / texts)).otherwise(0) for name in _CLASSES)
+    typical_of = (F.when(rates[own] > _CONTRAST * rates[other], own) for own, other in (_CLASSES, _CLASSES[::-1]))
+    rated = counts.where(texts > 1).withColumn("kind", F.coalesce(*typical_of, F.lit("common")))
+    rated = rated.withColumn("merit", F.when(F.col("kind") == "common", texts).otherwise(surprise))
+    ranked = top_per_group(rated, ["left_out", "kind"], [F.desc("merit"), "word"], _TYPICAL_WORDS)
+    best = defaultdict(list)
+    for row in sorted(ranked.select("rank", "left_out", "kind", "merit", "word").collect()):
+        best[row.left_out, row.kind].append(row)
+    return best
+
+
+def _content(typical: Sequence[Row], common: Sequence[Row], tested: int) -> bytes:
+    """The commonest words come last, where a match with them is cheapest."""
+    sure, doubtful = (_discoveries(typical, tested, rate) for rate in (_SURE_RATE, _DOUBTFUL_RATE))
+    halves = b"".join(_spell([row.word.encode()])[: _CODE_BYTES // 2] for row in typical[sure:doubtful])
+    return halves + _spell([row.word.encode() for row in (*typical[:sure], *reversed(common[:_COMMON_WORDS]))])
 
 
 def _discoveries(ranked: Sequence[Row], tested: int, false_rate: float) -> int:
