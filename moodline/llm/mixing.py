@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.llm.ordering import number_rows, totals_before
-from moodline.llm.rows import identity, one_row_per, spare_name
+from moodline.llm.rows import identity, rows_for
 from moodline.llm.words import SPACED_WORD, count_words
 from moodline.operators.rows import broadcast_if_small
 from moodline.sources.folders import materialize
@@ -89,11 +89,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     The one document of a source that the mix cuts counts if half of it is taken. Of rows that are equal in id, source
     and text, one stands for all.
     """
-    key = spare_name(docs, "key")
     taken = mix.documents.where(F.col("taken") > 0)
     copies = F.array_repeat(F.struct("document", "source"), F.round(F.col("taken") / F.col("size")).cast("int"))
-    distinct = one_row_per(docs.withColumn(key, F.struct(identity().alias("document"), _source())), key)
-    return distinct.join(taken.select(F.explode(copies).alias(key)), key).drop(key)
+    return rows_for(docs, F.struct(identity().alias("document"), _source()), taken.select(F.explode(copies)))
 
 
 def _source() -> Column:

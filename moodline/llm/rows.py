@@ -60,3 +60,11 @@ def one_row_per(rows: DataFrame, key: str) -> DataFrame:
     rank = spare_name(rows, "rank")
     ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(content_hash(rows))))
     return ranked.where(F.col(rank) == 1).drop(rank)
+
+
+def rows_for(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each row of ``wanted``, a table of keys, one unchanged row that has that key."""
+    on = spare_name(rows, "key")
+    # If the two types differed, even in what may be null, the join would shuffle the rows a second time.
+    keyed = rows.withColumn(on, key.cast(wanted.schema[0].dataType))
+    return one_row_per(keyed, on).join(wanted.toDF(on), on).drop(on)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moodline.llm.arrays import expand_ranges, run_starts, slices_of_weight, whole_groups
-from moodline.llm.rows import attach, identity, one_row_per, spare_name
+from moodline.llm.rows import attach, identity, rows_for
 from moodline.llm.tasks import per_text
 from moodline.operators.graphs import connected_components
 from moodline.operators.rows import broadcast_if_small
@@ -86,10 +86,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One unchanged row of each component of ``near_duplicate_groups``, even if that row is repeated."""
-    key = spare_name(docs, "key")
     kept = near_duplicate_groups(docs, shingle_words, max_distance).where("keep")
-    kept = kept.select(F.col("document").alias(key)).distinct()
-    return one_row_per(docs.withColumn(key, identity()), key).join(kept, key).drop(key)
+    return rows_for(docs, identity(), kept.select("document").distinct())
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:

@@ -88,6 +88,15 @@ def test_whole_documents_come_as_often_as_they_are_taken(docs, mix, used):
     assert Counter(doc_id for (doc_id,) in tuples(mixed.select("doc_id"))) == Counter(wanted)
 
 
+def test_the_texts_are_shuffled_only_once(spark, docs, mix):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = mixing.mixed_documents(docs, mix)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan.partition("Window")[0]
+
+
 def test_a_source_without_a_weight_gives_nothing_even_if_the_others_run_out(frame):
     docs = frame(SOURCED, [(1, "one two", "a"), (2, prose(2, 50), "b")])
     mix = mixing.mix_sources(docs, frame("source string, weight double", [("a", 1.0)]), max_epochs=2.5)
