@@ -7,6 +7,7 @@ Any round can be undone by subtracting, so different values never get the same i
 from __future__ import annotations
 
 import hashlib
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,6 +18,10 @@ from moodline.functions.lookup import let
 ROUNDS = 10
 # Half of so many symbols of base 36 still fit a 64-bit number with a round's hash added.
 _SYMBOLS_AT_ONCE = 22
+_NUMERALS = string.digits + string.ascii_lowercase
+# The letters of hexadecimal numbers are classes of their own, so that such a number stays one and nothing else turns
+# into one.
+_CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 
 
 @dataclass(frozen=True)
@@ -50,18 +55,18 @@ class Cipher:
         numbers = F.sequence(F.lit(0), F.lit(ROUNDS - 1))
         return F.aggregate(F.reverse(numbers) if self.inverse else numbers, _halves(left, right), one_round)
 
-    def symbols(self, tweak: Column, text: Column, radix: int = 10) -> Column:
+    def symbols(self, tweak: Column, text: Column, radix: Column | int = 10) -> Column:
         """The image of a string of digits in a base up to 36: as many digits, in lower case. Long ones go in parts."""
 
         def permuted(part: Column, index: Column) -> Column:
             cut = F.shiftright(F.length(part), 1)
             widths = (cut, F.length(part) - cut)
             halves = (F.left(part, cut), F.right(part, widths[1]))
-            numbers = [F.conv(F.concat(F.lit("0"), half), radix, 10) for half in halves]
-            sizes = [F.conv(F.rpad(F.lit("1"), width + 1, F.lit("0")), radix, 10).cast("long") for width in widths]
+            numbers = [_rebased(F.concat(F.lit("0"), half), radix, 10) for half in halves]
+            sizes = [_rebased(F.rpad(F.lit("1"), width + 1, F.lit("0")), radix, 10).cast("long") for width in widths]
 
             def spelled(image: Column) -> Column:
-                digits = (F.conv(image[side].cast("string"), 10, radix) for side in ("left", "right"))
+                digits = (_rebased(image[side].cast("string"), 10, radix) for side in ("left", "right"))
                 return F.concat(*(F.lpad(half, width, F.lit("0")) for half, width in zip(digits, widths)))
 
             return let(self.pair(F.concat_ws("|", tweak, F.length(part), index), *numbers, *sizes), spelled)
@@ -69,6 +74,40 @@ class Cipher:
         parts = F.regexp_extract_all(text, F.lit(f".{{1,{_SYMBOLS_AT_ONCE}}}"), 0)
         return F.lower(F.array_join(F.transform(parts, permuted), ""))
 
+    def characters(self, tweak: Column, text: Column) -> Column:
+        """The image of any string: each digit and ASCII letter stays within its class and case, and the rest in place.
+
+        The classes are permuted in turn, each under a tweak of all the other characters.
+        """
+
+        def one_class(value: Column, alphabet: Column) -> Column:
+            member, numerals = F.format_string("[%s]", alphabet), F.left(F.lit(_NUMERALS), F.length(alphabet))
+            own = F.call_function("translate", symbols_in(value, member), alphabet, numerals)
+            others = F.concat_ws("|", tweak, alphabet, F.regexp_replace(value, member, F.lit("?")))
+            image = let(others, lambda context: self.symbols(context, own, F.length(alphabet)))
+            return with_symbols(value, member, F.call_function("translate", image, numerals, alphabet))
+
+        return F.aggregate(F.lit(_CLASSES[::-1] if self.inverse else _CLASSES), text, one_class)
+
+
+def symbols_in(value: Column, symbol: Column) -> Column:
+    """All that the pattern ``symbol`` matches in the value, in a row."""
+    return F.array_join(F.regexp_extract_all(value, symbol, 0), "")
+
+
+def with_symbols(value: Column, symbol: Column, others: Column) -> Column:
+    """The value with the characters of ``others``, in turn, where the pattern ``symbol`` matches."""
+    return interleave(F.split(value, symbol), F.split(others, ""))
+
+
+def interleave(gaps: Column, fillings: Column) -> Column:
+    """The strings of two arrays joined by turns."""
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+
+
+def _rebased(number: Column, before: Column | int, after: Column | int) -> Column:
+    return F.call_function("conv", number, F.lit(before), F.lit(after))
+
 
 def _halves(left: Column, right: Column) -> Column:
     return F.struct(left.cast("long").alias("left"), right.cast("long").alias("right"))

@@ -17,31 +17,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodline.functions.lookup import let
-from moodline.llm.feistel import Cipher
+from moodline.llm.feistel import Cipher, interleave, symbols_in, with_symbols
 from moodline.llm.rows import with_fields
 
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 # The factors of the 73,049 days from the first to the last.
 _DAY_FACTORS = (17, 4297)
+# Two days in five are the 12th or earlier, so the chance that none of so many is later is under 1e-25.
+_WALKING_STEPS = 64
 _ALPHANUMERIC = "[0-9A-Za-z]"
 
+_MONTHS = "January February March April May June July August September October November December".split()
+# The countries of the Single Euro Payments Area, by the length of their international bank account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|VA",
+    23: "GI",
+    24: "AD|CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
+# The endings of names to which configurations and code assign secrets.
+_SECRET_NAMES = "password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
+
 
 @dataclass(frozen=True)
 class Kind:
-    """A format. ``permute`` maps a value's ``symbols``, in a row, to as many others; it also gets the whole value."""
+    """A format. ``permute`` maps a value's ``symbols``, in a row, to as many others; it also gets the whole value.
+
+    ``context`` is a look-behind that must hold for a candidate to be found.
+    """
 
     name: str
     pattern: str
     permute: Callable[[Cipher, Column, Column], Column]
     is_valid: Callable[[Column], Column] = lambda symbols: F.lit(True)
     symbols: str = "[0-9]"
+    context: str = ""
 
 
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] | None = None) -> DataFrame:
     """Replace the personal data in each ``text``, and add ``pseudonyms``: the ``kind`` and new ``value`` of each.
 
-    ``kinds`` chooses among the names in ``KINDS``; by default all count. A text keeps its length and all else in it,
-    candidates that fail validation included. Letters in a pseudonym are in lower case.
+    ``kinds`` chooses among the names in ``KINDS``; by default all count. All else in a text stays, candidates that
+    fail validation included. A pseudonym is as long as its value, unless it is a date that spells out its month. Those
+    of e-mail addresses and hexadecimal keys are in lower case. Those of tokens and passwords still show which of the
+    characters were digits, capitals or the letters a to f.
 
     A null text stays null and, like an empty one, has no pseudonyms; a long one is read whole. Each row depends on its
     text and the secret alone, so repeated rows agree. No documents give no rows.
@@ -50,7 +79,10 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] | None = Non
 
 
 def restore(docs: DataFrame, secret: str, kinds: Sequence[str] | None = None) -> DataFrame:
-    """Undo ``pseudonymize`` with the same secret and kinds. Addresses and keys come back in lower case."""
+    """Undo ``pseudonymize`` with the same secret and kinds.
+
+    Addresses and hexadecimal keys come back in lower case, and a day beside a month's name without a leading zero.
+    """
     return _rewrite(docs, Cipher.from_secret(secret, inverse=True), kinds).drop("pseudonyms")
 
 
@@ -58,7 +90,8 @@ def _rewrite(docs: DataFrame, cipher: Cipher, names: Sequence[str] | None) -> Da
     kinds = [kind for kind in KINDS if names is None or kind.name in names]
     if not kinds or set(names or ()) - {kind.name for kind in kinds}:
         raise ValueError(f"Choose among the kinds {sorted({kind.name for kind in KINDS})}.")
-    pattern = f"(?<!{_ALPHANUMERIC})(?:{'|'.join(kind.pattern for kind in kinds)})(?!{_ALPHANUMERIC})"
+    layouts = "|".join(f"{kind.context}(?:{kind.pattern})" for kind in kinds)
+    pattern = f"(?<!{_ALPHANUMERIC})(?:{layouts})(?!{_ALPHANUMERIC})"
 
     def judged(value: Column) -> Column:
         # A candidate belongs to the first kind whose layout it has, and only that kind validates it.
@@ -66,7 +99,7 @@ def _rewrite(docs: DataFrame, cipher: Cipher, names: Sequence[str] | None) -> Da
         return F.coalesce(*outcomes)
 
     def rewritten(found: Column) -> Column:
-        text = F.when(F.size(found) > 0, _interleave(F.split("text", pattern), found["value"])).otherwise(F.col("text"))
+        text = F.when(F.size(found) > 0, interleave(F.split("text", pattern), found["value"])).otherwise(F.col("text"))
         return F.struct(text.alias("text"), F.filter(found, lambda one: one["kind"].isNotNull()).alias("pseudonyms"))
 
     candidates = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), 0)
@@ -77,16 +110,12 @@ def _rewrite(docs: DataFrame, cipher: Cipher, names: Sequence[str] | None) -> Da
 
 def _replacement(kind: Kind, cipher: Cipher, value: Column) -> Column:
     def replaced(symbols: Column) -> Column:
-        pseudonym = _interleave(F.split(value, kind.symbols), F.split(kind.permute(cipher, symbols, value), ""))
+        pseudonym = with_symbols(value, F.lit(kind.symbols), kind.permute(cipher, symbols, value))
         valid = F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("value"))
         unchanged = F.struct(F.lit(None).alias("kind"), value.alias("value"))
         return F.when(kind.is_valid(symbols), valid).otherwise(unchanged)
 
-    return let(F.array_join(F.regexp_extract_all(value, F.lit(kind.symbols), 0), ""), replaced)
-
-
-def _interleave(gaps: Column, fillings: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
+    return let(symbols_in(value, F.lit(kind.symbols)), replaced)
 
 
 def _number(digits: Column, start: int, length: int) -> Column:
@@ -113,6 +142,26 @@ def _card(cipher: Cipher, digits: Column, _: Column) -> Column:
     return let(F.concat(F.substring(digits, 1, 1), inner), _with_check_digit)
 
 
+def _as_iban(country: Column, account: Column) -> Column:
+    """The two with the check digits of ISO 13616 between them: a remainder by 97, for which letters count from 10."""
+
+    def appended(remainder: Column, number: Column) -> Column:
+        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda x: F.conv(x, 36, 10).cast("int"))
+    return F.format_string("%s%02d%s", country, 98 - F.aggregate(numbers, F.lit(0), appended), account)
+
+
+def _is_iban(symbols: Column) -> Column:
+    return _as_iban(F.substring(symbols, 1, 2), F.substr(symbols, F.lit(5))) == symbols
+
+
+def _iban(cipher: Cipher, symbols: Column, _: Column) -> Column:
+    """The country stays."""
+    account = cipher.characters(F.lit("iban"), F.substr(symbols, F.lit(5)))
+    return let(account, lambda image: _as_iban(F.substring(symbols, 1, 2), image))
+
+
 def _is_social_security(digits: Column) -> Column:
     return digits.rlike(r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)")
 
@@ -195,21 +244,51 @@ def _is_date(digits: Column, layout: str) -> Column:
     return _day(digits, layout).between(_FIRST_DAY.isoformat(), _LAST_DAY.isoformat())
 
 
-def _date(cipher: Cipher, digits: Column, _: Column, layout: str) -> Column:
-    """The day is permuted, so it is the same day in whichever layout it is written."""
+def _other_day(cipher: Cipher, day: Column) -> Column:
+    """The day itself is permuted, so it has one image in whichever layout it is written."""
     first = F.lit(_FIRST_DAY.isoformat()).cast("date")
-    days, size = F.datediff(_day(digits, layout), first), _DAY_FACTORS[1]
+    days, size = F.datediff(day, first), _DAY_FACTORS[1]
+    image = cipher.pair(F.lit("date"), F.floor(days / size), days % size, *_DAY_FACTORS)
+    return let(image, lambda pair: F.date_add(first, (pair["left"] * size + pair["right"]).cast("int")))
+
+
+def _other_late_day(cipher: Cipher, day: Column) -> Column:
+    """Between slashes, only a day after the 12th shows that it comes first. Walk its cycle up to the next such day."""
 
+    def walked(reached: Column, step: Column) -> Column:
+        return F.when((step == 1) | (F.day(reached) <= len(_MONTHS)), _other_day(cipher, reached)).otherwise(reached)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_WALKING_STEPS)), day, walked)
+
+
+def _date(cipher: Cipher, digits: Column, _: Column, layout: str, other: Callable[[Cipher, Column], Column]) -> Column:
     def spelled(day: Column) -> Column:
         fields = {"y": F.year(day), "m": F.month(day), "d": F.day(day)}
         return F.concat(*(F.lpad(fields[letter], layout.count(letter), "0") for letter in dict.fromkeys(layout)))
 
-    image = cipher.pair(F.lit("date"), F.floor(days / size), days % size, *_DAY_FACTORS)
-    return let(image, lambda pair: spelled(F.date_add(first, (pair["left"] * size + pair["right"]).cast("int"))))
+    return let(other(cipher, _day(digits, layout)), spelled)
+
+
+def _dates(pattern: str, layout: str, other: Callable[[Cipher, Column], Column] = _other_day) -> Kind:
+    return Kind("date", pattern, partial(_date, layout=layout, other=other), partial(_is_date, layout=layout))
+
+
+def _in_digits(worded: Column) -> Column:
+    """A date that has its month's name, as yyyymmdd."""
+    year, name, day = (F.regexp_extract(worded, part, 0) for part in (r"\d{4}", "[A-Z][a-z]+", r"\d+"))
+    return F.format_string("%s%02d%02d", year, F.array_position(F.lit(_MONTHS), name), day.cast("int"))
+
 
+def _is_worded_date(worded: Column) -> Column:
+    return _is_date(_in_digits(worded), "yyyymmdd")
 
-def _dates(pattern: str, layout: str) -> Kind:
-    return Kind("date", pattern, partial(_date, layout=layout), partial(_is_date, layout=layout))
+
+def _worded_date(cipher: Cipher, worded: Column, _: Column) -> Column:
+    def spelled(day: Column) -> Column:
+        layout = F.when(worded.rlike(r"^\d"), "%d %s %d").otherwise("%2$s %1$d, %3$d")
+        return F.printf(layout, F.day(day), F.element_at(F.lit(_MONTHS), F.month(day)), F.year(day))
+
+    return let(_other_day(cipher, _day(_in_digits(worded), "yyyymmdd")), spelled)
 
 
 def _email(cipher: Cipher, symbols: Column, value: Column) -> Column:
@@ -227,6 +306,25 @@ def _hex_key(cipher: Cipher, symbols: Column, _: Column) -> Column:
     return cipher.symbols(F.lit("key"), symbols, radix=16)
 
 
+def _token(cipher: Cipher, symbols: Column, _: Column) -> Column:
+    """The first four characters, which name the issuer, stay."""
+    return F.concat(F.substring(symbols, 1, 4), cipher.characters(F.lit("token"), F.substr(symbols, F.lit(5))))
+
+
+def _is_password(symbols: Column) -> Column:
+    """Mere words and numbers are what prose and settings put after such a name."""
+    return symbols.rlike("[0-9]") & symbols.rlike("[A-Za-z]")
+
+
+def _password(cipher: Cipher, symbols: Column, _: Column) -> Column:
+    return cipher.characters(F.lit("password"), symbols)
+
+
+_WHOLE = ".+"
+_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+# Here and in the patterns, a short first look spares nearly all words the long one.
+_ASSIGNED = rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?)"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 # Every repetition is bounded, so a scan takes time in proportion to the text.
@@ -238,6 +336,8 @@ KINDS = (
         symbols=_ALPHANUMERIC,
     ),
     Kind("key", "[0-9A-Fa-f]{32,128}+", _hex_key, _is_hex_key, symbols=_ALPHANUMERIC),
+    Kind("token", r"A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|AIza[\w-]{35}", _token, symbols=_WHOLE),
+    Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban, _is_iban, symbols=_ALPHANUMERIC),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card, _is_card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security, _is_social_security),
     Kind("ip", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ip_address),
@@ -246,6 +346,9 @@ KINDS = (
     Kind("phone", r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}", _american_phone, _is_american_phone),
     Kind("phone", r"\+[2-9](?:[ .-]?\d){7,14}", _foreign_phone),
     _dates(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yyyymmdd"),
-    _dates(r"\d\d/\d\d/\d{4}", "mmddyyyy"),
+    _dates(r"(?:0\d|1[0-2])/\d\d/\d{4}", "mmddyyyy"),
+    _dates(r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "ddmmyyyy", _other_late_day),
     _dates(r"\d\d\.\d\d\.\d{4}", "ddmmyyyy"),
+    Kind("date", rf"(?:\d\d? {_MONTH}|(?=[A-S]){_MONTH} \d\d?,) \d{{4}}", _worded_date, _is_worded_date, _WHOLE),
+    Kind("password", r"[\w!#$%*+/^~-]{8,128}+", _password, _is_password, _WHOLE, context=_ASSIGNED),
 )

@@ -29,15 +29,34 @@ VALID = {
     "29.02.1984": "date",
     "ada.7@mail.example.com": "email",
     "00ab" * 10: "key",
+    "29/02/1984": "date",
+    "GB82 WEST 1234 5698 7654 32": "iban",
+    "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
+    "AKIA" + "MADE0UP7" * 2: "token",
+    "ghp_" + "madeUp123" * 4: "token",
 }
 INVALID = "4111111111111112 666-45-6789 192.0.2.256 1.2.3.4.5 1983-02-29 x4111111111111111 100-200-3000".split()
-INVALID += ["a" * 40, "1" * 40, "a1" * 100_000]
+INVALID += ["a" * 40, "1" * 40, "a1" * 100_000, "GB83WEST12345698765432", "30/02/1984", "31 April 1984", "AKIAMADE0UP"]
+INVALID += ["password: required", "max_token=40960000", "model=madeUp123"]
 
 
 def digits(value):
     return re.sub(r"\D", "", value)
 
 
+def classes(value):
+    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", value)))
+
+
+def there_and_back(frame, texts):
+    """Each text's pseudonymized form, which must be restored exactly."""
+    schema = "original string, text string"
+    hidden = tuples(pseudonyms.pseudonymize(frame(schema, zip(texts, texts)), SECRET).drop("pseudonyms"))
+    assert all(original == text for original, text in tuples(pseudonyms.restore(frame(schema, hidden), SECRET)))
+    return dict(hidden)
+
+
 @pytest.fixture(scope="module")
 def rows():
     texts = [f"See {value}, é." for value in [*VALID, *INVALID]] + [f"{prose(1, 30_000)} {' or '.join(VALID)}"]
@@ -68,8 +87,14 @@ def test_valid_values_change_everywhere_alike_and_nothing_else_does(rows, rewrit
 
 def test_pseudonyms_are_valid_in_the_same_layout(image):
     for value, kind in VALID.items():
-        symbol = "[0-9a-z]" if kind in ("email", "key") else "[0-9]"
-        assert re.sub(symbol, "#", image[value]) == re.sub(symbol, "#", value)
+        if kind in ("iban", "token"):
+            assert classes(image[value]) == classes(value) and image[value][:2] == value[:2]
+        else:
+            symbol = "[0-9a-z]" if kind in ("email", "key") else "[0-9]"
+            assert re.sub(symbol, "#", image[value]) == re.sub(symbol, "#", value)
+        if kind == "iban":
+            compact = image[value].replace(" ", "")
+            assert int("".join(str(int(symbol, 36)) for symbol in compact[4:] + compact[:4])) % 97 == 1
         if kind == "card":
             weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits(image[value])[::-1]))
             assert sum(sum(divmod(product, 10)) for product in weighted) % 10 == 0
@@ -80,10 +105,32 @@ def test_pseudonyms_are_valid_in_the_same_layout(image):
 def test_one_value_in_several_layouts_stays_linked(image):
     assert digits(image["4111-1111-1111-1111"]) == image["4111111111111111"]
     assert digits(image["+1 (212) 555-0142"]) == "1" + digits(image["212.555.0142"])
+    assert image["GB82 WEST 1234 5698 7654 32"].replace(" ", "") == image["GB82WEST12345698765432"]
     day = datetime.date.fromisoformat(image["1984-02-29"])
     assert (image["02/29/1984"], image["29.02.1984"]) == (f"{day:%m/%d/%Y}", f"{day:%d.%m.%Y}")
 
 
+def test_a_year_of_days_in_words_and_day_first(frame):
+    def in_words(day):
+        return f"{day.day} {day:%B %Y} or {day:%B} {day.day}, {day.year}"
+
+    days = [datetime.date(1984, 1, 1) + datetime.timedelta(offset) for offset in range(366)]
+    late = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    hidden = there_and_back(frame, [*map(str, days), *map(in_words, days), *late])
+    assert all(hidden[in_words(day)] == in_words(datetime.date.fromisoformat(hidden[str(day)])) for day in days)
+    assert all(datetime.datetime.strptime(hidden[day], "%d/%m/%Y").day > 12 and hidden[day] != day for day in late)
+
+
+def test_a_password_is_known_by_its_name_and_stays_linked(frame, image):
+    password, hexadecimal, key = "made-Up#123", "0a1b2c3d4e5f", "00ab" * 10
+    settings = ["password=%s.", "DB_PASSWORD = '%s'", '{"api_key": "%s"}', "?token=%s&page=2"]
+    hidden = there_and_back(frame, [setting % value for setting in settings for value in (password, hexadecimal, key)])
+    other = {value: hidden[settings[0] % value].removeprefix("password=")[:-1] for value in (password, hexadecimal)}
+    for value, pseudonym in (*other.items(), (key, image[key])):
+        assert pseudonym != value and all(hidden[setting % value] == setting % pseudonym for setting in settings)
+    assert classes(other[password]) == classes(password) and re.fullmatch("[0-9a-f]{12}", other[hexadecimal])
+
+
 def test_only_the_same_secret_restores_the_texts(frame, rewritten):
     hidden = frame("original string, text string", [(row["original"], row["text"]) for row in rewritten])
     restored, garbled = (tuples(pseudonyms.restore(hidden, secret)) for secret in (SECRET, "another made-up secret"))
@@ -99,6 +146,13 @@ def test_the_cipher_permutes_its_whole_range(spark):
     assert tuples(strings) == [(f"{n:03d}",) for n in range(1000)]
 
 
+def test_the_cipher_permutes_all_strings_of_the_same_classes(frame):
+    values = sorted((f"{letter}-{digit}{capital}",) for letter in "abcdef" for digit in range(10) for capital in "ABCDEF")
+    permuted = Cipher.from_secret(SECRET).characters(F.lit("t"), F.col("value"))
+    pairs = tuples(frame("value string", values).select(permuted, "value"))
+    assert [pair[:1] for pair in pairs] == values and sum(image == value for image, value in pairs) < 10
+
+
 def test_kinds_can_be_chosen(documents, image):
     docs = documents([(1, "1984-02-29 192.0.2.17")])
     assert pseudonyms.pseudonymize(docs, SECRET, ["ip"]).first().text == f"1984-02-29 {image['192.0.2.17']}"
