@@ -6,12 +6,14 @@ so a shard that is added or made heavier takes records only into itself, and one
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.lookup import let
 from moodline.llm.ordering import number_rows
 from moodline.llm.rows import content_hash, spare_name
 
@@ -19,20 +21,25 @@ _DRAW_BITS = 52
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
-    """The index of the weight whose shard wins the key. Shares follow the weights, and 0 retires a shard."""
+    """The index of the weight whose shard wins the key. Shares follow the weights, and 0 retires a shard.
+
+    A key costs one hash per shard. The weights are a single constant, so thousands of shards make no larger a plan.
+    """
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("Shard weights must be finite and not negative, and one must be positive.")
-    bids = (
-        F.struct((float(weight) / -F.ln(_draw(key, shard))).alias("bid"), F.lit(shard).alias("shard"))
-        for shard, weight in enumerate(weights)
-        if weight
-    )
-    return F.array_max(F.array(*bids))["shard"]
+    listed = F.from_json(F.lit(json.dumps([float(weight) for weight in weights])), "array<double>")
+
+    def winner(text: Column) -> Column:
+        bids = F.transform(listed, lambda weight, shard: weight / -F.ln(_draw(text, shard)))
+        return let(bids, lambda made: F.array_position(made, F.array_max(made)).cast("int") - 1)
+
+    # Keys are hashed as text, so widening their type moves nothing.
+    return let(key.cast("string"), winner)
 
 
-def _draw(key: Column, shard: int) -> Column:
-    """A number strictly between 0 and 1. Keys are hashed as text, so widening their type moves nothing."""
-    bits = F.shiftrightunsigned(F.xxhash64(key.cast("string"), F.lit(shard)), 64 - _DRAW_BITS)
+def _draw(key: Column, shard: Column) -> Column:
+    """A number strictly between 0 and 1."""
+    bits = F.shiftrightunsigned(F.xxhash64(key, shard), 64 - _DRAW_BITS)
     return (bits + 0.5) / float(1 << _DRAW_BITS)
 
 

@@ -24,6 +24,13 @@ def test_a_new_shard_takes_records_only_into_itself(ids):
     assert moved == pytest.approx({16: 20_000 / 17}, rel=0.1)
 
 
+def test_thousands_of_shards_fill_evenly_and_grow_like_a_few(ids):
+    counts = dict(tuples(ids.groupBy(sharding.shard_of(F.col("doc_id"), [1] * 4000).alias("shard")).count()))
+    assert len(counts) > 3900 and max(counts.values()) < 20 and set(counts) <= set(range(4000))
+    moved = tuples(sharding.moves(ids.where("doc_id < 4000"), [1] * 4000, [1] * 5000).select("to_shard"))
+    assert len(moved) == pytest.approx(800, rel=0.1) and min(moved) >= (4000,)
+
+
 def test_a_retired_shard_gives_up_only_its_own_records(ids):
     assert tuples(sharding.moves(ids, [1, 1, 1], [1, 0, 1]).select("from_shard").distinct()) == [(1,)]
 
