@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every pass ends in a written table, so lineage stays short and a lost executor costs one pass at most. A node with
-very many links is never gathered: aggregations reduce it before the shuffle, and Spark splits it in joins.
+very many links is never gathered: aggregations reduce it before the shuffle, and joins salt its links.
 """
 
 from __future__ import annotations
@@ -12,13 +12,16 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.operators.rows import hot_keys, salted_join
 from moodline.sources.folders import materialize, scratch_folder
 
+LINKS_PER_SHARD = 100_000
+
 _STEPS_PER_PASS = 5
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 0.004, links_per_shard: int = 100_000
+    links: DataFrame, damping: float = 0.85, tolerance: float = 0.004, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """Each ``node``'s ``rank``, to a proven relative ``tolerance``, and its ``incoming`` weight.
 
@@ -30,9 +33,9 @@ def page_rank(
     links = materialize(links, "links")
     nodes = materialize(_total_weights(links), "nodes")
     nodes = nodes.withColumn("shards", F.floor(F.col("outgoing") / links_per_shard) + 1)
+    hubs = hot_keys(nodes.select("node", "outgoing"), links_per_shard)
     flows = (
-        links.withColumnRenamed("source", "node")
-        .join(nodes, "node")
+        salted_join(links.withColumnRenamed("source", "node"), nodes, "node", hubs, varying="target")
         .withColumn("share", damping * F.col("weight") / F.col("outgoing"))
         .withColumn("shard", F.pmod(F.xxhash64("target"), "shards") + 1)
     )
@@ -76,27 +79,31 @@ def _add_to(values: DataFrame, flows: DataFrame, amount: Column) -> DataFrame:
     return both.groupBy("node").agg(F.sum("value").alias("value"), F.max("shards").alias("shards"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """Each linked ``node`` with a ``component`` that it shares with all it can reach over links of ``a`` and ``b``.
 
     In every pass, each node takes the name of whichever of itself and its neighbours hashes lowest, and nodes of one
     name become one node. That about halves even a chain, so the number of passes is logarithmic (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", ICDE 2020).
+    Todor, "In-database connected component analysis", ICDE 2020). Nodes with more than ``links_per_shard`` links are
+    salted, and are looked for in every pass, since merging makes new ones.
     """
     renamings = []
     links = materialize(_undirected(links), "links")
-    while not (renamings and links.isEmpty()):
-        names = materialize(_lowest_neighbours(links, seed=len(renamings)), "names")
-        renamings.append(names)
-        for end in ("a", "b"):
-            links = links.join(names.toDF(end, "renamed"), end).drop(end).withColumnRenamed("renamed", end)
-        links = materialize(_undirected(links), "links")
-
-    def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        followed = earlier.join(later.toDF("name", "final"), "name", "left")
-        return followed.select("node", F.coalesce("final", "name").alias("name"))
-
-    return reduce(compose, reversed(renamings)).toDF("node", "component")
+    while (remaining := links.count()) or not renamings:
+        counted = materialize(_lowest_neighbours(links, seed=len(renamings)), "names")
+        hubs = hot_keys(counted.select("node", "links"), links_per_shard) if remaining > links_per_shard else []
+        names = counted.drop("links")
+        renamings.append((names, hubs))
+        for end, other in (("a", "b"), ("b", "a")):
+            links = salted_join(links, names.toDF(end, f"new_{end}"), end, hubs, varying=other)
+        links = materialize(_undirected(links.select("new_a", "new_b").toDF("a", "b")), "links")
+
+    components, _ = renamings.pop()
+    for names, hubs in reversed(renamings):
+        # Only a node and its neighbours take its name, so the common names are those of the hubs.
+        followed = salted_join(names, components.toDF("name", "final"), "name", hubs, varying="node", how="left")
+        components = followed.select("node", F.coalesce("final", "name").alias("name"))
+    return components.toDF("node", "component")
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -107,10 +114,10 @@ def _undirected(links: DataFrame) -> DataFrame:
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("a", "b"))
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"), F.count("*").alias("links"))
 
 
-def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
+def hops_through_groups(groups: DataFrame, seeds: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """Each ``node`` that can be reached from the seeds, with its ``hops``. A hop leads to the ``nodes`` of a group.
 
     A pass goes from the last level's nodes to their groups and on to those groups' nodes, so no group is expanded into
@@ -120,6 +127,7 @@ def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
     identity = F.unhex(F.sha2(F.to_json(F.sort_array("nodes")), 256))
     shared = groups.where(F.size("nodes") > 1).select(identity.alias("group"), "nodes")
     members = materialize(shared.select("group", F.explode("nodes").alias("node")).distinct(), "members")
+    hubs = hot_keys(members.groupBy("node").count(), links_per_shard)
 
     spark = groups.sparkSession
     folder = scratch_folder(spark, "levels")
@@ -136,7 +144,8 @@ def hops_through_groups(groups: DataFrame, seeds: DataFrame) -> DataFrame:
         if 2 * spent_rows > left:
             members = materialize(members.join(reduce(DataFrame.union, spent), "group", "left_anti"), "members")
             left, spent, spent_rows = members.count(), [], 0
-        entered = materialize(members.join(levels[-1], "node", "left_semi").select("group"), "groups")
+        entries = salted_join(members, levels[-1], "node", hubs, varying="group", how="left_semi")
+        entered = materialize(entries.select("group"), "groups")
         met = members.join(entered, "group", "left_semi").select("node").distinct()
         add_level(met.join(reduce(DataFrame.union, levels[-2:]), "node", "left_anti"))
         spent, spent_rows = [*spent, entered], spent_rows + entered.count()

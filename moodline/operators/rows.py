@@ -15,6 +15,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _MAX_PUSHED_VALUES = 1000
 _MAX_SHARES_PER_SPLIT = 8
+_MAX_HOT_KEYS = 1000
+_SALTS = 1024
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -114,6 +116,30 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def hot_keys(counts: DataFrame, more_than: int) -> list:
+    """The keys to salt, from a table of keys and their numbers of rows.
+
+    They are the thousand commonest at most, so no other key has even a thousandth of the rows.
+    """
+    hot = counts.toDF("key", "rows").where(F.col("rows") > more_than)
+    return [key for key, _ in hot.orderBy(F.desc("rows"), "key").take(_MAX_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, varying: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of any kind in which the rows of each ``hot`` key are shared out by a ``varying`` column.
+
+    Only those keys' lookup rows are copied. The result does not depend on which keys are called hot.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    salts = F.when(F.col(key).isin(list(hot)), _SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(varying), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def size_in_bytes(rows: DataFrame) -> int:
     """About how large the rows are, measured by running them."""
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodline.operators import graphs
+from moodline.operators.rows import hot_keys, salted_join
 from moodline.plans.networks import retweet_influence
 from moodline.sources.tables import read_table
 from tests.compare import records, tuples
@@ -49,20 +51,40 @@ def test_influence_is_the_rank_over_first_deliveries(spark, data_dir):
     assert not rows or sum(value for *_, value in rows) == pytest.approx(1)
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(frame):
+@pytest.mark.parametrize("links_per_shard", [graphs.LINKS_PER_SHARD, 2])
+def test_components_of_a_long_chain_a_star_and_a_pair(frame, links_per_shard):
     chain = random.Random(0).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(2001, 2500)), (3000, 3001), (3001, 3000)]
     found = {}
-    components = graphs.connected_components(frame("a int, b int", [*links, (7, None), (4000, 4000)]))
+    components = graphs.connected_components(frame("a int, b int", [*links, (7, None), (4000, 4000)]), links_per_shard)
     for node, component in tuples(components):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == [list(range(1000)), list(range(2000, 2500)), [3000, 3001]]
 
 
-def test_hops_take_the_shortest_way_through_groups(frame):
+@pytest.mark.parametrize("links_per_shard", [graphs.LINKS_PER_SHARD, 2])
+def test_hops_take_the_shortest_way_through_groups(frame, links_per_shard):
     groups = [[step, step + 1] for step in range(12)] + [[2, 5, 100], list(range(100, 3000)), [5000, 5001], [7]]
     hops = graphs.hops_through_groups(
-        frame("nodes array<int>", [(g,) for g in groups]), frame("node int", [(0,), (0,), (-1,)])
+        frame("nodes array<int>", [(g,) for g in groups]), frame("node int", [(0,), (0,), (-1,)]), links_per_shard
     )
     expected = {-1: 0, 0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 100: 3} | {node: node - 2 for node in range(5, 13)}
     assert dict(tuples(hops)) == expected | dict.fromkeys(range(101, 3000), 4)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salt_does_not_change_a_join(frame, how):
+    rows = frame("key int, value int", [(0, n) for n in range(50)] + [(1, 1), (1, 1), (2, None)] + [(None, 3)] * 9)
+    lookup = frame("key int, found string", [(0, "hub"), (1, "leaf"), (None, "none"), (9, "unused")])
+    hot = hot_keys(rows.groupBy("key").count(), more_than=2)
+    assert hot == [0, None]
+    assert tuples(salted_join(rows, lookup, "key", hot, "value", how)) == tuples(rows.join(lookup, "key", how))
+
+
+def test_salt_shares_a_hub_among_the_tasks(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = own.range(8000).select(F.greatest(F.col("id") - 7000, F.lit(0)).alias("key"), "id")
+    joined = salted_join(rows, own.range(1000).toDF("key").hint("merge"), "key", [0], "id")
+    per_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 8000 and max(per_task) < 1500
