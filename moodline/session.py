@@ -17,6 +17,8 @@ SETTINGS = {
     # Streaming state grows with the number of posts and must not live on the heap.
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the call site of every column operation takes several more calls to the JVM than the operation itself.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
