@@ -235,60 +235,52 @@ def _four_numbers(cipher: Cipher, tweak: str, ranged: Column, layout: str) -> Co
     return let(ranged, permuted)
 
 
-def _day(digits: Column, layout: str) -> Column:
-    fields = (F.substring(digits, layout.index(letter) + 1, layout.count(letter)) for letter in "ymd")
-    return F.concat_ws("-", *fields).try_cast("date")
-
-
-def _is_date(digits: Column, layout: str) -> Column:
-    return _day(digits, layout).between(_FIRST_DAY.isoformat(), _LAST_DAY.isoformat())
-
-
-def _other_day(cipher: Cipher, day: Column) -> Column:
-    """The day itself is permuted, so it has one image in whichever layout it is written."""
-    first = F.lit(_FIRST_DAY.isoformat()).cast("date")
-    days, size = F.datediff(day, first), _DAY_FACTORS[1]
-    image = cipher.pair(F.lit("date"), F.floor(days / size), days % size, *_DAY_FACTORS)
-    return let(image, lambda pair: F.date_add(first, (pair["left"] * size + pair["right"]).cast("int")))
-
-
-def _other_late_day(cipher: Cipher, day: Column) -> Column:
-    """Between slashes, only a day after the 12th shows that it comes first. Walk its cycle up to the next such day."""
+@dataclass(frozen=True)
+class _DateLayout:
+    """``fields`` puts the pattern's groups as year, month and day. ``template`` writes those, or the month's name."""
 
-    def walked(reached: Column, step: Column) -> Column:
-        return F.when((step == 1) | (F.day(reached) <= len(_MONTHS)), _other_day(cipher, reached)).otherwise(reached)
+    pattern: str
+    fields: str
+    template: str
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_WALKING_STEPS)), day, walked)
 
+def _by_layout(value: Column, outcome: Callable[[_DateLayout], Column | str]) -> Column:
+    return F.coalesce(*(F.when(value.rlike(f"^{layout.pattern}$"), outcome(layout)) for layout in _DATE_LAYOUTS))
 
-def _date(cipher: Cipher, digits: Column, _: Column, layout: str, other: Callable[[Cipher, Column], Column]) -> Column:
-    def spelled(day: Column) -> Column:
-        fields = {"y": F.year(day), "m": F.month(day), "d": F.day(day)}
-        return F.concat(*(F.lpad(fields[letter], layout.count(letter), "0") for letter in dict.fromkeys(layout)))
 
-    return let(other(cipher, _day(digits, layout)), spelled)
+def _day(value: Column) -> Column:
+    def made(fields: Column) -> Column:
+        month = F.coalesce(fields[1].try_cast("long"), F.array_position(F.lit(_MONTHS), fields[1]))
+        return F.concat_ws("-", fields[0], month, fields[2]).try_cast("date")
 
+    ordered = _by_layout(value, lambda layout: F.regexp_replace(value, layout.pattern, layout.fields))
+    return let(F.split(ordered, " "), made)
 
-def _dates(pattern: str, layout: str, other: Callable[[Cipher, Column], Column] = _other_day) -> Kind:
-    return Kind("date", pattern, partial(_date, layout=layout, other=other), partial(_is_date, layout=layout))
 
+def _is_date(value: Column) -> Column:
+    return _day(value).between(_FIRST_DAY.isoformat(), _LAST_DAY.isoformat())
 
-def _in_digits(worded: Column) -> Column:
-    """A date that has its month's name, as yyyymmdd."""
-    year, name, day = (F.regexp_extract(worded, part, 0) for part in (r"\d{4}", "[A-Z][a-z]+", r"\d+"))
-    return F.format_string("%s%02d%02d", year, F.array_position(F.lit(_MONTHS), name), day.cast("int"))
 
+def _date(cipher: Cipher, value: Column, _: Column) -> Column:
+    """The day is permuted, so it is the same day in whichever layout it is written.
 
-def _is_worded_date(worded: Column) -> Column:
-    return _is_date(_in_digits(worded), "yyyymmdd")
+    The exception is a day that comes first between slashes. Only one after the 12th shows that, so its cycle is walked
+    up to the next such day.
+    """
+    first, size = F.lit(_FIRST_DAY.isoformat()).cast("date"), _DAY_FACTORS[1]
 
+    def walked(day: Column, step: Column) -> Column:
+        days = F.datediff(day, first)
+        image = cipher.pair(F.lit("date"), F.floor(days / size), days % size, *_DAY_FACTORS)
+        following = let(image, lambda pair: F.date_add(first, (pair["left"] * size + pair["right"]).cast("int")))
+        return F.when((step == 1) | (F.day(day) <= len(_MONTHS)), following).otherwise(day)
 
-def _worded_date(cipher: Cipher, worded: Column, _: Column) -> Column:
     def spelled(day: Column) -> Column:
-        layout = F.when(worded.rlike(r"^\d"), "%d %s %d").otherwise("%2$s %1$d, %3$d")
-        return F.printf(layout, F.day(day), F.element_at(F.lit(_MONTHS), F.month(day)), F.year(day))
+        fields = (F.year(day), F.month(day), F.day(day), F.element_at(F.lit(_MONTHS), F.month(day)))
+        return F.printf(_by_layout(value, lambda layout: layout.template), *fields)
 
-    return let(_other_day(cipher, _day(_in_digits(worded), "yyyymmdd")), spelled)
+    steps = F.when(value.rlike(f"^{_LATE_DAY}/"), _WALKING_STEPS).otherwise(1)
+    return F.aggregate(F.sequence(F.lit(1), steps), _day(value), walked, spelled)
 
 
 def _email(cipher: Cipher, symbols: Column, value: Column) -> Column:
@@ -321,7 +313,17 @@ def _password(cipher: Cipher, symbols: Column, _: Column) -> Column:
 
 
 _WHOLE = ".+"
-_MONTH = f"(?:{'|'.join(_MONTHS)})"
+_MONTH = "|".join(_MONTHS)
+_LATE_DAY = r"(1[3-9]|[23]\d)"
+_DATE_LAYOUTS = (
+    _DateLayout(r"(\d{4})-(\d\d)-(\d\d)", "$1 $2 $3", "%d-%02d-%02d"),
+    _DateLayout(r"(\d{4})/(\d\d)/(\d\d)", "$1 $2 $3", "%d/%02d/%02d"),
+    _DateLayout(r"(0\d|1[0-2])/(\d\d)/(\d{4})", "$3 $1 $2", "%2$02d/%3$02d/%1$d"),
+    _DateLayout(rf"{_LATE_DAY}/(\d\d)/(\d{{4}})", "$3 $2 $1", "%3$02d/%2$02d/%1$d"),
+    _DateLayout(r"(\d\d)\.(\d\d)\.(\d{4})", "$3 $2 $1", "%3$02d.%2$02d.%1$d"),
+    _DateLayout(rf"(\d\d?) ({_MONTH}) (\d{{4}})", "$3 $2 $1", "%3$d %4$s %1$d"),
+    _DateLayout(rf"(?=[A-S])({_MONTH}) (\d\d?), (\d{{4}})", "$3 $1 $2", "%4$s %3$d, %1$d"),
+)
 _IBAN = "|".join(rf"(?:{codes})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
 # Here and in the patterns, a short first look spares nearly all words the long one.
 _ASSIGNED = rf"""(?<=[=:"']|[=:] )(?<=(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?)"""
@@ -345,10 +347,6 @@ KINDS = (
     Kind("phone", r"\+1\d{10}|(?:(?:\+?1[ .-]?)?\(\d{3}\) ?|\+1[ .-]?\d{3}[ .-])\d{3}[ .-]\d{4}", _american_phone),
     Kind("phone", r"(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}", _american_phone, _is_american_phone),
     Kind("phone", r"\+[2-9](?:[ .-]?\d){7,14}", _foreign_phone),
-    _dates(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yyyymmdd"),
-    _dates(r"(?:0\d|1[0-2])/\d\d/\d{4}", "mmddyyyy"),
-    _dates(r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "ddmmyyyy", _other_late_day),
-    _dates(r"\d\d\.\d\d\.\d{4}", "ddmmyyyy"),
-    Kind("date", rf"(?:\d\d? {_MONTH}|(?=[A-S]){_MONTH} \d\d?,) \d{{4}}", _worded_date, _is_worded_date, _WHOLE),
+    Kind("date", "|".join(layout.pattern for layout in _DATE_LAYOUTS), _date, _is_date, _WHOLE),
     Kind("password", r"[\w!#$%*+/^~-]{8,128}+", _password, _is_password, _WHOLE, context=_ASSIGNED),
 )
