@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,13 @@ _IBAN_COUNTRIES = {
     28: "CY|HU|PL",
     31: "MT",
 }
+# How the access tokens of AWS, Google and GitHub begin, and what follows.
+_TOKENS = {
+    "AKIA": "[0-9A-Z]{16}",
+    "ASIA": "[0-9A-Z]{16}",
+    "AIza": r"[\w-]{35}",
+    "gh[oprsu]_": "[0-9A-Za-z]{36}",
+}
 # The endings of names to which configurations and code assign secrets.
 _SECRET_NAMES = "password|passwd|pwd|secret|token|(?:api|access|secret|private)[_-]?key"
 
@@ -98,16 +106,31 @@ def _rewrite(docs: DataFrame, cipher: Cipher, names: Sequence[str] | None) -> Da
         outcomes = (F.when(value.rlike(f"^(?:{kind.pattern})$"), _replacement(kind, cipher, value)) for kind in kinds)
         return F.coalesce(*outcomes)
 
-    def rewritten(found: Column) -> Column:
-        text = F.when(F.size(found) > 0, interleave(F.split("text", pattern), found["value"])).otherwise(F.col("text"))
-        return F.struct(text.alias("text"), F.filter(found, lambda one: one["kind"].isNotNull()).alias("pseudonyms"))
+    def rewritten(line: Column, found: Column) -> Column:
+        text = F.when(F.size(found) > 0, interleave(F.split(line, pattern), found["value"])).otherwise(line)
+        return _outcome(text, F.filter(found, lambda one: one["kind"].isNotNull()))
+
+    def scanned(line: Column) -> Column:
+        found = F.transform(F.regexp_extract_all(line, F.lit(pattern), 0), judged)
+        return F.when(_has_clue(line), let(found, partial(rewritten, line))).otherwise(_outcome(line, F.array()))
+
+    def joined(lines: Column) -> Column:
+        return _outcome(F.array_join(lines["text"], "\n"), F.coalesce(F.flatten(lines["pseudonyms"]), F.array()))
 
-    candidates = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(pattern), 0)
     # Through a generator, so that Spark computes it once for both fields.
-    result = F.explode(F.array(let(F.transform(candidates, judged), rewritten)))
+    result = F.explode(F.array(let(F.transform(F.split("text", "\n"), scanned), joined)))
     return with_fields(docs, result, ["text", "pseudonyms"])
 
 
+def _outcome(text: Column, pseudonyms: Column) -> Column:
+    return F.struct(text.alias("text"), pseudonyms.alias("pseudonyms"))
+
+
+def _has_clue(line: Column) -> Column:
+    """No value runs over a line break, and every valid one has one of these, which are far quicker to look for."""
+    return reduce(or_, (line.contains(start) for start in _TOKENS if "_" not in start), line.rlike("[0123456789@_]"))
+
+
 def _replacement(kind: Kind, cipher: Cipher, value: Column) -> Column:
     def replaced(symbols: Column) -> Column:
         pseudonym = with_symbols(value, F.lit(kind.symbols), kind.permute(cipher, symbols, value))
@@ -338,7 +361,7 @@ KINDS = (
         symbols=_ALPHANUMERIC,
     ),
     Kind("key", "[0-9A-Fa-f]{32,128}+", _hex_key, _is_hex_key, symbols=_ALPHANUMERIC),
-    Kind("token", r"A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|AIza[\w-]{35}", _token, symbols=_WHOLE),
+    Kind("token", "|".join(start + rest for start, rest in _TOKENS.items()), _token, symbols=_WHOLE),
     Kind("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN})", _iban, _is_iban, symbols=_ALPHANUMERIC),
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card, _is_card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security, _is_social_security),

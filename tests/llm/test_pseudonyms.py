@@ -131,6 +131,14 @@ def test_a_password_is_known_by_its_name_and_stays_linked(frame, image):
     assert classes(other[password]) == classes(password) and re.fullmatch("[0-9a-f]{12}", other[hexadecimal])
 
 
+def test_values_are_found_on_any_line_even_without_a_digit(frame):
+    values = ["ada@example.com", "AKIA" + "M" * 16, "ASIA" + "M" * 16, "AIza" + "m" * 35, "gho_" + "m" * 36, *VALID]
+    page = "\n%s\r\nplain words\n\né %s\n"
+    hidden = there_and_back(frame, [*values, *(page % (value, value) for value in values)])
+    for value in values:
+        assert hidden[value] != value and hidden[page % (value, value)] == page % (hidden[value], hidden[value])
+
+
 def test_only_the_same_secret_restores_the_texts(frame, rewritten):
     hidden = frame("original string, text string", [(row["original"], row["text"]) for row in rewritten])
     restored, garbled = (tuples(pseudonyms.restore(hidden, secret)) for secret in (SECRET, "another made-up secret"))
@@ -147,7 +155,7 @@ def test_the_cipher_permutes_its_whole_range(spark):
 
 
 def test_the_cipher_permutes_all_strings_of_the_same_classes(frame):
-    values = sorted((f"{letter}-{digit}{capital}",) for letter in "abcdef" for digit in range(10) for capital in "ABCDEF")
+    values = [(f"{letter}-{digit}{capital}",) for letter in "abcdef" for digit in range(10) for capital in "ABCDEF"]
     permuted = Cipher.from_secret(SECRET).characters(F.lit("t"), F.col("value"))
     pairs = tuples(frame("value string", values).select(permuted, "value"))
     assert [pair[:1] for pair in pairs] == values and sum(image == value for image, value in pairs) < 10
