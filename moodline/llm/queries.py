@@ -115,7 +115,7 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a model that has not seen the held-out quarter's labels."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_texts(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~is_held_out())))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
