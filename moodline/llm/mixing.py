@@ -17,12 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions.lookup import let
 from moodline.llm.ordering import number_rows, totals_before
 from moodline.llm.rows import identity, rows_for
-from moodline.llm.words import SPACED_WORD, count_words
+from moodline.llm.words import SPACED_WORD, SPACED_WORD_WITH_SPACE, count_words
 from moodline.operators.rows import broadcast_if_small
 from moodline.sources.folders import materialize
 
+BLOCK_WORDS = 2048
+
 # Points meet the sources' intervals in cells of this many bits, which makes a range lookup a join on equal keys.
 _CELL_BITS = 6
 _REGION_BITS = 20
@@ -31,6 +34,7 @@ _REGION_BITS = 20
 @dataclass(frozen=True)
 class Mix:
     """``pieces`` is the mix: each ``slot`` holds, from ``at`` on, ``words`` words of a ``doc_id`` from ``first_word``.
+    Where ids repeat, the identity (``document``) and its ``offset`` in the source's stream tell the input rows apart.
 
     ``documents`` has a row for each input row, with its ``size``, the words ``taken`` from it in all, and its
     ``source`` with that one's ``source_size`` and ``target``.
@@ -52,7 +56,7 @@ def mix_sources(
     weights: DataFrame,
     budget: float = 1.0,
     max_epochs: float = 3.0,
-    block_words: int = 2048,
+    block_words: int = BLOCK_WORDS,
     seed: int = 0,
 ) -> Mix:
     """Share ``budget`` times the corpus's words among the sources by ``weights``, a table of ``source`` and ``weight``.
@@ -73,12 +77,13 @@ def mix_sources(
     shuffled = sized.withColumn("turn", F.xxhash64(F.lit(seed), "document"))
     placed = totals_before(shuffled, ["stream", "turn", "document"], {"words_before": "size"})
     placed = placed.join(broadcast_if_small(streams), "stream")
+    placed = placed.withColumn("offset", F.col("words_before") - F.col("stream_start"))
     pieces = _cut_blocks(placed, math.ceil(max_epochs), block_words).join(_schedule(streams), "block")
 
     named = (F.col("document.doc_id"), F.col("stream.source"))
     used = placed.join(pieces.groupBy("place").agg(F.sum("words").alias("taken")), "place", "left")
     return Mix(
-        pieces.select("slot", "at", *named, "epoch", "first_word", "words"),
+        pieces.select("slot", "at", *named, "epoch", "first_word", "words", "document", "offset"),
         used.select(*named, "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "document"),
     )
 
@@ -94,6 +99,32 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return rows_for(docs, F.struct(identity().alias("document"), _source()), taken.select(F.explode(copies)))
 
 
+def mixed_blocks(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The mix as text, in the order to train in: each ``slot`` with its ``source``, ``words``, ``doc_ids``, ``texts``.
+
+    The two lists have an entry for each piece of the block. White space goes with the word before it, so the pieces of
+    a document that is taken whole add up to its text. A text is split into words once, however many blocks it fills.
+    """
+    bounds = F.struct("slot", "at", *(F.col(name).cast("int").alias(name) for name in ("first_word", "words")))
+    cuts = mix.pieces.groupBy("document", "source", "offset").agg(F.collect_list(bounds).alias("pieces"))
+
+    def cut(words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            return piece.withField("text", F.array_join(F.slice(words, piece["first_word"] + 1, piece["words"]), ""))
+
+        return F.transform("pieces", with_text)
+
+    spelled = let(F.regexp_extract_all("text", F.lit(SPACED_WORD_WITH_SPACE), 0), cut)
+    pieces = rows_for(docs.select("doc_id", "text"), identity(), cuts).select("doc_id", "source", F.inline(spelled))
+    in_order = F.sort_array(F.collect_list(F.struct("at", "doc_id", "text")))
+    return (
+        pieces.repartitionByRange("slot")
+        .groupBy("slot", "source")
+        .agg(F.sum("words").alias("words"), in_order["doc_id"].alias("doc_ids"), in_order["text"].alias("texts"))
+        .sortWithinPartitions("slot")
+    )
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
@@ -165,7 +196,7 @@ def _cells(intervals: DataFrame) -> DataFrame:
 
 def _cut_blocks(placed: DataFrame, epochs: int, block_words: int) -> DataFrame:
     """A row for each part of a document that lies in one ``block`` of its stream, within the stream's quota."""
-    start = F.col("epoch") * F.col("source_size") + F.col("words_before") - F.col("stream_start")
+    start = F.col("epoch") * F.col("source_size") + F.col("offset")
     stop = F.least(start + F.col("size"), "quota")
     block_start = F.col("rank") * block_words
     first = F.greatest(start, block_start)

@@ -63,8 +63,8 @@ def one_row_per(rows: DataFrame, key: str) -> DataFrame:
 
 
 def rows_for(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each row of ``wanted``, a table of keys, one unchanged row that has that key."""
+    """For each row of ``wanted``, one unchanged row whose key is in its first column, followed by its other columns."""
     on = spare_name(rows, "key")
     # If the two types differed, even in what may be null, the join would shuffle the rows a second time.
     keyed = rows.withColumn(on, key.cast(wanted.schema[0].dataType))
-    return one_row_per(keyed, on).join(wanted.toDF(on), on).drop(on)
+    return one_row_per(keyed, on).join(wanted.toDF(on, *wanted.columns[1:]), on).drop(on)

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_WORD_WITH_SPACE = rf"[\x20\x09-\x0D]*+{SPACED_WORD}[\x20\x09-\x0D]*"
 # Java looks single characters up in a table, but tries ranges one after the other.
 PLAIN_WORD = "[" + string.ascii_letters + string.digits + r"\x{80}-\x{10FFFF}]+"
 

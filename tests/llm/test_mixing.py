@@ -78,7 +78,7 @@ def test_every_start_of_the_schedule_keeps_the_shares(pieces):
 def test_the_mix_does_not_depend_on_the_order_of_the_input(frame, rows, mix):
     weights = frame("source string, weight int", WEIGHTS.items())
     again = mixing.mix_sources(frame(SOURCED, rows[::-1]), weights, block_words=BLOCK)
-    assert tuples(again.pieces) == tuples(mix.pieces)
+    assert Counter(again.pieces.collect()) == Counter(mix.pieces.collect())
 
 
 def test_whole_documents_come_as_often_as_they_are_taken(docs, mix, used):
@@ -88,6 +88,29 @@ def test_whole_documents_come_as_often_as_they_are_taken(docs, mix, used):
     assert Counter(doc_id for (doc_id,) in tuples(mixed.select("doc_id"))) == Counter(wanted)
 
 
+def test_blocks_hold_the_scheduled_words_in_order(rows, docs, mix, pieces):
+    blocks = records(mixing.mixed_blocks(docs, mix))
+    parts = [(block["slot"], *part) for block in blocks for part in zip(block["doc_ids"], block["texts"])]
+    found = [(slot, doc_id, len(text.encode().split())) for slot, doc_id, text in parts]
+    assert found == [(piece["slot"], piece["doc_id"], piece["words"]) for piece in pieces]
+    assert all(block["words"] == len(" ".join(block["texts"]).encode().split()) for block in blocks)
+
+    readings = defaultdict(str)
+    for piece, (*_, text) in zip(pieces, parts):
+        readings[piece["source"], piece["epoch"], piece["offset"], piece["doc_id"]] += text
+    cut = [source for (source, *_, doc_id), text in readings.items() if (doc_id, text, source) not in rows]
+    assert len(cut) == len(set(cut)), "only the last document of a source is cut short"
+
+
+def test_blocks_keep_the_white_space_and_may_be_none(frame):
+    docs = frame(SOURCED, [(1, " one\ttwo\n\nthree ", "a"), (2, None, "a")])
+    weights = frame("source string, weight int", [("a", 1)])
+    blocks = mixing.mixed_blocks(docs, mixing.mix_sources(docs, weights, budget=2, block_words=2))
+    texts = [[" one\ttwo\n\n"], ["three ", " one\t"], ["two\n\nthree "]]
+    assert [block["texts"] for block in records(blocks)] == texts
+    assert mixing.mixed_blocks(docs.limit(0), mixing.mix_sources(docs.limit(0), weights)).isEmpty()
+
+
 def test_the_texts_are_shuffled_only_once(spark, docs, mix):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     try:
