@@ -15,11 +15,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline.llm.rows import spare_name, with_fields
 from moodline.llm.samples import LabelledTexts
+from moodline.llm.saved import load_row, save_row
 from moodline.llm.tasks import per_text, share
 from moodline.llm.words import plain_bytes
 from moodline.operators.rows import with_costly_column
@@ -51,6 +52,7 @@ _EPOCHS = 6
 _COST = 1.0
 # A margin of 1, which the machines aim at, is a confidence of 96 %.
 _SHARPNESS = 2.0
+_SAVED = "families array<array<string>>, contests array<array<array<string>>>, weights binary"
 
 
 @dataclass(frozen=True)
@@ -103,6 +105,22 @@ def fit_languages(
     return LanguageModel(present, {contest: column for column, contest in enumerate(contests)}, weights)
 
 
+def save_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write the model to a new folder, so that later parts of a corpus need no labels and are judged alike."""
+    contests = sorted(model.columns, key=model.columns.get)
+    save_row(spark, path, _SAVED, (model.families, contests, model.weights.astype("<f4").tobytes()))
+
+
+def load_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_model`` wrote."""
+    families, contests, weights = load_row(spark, path, _SAVED)
+    return LanguageModel(
+        [tuple(family) for family in families],
+        {(tuple(one), tuple(other)): column for column, (one, other) in enumerate(contests)},
+        np.frombuffer(weights, "<f4").reshape(1 << _FEATURE_BITS, len(contests)),
+    )
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, from each row's whole text and nothing else.
 

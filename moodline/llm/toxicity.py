@@ -18,16 +18,17 @@ from itertools import groupby
 
 import numpy as np
 import zstandard
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from moodline.llm.rows import one_row_per, with_fields
+from moodline.llm.rows import one_row_per, spare_name, with_fields
 from moodline.llm.samples import LabelledTexts
+from moodline.llm.saved import load_row, save_row
 from moodline.llm.scratch import Scratch
 from moodline.llm.tasks import per_text, share
 from moodline.llm.words import plain_bytes
-from moodline.operators.rows import broadcast_if_small, top_per_group
+from moodline.operators.rows import broadcast_if_small, top_per_group, with_costly_column
 
 WINDOW_WORDS = 16
 
@@ -50,6 +51,7 @@ _LEVEL = 4
 # Where calibration starts, and stays if it has little to go by: an intercept, and the weights of ``_evidence``.
 _PRIOR = (-3.0, 5.0, -0.5)
 _PRIOR_WEIGHT = 0.3
+_SAVED = "ordinary binary, toxic binary, threshold int, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -117,16 +119,38 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000)
     return ToxicityModel(final, *_calibrate(examples, without_fold))
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
+    """Write the model to a new folder, so that later parts of a corpus need no labels and are judged alike."""
+    contents = (model.dictionaries.ordinary, model.dictionaries.toxic)
+    save_row(spark, path, _SAVED, (*contents, model.threshold, model.weights))
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that ``save_model`` wrote."""
+    ordinary, toxic, threshold, weights = load_row(spark, path, _SAVED)
+    return ToxicityModel(Dictionaries(bytes(ordinary), bytes(toxic)), threshold, tuple(weights))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score``, the probability that the text is toxic, and ``toxic_windows``, the words at which those start.
 
     Each row is judged by its whole text and nothing else, so repeated rows agree. A text without words, or a null one,
     scores 0. No documents give no rows.
     """
+    return with_fields(docs, _verdict(docs, model), ["score", "toxic_windows"])
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.3) -> DataFrame:
+    """The documents, unchanged, that ``score_toxicity`` scores below ``toxic_from``."""
+    verdict = spare_name(docs, "verdict")
+    judged = with_costly_column(docs, verdict, _verdict(docs, model))
+    return judged.where(F.col(verdict)["score"] < toxic_from).drop(verdict)
+
+
+def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs.sparkSession, model)
     result = "struct<score: double, toxic_windows: array<int>>"
-    verdict = per_text(lambda text: shared.value.judge(text), result, F.col("text"))
-    return with_fields(docs, verdict, ["score", "toxic_windows"])
+    return per_text(lambda text: shared.value.judge(text), result, F.col("text"))
 
 
 def _words(text: bytes) -> list[bytes]:

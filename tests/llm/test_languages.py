@@ -77,3 +77,12 @@ def test_one_language_or_none_is_enough_to_run(frame):
     single, blank = languages.fit_languages(docs), languages.fit_languages(docs.where("lang is null"))
     assert single.predict(b"two") == ("en", 1.0) and blank.predict(b"two") == ("und", 0.0)
     assert languages.keep_identified(docs, blank).count() == 2
+
+
+@pytest.mark.parametrize("learned", [("da", "no", "es"), ("xx",), ()], ids=["several", "one", "none"])
+def test_a_saved_model_predicts_the_same(spark, frame, tmp_path, learned):
+    model = languages.fit_languages(frame(LABELLED, [row for row in written(range(3), 20) if row[2] in learned]))
+    languages.save_model(spark, model, str(tmp_path / "model"))
+    loaded = languages.load_model(spark, str(tmp_path / "model"))
+    texts = [text.encode() for _, text, _ in written([50, 51], 3)]
+    assert list(map(loaded.predict, texts)) == list(map(model.predict, texts))

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -45,6 +46,21 @@ def test_odd_rows_get_a_low_score(documents, model):
     assert {row["score"] for row in scored if not row["text"]} == {0.0}
 
 
+def test_the_filter_drops_toxic_texts_and_leaves_the_rest_unchanged(documents, model):
+    clean = [(1000, text_of(1000, 0)), *odd_documents()]
+    docs = documents([*clean, (1001, text_of(1001, 1)), (None, text_of(1003, 1))])
+    kept = toxicity.drop_toxic(docs, model)
+    assert kept.dtypes == docs.dtypes and Counter(kept.select("doc_id", "text").collect()) == Counter(clean)
+
+
+def test_a_saved_model_comes_back_and_another_table_is_refused(spark, frame, model, tmp_path):
+    toxicity.save_model(spark, model, str(tmp_path / "model"))
+    assert toxicity.load_model(spark, str(tmp_path / "model")) == model
+    frame(LABELS, [(1, 1)]).write.parquet(str(tmp_path / "labels"))
+    with pytest.raises(ValueError, match="does not hold a model"):
+        toxicity.load_model(spark, str(tmp_path / "labels"))
+
+
 @pytest.mark.parametrize("labels", [[(1, 0), (2, 0)], [(1, 0), (2, 1)], [(3, 1), (1, 0)]])
 def test_very_few_labels_still_give_a_model(documents, frame, labels):
     model = toxicity.fit_toxicity(documents([(1, "calm words"), (2, "snarf"), (3, "")]), frame(LABELS, labels))
