@@ -9,16 +9,17 @@ which is then verified on the words themselves. Only the hits are shuffled, neve
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodline.llm.license_texts import NAMES, NOTICES, Template
-from moodline.llm.rows import attach, identity
+from moodline.llm.rows import attach, identity, spare_name
 from moodline.llm.words import PLAIN_WORD, count_words, plain_bytes, plain_words
 from moodline.operators.rows import broadcast_if_small
+from moodline.sources.folders import materialize
 
 
 def find_license_spans(
@@ -88,6 +89,22 @@ def scan_licenses(
     return scanned.withColumns({name: F.coalesce(name, F.array()) for name in ("named_labels", "labels")})
 
 
+def drop_licensed(
+    docs: DataFrame, refused: Collection[str], templates: Sequence[Template] = NAMES + NOTICES
+) -> DataFrame:
+    """The documents, unchanged, that show no license with a ``refused`` label. Null and empty texts show none.
+
+    The texts are shuffled only if the list of the documents that go measures too much to be broadcast.
+    """
+    known = {template.label for template in templates}
+    if not refused or not known.issuperset(refused):
+        raise ValueError(f"Choose among the labels {sorted(known)}.")
+    on = spare_name(docs, "key")
+    spans = find_license_spans(docs, [template for template in templates if template.label in refused])
+    going = materialize(spans.select(F.col("document").alias(on)).distinct(), "licensed")
+    return docs.join(broadcast_if_small(going), identity() == F.col(on), "left_anti")
+
+
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
     listed = json.dumps([asdict(template) | {"template": index} for index, template in enumerate(templates)])
     rows = F.from_json(F.lit(listed), "array<struct<template: int, label: string, text: string, exact: boolean>>")

@@ -64,3 +64,12 @@ def test_only_neighbouring_diagonals_are_merged(documents):
     spans = licenses.find_license_spans(documents(rows), [template], max_drift=2)
     found = tuples(spans.select("document.doc_id", "start", "stop", "score"))
     assert found == [(1, 1, 11, 0.8), (3, 0, 8, 1), (3, 8, 16, 1)]
+
+
+def test_the_filter_drops_just_the_refused_licenses(documents):
+    staying = [(1, "MIT License"), (2, "CC BY 4.0"), (3, "no license at all"), *odd_documents()]
+    docs = documents([*staying, (3, BSD), (None, "CC BY-NC 4.0"), (4, "MIT License, CC BY-NC")])
+    kept = licenses.drop_licensed(docs, ["bsd", "cc-by-nc"])
+    assert kept.dtypes == docs.dtypes and Counter(kept.select("doc_id", "text").collect()) == Counter(staying)
+    with pytest.raises(ValueError, match="Choose among"):
+        licenses.drop_licensed(docs, ["bsd", "misspelt"])
