@@ -46,3 +46,26 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(
 FROM split LEFT JOIN found USING (id)
 WHERE NOT is_item
 """
+
+REPEATED_SUBSTRINGS = """
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(hex(encode(text)), '..') AS bytes FROM documents
+), placed AS (
+    SELECT doc_id, unnest(bytes) AS byte, generate_subscripts(bytes, 1) AS place FROM texts
+), ahead AS (
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS fifty
+    FROM placed
+), starts AS (
+    SELECT doc_id, place, byte, len(fifty) = 100 AND doc_id > min(doc_id) OVER (PARTITION BY fifty) AS repeats
+    FROM ahead
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM starts
+), runs AS (
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM covered
+)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM documents LEFT JOIN runs USING (doc_id)
+GROUP BY doc_id
+"""

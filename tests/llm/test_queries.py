@@ -64,8 +64,9 @@ def test_query_stays_in_the_jvm(on_empty_tables, query):
     [
         (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.repeated_substrings, queries_sql.REPEATED_SUBSTRINGS),
     ],
-    ids=["nearest_embeddings", "benchmark_overlap"],
+    ids=["nearest_embeddings", "benchmark_overlap", "repeated_substrings"],
 )
 def test_query_agrees_with_its_statement(spark, medium_data, query, statement):
     assert_same(query(spark, medium_data), run_sql(statement, medium_data, SCHEMAS))
