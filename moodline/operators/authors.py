@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.scores import count_and_units, mean_of_units
-from moodline.operators.rows import top_per_group
+from moodline.operators.rows import splittable, top_per_group
 from moodline.sources.folders import materialize
 
 _TAGS_PER_MASK = 32
@@ -67,19 +67,11 @@ def _number_tags(tags: DataFrame) -> DataFrame:
 
 def _shared_accounts(members: DataFrame) -> DataFrame:
     """Per ``tag``, ``mask_id`` and ``bit``: how many of the tag's accounts also have the tag with that number."""
-    masks = (
-        members.repartition("user_id")
-        .groupBy("user_id", "mask_id")
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"), F.collect_list("tag").alias("tags"))
-    )
-    accounts = masks.groupBy("user_id").agg(
-        F.flatten(F.collect_list("tags")).alias("tags"), F.collect_list(F.struct("mask_id", "mask")).alias("masks")
-    )
+    masks = members.groupBy("user_id", "mask_id").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     bit_totals = F.array(*(F.sum(F.shiftright("mask", bit).bitwiseAND(1)) for bit in range(_TAGS_PER_MASK)))
     return (
-        accounts.where(F.size("tags") > 1)
-        .select("masks", F.explode("tags").alias("tag"))
-        .select("tag", F.inline("masks"))
+        members.select("user_id", "tag")
+        .join(splittable(masks), "user_id")
         .groupBy("tag", "mask_id")
         .agg(bit_totals.alias("totals"))
         .select("tag", "mask_id", F.posexplode("totals").alias("bit", "shared"))
