@@ -2,7 +2,8 @@
 
 The repeats are found by prefix doubling over the suffixes (``suffixes``). Sorting a row for every byte of the corpus
 would take some twenty times its size in each round, so positions that provably start no repeat are left out first:
-those whose signature (``signatures``) no other document has. Hashes never decide that a byte goes.
+those whose signature (``signatures``) no other document has. The others go to the first document with their signature,
+their *home*, so that equal strings mostly meet in one block. Hashes and homes never decide that a byte goes.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.arrays import byte_strings, rows_of_bytes
+from moodline.llm.arrays import byte_strings, rows_of_bytes, run_starts
 from moodline.llm.rows import attach, identity
 from moodline.llm.scratch import Scratch
 from moodline.llm.signatures import signature_runs
@@ -59,8 +60,10 @@ def find_repeats(
     suspects = scratch.save(_suspect_ranges(texts, length))
     if sort_rows is None:
         sort_rows = max(_MIN_SORT_ROWS, (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // _SORTED_ROW_BYTES)
-    covered = later_occurrences(_passages(texts, suspects, length), length, scratch, block_bytes, sort_rows)
-    spans = scratch.save(_merged(covered, ["doc_id", "digest"]), replacing=suspects)
+    # Partitioning by range samples its input, which would read the shuffled texts a second time.
+    passages = scratch.save(_passages(texts, suspects, length), replacing=suspects)
+    covered = later_occurrences(_by_home(passages), length, scratch, block_bytes, sort_rows)
+    spans = scratch.save(_merged(covered, ["doc_id", "digest"]), replacing=passages)
 
     found = attach(docs, identity(), spans.select(F.struct("doc_id", "digest").alias("key"), "spans"))
     return found.withColumn("spans", F.coalesce("spans", F.array())).withColumn("kept", bytes_outside(data, "spans"))
@@ -85,22 +88,22 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
 
 def _suspect_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """Per id, the ``spans`` of starts whose signature another id has too, each with its smallest ``signature``."""
-    schema = "key bigint, doc_id bigint, bounds bigint, frequent bigint"
+    """Per id, the ``spans`` of starts whose signature another id has too, cut where their ``home`` changes."""
+    schema = "key bigint, doc_id bigint, bounds bigint, home bigint"
     runs = texts.select("doc_id", "text").mapInArrow(partial(_list_runs, length=length), schema)
     alike = Window.partitionBy("key")
-    shared = runs.withColumn("shared", F.min("doc_id").over(alike) < F.max("doc_id").over(alike))
-    # Half a signature is enough to bring copies together.
-    signature = F.shiftright(F.coalesce("frequent", "key"), 32).cast("int").alias("signature")
-    suspect = shared.where(F.col("shared") | F.col("frequent").isNotNull()).select("doc_id", "bounds", signature)
+    ids = runs.withColumns({"lowest": F.min("doc_id").over(alike), "highest": F.max("doc_id").over(alike)})
+    home = F.coalesce("home", F.when(F.col("lowest") < F.col("highest"), F.col("lowest"))).alias("home")
+    suspect = ids.select("doc_id", "bounds", home).where(F.col("home").isNotNull())
     bounds = {"start": F.shiftright("bounds", 32), "stop": F.col("bounds").bitwiseAND(0xFFFFFFFF)}
-    return _merged(suspect.repartition("doc_id").withColumns(bounds), ["doc_id"], F.min("signature").alias("signature"))
+    return _merged(suspect.repartition("doc_id").withColumns(bounds), ["doc_id"], "home")
 
 
 def _list_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Each run of starts under its signature as ``key``. The rows are many, so one number holds both ``bounds``.
 
-    Of a ``frequent`` signature only one run goes to meet the other batches'. The rest get keys that scatter them.
+    Of a frequent signature only one run goes to meet the other batches'. The rest get keys that scatter them. As they
+    learn of no first document, consecutive frequent runs take the smallest of their signatures as ``home``.
     """
     for batch in rows_of_bytes(batches, "text", _BATCH_BYTES):
         data, bounds = byte_strings(batch["text"])
@@ -110,30 +113,42 @@ def _list_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         frequent = counts[kinds] > _FREQUENT
         keys = np.where(frequent, signatures ^ doc_ids ^ packed, signatures)
         keys[firsts] = signatures[firsts]
-        columns = {"key": keys, "doc_id": doc_ids, "bounds": packed, "frequent": pa.array(signatures, mask=~frequent)}
+        leads = run_starts(rows, frequent)
+        homes = np.minimum.reduceat(signatures, np.flatnonzero(leads))[np.cumsum(leads) - 1]
+        columns = {"key": keys, "doc_id": doc_ids, "bounds": packed, "home": pa.array(homes, mask=~frequent)}
         yield pa.record_batch(columns)
 
 
 def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
-    """The bytes of the suspect ranges, in an order that brings copies together and still divides a large group."""
+    """The bytes of the suspect ranges, with their homes."""
     start = F.explode(F.sequence("span.start", F.col("span.stop") - 1, F.lit(_PASSAGE_STARTS)))
     size = F.least(F.col("span.stop") - F.col("start"), F.lit(_PASSAGE_STARTS)) + (length - 1)
     cut = texts.join(splittable(suspects), "doc_id").withColumn("span", F.explode("spans")).withColumn("start", start)
     # Texts of one id share their ranges, some of which may lie beyond a shorter one.
     cut = cut.where(F.col("start") + length <= F.length("text"))
     text = F.substring("text", F.col("start") + 1, size).alias("text")
-    passages = cut.select("span.signature", "doc_id", "digest", "start", text)
-    return passages.repartitionByRange("signature", "doc_id", "start").sortWithinPartitions("signature")
+    return cut.select("span.home", "doc_id", "digest", "start", text)
 
 
-def _merged(ranges: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
-    """Per key, its ``spans`` in order: the unions of the ranges that touch. They are fewer than a text has bytes."""
+def _by_home(passages: DataFrame) -> DataFrame:
+    """The passages in an order that brings those of one home together and still divides a large home."""
+    return passages.repartitionByRange("home", "doc_id", "start").sortWithinPartitions("home", "text")
+
+
+def _merged(ranges: DataFrame, keys: Sequence[str], *labels: str) -> DataFrame:
+    """Per key, its ``spans`` in order: the unions of the ranges that overlap, or that touch and have equal ``labels``.
+
+    They are fewer than a text has bytes, and each has the smallest labels of its ranges.
+    """
     in_order = Window.partitionBy(*keys).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.coalesce(F.col("start") > reached, F.lit(True)), F.col("start"))
+    apart = F.col("start") > reached
+    for label in labels:
+        apart |= (F.col("start") == reached) & (F.col(label) != F.lag(label).over(in_order))
+    opens = F.when(F.coalesce(apart, F.lit(True)), F.col("start"))
     opened = F.max("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
     marked = ranges.withColumn("opens", opens).withColumn("opened", opened)
     unions = marked.groupBy(*keys, F.col("opened").alias("start"))
-    unions = unions.agg(F.max("stop").cast("int").alias("stop"), *summaries)
+    unions = unions.agg(F.max("stop").cast("int").alias("stop"), *(F.min(label).alias(label) for label in labels))
     span = F.struct(*unions.columns[len(keys) :])
     return unions.groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("spans"))

@@ -59,6 +59,38 @@ def test_other_lengths_on_texts_full_of_chance_repeats(documents, length):
     assert Counter(found) == Counter(plain_repeats(rows, length))
 
 
+def test_excerpts_meet_their_source_in_a_block_so_that_few_positions_are_shuffled(documents, monkeypatch):
+    sources = [prose(f"source {number}", 120) for number in range(40)]
+    excerpts = [source[start : start + 100] for start in range(0, 320, 40) for source in sources]
+    rows, sent, sort = list(enumerate(sources + excerpts)), [], suffixes._with_sorted_runs
+
+    def counted_sort(blocks, *settings):
+        sent.append(sum(count for (count,) in blocks.select("sent").collect()))
+        return sort(blocks, *settings)
+
+    monkeypatch.setattr(suffixes, "_with_sorted_runs", counted_sort)
+    assert Counter(found_repeats(documents(rows), 50, block_bytes=8000)) == Counter(plain_repeats(rows, 50))
+    assert max(sent) < sum(map(len, excerpts)) / 4
+
+
+def test_patchworks_with_frequent_passages_null_ids_and_repeated_ids(documents):
+    sources = [prose(f"source {number}", 60) for number in range(6)]
+    draw = random.Random(1)
+
+    def patchwork() -> str:
+        return "".join(draw.choice(sources)[draw.randrange(100) :][: draw.randrange(30, 90)] for _ in range(5))
+
+    rows = [*enumerate(sources, -3), *((draw.choice([None, -9, 0, 7, 7, 8]), patchwork()) for _ in range(30))]
+    rows += [*((doc_id, sources[0][20:140]) for doc_id in range(20, 50)), *rows[4:12], (7, None), (7, ""), (None, None)]
+    assert Counter(found_repeats(documents(rows), 50, block_bytes=2000)) == Counter(plain_repeats(rows, 50))
+
+
+def test_ranges_of_different_homes_are_merged_only_where_they_overlap(frame):
+    ranges = [(1, 0, 5, 7), (1, 5, 9, 7), (1, 9, 12, 3), (1, 9, 12, 3), (1, 20, 30, 5), (1, 25, 35, 4)]
+    merged = substrings._merged(frame("doc_id bigint, start int, stop int, home bigint", ranges), ["doc_id"], "home")
+    assert tuples(merged.selectExpr("inline(spans)")) == [(0, 9, 7), (9, 12, 3), (20, 35, 4)]
+
+
 def test_removal_takes_a_divided_character_whole(documents):
     # 'é' and 'è' share their first byte, 'é' and '©' their last.
     rows = [(1, "é-shared-é"), (2, "x©-shared-èy"), (3, None)]
