audience_overlap: count shared accounts from the tag masks alone

Symptom: Comparing audiences wrote and read 156 MB of shuffle for 0.04 GB of point writes.
Evidence: After the 71 MB that settle the posts, accounts were shuffled five more times: 25 MB to make tag and account distinct, 35 MB in three steps for their bit masks, and 24 MB to join each account's tags with its masks.
Fix: Build the masks straight from the posts, since setting a bit twice changes nothing, and join them with themselves over one reused shuffle. A tag's audience is what it shares with itself. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 385 -> 286 s, shuffle 1.72 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1442 -> 1087 s, shuffle 10.51 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.25 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 385 -> 361 s, shuffle 1.57 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodline.functions.scores import count_and_units, mean_of_units
@@ -37,21 +37,24 @@ def audience_overlap(posts: DataFrame) -> DataFrame:
     """For each two tags with an account in common: how many they share, and that number's Jaccard ratio.
 
     No account's pairs of tags are ever listed. Its tags become bit masks, and each tag adds up the bits of its own
-    accounts' masks, so the only pairs that exist as rows are those of the result.
+    accounts' masks, so the only pairs that exist as rows are those of the result and each tag's with itself. More posts
+    under a tag set the same bit again, so they need not be made distinct first.
     """
-    members = materialize(posts.where(F.col("user_id").isNotNull()).select("tag", "user_id").distinct(), "audiences")
-    tags = materialize(_number_tags(members.groupBy("tag").agg(F.count("*").alias("audience"))), "tag-numbers")
-    other = tags.select(F.col("tag").alias("tag_b"), F.col("audience").alias("audience_b"), "mask_id", "bit")
+    members = materialize(posts.where(F.col("user_id").isNotNull()).select("tag", "user_id"), "audiences")
+    tags = materialize(_number_tags(members.groupBy("tag").agg(F.count("*").alias("posts"))), "tag-numbers")
+    pairs = materialize(_shared_accounts(members.join(tags, "tag")), "shared-accounts")
+    # What a tag shares with itself is its audience.
+    own = pairs.where(F.col("number_a") == F.col("number_b")).join(tags, F.col("number_a") == _number("mask_id", "bit"))
+    audiences = splittable(own.select("number_a", "tag", "shared"))
     return (
-        _shared_accounts(members.join(tags, "tag"))
-        .join(other, ["mask_id", "bit"])
-        .where(F.col("tag") < F.col("tag_b"))
-        .join(tags.select("tag", "audience"), "tag")
+        pairs.where(F.col("number_a") < F.col("number_b"))
+        .join(audiences.toDF("number_a", "tag_a", "audience_a"), "number_a")
+        .join(audiences.toDF("number_b", "tag_b", "audience_b"), "number_b")
         .select(
-            F.col("tag").alias("tag_a"),
-            "tag_b",
+            F.least("tag_a", "tag_b").alias("tag_a"),
+            F.greatest("tag_a", "tag_b").alias("tag_b"),
             "shared",
-            (F.col("shared") / (F.col("audience") + F.col("audience_b") - F.col("shared"))).alias("jaccard"),
+            (F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))).alias("jaccard"),
         )
     )
 
@@ -60,20 +63,31 @@ def _number_tags(tags: DataFrame) -> DataFrame:
     """Give each tag a ``bit`` in a ``mask_id``. Popular tags go together, so most accounts need few masks."""
     shards = max(1, math.ceil(tags.count() / _TAGS_PER_SHARD))
     sharded = tags.withColumn("shard", F.pmod(F.xxhash64("tag"), F.lit(shards)))
-    number = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("audience"), "tag")) - 1
+    number = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("posts"), "tag")) - 1
     mask_id = F.floor(number / _TAGS_PER_MASK) * shards + F.col("shard")
-    return sharded.select("tag", "audience", mask_id.alias("mask_id"), (number % _TAGS_PER_MASK).alias("bit"))
+    return sharded.select("tag", mask_id.alias("mask_id"), (number % _TAGS_PER_MASK).alias("bit"))
+
+
+def _number(mask_id: str, bit: str) -> Column:
+    return F.col(mask_id) * _TAGS_PER_MASK + F.col(bit)
 
 
 def _shared_accounts(members: DataFrame) -> DataFrame:
-    """Per ``tag``, ``mask_id`` and ``bit``: how many of the tag's accounts also have the tag with that number."""
+    """Per tags ``number_a`` and ``number_b``, the smaller first or both the same: how many accounts have both."""
     masks = members.groupBy("user_id", "mask_id").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
-    bit_totals = F.array(*(F.sum(F.shiftright("mask", bit).bitwiseAND(1)) for bit in range(_TAGS_PER_MASK)))
+    # The masks also say which tags an account has, so one shuffle of them serves both sides of the join. For that the
+    # sides must be alike, and Spark would derive this filter for only one.
+    masks = materialize(masks, "tag-masks").where(F.col("mask").isNotNull())
+    bit_totals = F.array(*(F.sum(F.shiftright("b.mask", bit).bitwiseAND(1)) for bit in range(_TAGS_PER_MASK)))
     return (
-        members.select("user_id", "tag")
-        .join(splittable(masks), "user_id")
-        .groupBy("tag", "mask_id")
+        masks.alias("a")
+        .join(masks.alias("b"), "user_id")
+        .where(F.col("a.mask_id") <= F.col("b.mask_id"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_TAGS_PER_MASK - 1))))
+        .where(F.getbit("a.mask", "bit") == 1)
+        .groupBy(_number("a.mask_id", "bit").alias("number_a"), "b.mask_id")
         .agg(bit_totals.alias("totals"))
-        .select("tag", "mask_id", F.posexplode("totals").alias("bit", "shared"))
-        .where(F.col("shared") > 0)
+        .select("number_a", "mask_id", F.posexplode("totals").alias("bit", "shared"))
+        .select("number_a", _number("mask_id", "bit").alias("number_b"), "shared")
+        .where((F.col("shared") > 0) & (F.col("number_a") <= F.col("number_b")))
     )
