@@ -17,12 +17,17 @@ _TAGS_PER_SHARD = 100_000
 
 def top_authors(posts: DataFrame, count: int = 10) -> DataFrame:
     """Each tag's most active accounts, their share of its posts, and its mean score without each of them."""
-    authors = posts.groupBy("tag", "user_id").agg(*count_and_units("posts"))
-    totals = authors.groupBy("tag").agg(F.sum("posts").alias("all_posts"), F.sum("units").alias("all_units"))
-    # Posts without an author are ranked last instead of filtered out first, so that ranks and totals share a shuffle.
-    anonymous = F.col("user_id").isNull()
-    top = top_per_group(authors, ["tag"], [anonymous, F.desc("posts"), "user_id"], count).where(~anonymous)
-    return top.join(totals, "tag").select(
+    # Each post counts under its author, if it has one, and under null, which stands for the whole tag. So one pass over
+    # the authors gives both ranks and totals.
+    is_total, whole_tag = F.col("user_id").isNull(), F.lit(None)
+    counted_under = F.when(is_total, F.array(whole_tag)).otherwise(F.array("user_id", whole_tag))
+    counted = posts.where(F.col("tag").isNotNull()).withColumn("user_id", F.explode(counted_under))
+    authors = counted.groupBy("tag", "user_id").agg(*count_and_units("posts")).withColumn("is_total", is_total)
+    top = top_per_group(authors, ["tag", "is_total"], [F.desc("posts"), "user_id"], count)
+    of_tag = Window.partitionBy("tag")
+    totals = {f"all_{name}": F.max(F.when(is_total, F.col(name))).over(of_tag) for name in ("posts", "units")}
+    ranked = top.withColumns(totals).where(~is_total)
+    return ranked.select(
         "tag",
         "rank",
         "user_id",

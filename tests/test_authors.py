@@ -2,8 +2,9 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import mean
 
 import pytest
 
@@ -60,3 +61,31 @@ def test_shared_audiences_shuffle_accounts_only_twice(frame, rows, monkeypatch,
     monkeypatch.setattr(authors, "materialize", recorded)
     plans.append(final_plan(authors.audience_overlap(frame(POST, rows).repartition(3))))
     assert len(re.findall(r"- Exchange hashpartitioning\([^)]*user_id", "".join(plans))) == 2
+
+
+def test_top_authors_are_those_of_counting_each_tag(frame, rows):
+    expected = []
+    for tag in sorted({tag for tag, _, _ in rows} - {None}):
+        posts = [(account, score) for own_tag, account, score in rows if own_tag == tag]
+        accounts = Counter(account for account, _ in posts if account is not None)
+        for rank, account in enumerate(sorted(accounts, key=lambda name: (-accounts[name], name))[:3], 1):
+            own = [score for author, score in posts if author == account]
+            others = [score for author, score in posts if author != account]
+            means = pytest.approx(mean(own)), pytest.approx(mean(others)) if others else None
+            expected.append((tag, rank, account, len(own), len(own) / len(posts), *means))
+    assert sorted(tuples(authors.top_authors(frame(POST, rows), count=3))) == expected
+    assert tuples(authors.top_authors(frame(POST, []))) == []
+
+
+def test_posts_without_a_score_still_count_for_their_author_and_tag(frame):
+    posts = frame(POST, [("A", "ann", None), ("A", "bob", 0.5), ("A", "bob", None), ("A", None, 0.25)])
+    assert tuples(authors.top_authors(posts)) == [
+        ("A", 1, "bob", 2, 0.5, 0.25, 0.125),
+        ("A", 2, "ann", 1, 0.25, None, None),
+    ]
+
+
+def test_ranks_and_totals_come_from_one_read_of_the_authors(frame, rows):
+    plan = final_plan(authors.top_authors(frame(POST, rows).repartition(3)))
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*user_id", plan)) == 1
+    assert "Join" not in plan
